@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.documents import text_at
 from lintel.functions.text import choice_column, xml_escape
 from lintel.operators.joins import lookup_join
 from lintel.plans.surveys.layout import MatrixColumn, MatrixRefused, Question, distinct_ignoring_case
-from lintel.plans.surveys.responses import MAX_SURVEYS, RESPONDENT_KEY, choice_list, templates
+from lintel.plans.surveys.responses import MAX_SURVEYS, RESPONDENT_KEY, choice_list, open_answers, templates
 from lintel.session import collect_at_most, literal_frame
 
 
@@ -24,9 +23,6 @@ def answer_sheets(listed: DataFrame) -> DataFrame:
     def named(choice: Column) -> Column:
         return choice.withField("name", choice_column(choice["question_num"], choice["label"]))
 
-    def answer(question: Column) -> Column:
-        return F.when(question["is_open_question"], text_at(F.col("document"), question["js_path"]))
-
     remarked = F.filter("choices", lambda choice: choice["remark"].isNotNull())
     return listed.withColumn("choices", F.transform(choice_list(), named)).select(
         *RESPONDENT_KEY,
@@ -34,7 +30,7 @@ def answer_sheets(listed: DataFrame) -> DataFrame:
         F.col("choices.name").alias("offered"),
         F.filter("choices", lambda choice: choice["picked"])["name"].alias("picked"),
         F.transform(remarked, lambda choice: F.array(choice["question_num"], choice["remark"])).alias("remarks"),
-        F.map_from_arrays("questions.question_num", F.transform("questions", answer)).alias("answers"),
+        open_answers().alias("answers"),
     )
 
 

@@ -84,6 +84,13 @@ def choice_list() -> Column:
     return F.filter(elements, lambda choice: choice["label"].isNotNull())
 
 
+def open_answers() -> Column:
+    """The answers of a listed response to its survey's open questions, as a map from question to text."""
+    asked = F.filter("questions", lambda question: question["is_open_question"])
+    texts = F.transform(asked, lambda question: text_at(F.col("document"), question["js_path"]))
+    return F.map_from_arrays(asked["question_num"], texts)
+
+
 def latest(rows: DataFrame) -> DataFrame:
     """Each respondent's newest row per survey: by date, an unknown date being oldest, then by id."""
     return first_per_group(rows, RESPONDENT_KEY, [F.desc_nulls_last("create_date"), F.desc("answer_id")])

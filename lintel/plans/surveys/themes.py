@@ -1,62 +1,92 @@
 """Sort free-text answers in Chinese and English into themes.
 
-Answers become TF-IDF vectors of English words and Chinese character pairs, which k-means clusters. All
-questions share one set of themes, so that a concern can be followed from one survey to the next.
+A theme is a group of terms that share answers more often than chance would have it. Spark counts how often
+the commonest terms occur together, that fixed-size table is split into groups, and Spark gives each answer
+the theme of most of its terms. Nothing is random, and the number of themes follows from the data. All
+questions share the themes, so that a concern can be followed from one survey to the next.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.text import terms
-from lintel.operators.joins import lookup_join
-from lintel.plans.surveys.responses import RESPONDENT_KEY, latest, question_rows, read_listed_responses
+from lintel.operators.cooccurrence import cooccurrences
+from lintel.plans.surveys.responses import RESPONDENT_KEY, latest, open_answers, read_listed_responses
 from lintel.session import literal_frame
 from lintel.sources.scratch import materialize
 from lintel.sources.tables import Warehouse
 
-# Ways of leaving an answer blank. Answers without any other term form theme 0.
+ANSWER_KEY = ["answer_id", "question_num"]
+
+# Ways of leaving an answer blank, and Chinese particles, which separate words as a space does.
 PLACEHOLDERS = ["na", "nil", "none", "nothing", "null", "沒有"]
-NO_COMMENT = {"theme": 0, "keywords": "(no comment)"}
+PARTICLES = "的了嘅嗎呢"
 
-KEYWORDS_PER_THEME = 6
-VOCABULARY_SIZE = 1 << 16
+# Themes found in the data are numbered from 1. These two take answers without terms, and with only rare ones.
+NO_COMMENT = (0, "(no comment)")
+UNSORTED = (-1, "(other)")
 
+VOCABULARY_SIZE = 1000
+KEYWORDS_PER_THEME = 8
 
-def content_terms(answer: Column | str) -> Column:
-    """The sorted, distinct terms of an answer, without stop words and placeholders."""
-    ignored = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *PLACEHOLDERS])
-    return F.sort_array(F.array_except(terms(answer), F.split(F.lit(ignored), " ")))
 
+def with_terms(answers: DataFrame) -> DataFrame:
+    """Add the distinct ``terms`` of each ``answer``, without stop words and placeholders."""
+    spaced = F.translate("answer", PARTICLES, " " * len(PARTICLES))
+    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *PLACEHOLDERS]
+    remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=ignored, caseSensitive=True)
+    return remover.transform(answers.withColumn("words", F.array_distinct(terms(spaced)))).drop("words")
+
+
+def term_groups(worded: DataFrame) -> list[list[str]]:
+    """The commonest ``terms`` in groups that go together. Groups and their terms start with the most frequent."""
+    usage = worded.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") > 1)
+    vocabulary = [row.term for row in usage.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+    baskets = worded.select(F.lit("").alias("corpus"), "terms")
+    pairs = cooccurrences(baskets, "corpus", "terms", among=vocabulary).where(F.col("a") != F.col("b")).toArrow()
+    place = {term: index for index, term in enumerate(vocabulary)}
+    together = np.zeros((len(vocabulary), len(vocabulary)))
+    for a, b, count in zip(*(pairs[name].to_pylist() for name in ("a", "b", "together"))):
+        together[place[a], place[b]] = count
+    return [[vocabulary[index] for index in group] for group in communities(together)]
 
-def find_themes(wordings: DataFrame, count: int, seed: int) -> DataFrame:
-    """Give each distinct, non-empty array of ``terms`` one of at most ``count`` themes, and its ``keywords``."""
-    if wordings.isEmpty():
-        return literal_frame(wordings.sparkSession, [], "terms array<string>, theme int, keywords string")
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=count, seed=seed),
-    ]
-    model = Pipeline(stages=stages).fit(wordings)
-    vocabulary = model.stages[0].vocabulary
-    keywords = [
-        ", ".join(vocabulary[index] for index in (-centre).argsort(stable=True)[:KEYWORDS_PER_THEME] if centre[index])
-        for centre in model.stages[-1].clusterCenters()
-    ]
-    cluster = F.col("prediction")
-    return model.transform(wordings).select("terms", cluster + 1, F.lit(keywords)[cluster]).toDF("terms", *NO_COMMENT)
 
+def communities(weights: np.ndarray) -> list[list[int]]:
+    """Merge the nodes of a weighted graph while that raises its modularity (Clauset, Newman and Moore, 2004)."""
+    shares = weights / max(weights.sum(), 1)
+    gain = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
+    np.fill_diagonal(gain, -np.inf)
+    groups = {node: [node] for node in range(len(weights))}
+    while gain.size and gain.max() > 0:
+        kept, merged = sorted(np.unravel_index(gain.argmax(), gain.shape))
+        gain[kept] = gain[:, kept] = gain[kept] + gain[merged]
+        gain[merged] = gain[:, merged] = -np.inf
+        groups[kept] += groups.pop(merged)
+    return [sorted(group) for group in groups.values()]
 
-def assign_themes(answers: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add the ``theme`` and its ``keywords`` to every ``answer``. Equally worded answers are clustered once."""
-    worded = materialize(answers.withColumn("terms", content_terms("answer")))
-    wordings = materialize(worded.where(F.size("terms") > 0).select("terms").distinct())
-    themed = lookup_join(worded, find_themes(wordings, count, seed), ["terms"])
-    return themed.fillna(NO_COMMENT).drop("terms")
+
+def assign_themes(answers: DataFrame) -> DataFrame:
+    """Add the ``theme`` and its ``keywords`` to every ``answer``."""
+    worded = materialize(with_terms(answers))
+    entries = [
+        (term, theme, ", ".join(group[:KEYWORDS_PER_THEME]))
+        for theme, group in enumerate(term_groups(worded), 1)
+        for term in group
+    ]
+    glossary = literal_frame(answers.sparkSession, entries, "term string, theme int, keywords string")
+    winners = (
+        worded.select(*ANSWER_KEY, F.explode("terms").alias("term"))
+        .join(glossary, "term")
+        .groupBy(*ANSWER_KEY, "theme", "keywords")
+        .count()
+        .groupBy(*ANSWER_KEY)
+        .agg(F.max_by(F.struct("theme", "keywords"), F.struct("count", -F.col("theme"))).alias("found"))
+    )
+    blank, rare = (F.struct(F.lit(n).alias("theme"), F.lit(name).alias("keywords")) for n, name in (NO_COMMENT, UNSORTED))
+    chosen = F.coalesce("found", F.when(F.size("terms") == 0, blank), rare)
+    return worded.join(winners, ANSWER_KEY, "left").withColumn("chosen", chosen).select(*answers.columns, "chosen.*")
 
 
 def summarize_themes(themed: DataFrame) -> DataFrame:
@@ -73,10 +103,9 @@ def summarize_themes(themed: DataFrame) -> DataFrame:
     )
 
 
-def survey_open_answer_themes(
-    spark: SparkSession, source: str, target: str | None = None, count: int = 10, seed: int = 1
-) -> DataFrame:
+def survey_open_answer_themes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the theme of every open answer on a respondent's newest form, and return a summary per question."""
-    answers = question_rows(latest(read_listed_responses(spark, source)), is_open=True)
-    given = answers.select(*RESPONDENT_KEY, "answer_id", "question_num", "answer").where(F.col("answer").isNotNull())
-    return summarize_themes(Warehouse(spark, target).table("answer_themes").replace(assign_themes(given, count, seed)))
+    listed = read_listed_responses(spark, source)
+    newest = latest(listed.select(*RESPONDENT_KEY, "create_date", "answer_id", open_answers().alias("answers")))
+    given = newest.select(*RESPONDENT_KEY, "answer_id", F.explode("answers").alias("question_num", "answer")).dropna()
+    return summarize_themes(Warehouse(spark, target).table("answer_themes").replace(assign_themes(given)))

@@ -9,10 +9,15 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The folder's path within its file system, without scheme or host."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
     def names(self) -> list[str]:
         """The folder's entries in name order, without hidden ones. A missing folder has none."""
         if not self._files.exists(self._path):
@@ -37,4 +42,4 @@ class Folder:
         finally:
             stream.close()
         if not self._files.rename(draft, self._path_type(self._path, name)):
-            raise OSError(f"Could not publish {name} in {self._path}")
+            raise OSError(f"Could not publish {name} in {self.path}")

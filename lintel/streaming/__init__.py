@@ -5,3 +5,19 @@ stream's checkpoint decides which files make up a batch, and every write carries
 label, so a batch that is replayed after a failure completes its missing writes and repeats none. No job
 has a watermark: a row counts however late it is, and results do not depend on the order of arrival.
 """
+
+from lintel.streaming.advertising import follow_spells, follow_weekly_report, ingest_reports
+from lintel.streaming.agents import follow_credits
+from lintel.streaming.hierarchy import follow_alerts
+from lintel.streaming.surveys import follow_tally
+from lintel.streaming.videos import follow_corrections
+
+__all__ = [
+    "follow_alerts",
+    "follow_corrections",
+    "follow_credits",
+    "follow_spells",
+    "follow_tally",
+    "follow_weekly_report",
+    "ingest_reports",
+]

@@ -5,9 +5,10 @@ import os
 import pytest
 
 from lintel.session import build_session
+from tests.awkward import awkward_source
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     logs = tmp_path_factory.mktemp("logs")
     session = build_session(
@@ -26,9 +27,19 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+def sample() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    """Enough rows to measure the accuracy of models and sketches."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    return awkward_source(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture

@@ -2,15 +2,25 @@
 
 import math
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lintel.sources.catalog import SCHEMAS
+from lintel.sources.files import Folder
+
+WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Crash(Exception):
+    """Stands for the process dying."""
 
 
 def write_rows(path, table, rows):
@@ -77,6 +87,20 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def crash_before_publishing(table: str, after: int = 0):
+    """Expect a block to stop when ``table`` has written, but not yet published, its load after the first few."""
+    publish, seen = Folder.publish_text, count()
+
+    def failing(folder, name, text):
+        if f"/{table}/" in folder.path and next(seen) == after:
+            raise Crash("stopped on purpose")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
