@@ -22,5 +22,5 @@ def iso_day(moment: Column | str) -> Column:
 
 
 def midnight(day: date) -> Column:
-    """The start of a day as a zoneless timestamp, so that comparisons with it reach the Parquet scan."""
+    """The start of a day as a zoneless timestamp."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 DOCUMENT_ROOT = "$[0]"
 
-# Only a JSON string converts to binary, whereas any value converts to string. Reading text as binary is
-# therefore the type check.
-CHOICE_ELEMENTS = "array<struct<value:binary,selected:variant,remarks:binary>>"
-
 
 def parse_document(text: Column) -> Column:
     """The wrapped document, or null if the text cannot be parsed or repeats a member name."""
@@ -33,19 +29,10 @@ def value_at(document: Column, path: Column | str, data_type: str = "variant") -
 
 
 def text_at(document: Column, path: Column | str) -> Column:
-    """The JSON string at a path. Numbers, booleans and containers give null."""
+    """The JSON string at a path, else null. Any value converts to string, but only a string converts to binary."""
     return value_at(document, path, "binary").cast("string")
 
 
 def is_true(value: Column) -> Column:
     """Whether a variant is JSON ``true``, as opposed to ``"true"`` or ``1``. Never null."""
     return F.when(value.try_cast("boolean"), F.schema_of_variant(value) == "BOOLEAN").otherwise(False)
-
-
-def choice_fields(element: Column) -> list[Column]:
-    """``label``, ``picked`` and ``remark`` of one of ``CHOICE_ELEMENTS``. Without a label it is no choice."""
-    return [
-        element["value"].cast("string").alias("label"),
-        is_true(element["selected"]).alias("picked"),
-        element["remarks"].cast("string").alias("remark"),
-    ]

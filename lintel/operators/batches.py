@@ -1,29 +1,49 @@
-"""Cut a table into calendar periods, to load its history the way it would have arrived."""
+"""Cut a table into batches, to load its history the way it would have arrived.
+
+An empty table gives one empty batch, so that a first load still creates its tables.
+"""
 
 from datetime import date
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import period_start
+from lintel.sources.tables import Warehouse
 
-MONTHS = {"month": 1, "quarter": 3}
 
+class Period(NamedTuple):
+    """The ``rows`` of the calendar period that begins on ``start``, and the time of the ``newest``, as text."""
 
-def calendar_batches(rows: DataFrame, time: str, period: str) -> list[tuple[date | None, DataFrame]]:
-    """The first day and the rows of each ``month`` or ``quarter`` that has any, oldest first.
+    start: date | None
+    newest: str | None
+    rows: DataFrame
 
-    Rows without a time come first, under None, and so does an empty table. Each batch is a range filter,
-    so reading it skips the files and row groups of other periods.
-    """
-    starts = rows.select(period_start(time, period)).distinct().collect()
-    time_type = rows.schema[time].dataType
+    @property
+    def label(self) -> str:
+        """The batch's id, which changes if its period gains rows."""
+        return f"{self.start}/{self.newest}"
 
-    def batch(start: date | None) -> DataFrame:
-        if start is None:
-            return rows.where(F.col(time).isNull())
-        end = F.add_months(F.lit(start), MONTHS[period])
-        return rows.where((F.col(time) >= F.lit(start).cast(time_type)) & (F.col(time) < end.cast(time_type)))
 
-    ordered = sorted((start for (start,) in starts), key=lambda start: start or date.min)
-    return [(start, batch(start)) for start in ordered or [None]]
+def calendar_batches(rows: DataFrame, time: str, period: str) -> list[Period]:
+    """One batch per ``month`` or ``quarter`` of a non-null ``time``, oldest first.
+
+    Spark cannot skip Parquet row groups by a zoneless timestamp, so filtering would scan the whole table for
+    every batch. It is split into one folder per period instead, in a single pass.
+    """
+    staged = Warehouse(rows.sparkSession).table("periods", partition_by="period")
+    split = staged.replace(rows.withColumn("period", period_start(time, period)))
+    found = sorted(split.groupBy("period").agg(F.max(time).cast("string")).collect())
+    batches = [Period(start, newest, staged.read_partitions([start]).drop("period")) for start, newest in found]
+    return batches or [Period(None, None, rows)]
+
+
+def id_batches(rows: DataFrame, key: str, count: int) -> list[tuple[int | None, DataFrame]]:
+    """Up to ``count`` batches over equal ranges of an integer ``key``, each with the last id of its range."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return [(None, rows)]
+    cuts = sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})
+    return [(end - 1, rows.where(F.col(key).between(start, end - 1))) for start, end in pairwise(cuts)]

@@ -1,6 +1,6 @@
 """Time-ordered work per key: as-of lookups, version histories and spells.
 
-A window over a key would send all of a hot key's rows to one task. These operators cut each key's timeline
+A window over a key would send all of a hot key's rows to one task. These operators cut such a timeline
 into hours or days, work on the pieces in parallel, and pass along the key only one summary row per piece.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import hour_number
+from lintel.operators.joins import hot_key_lanes
 
 
 def as_of(
@@ -20,18 +21,25 @@ def as_of(
     time: str,
     value: str,
     combine: Callable[[str], Column] = F.max,
+    probe_source: DataFrame | None = None,
 ) -> DataFrame:
     """Give each probe the ``value`` of its key's events at or before its ``time``, folded by ``combine``.
 
     Both frames have the ``keys`` and a non-null ``time``. With ``max`` over a struct that starts with the
     time this is an as-of join, and with ``sum`` a running total. A probe before every event gets null.
     Probes are never paired with events, so the cost is linear even if one key is hot on both sides.
+    ``probe_source`` may name a table that is cheaper to scan and has at least the probes' keys and times.
     """
     instants = events.groupBy(*keys, time).agg(combine(value).alias(value))
-    line = probes.withColumn("_probe", F.lit(True)).unionByName(instants, allowMissingColumns=True)
-    line = line.withColumn("_hour", hour_number(time))
+    outline = (probes if probe_source is None else probe_source).select(*keys, time)
+    outline = outline.unionByName(events.select(*keys, time, value), allowMissingColumns=True)
+    is_hot = F.xxhash64(*keys).isin(*hot_key_lanes(outline, keys))
+    piece = {"_hour": F.when(is_hot, hour_number(time))}
+    line = probes.withColumn("_probe", F.lit(True)).unionByName(instants, allowMissingColumns=True).withColumns(piece)
     carried = (
-        line.groupBy(*keys, "_hour")
+        outline.where(is_hot)
+        .withColumns(piece)
+        .groupBy(*keys, "_hour")
         .agg(combine(value).alias(value))
         .withColumn(value, combine(value).over(_earlier(Window.partitionBy(*keys).orderBy("_hour"))))
         .where(F.col(value).isNotNull())

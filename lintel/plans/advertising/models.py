@@ -44,18 +44,19 @@ def train_hits_model(training: DataFrame, folder: str) -> None:
 
     All features are categories, so fitting the weighted mean of each combination equals fitting every row.
     """
-    cells = training.groupBy(*FEATURES).agg(F.avg(F.log1p("hits")).alias("label"), F.count("*").alias("weight"))
-    model = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(_hashed(materialize(cells)))
+    label = F.avg(F.log1p("hits")).alias("label")
+    cells = materialize(training.groupBy(*FEATURES).agg(label, F.count("*").alias("weight")))
+    model = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(_hashed(cells))
     model.save(f"{folder}/regression")
     appeal = F.sum(F.log1p("hits") - F.col("prediction")) / (F.count("*") + PRIOR_REPORTS)
-    model.transform(_hashed(training)).groupBy("ad_id").agg(appeal.alias("appeal")).write.parquet(f"{folder}/appeal")
+    _scored(training, cells, model).groupBy("ad_id").agg(appeal.alias("appeal")).write.parquet(f"{folder}/appeal")
 
 
 def predict_hits(features: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_hits`` from a stored model. An unknown advertisement or category counts as average."""
     model = LinearRegressionModel.load(f"{folder}/regression")
     appeal = features.sparkSession.read.schema("ad_id bigint, appeal double").parquet(f"{folder}/appeal")
-    scored = model.transform(_hashed(lookup_join(features, appeal, ["ad_id"])))
+    scored = _scored(lookup_join(features, appeal, ["ad_id"]), features.select(*FEATURES).distinct(), model)
     expected = F.expm1(F.greatest(F.col("prediction") + F.zeroifnull("appeal"), F.lit(0.0)))
     return scored.select(*features.columns, expected.alias("predicted_hits"))
 
@@ -120,6 +121,12 @@ def district_hits_forecast(
     return forecast(series, history).select("district", week_start, F.col("hits").alias("actual_hits"), "forecast_hits")
 
 
+def _scored(rows: DataFrame, cells: DataFrame, model: LinearRegressionModel) -> DataFrame:
+    """The rows with the model's ``prediction``, which is computed once per combination of features."""
+    predictions = materialize(model.transform(_hashed(cells)).select(*FEATURES, "prediction"))
+    return lookup_join(rows, predictions, FEATURES, null_safe=True)
+
+
 def _hashed(rows: DataFrame) -> DataFrame:
     hasher = FeatureHasher(numFeatures=1024, inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features")
     return hasher.transform(rows)

@@ -139,6 +139,6 @@ def weekly_report_as_of(spark: SparkSession, source: str) -> DataFrame:
         .dropna(subset=["centabldg", "district"])
         .select("centabldg", F.col("entered_at").alias("ts"), F.struct("entered_at", "district").alias("filed"))
     )
-    hits = reports(read_table(spark, source, "posts"), unpadded("centabldg"), "ts").drop("report_id")
-    located = as_of(hits, filings, ["centabldg"], "ts", "filed").withColumn("district", F.col("filed.district"))
-    return weekly_totals(ad_weeks(located))
+    posts = read_table(spark, source, "posts").withColumn("centabldg", F.rtrim("centabldg"))
+    located = as_of(reports(posts, "centabldg", "ts"), filings, ["centabldg"], "ts", "filed", probe_source=posts)
+    return weekly_totals(ad_weeks(located.withColumn("district", F.col("filed.district"))))

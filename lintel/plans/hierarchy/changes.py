@@ -35,13 +35,14 @@ def stored_placements(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("unit_placements", ["cuntcode"])
 
 
-def merge_placements(current: DataFrame, warehouse: Warehouse, merge_id: str) -> DataFrame:
+def merge_placements(current: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Bring the stored placements in line with ``current``, writing only the units that differ.
 
-    The changes are logged under ``merge_id`` before they are applied, so a merge that stopped halfway can be
-    run again under the same id.
+    The changes are logged under the version they apply to before they are applied, so a merge that stopped
+    halfway finds its log entry again and finishes.
     """
     table, log = stored_placements(warehouse), warehouse.table("unit_placement_changes")
+    merge_id = f"onto-{table.version_count()}"
     log.append(placement_changes(table.read(), current), merge_id)
     changes = log.read_load(merge_id)
     vanished = F.col("action") == "delete"
@@ -71,7 +72,7 @@ def hierarchy_incremental_merge(
     if not stored_placements(warehouse).exists():
         earlier = mapping.where(F.col("entered_at") < midnight(since))
         stored_placements(warehouse).upsert(unit_placements(earlier, masters))
-    return merge_placements(unit_placements(mapping, masters), warehouse, f"since-{since}")
+    return merge_placements(unit_placements(mapping, masters), warehouse)
 
 
 def building_mapping_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Jobs that span the business areas: the scheduled refresh and the audit of links between tables."""
+"""Jobs that span the business areas: database imports, the scheduled refresh and the audit of links."""
 
+from lintel.plans.operations.imports import import_query
 from lintel.plans.operations.links import source_reference_audit
 from lintel.plans.operations.refresh import scheduled_refresh, scheduled_refresh_restart
 
 __all__ = [
+    "import_query",
     "scheduled_refresh",
     "scheduled_refresh_restart",
     "source_reference_audit",

@@ -1,0 +1,22 @@
+"""Bring tables in from the relational databases where they are kept."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lintel.sources.database import Database
+from lintel.sources.tables import Warehouse
+
+
+def import_query(
+    spark: SparkSession,
+    database: Database,
+    query: str,
+    table: str,
+    target: str | None = None,
+    split_by: str | None = None,
+) -> DataFrame:
+    """Publish the result of a database query as ``table``, with the result's own column names and types.
+
+    Ranges of the column ``split_by`` are read in parallel. A folder filled this way can be the source of
+    any other job, which then sees one consistent copy and puts no further load on the database.
+    """
+    return Warehouse(spark, target).table(table).replace(database.read_query(spark, query, split_by))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lintel.functions.documents import CHOICE_ELEMENTS, DOCUMENT_ROOT, is_true, value_at
+from lintel.functions.choices import CHOICE_ELEMENTS, labels_of, remarks_of
+from lintel.functions.documents import DOCUMENT_ROOT, is_true, value_at
 from lintel.functions.text import choice_column, clean_label, xml_escape
 from lintel.operators.joins import lookup_join
 from lintel.plans.surveys.responses import (
@@ -62,7 +63,7 @@ def codebook(answers: DataFrame, surveys: DataFrame, staff: DataFrame) -> DataFr
     described = materialize(surveys.join(templates(parsed, staff), "survey_id", "left"))
     entries = materialize(
         question_rows(with_questions(parsed, described), is_open=False)
-        .withColumn("labels", F.col("elements.value").cast("array<string>"))
+        .withColumn("labels", labels_of(F.col("elements")))
         .withColumn("label", F.explode(F.array_distinct("labels")))
         .where(F.col("label").isNotNull())
         .groupBy("survey_id", "question_num", "label")
@@ -92,7 +93,7 @@ def discovered_paths(parsed: DataFrame) -> DataFrame:
         return F.struct(at.alias("js_path"), F.lit(is_open).alias("is_open_question"), remarked.alias("with_remark"))
 
     def choices(at: Column, elements: Column) -> Column:
-        remarked = F.exists(elements, lambda each: each["value"].isNotNull() & each["remarks"].isNotNull())
+        remarked = F.size(remarks_of(elements)) > 0
         return F.when(F.exists(elements, lambda each: each["value"].isNotNull()), finding(at, False, remarked))
 
     def options(element: Column, index: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.operators.batches import calendar_batches
+from lintel.operators.batches import id_batches
 from lintel.operators.joins import lookup_join
 from lintel.plans.surveys.responses import RESPONDENT_KEY, document_fault, members, parse_submissions, responses
 from lintel.session import cached, run_together
@@ -28,15 +28,15 @@ def current_responses(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("current_responses", RESPONDENT_KEY)
 
 
-def upsert_responses(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
+def upsert_responses(batch: DataFrame, warehouse: Warehouse, label: str | None) -> None:
     """Merge a batch of submissions into the current form of each survey and respondent.
 
     The newest form wins wherever it arrives, so batches may come in any order. Each ``label`` counts once.
     """
-    table = current_responses(warehouse)
+    table, skipped = current_responses(warehouse), warehouse.keyed_table("skipped_submissions", ["answer_id"])
     status = F.coalesce(document_fault(), F.when(F.col("survey_id").isNull(), "no_survey"))
     with cached(parse_submissions(batch).select(*SUBMISSION, status.alias("status"))) as parsed:
-        warehouse.table("skipped_submissions").append(parsed.where(F.col("status").isNotNull()), label)
+        skipped.upsert(parsed.where(F.col("status").isNotNull()), label)
         forms = parsed.where(F.col("status").isNull()).select(*SUBMISSION, F.lit(1).alias("submissions"))
         if table.exists():
             forms = forms.unionByName(table.read_matching(forms.select(*RESPONDENT_KEY)))
@@ -76,11 +76,15 @@ def survey_response_ingest(spark: SparkSession, source: str, target: str | None
     return stored.unionByName(quarantined).select("answer_id", "survey_id", "respondent", "status")
 
 
-def survey_latest_response_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Upsert the submissions quarter by quarter, and return each respondent's current form per survey."""
-    warehouse = Warehouse(spark, target)
-    for quarter, batch in calendar_batches(read_table(spark, source, "survey_answers"), "create_date", "quarter"):
-        upsert_responses(batch, warehouse, str(quarter or "undated"))
+def survey_latest_response_upsert(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Upsert the submissions past the last id loaded, and return each respondent's current form per survey."""
+    warehouse, answers = Warehouse(spark, target), read_table(spark, source, "survey_answers")
+    if loaded := current_responses(warehouse).labels():
+        answers = answers.where(F.col("answer_id") > int(loaded[-1]))
+    for last_id, batch in id_batches(answers, "answer_id", batches):
+        upsert_responses(batch, warehouse, None if last_id is None else str(last_id))
     return current_responses(warehouse).read()
 
 

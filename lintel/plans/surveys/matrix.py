@@ -21,6 +21,7 @@ from lintel.plans.surveys.responses import (
 from lintel.session import collect_at_most, literal_frame, run_together
 from lintel.sources.catalog import QUESTION_LIST, read_tables
 from lintel.sources.scratch import materialize
+from lintel.sources.sizes import fingerprint
 from lintel.sources.tables import Table, Warehouse
 
 # The columns that readers of the standing survey rely on.
@@ -71,7 +72,7 @@ def build_matrix(
     sheets = sheets_of(answers, survey_id, questions)
     labels = offered_columns(sheets) if all_choices else template_labels(sheets, staff)
     columns = lay_out(questions, choice_names(labels, max_columns))
-    return fill_matrix(sheets, columns, questions[0], escape_xml)
+    return fill_matrix(sheets, questions, columns, escape_xml=escape_xml)
 
 
 def matrix_table(warehouse: Warehouse, survey_id: str) -> Table:
@@ -117,21 +118,22 @@ def survey_pivot_all_choices(
         raise MatrixRefused("no_questions", f"Survey {survey_id} has no question {question_num}")
     sheets = sheets_of(answers, survey_id, asked)
     names = choice_names(offered_columns(sheets), max_columns)
-    pivot = fill_matrix(sheets, [MatrixColumn(name, "choice", question_num) for _, name in names])
+    pivot = fill_matrix(sheets, asked, [MatrixColumn(name, "choice", question_num) for _, name in names], everyone=True)
     stored = Warehouse(spark, target).table("question_pivot").replace(pivot)
     standing = (survey_id, question_num) == (VIEWING_SURVEY, "q1")
     return _under_fixed_columns(stored, VIEWING_PIVOT) if standing else stored
 
 
 def survey_matrix_export_all(
-    spark: SparkSession, source: str, target: str | None = None, run_id: str = "export"
+    spark: SparkSession, source: str, target: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Store the matrix of every survey in its own folder, and report each survey's size or why it was refused.
 
-    All documents are parsed in one scan. A restart under the same ``run_id`` skips the finished surveys.
+    All documents are parsed in one scan. A restart under the same ``run_id`` skips the finished surveys;
+    without one, so does a restart on unchanged source files.
     """
     surveys, answers, staff = read_tables(spark, source, "surveys", "survey_answers", "survey_staff")
-    warehouse = Warehouse(spark, target)
+    warehouse, run_id = Warehouse(spark, target), run_id or fingerprint(surveys, answers, staff)
     listing = collect_at_most(surveys.select("survey_id", "questions"), MAX_SURVEYS, "surveys")
     pending = [survey_id for survey_id, _ in listing if not matrix_table(warehouse, survey_id).has(run_id)]
     listed = with_questions(responses(answers.where(F.col("survey_id").isin(pending))), surveys)
@@ -145,7 +147,7 @@ def survey_matrix_export_all(
                 columns = lay_out(questions, choice_names(labels.where(own), MAX_COLUMNS))
             except MatrixRefused as refusal:
                 return survey_id, refusal.status, None, None, None
-            table.replace(fill_matrix(sheets.where(own), columns, questions[0]), run_id)
+            table.replace(fill_matrix(sheets.where(own), questions, columns), run_id)
         return survey_id, "written", *_measure(table.read())
 
     exports = [partial(export, row.survey_id, [Question(*each) for each in row.questions]) for row in listing]

@@ -66,9 +66,9 @@ def segments(baskets: DataFrame, count: int, seed: int) -> DataFrame:
 
 def impute(ballots: DataFrame, question_num: str, train_before: date) -> DataFrame:
     """Predict a single-choice answer by naive Bayes over the other picks, for everyone not used in training."""
-    own = F.filter("picks", lambda pick: pick["question_num"] == question_num)
-    others = F.filter("picks", lambda pick: pick["question_num"] != question_num)
-    actual = F.when(F.size(own) == 1, own[0]["label"]).alias("actual_label")
+    own = F.flatten(F.filter("ballot", lambda marks: marks["question_num"] == question_num)["picks"])
+    others = F.filter("ballot", lambda marks: marks["question_num"] != question_num)
+    actual = F.when(F.size(own) == 1, own[0]).alias("actual_label")
     examples = materialize(ballots.select("respondent", "create_date", actual, pick_names(others).alias("items")))
     vectors = HashingTF(inputCol="items", outputCol="features", numFeatures=1 << 14).transform(examples)
     in_training = (F.col("actual_label").isNotNull() & (F.col("create_date") < train_before)).eqNullSafe(True)
@@ -91,7 +91,7 @@ def survey_frequent_pick_sets(
 
 def survey_respondent_segments(spark: SparkSession, source: str, count: int = 4, seed: int = 1) -> DataFrame:
     """Split each survey's respondents into groups with similar picks, and say how typical each member is."""
-    ballots = latest_ballots(read_listed_responses(spark, source)).where(F.size("offered") > 0)
+    ballots = latest_ballots(read_listed_responses(spark, source)).where(F.size(F.flatten("ballot.offered")) > 0)
     return segments(materialize(ballots.select(*RESPONDENT_KEY, pick_names().alias("items"))), count, seed)
 
 

@@ -5,51 +5,48 @@ The columns depend on the data, so the work has two steps. The documents are par
 one shuffle of one row per response however many questions there are.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lintel.functions.choices import labels_of, picked_labels, remarks_of
 from lintel.functions.text import choice_column, xml_escape
 from lintel.operators.joins import lookup_join
 from lintel.plans.surveys.layout import MatrixColumn, MatrixRefused, Question, distinct_ignoring_case
-from lintel.plans.surveys.responses import MAX_SURVEYS, RESPONDENT_KEY, choice_list, open_answers, templates
+from lintel.plans.surveys.responses import MAX_SURVEYS, RESPONDENT_KEY, open_answers, per_choice_question, templates
 from lintel.session import collect_at_most, literal_frame
 
 
 def answer_sheets(listed: DataFrame) -> DataFrame:
-    """Per response, all that a matrix needs: its choices, the columns offered and picked, remarks and answers."""
-
-    def named(choice: Column) -> Column:
-        return choice.withField("name", choice_column(choice["question_num"], choice["label"]))
-
-    remarked = F.filter("choices", lambda choice: choice["remark"].isNotNull())
-    return listed.withColumn("choices", F.transform(choice_list(), named)).select(
-        *RESPONDENT_KEY,
-        "choices",
-        F.col("choices.name").alias("offered"),
-        F.filter("choices", lambda choice: choice["picked"])["name"].alias("picked"),
-        F.transform(remarked, lambda choice: F.array(choice["question_num"], choice["remark"])).alias("remarks"),
-        open_answers().alias("answers"),
-    )
+    """Per response: its open ``answers``, and per choice question its labels, their columns, picks and remarks."""
+
+    def block(question_num: Column, elements: Column) -> dict[str, Column]:
+        def columns(labels: Column) -> Column:
+            return F.transform(labels, lambda label: choice_column(question_num, label))
 
+        return {
+            "labels": labels_of(elements),
+            "offered": columns(labels_of(elements)),
+            "picked": columns(picked_labels(elements)),
+            "remarks": remarks_of(elements),
+        }
 
-def offered_labels(sheets: DataFrame) -> DataFrame:
-    """The distinct labels on the sheets, each with its column name and its first position in its question."""
-    choices = sheets.select("survey_id", F.inline("choices"))
-    return choices.groupBy("survey_id", "question_num", "label", "name").agg(F.min("position").alias("position"))
+    return listed.select(*RESPONDENT_KEY, per_choice_question(block).alias("blocks"), open_answers().alias("answers"))
 
 
 def template_labels(sheets: DataFrame, staff: DataFrame) -> DataFrame:
-    """The labels that each survey's template respondent was offered."""
+    """The distinct labels that each survey's template respondent was offered, with ``name`` and ``position``."""
     chosen = collect_at_most(templates(sheets, staff).select("survey_id", "template"), MAX_SURVEYS, "surveys")
     lookup = literal_frame(sheets.sparkSession, chosen, "survey_id string, respondent string")
-    return offered_labels(lookup_join(sheets, lookup, RESPONDENT_KEY, "left_semi"))
+    candidates = sheets.where(F.col("respondent").isin([row.template for row in chosen]))
+    return _first_positions(lookup_join(candidates, lookup, RESPONDENT_KEY, "left_semi"), "survey_id", "label")
 
 
 def offered_columns(sheets: DataFrame) -> DataFrame:
-    """One row per column name on the sheets of one survey. Labels that clean to the same name share it."""
-    return sheets.select(F.inline("choices")).groupBy("question_num", "name").agg(F.min("position").alias("position"))
+    """Every column ``name`` on one survey's sheets, with its ``position``. Labels that clean alike share one."""
+    return _first_positions(sheets)
 
 
 def choice_names(labels: DataFrame, max_columns: int) -> list[tuple[str, str]]:
@@ -61,36 +58,55 @@ def choice_names(labels: DataFrame, max_columns: int) -> list[tuple[str, str]]:
 
 
 def fill_matrix(
-    sheets: DataFrame, columns: Sequence[MatrixColumn], anchor: Question | None = None, escape_xml: bool = False
+    sheets: DataFrame,
+    questions: Sequence[Question],
+    columns: Sequence[MatrixColumn],
+    everyone: bool = False,
+    escape_xml: bool = False,
 ) -> DataFrame:
-    """One row per respondent of one survey. With an ``anchor`` question, only those who were asked it.
+    """One row per respondent who was asked the first of the sheets' ``questions``, or for ``everyone``.
 
     A choice cell counts picks over all the respondent's forms; it is null, not 0, if the choice was never
     offered. Remarks are distinct, sorted and comma-separated. Of several answers the greatest is kept.
     """
-    slots = {column.name: slot for slot, column in enumerate(each for each in columns if each.kind == "choice")}
-
-    def picks(name: Column) -> Column:
-        return F.when(F.array_contains("offered", name), F.size("picked") - F.size(F.array_remove("picked", name)))
+    blocks = [question.question_num for question in questions if not question.is_open_question]
+    choices = [column for column in columns if column.kind == "choice"]
 
     def cell(column: MatrixColumn) -> Column:
         if column.kind == "choice":
-            return F.expr(f"int(sum(cells[{slots[column.name]}]))")
+            return F.expr(f"int(sum(picks[{choices.index(column)}]))")
         if column.kind == "answer":
             return F.max(F.col("answers")[column.question_num])
-        own = F.filter(F.flatten(F.collect_set("remarks")), lambda remark: remark[0] == column.question_num)
-        texts = F.sort_array(F.array_distinct(F.transform(own, lambda remark: remark[1])))
-        joined = F.when(F.size(texts) > 0, F.array_join(texts, ","))
+        remarks = F.flatten(F.collect_set(F.col("blocks")[blocks.index(column.question_num)]["remarks"]))
+        joined = F.when(F.size(remarks) > 0, F.array_join(F.sort_array(F.array_distinct(remarks)), ","))
         return xml_escape(joined) if escape_xml else joined
 
-    asked = F.lit(True)
-    if anchor and not anchor.is_open_question:
-        asked = F.array_contains("choices.question_num", anchor.question_num)
+    unconditional = everyone or questions[0].is_open_question
+    asked = F.lit(True) if unconditional else F.exists(F.col("blocks")[0]["offered"], F.isnotnull)
+    names = [[column.name for column in choices if column.question_num == block] for block in blocks]
     return (
-        sheets.withColumn("cells", F.transform(F.lit(list(slots)).cast("array<string>"), picks))
+        sheets.withColumns({"picks": _pick_counts(names), "asked": asked})
         .groupBy("respondent")
-        .agg(F.bool_or(asked).alias("asked"), *map(cell, columns))
+        .agg(F.bool_or("asked").alias("asked"), *map(cell, columns))
         .where("asked")
         .drop("asked")
         .toDF("respondent", *distinct_ignoring_case([column.name for column in columns]))
     )
+
+
+def _first_positions(sheets: DataFrame, *keys: str) -> DataFrame:
+    blocks = sheets.select("survey_id", F.inline("blocks"))
+    choices = blocks.select("*", F.posexplode("offered").alias("position", "name")).where(F.col("name").isNotNull())
+    labelled = choices.withColumn("label", F.get("labels", "position"))
+    return labelled.groupBy(*keys, "question_num", "name").agg(F.min("position").alias("position"))
+
+
+def _pick_counts(names: list[list[str]]) -> Column:
+    """For one sheet and the column names of each block: how often each was picked, or null if not offered."""
+
+    def count(block: Column, name: Column) -> Column:
+        picks = F.size(block["picked"]) - F.size(F.array_remove(block["picked"], name))
+        return F.when(F.array_contains(block["offered"], name), picks)
+
+    layout = F.from_json(F.lit(json.dumps(names)), "array<array<string>>")
+    return F.flatten(F.zip_with("blocks", layout, lambda block, own: F.transform(own, lambda name: count(block, name))))

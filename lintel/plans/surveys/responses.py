@@ -1,9 +1,12 @@
 """Parse submitted forms and extract their answers as each survey's question list directs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.documents import CHOICE_ELEMENTS, choice_fields, is_one_object, parse_document, text_at, value_at
+from lintel.functions.choices import CHOICE_ELEMENTS, choice_fields, labels_of, picked_labels
+from lintel.functions.documents import is_one_object, parse_document, text_at, value_at
 from lintel.operators.joins import lookup_join
 from lintel.operators.ranking import first_per_group
 from lintel.sources.catalog import read_tables
@@ -68,20 +71,26 @@ def choice_rows(questions: DataFrame) -> DataFrame:
     return elements.select("*", *choice_fields(F.col("element"))).where(F.col("label").isNotNull())
 
 
-def choice_list() -> Column:
-    """All choices of a listed response as one array, in form order, for work that needs them side by side."""
+def choice_questions() -> Column:
+    """The entries of a question list that are not open."""
+    return F.filter("questions", lambda question: ~question["is_open_question"])
 
-    def choices_of(question: Column) -> Column:
-        return F.transform(
-            value_at(F.col("document"), question["js_path"], CHOICE_ELEMENTS),
-            lambda element, position: F.struct(
-                question["question_num"].alias("question_num"), position.alias("position"), *choice_fields(element)
-            ),
-        )
 
-    closed = F.filter("questions", lambda question: ~question["is_open_question"])
-    elements = F.flatten(F.array_compact(F.transform(closed, choices_of)))
-    return F.filter(elements, lambda choice: choice["label"].isNotNull())
+def per_choice_question(describe: Callable[[Column, Column], dict[str, Column]]) -> Column:
+    """An array with one struct per choice question of a listed response, for work that needs them side by side.
+
+    Each struct holds the ``question_num`` and the fields that ``describe`` makes of that and the elements.
+    """
+
+    def extract(question: Column) -> Column:
+        elements = F.coalesce(value_at(F.col("document"), question["js_path"], CHOICE_ELEMENTS), F.array())
+        return F.struct(question["question_num"].alias("question_num"), elements.alias("elements"))
+
+    def summarize(found: Column) -> Column:
+        fields = {"question_num": found["question_num"], **describe(found["question_num"], found["elements"])}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    return F.transform(F.transform(choice_questions(), extract), summarize)
 
 
 def open_answers() -> Column:
@@ -97,26 +106,25 @@ def latest(rows: DataFrame) -> DataFrame:
 
 
 def latest_ballots(listed: DataFrame) -> DataFrame:
-    """Each respondent's newest response, reduced to the distinct choices ``offered`` and ``picks``.
+    """Each respondent's newest response as a ``ballot``: per question, the distinct labels ``offered`` and ``picks``.
 
-    Both are arrays of ``(question_num, label)``. They are extracted first, so no document is shuffled.
+    Ballots are extracted first, so no document is shuffled.
     """
 
-    def distinct(choices: Column | str) -> Column:
-        named = F.transform(choices, lambda choice: choice.dropFields("position", "picked", "remark"))
-        return F.array_distinct(named)
+    def marks(_: Column, elements: Column) -> dict[str, Column]:
+        labels = {"offered": F.array_compact(labels_of(elements)), "picks": picked_labels(elements)}
+        return {name: F.array_distinct(found) for name, found in labels.items()}
 
-    extracted = listed.withColumn("choices", choice_list())
-    offered, picks = distinct("choices"), distinct(F.filter("choices", lambda choice: choice["picked"]))
-    return latest(
-        extracted.select(*RESPONDENT_KEY, "create_date", "answer_id", offered.alias("offered"), picks.alias("picks"))
-    )
+    return latest(listed.select(*RESPONDENT_KEY, "create_date", "answer_id", per_choice_question(marks).alias("ballot")))
+
+
+def pick_names(ballot: Column | str = "ballot") -> Column:
+    """The picks of a ballot written as ``question=label``, distinct and sorted."""
 
+    def names(marks: Column) -> Column:
+        return F.transform(marks["picks"], lambda label: F.concat(marks["question_num"], F.lit("="), label))
 
-def pick_names(picks: Column | str = "picks") -> Column:
-    """Picks written as ``question=label``, distinct and sorted."""
-    names = F.transform(picks, lambda pick: F.concat_ws("=", pick["question_num"], pick["label"]))
-    return F.sort_array(F.array_distinct(names))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(ballot, names))))
 
 
 def members(staff: DataFrame) -> DataFrame:

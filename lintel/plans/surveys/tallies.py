@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from lintel.operators.cooccurrence import cooccurrences
 from lintel.operators.joins import join_null_safe, lookup_join
-from lintel.plans.surveys.responses import MAX_SURVEYS, latest_ballots, members, participation, read_listed_responses
+from lintel.plans.surveys.responses import (
+    MAX_SURVEYS,
+    choice_questions,
+    latest_ballots,
+    members,
+    participation,
+    read_listed_responses,
+)
 from lintel.session import collect_at_most
 from lintel.sources.catalog import read_table
 from lintel.sources.scratch import materialize
@@ -16,9 +23,8 @@ CHOICE = ["survey_id", "question_num", "label"]
 
 def votes(ballots: DataFrame, *carried: str) -> DataFrame:
     """One row per ballot and choice offered on it, saying whether it ``is_picked``."""
-    offered = ballots.select("survey_id", "picks", F.explode("offered").alias("choice"), *carried)
-    is_picked = F.array_contains("picks", F.col("choice")).alias("is_picked")
-    return offered.select("survey_id", "choice.*", is_picked, *carried)
+    offered = ballots.select("survey_id", F.inline("ballot"), *carried).withColumn("label", F.explode("offered"))
+    return offered.select(*CHOICE, F.array_contains("picks", F.col("label")).alias("is_picked"), *carried)
 
 
 def crosstab(ballots: DataFrame, surveys: DataFrame) -> DataFrame:
@@ -28,20 +34,21 @@ def crosstab(ballots: DataFrame, surveys: DataFrame) -> DataFrame:
     markers then give all four counts in a single pass.
     """
 
-    def items(pick: Column) -> Column:
-        return F.array(F.to_json(pick), F.to_json(pick.dropFields("label")))
+    def items(marks: Column, place: Column) -> Column:
+        marker = place.cast("string")
+        picks = F.transform(marks["picks"], lambda label: F.concat(marker, F.lit(":"), label))
+        return F.when(F.size(marks["picks"]) > 0, F.array_append(picks, marker)).otherwise(F.array())
 
-    def side(name: str) -> list[Column]:
-        item = F.from_json(name, "question_num string, label string")
-        return [item["question_num"].alias(f"question_{name}"), item["label"].alias(f"label_{name}")]
+    def place(item: str) -> Column:
+        return F.substring_index(item, ":", 1).cast("int")
 
-    def place(question: str) -> Column:
-        return F.array_position("questions.question_num", F.col(question))
+    def side(item: str) -> list[Column]:
+        question = F.get(choice_questions(), place(item))["question_num"]
+        return [question.alias(f"question_{item}"), F.get(F.split(item, ":", 2), 1).alias(f"label_{item}")]
 
-    baskets = ballots.select("survey_id", F.array_distinct(F.flatten(F.transform("picks", items))).alias("items"))
-    pairs = cooccurrences(baskets, "survey_id", "items").select("survey_id", *side("a"), *side("b"), "together")
-    in_order = lookup_join(pairs, surveys, ["survey_id"]).where(place("question_a") < place("question_b"))
-    counts = materialize(in_order.select(*pairs.columns))
+    baskets = ballots.select("survey_id", F.flatten(F.transform("ballot", items)).alias("items"))
+    pairs = cooccurrences(baskets, "survey_id", "items").where(place("a") < place("b"))
+    counts = materialize(lookup_join(pairs, surveys, ["survey_id"]).select("survey_id", *side("a"), *side("b"), "together"))
 
     def counted(name: str, *labels: str) -> DataFrame:
         a, b = (F.col(label).isNotNull() == (label in labels) for label in ("label_a", "label_b"))
@@ -51,7 +58,7 @@ def crosstab(ballots: DataFrame, surveys: DataFrame) -> DataFrame:
     for margin in (counted("picked_a", "label_a"), counted("picked_b", "label_b"), counted("base")):
         table = lookup_join(table, margin, margin.columns[:-1], "inner")
     lift = (F.col("both_picked") / F.col("picked_a")) * (F.col("base") / F.col("picked_b"))
-    return table.select(*pairs.columns[:-1], "both_picked", "picked_a", "picked_b", "base", lift.alias("lift"))
+    return table.select(*counts.columns[:-1], "both_picked", "picked_a", "picked_b", "base", lift.alias("lift"))
 
 
 def raking_weights(respondents: DataFrame, population: DataFrame, sweeps: int) -> DataFrame:

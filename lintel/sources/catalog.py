@@ -1,6 +1,9 @@
 """The source tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lintel.sources.tables import Table
 
 QUESTION_LIST = "array<struct<js_path:string,question_num:string,with_remark:boolean,is_open_question:boolean>>"
 
@@ -40,7 +43,14 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read ``<source>/<name>.parquet``, a file or a folder, with its declared schema."""
+    """Read ``<source>/<name>.parquet``, a file or a folder, with its declared schema.
+
+    A version of the table that a job published into the same folder takes precedence, so a job whose target
+    is its source updates the table in place.
+    """
+    published = Table(spark, f"{source}/{name}")
+    if published.exists():
+        return published.read().to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 

@@ -14,9 +14,9 @@ class Folder:
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def absolute_path(self) -> str:
-        """The folder's path within its file system, without scheme or host."""
-        return self._files.makeQualified(self._path).toUri().getPath()
+    def location(self) -> str:
+        """The folder's full name, with its file system's scheme."""
+        return self._files.makeQualified(self._path).toString()
 
     def names(self) -> list[str]:
         """The folder's entries in name order, without hidden ones. A missing folder has none."""

@@ -1,4 +1,6 @@
-"""Plan choices that depend on how large the input files are."""
+"""What the files behind a DataFrame tell without running a job: how large it is, and whether it has changed."""
+
+import hashlib
 
 from pyspark.sql import DataFrame
 
@@ -9,11 +11,17 @@ DECODING_TASK_BYTES = 96 << 10
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """Total size of the files and literal rows that ``rows`` is computed from. Runs no job."""
+    """Total size of the files and literal rows that ``rows`` is computed from."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def fingerprint(*inputs: DataFrame) -> str:
+    """A short id that stays the same as long as the inputs keep their file names and sizes."""
+    described = [(sorted(rows.inputFiles()), source_bytes(rows)) for rows in inputs]
+    return hashlib.sha256(repr(described).encode()).hexdigest()[:16]
+
+
 def within_broadcast_limit(rows: DataFrame) -> bool:
     """Whether everything behind ``rows`` is within the session's automatic broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -46,6 +46,11 @@ class Table:
         """Whether a load with this label was published."""
         return self._labelled(label) is not None
 
+    def labels(self) -> list[str]:
+        """The labels of the published loads, oldest first."""
+        found = (unquote(name.partition("@")[2].removesuffix(".json")) for name in self._versions.names())
+        return [label for label in found if label]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
         state = self._state(version)
@@ -89,6 +94,17 @@ class Table:
         if self.exists():
             self._publish({**self._state(), "folders": [], "written": []}, self.version_count() + 1, None)
 
+    def register(self, view: str) -> None:
+        """Offer the current rows to SQL. A name such as ``reporting.units`` makes a view in the shared catalog."""
+        rows, folders = self.read(), self._state()["folders"]
+        if "." not in view:
+            rows.createOrReplaceTempView(view)
+        elif self.partition_by or len(folders) != 1:
+            raise ValueError("A catalog view needs an unpartitioned table that was loaded by replacing it")
+        else:
+            files = f"parquet.`{self.path}/data/{folders[0]}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS SELECT * FROM {files}", {"view": view})
+
     def _load(self, rows: DataFrame, label: str | None, combine: Callable, check: Callable | None = None) -> None:
         if self.has(label):
             return
@@ -184,6 +200,10 @@ class Warehouse:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else scratch_folder(spark, "output")
 
+    def is_at(self, folder: str) -> bool:
+        """Whether ``folder`` is this very folder, however it is spelt."""
+        return Folder(self.spark, self.path).location() == Folder(self.spark, folder).location()
+
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table stored in the sub-folder ``name``."""
         return Table(self.spark, f"{self.path}/{name}", partition_by)

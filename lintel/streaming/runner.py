@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lintel.session import literal_frame
 from lintel.sources.catalog import SCHEMAS
+from lintel.sources.files import Folder
 from lintel.sources.tables import Warehouse
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -30,9 +32,10 @@ def run_batches(
     stream: DataFrame, warehouse: Warehouse, name: str, pace: Pace, apply: Callable[[DataFrame, str], None]
 ) -> None:
     """Call ``apply`` with the new or updated rows and the label of each micro-batch, until the stream ends."""
+    checkpoint = f"{warehouse.path}/checkpoints/{name}"
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.path}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: apply(batch, f"{name}-{batch_id}"))
         .trigger(**({"processingTime": pace.interval} if pace.interval else {"availableNow": True}))
     )
@@ -42,6 +45,9 @@ def run_batches(
         query.awaitTermination()
     finally:
         query.stop()
+    if not Folder(warehouse.spark, f"{checkpoint}/commits").names():
+        # Nothing has arrived yet. An empty batch creates the tables, so that their readers find them.
+        apply(literal_frame(warehouse.spark, [], stream.schema.toDDL()), f"{name}-empty")
 
 
 @contextmanager

@@ -21,15 +21,15 @@ from lintel.streaming.runner import Pace, read_inbox, run_batches
 def superseding(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived ballots that are newer than their respondent's stored one, which they carry as ``replaced``."""
     age = F.struct("create_date", "answer_id")
-    earlier = stored.select(*RESPONDENT_KEY, age.alias("age"), F.struct("offered", "picks").alias("replaced"))
+    earlier = stored.select(*RESPONDENT_KEY, age.alias("age"), F.col("ballot").alias("replaced"))
     compared = arrived.join(earlier, RESPONDENT_KEY, "left")
     return compared.where(F.col("age").isNull() | (age > F.col("age"))).drop("age")
 
 
 def tally_changes(ballots: DataFrame) -> DataFrame:
     """What superseding ballots add to the counts, and what the ballots they replace take away."""
-    added = ballots.select("survey_id", "offered", "picks", F.lit(1).alias("sign"))
-    signed = votes(added.union(ballots.select("survey_id", "replaced.*", F.lit(-1))), "sign")
+    both = F.stack(F.lit(2), "ballot", F.lit(1), "replaced", F.lit(-1)).alias("ballot", "sign")
+    signed = votes(ballots.select("survey_id", both), "sign")
     picked = F.col("sign") * F.col("is_picked").cast("int")
     return signed.select(*CHOICE, F.col("sign").alias("offered"), picked.alias("picked"))
 

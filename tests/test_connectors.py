@@ -6,6 +6,7 @@ import pytest
 
 from lintel.operators.constraints import Field
 from lintel.plans.hierarchy import load_mapping_export
+from lintel.plans.operations import import_query
 from lintel.session import literal_frame
 from lintel.sources.catalog import read_table
 from lintel.sources.database import Database
@@ -68,6 +69,19 @@ def test_reload_append_and_clear(spark, database, amounts):
     assert database.read_table(spark, "t", FIELDS).isEmpty()
 
 
+def test_rows_staged_twice_by_a_retried_task_land_once(spark, database, amounts, monkeypatch):
+    create, copies = Database.create_table, iter([amounts(("a", 1)), amounts()])
+    monkeypatch.setattr(Database, "create_table", lambda self, name, rows: create(self, name, rows.union(next(copies))))
+    database.replace_rows("t", amounts(("a", 1), ("b", 2)), FIELDS)
+    assert_rows(database.read_table(spark, "t", FIELDS), [("a", 1), ("b", 2)])
+
+
+def test_an_imported_table_is_a_source_for_other_jobs(spark, awkward, database, target):
+    database.create_table("menu", read_table(spark, awkward, "menus"))
+    import_query(spark, database, "SELECT * FROM menu", "menus", target, split_by="video_date")
+    assert_rows(read_table(spark, target, "menus"), read_table(spark, awkward, "menus"))
+
+
 def test_a_failed_reload_keeps_the_rows_and_the_definition(spark, database, amounts):
     database.execute(spark, 'CREATE TABLE t ("amount" SMALLINT NOT NULL, "code" VARCHAR(3))')
     database.replace_rows("t", amounts(("old", 1)), FIELDS)

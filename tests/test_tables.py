@@ -97,6 +97,14 @@ def test_upserts_update_delete_and_survive_compaction(warehouse, pairs, monkeypa
     assert_rows(table.read_load("third"), [("b", 3)])
 
 
+def test_a_catalog_view_shows_other_sessions_the_registered_version(spark, warehouse, pairs):
+    table = warehouse.table("t")
+    for value in (1, 2):
+        table.replace(pairs(("a", value)))
+        table.register("default.published")
+        assert_rows(spark.newSession().table("default.published"), [("a", value)])
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, pairs):
     root = scratch_folder(spark, "x").partition("/lintel/")[0].removeprefix("file:")
     assert all(root in path for path in materialize(pairs(("a", 1))).inputFiles())

@@ -134,6 +134,20 @@ def test_a_folder_of_workbooks_survives_a_restart_with_its_rejects_listed(spark,
     assert_rows(warehouse.table("undated_videos").read().select("video_id"), [("V2",)])
 
 
+def test_jobs_that_update_in_place_build_on_each_other_and_apply_workbooks_once(spark, tmp_path):
+    folder = make_source(
+        tmp_path,
+        menus=[(1, date(2024, 11, 1))],
+        videos=[("V1", 1, 0, "c", "T", "D", day(0)), ("V2", 1, 0, "c", "T", "", day(0))],
+        correction_books=[("a.xlsx", day(0), workbook(("7", "V1"), ("7", "V1")))],
+    )
+    for _ in range(2):
+        assert_rows(videos.video_correction(spark, folder, folder).select("video_description"), [("D" + 2 * NOTICE,), ("",)])
+    videos.video_stamp_cleanup(spark, folder, folder)
+    assert_rows(videos.video_date_backfill(spark, folder, folder), [("V1", "D" + NOTICE, False), ("V2", NOTICE, True)])
+    assert Warehouse(spark, folder).table("videos").version_count() == 3
+
+
 def test_the_audit_sample_is_stratified_and_repeatable(spark, sample, tmp_path):
     eligible = f"WITH {STAMPS} SELECT video_id, date_trunc('month', video_date)::DATE FROM stamped WHERE eligible"
     months = dict(tuples(run_sql(sample, eligible)))
