@@ -51,7 +51,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     job, shown = JOBS[options.pop("job")], options.pop("show")
-    job(build_session(), **options).show(shown)
+    result = job(build_session(), **options)
+    if result is not None:
+        result.show(shown)
 
 
 def _option(parameter: inspect.Parameter) -> dict:
@@ -63,4 +65,5 @@ def _option(parameter: inspect.Parameter) -> dict:
     option = {"type": CONVERTERS.get(kind, from_json)}
     if parameter.default is parameter.empty:
         return option | {"required": True}
-    return option | {"default": parameter.default, "help": None if parameter.default is None else "default: %(default)s"}
+    shown = None if parameter.default is None else "default: %(default)s"
+    return option | {"default": parameter.default, "help": shown}

@@ -1,15 +1,15 @@
 """Joins that stay balanced when one key holds much of a table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.operators.frequencies import frequent_shares
 from lintel.session import literal_frame
-from lintel.sources.sizes import source_bytes, within_broadcast_limit
+from lintel.sources.sizes import within_broadcast_limit
 
-# Hot keys are found in a sample that stands for about this much input.
-SAMPLE_BYTES = 64 << 20
 # A hot key is cut into lanes of about a quarter of an average shuffle partition.
 LANES_PER_PARTITION = 4
 
@@ -25,19 +25,19 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key: inner, left, left semi or left anti.
 
-    A lookup made from files within the broadcast threshold is left to Spark, which broadcasts it. Beyond
-    that size the join shuffles, so the rows of each hot key are salted into lanes and only that key's
+    The lookup is broadcast only if all the files behind it are within the session's broadcast threshold.
+    Beyond that the join shuffles, so the rows of each hot key are salted into lanes and only that key's
     lookup rows are repeated. ``key_source`` is where to look for hot keys when a table with the same key
     columns is cheaper to scan than ``rows``. The sample affects balance only, never the result.
     """
     join = join_null_safe if null_safe else DataFrame.join
     if within_broadcast_limit(lookup):
-        return join(rows, lookup, list(keys), how)
+        return join(rows, F.broadcast(lookup), list(keys), how)
     lanes = hot_key_lanes(rows if key_source is None else key_source, keys)
     if not lanes:
         return join(rows, lookup, list(keys), how)
 
-    # At most LANES_PER_PARTITION rows per shuffle partition, whatever the size of the data.
+    # At most two hot keys per shuffle partition, whatever the size of the data.
     hot = F.broadcast(literal_frame(rows.sparkSession, lanes.items(), "_hash bigint, _lanes int"))
 
     def with_lane_count(side: DataFrame) -> DataFrame:
@@ -53,12 +53,8 @@ def lookup_join(
 def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would overload a shuffle partition, with the number of lanes it needs."""
     all_lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, SAMPLE_BYTES / max(source_bytes(rows), 1))
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
-    largest = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(all_lanes + 1).collect())
-    total = largest.pop(None, 0)
-    lanes = {key: count * all_lanes // total for key, count in largest.items()}
-    return {key: count for key, count in lanes.items() if count > 1}
+    shares = frequent_shares(rows, F.xxhash64(*keys), all_lanes // 2)
+    return {key: math.ceil(share * all_lanes) for key, share in shares.items()}
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

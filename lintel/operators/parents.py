@@ -1,6 +1,6 @@
 """Turn conflicting child-parent rows into a tree by giving every child its greatest parent."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -27,17 +27,23 @@ def resolve_chain(
 
     Each level chooses from the raw rows, regardless of what the level below chose. A chain that breaks
     below the top level is dropped. ``attributes`` names further aggregates to take per value of a level.
-    The chain is joined from the top down, so the largest level takes part in only one join.
     """
-    resolved = None
-    for child, parent in reversed(list(pairwise(levels))):
-        chosen = (
-            rows.where(F.col(child).isNotNull())
-            .groupBy(child)
-            .agg(greatest(parent, collation), *(attributes or {}).get(child, ()))
-        )
-        resolved = chosen if resolved is None else lookup_join(chosen, resolved, [parent], "inner", key_source=rows)
-    return resolved
+
+    def choose(child: str, parent: str) -> DataFrame:
+        groups = rows.where(F.col(child).isNotNull()).groupBy(child)
+        return groups.agg(greatest(parent, collation), *(attributes or {}).get(child, ()))
+
+    return _join_levels(rows, levels, choose)
+
+
+def majority_chain(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Like ``resolve_chain``, but each child takes the parent that most of its rows name, the greatest on a tie."""
+
+    def choose(child: str, parent: str) -> DataFrame:
+        votes = rows.where(F.col(child).isNotNull()).groupBy(child, parent).agg(F.count(parent).alias("votes"))
+        return votes.groupBy(child).agg(F.max(F.struct("votes", parent))[parent].alias(parent))
+
+    return _join_levels(rows, levels, choose)
 
 
 def parent_support(rows: DataFrame, links: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -60,3 +66,12 @@ def parent_support(rows: DataFrame, links: Mapping[str, tuple[str, str]]) -> Dat
             F.coalesce(F.max("votes") > chosen_votes, F.lit(False)).alias("outvoted"),
         )
     )
+
+
+def _join_levels(rows: DataFrame, levels: Sequence[str], choose: Callable[[str, str], DataFrame]) -> DataFrame:
+    """Join each level's choices from the top down, so that the largest level takes part in only one join."""
+    top, *lower = reversed(list(pairwise(levels)))
+    resolved = choose(*top)
+    for child, parent in lower:
+        resolved = lookup_join(choose(child, parent), resolved, [parent], "inner", key_source=rows)
+    return resolved

@@ -13,6 +13,7 @@ from lintel.plans.advertising.trends import (
     top_ads_per_district_week,
     weekly_ad_turnover,
     weekly_hit_rate_outliers,
+    weekly_report_completeness,
 )
 from lintel.plans.advertising.weekly import (
     sliced_ad_report,
@@ -39,5 +40,6 @@ __all__ = [
     "weekly_ad_turnover",
     "weekly_hit_rate_outliers",
     "weekly_report_as_of",
+    "weekly_report_completeness",
     "weekly_report_late_refresh",
 ]

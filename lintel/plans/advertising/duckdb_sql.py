@@ -4,13 +4,15 @@ from datetime import date, timedelta
 
 from lintel.plans.hierarchy.duckdb_sql import BUILDING_DISTRICTS, REPAIR
 
-MEASURES = "count(DISTINCT ad_id) AS ads, sum(counted)::BIGINT AS hits, sum(counted) / count(DISTINCT ad_id) AS hit_rate"
+MEASURES = """
+    count(DISTINCT ad_id) AS ads, sum(counted)::BIGINT AS hits, sum(counted) / count(DISTINCT ad_id) AS hit_rate"""
 
 REPORTS = f"""{BUILDING_DISTRICTS},
 reports AS (
     SELECT DISTINCT * EXCLUDE (hits), coalesce(hits, 0) AS counted, date_trunc('week', ts)::DATE AS week_start
     FROM posts WHERE ts IS NOT NULL),
-located AS (SELECT r.*, district FROM reports r LEFT JOIN building_districts d ON d.centabldg = rtrim(r.centabldg, ' ')),
+located AS (
+    SELECT r.*, district FROM reports r LEFT JOIN building_districts d ON d.centabldg = rtrim(r.centabldg, ' ')),
 ad_weeks AS (SELECT district, week_start, ad_id, sum(counted)::BIGINT AS counted FROM located GROUP BY ALL),
 weekly AS (SELECT district, week_start, {MEASURES} FROM located GROUP BY ALL)"""
 
@@ -58,7 +60,8 @@ GROUP BY week_start, ROLLUP (terr, district, area, cestcode) HAVING grouping(ter
 
 WEEKLY_AS_FILED = f"""
 WITH {REPORTS},
-filings AS (SELECT centabldg, entered_at, max(district) AS district FROM mapping WHERE district IS NOT NULL GROUP BY ALL)
+filings AS (
+    SELECT centabldg, entered_at, max(district) AS district FROM mapping WHERE district IS NOT NULL GROUP BY ALL)
 SELECT district, week_start, {MEASURES}
 FROM reports r ASOF LEFT JOIN filings f ON f.centabldg = rtrim(r.centabldg, ' ') AND r.ts >= f.entered_at
 GROUP BY ALL"""
@@ -104,3 +107,11 @@ centred AS (
 SELECT *, median(abs(hit_rate - median_rate)) OVER (PARTITION BY district) AS spread,
        spread > 0 AND abs(hit_rate - median_rate) > 5 * spread AS is_outlier
 FROM centred"""
+
+COMPLETENESS = f"""
+WITH {REPORTS},
+looks AS (SELECT *, unnest([0, 1, 3, 7, 14]) AS days_after FROM reports),
+judged AS (SELECT *, received_at < week_start + 7 + days_after AS arrived FROM looks)
+SELECT week_start, days_after, count(*) FILTER (arrived) AS reports, sum(counted * arrived::INT)::BIGINT AS hits,
+       avg(arrived::INT) AS share
+FROM judged GROUP BY ALL"""

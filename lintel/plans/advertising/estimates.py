@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.dates import period_start
 from lintel.functions.text import unpadded
+from lintel.operators.frequencies import frequent_shares
 from lintel.operators.joins import lookup_join
 from lintel.plans.advertising.activity import DISTRICT_WEEK, read_ad_weeks, read_districts
 from lintel.sources.catalog import read_table
@@ -48,11 +49,11 @@ def approx_ad_hit_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def approx_busiest_buildings(spark: SparkSession, source: str, one_in: int = 1000) -> DataFrame:
     """The buildings named by at least one in ``one_in`` delivered reports.
 
-    A first pass keeps a fixed number of counters to find candidates, and a second counts only those, so the
-    shuffle stays small however many buildings there are.
+    Buildings that reach half that share in a large sample are the candidates, and only those are then counted
+    over all reports, so the shuffle stays small however many buildings there are.
     """
     codes = read_table(spark, source, "posts").select(unpadded("centabldg")).dropna()
-    (candidates,) = codes.freqItems(["centabldg"], 0.5 / one_in).first()
+    candidates = list(frequent_shares(codes, F.col("centabldg"), 2 * one_in))
     counts = codes.groupBy(F.when(F.col("centabldg").isin(candidates), F.col("centabldg")).alias("centabldg")).count()
     total = counts.agg(F.sum("count")).scalar().alias("total_rows")
     busiest = counts.dropna().select("centabldg", F.col("count").alias("approx_rows"), total)

@@ -1,8 +1,10 @@
-"""What lies behind the weekly numbers: leading advertisements, turnover, cohorts and outliers.
+"""What lies behind the weekly numbers: leading advertisements, turnover, cohorts, outliers and lateness.
 
 The windows here run over rows that are already reduced to one per week, so the calendar bounds their size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,3 +85,21 @@ def weekly_hit_rate_outliers(spark: SparkSession, source: str, spreads: float =
         .withColumn("spread", F.median(distance).over(district))
         .withColumn("is_outlier", (F.col("spread") > 0) & (distance > spreads * F.col("spread")))
     )
+
+
+def weekly_report_completeness(
+    spark: SparkSession, source: str, days_after: Sequence[int] = (0, 1, 3, 7, 14)
+) -> DataFrame:
+    """How much of each week had arrived some days after its end, which tells when its figures can be trusted."""
+    delay = (F.datediff(F.to_date("received_at"), period_start("ts", "week")) - 7).alias("delay")
+    arrived = F.col("delay") < F.col("days_after")
+    known = {name: F.sum(F.when(arrived, F.col(name)).otherwise(0)) for name in ("reports", "hits")}
+    share = (known["reports"] / F.sum("reports")).alias("share")
+    return (
+        reports(read_table(spark, source, "posts"), delay)
+        .groupBy("week_start", "delay")
+        .agg(F.count("*").alias("reports"), F.sum("hits").alias("hits"))
+        .withColumn("days_after", F.explode(F.lit(sorted(set(days_after)))))
+        .groupBy("week_start", "days_after")
+        .agg(*(total.alias(name) for name, total in known.items()), share)
+    )

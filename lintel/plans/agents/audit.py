@@ -18,6 +18,8 @@ from lintel.sources.tables import Warehouse
 CODE_SOURCES = ("agent_records", "posts", "units")
 # Sketches keep 2**15 hashes: about 256 KB each, for a standard error near 0.6%.
 SKETCH_BITS = 15
+# The tasks' sketches are merged in this many groups first, so that no single task receives them all.
+MERGE_GROUPS = 512
 
 
 def unit_codes(**tables: DataFrame) -> DataFrame:
@@ -125,6 +127,9 @@ def approx_source_overlap(spark: SparkSession, source: str, target: str | None =
         shared = F.least(F.theta_sketch_estimate(F.theta_intersection(a, b)), *sizes)
         return F.struct(F.lit(a), F.lit(b), *sizes, shared)
 
-    sketches = Warehouse(spark, target).table("unit_code_sketches").replace(codes.agg(*map(sketch, CODE_SOURCES)))
+    grouped = codes.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group")
+    unions = [F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in CODE_SOURCES]
+    merged = grouped.agg(*map(sketch, CODE_SOURCES)).agg(*unions)
+    sketches = Warehouse(spark, target).table("unit_code_sketches").replace(merged)
     pairs = sketches.select(F.inline(F.array(*(overlap(a, b) for a, b in combinations(CODE_SOURCES, 2)))))
     return pairs.toDF("source_a", "source_b", "approx_a", "approx_b", "approx_shared")

@@ -3,7 +3,8 @@
 from lintel.plans.hierarchy.duckdb_sql import BUILDING_DISTRICTS
 
 CREDITS = """
-claims AS (FROM agent_records WHERE kind IN ('form3', 'form5', 'key') AND signed_at IS NOT NULL AND agent_no IS NOT NULL),
+claims AS (
+    FROM agent_records WHERE kind IN ('form3', 'form5', 'key') AND signed_at IS NOT NULL AND agent_no IS NOT NULL),
 entries AS (
     SELECT *, 'first_' || kind AS role FROM claims
     UNION ALL SELECT *, 'only_trust_' || kind FROM claims WHERE is_exclusive AND kind <> 'key'),

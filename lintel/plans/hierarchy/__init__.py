@@ -7,6 +7,7 @@ from lintel.plans.hierarchy.audit import (
     hierarchy_drilldown_counts,
     hierarchy_duplicate_units,
     hierarchy_lost_units,
+    hierarchy_outvoted_buildings,
     hierarchy_parent_choices,
     hierarchy_repair_changes,
 )
@@ -35,6 +36,7 @@ __all__ = [
     "hierarchy_incremental_merge",
     "hierarchy_lost_units",
     "hierarchy_offenders_case_blind",
+    "hierarchy_outvoted_buildings",
     "hierarchy_parent_choices",
     "hierarchy_refresh",
     "hierarchy_repair_changes",

@@ -2,11 +2,11 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.operators.joins import lookup_join
-from lintel.operators.parents import parent_support
+from lintel.operators.parents import majority_chain, parent_support
 from lintel.operators.rollups import along_path, with_share_of_parent
 from lintel.plans.hierarchy.mapping import LEVELS, area_names, read_mapping, repair, repair_each_row
 from lintel.plans.hierarchy.publish import Masters, area_label, flatten, placed_buildings, units_in
@@ -77,6 +77,34 @@ def overridden_values(mapping: DataFrame, masters: Masters) -> DataFrame:
     return lookup_join(changes, _unit_counts(masters), ["centabldg"], key_source=mapping).fillna({"unit_count": 0})
 
 
+def outvoted_placements(mapping: DataFrame, masters: Masters) -> DataFrame:
+    """Buildings whose repaired parents differ from the majority's, with the lowest ``field`` at which they part."""
+    parents = LEVELS[1:]
+    repaired, voted = (
+        chain.select("centabldg", F.struct(*parents).alias(name))
+        for name, chain in {"repaired": repair(mapping), "majority": majority_chain(mapping, LEVELS)}.items()
+    )
+
+    def parting(field: str) -> Column:
+        ours, theirs = F.col(f"repaired.{field}"), F.col(f"majority.{field}")
+        values = F.struct(F.lit(field).alias("field"), ours.alias("repaired_value"), theirs.alias("majority_value"))
+        return F.when(ours != theirs, values)
+
+    return (
+        repaired.join(voted, "centabldg")
+        .withColumn("parting", F.coalesce(*map(parting, parents)))
+        .where(F.col("parting").isNotNull())
+        .join(_unit_counts(masters), "centabldg", "left")
+        .select(
+            "centabldg",
+            "parting.*",
+            F.col("repaired.district").alias("repaired_district"),
+            F.col("majority.district").alias("majority_district"),
+            F.zeroifnull("unit_count").alias("unit_count"),
+        )
+    )
+
+
 def node_counts(repaired: DataFrame, masters: Masters) -> DataFrame:
     """Units and buildings below every node. Units are counted per building before anything is joined."""
     buildings = (
@@ -112,6 +140,11 @@ def hierarchy_repair_changes(spark: SparkSession, source: str) -> DataFrame:
     return overridden_values(read_mapping(spark, source), Masters.read(spark, source))
 
 
+def hierarchy_outvoted_buildings(spark: SparkSession, source: str) -> DataFrame:
+    """Buildings that the repair files against the majority of the rows, since one stray row can win a level."""
+    return outvoted_placements(read_mapping(spark, source), Masters.read(spark, source))
+
+
 def hierarchy_drilldown_counts(spark: SparkSession, source: str) -> DataFrame:
     """The stock of units and buildings at each step of a drill-down, with each node's share of its parent."""
     return node_counts(repair(read_mapping(spark, source)), Masters.read(spark, source))

@@ -57,7 +57,7 @@ counts AS (
     SELECT rule, child, parent, count(parents) AS children, count(*) FILTER (parents > 1) AS offenders
     FROM rules LEFT JOIN children USING (rule) GROUP BY ALL)
 SELECT rule, children, offenders, offenders = 0 AS passed, max(offenders) OVER () = 0 AS all_passed,
-       CASE WHEN offenders > 0 THEN printf('The following %s are pointing to multiple %s:', child, parent) END AS message
+       if(offenders > 0, printf('The following %s are pointing to multiple %s:', child, parent), NULL) AS message
 FROM counts"""
 
 RULE_OFFENDERS = f"""
@@ -197,3 +197,23 @@ reach(origin, reached) AS (FROM edges UNION SELECT origin, there FROM reach JOIN
 SELECT origin AS centaest, min(reached) AS cluster_id, count(DISTINCT reached) AS estate_count,
        count(DISTINCT centabldg) AS building_count
 FROM reach JOIN listed ON listed.centaest = reached GROUP BY origin HAVING estate_count > 1"""
+
+_MAJORITY = """(
+    SELECT {child}, {parent} FROM mapping GROUP BY {child}, {parent}
+    QUALIFY row_number() OVER (PARTITION BY {child} ORDER BY count({parent}) DESC, {parent} DESC) = 1)"""
+
+OUTVOTED_BUILDINGS = f"""
+WITH {MAPPING}, {REPAIR},
+voted AS (
+    FROM {_MAJORITY.format(child="centabldg", parent="centaest")}
+    NATURAL JOIN {_MAJORITY.format(child="centaest", parent="hma_code")}
+    NATURAL JOIN {_MAJORITY.format(child="hma_code", parent="district")}
+    NATURAL JOIN {_MAJORITY.format(child="district", parent="terr")}),
+compared AS (
+    SELECT centabldg, unnest(['centaest', 'hma_code', 'district', 'terr']) AS field,
+           unnest([r.centaest, r.hma_code, r.district, r.terr]) AS repaired_value,
+           unnest([v.centaest, v.hma_code, v.district, v.terr]) AS majority_value,
+           r.district AS repaired_district, v.district AS majority_district, unnest(range(4)) AS height
+    FROM repaired r JOIN voted v USING (centabldg))
+SELECT * EXCLUDE (height), (SELECT count(*) FROM units u WHERE rtrim(u.centabldg, ' ') = c.centabldg) AS unit_count
+FROM compared c WHERE repaired_value <> majority_value QUALIFY height = min(height) OVER (PARTITION BY centabldg)"""

@@ -1,10 +1,12 @@
-"""Jobs that span the business areas: database imports, the scheduled refresh and the audit of links."""
+"""Jobs that span the business areas: database transfers, the scheduled refresh and the audit of links."""
 
-from lintel.plans.operations.imports import import_query
 from lintel.plans.operations.links import source_reference_audit
 from lintel.plans.operations.refresh import scheduled_refresh, scheduled_refresh_restart
+from lintel.plans.operations.transfers import clear_table, export_table, import_query
 
 __all__ = [
+    "clear_table",
+    "export_table",
     "import_query",
     "scheduled_refresh",
     "scheduled_refresh_restart",

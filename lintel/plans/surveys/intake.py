@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from lintel.operators.batches import id_batches
 from lintel.operators.joins import lookup_join
-from lintel.plans.surveys.responses import RESPONDENT_KEY, document_fault, members, parse_submissions, responses
+from lintel.plans.surveys.responses import (
+    RESPONDENT_KEY,
+    RESPONDENT_MEMBER,
+    document_fault,
+    members,
+    parse_submissions,
+    responses,
+)
 from lintel.session import cached, run_together
 from lintel.sources.catalog import read_table, read_tables
 from lintel.sources.tables import KeyedTable, Warehouse
@@ -18,7 +25,8 @@ def classify(answers: DataFrame, surveys: DataFrame, staff: DataFrame) -> DataFr
     listed = surveys.select("survey_id", F.lit(True).alias("listed")).distinct()
     rostered = staff.select(F.col("staff_no").alias("respondent"), F.lit(True).alias("rostered")).distinct()
     parsed = parse_submissions(answers).select(*SUBMISSION, document_fault().alias("fault"))
-    known = lookup_join(lookup_join(parsed, listed, ["survey_id"]), rostered, ["respondent"])
+    senders = answers.select(F.get_json_object("answer_js", f"$.{RESPONDENT_MEMBER}").alias("respondent"))
+    known = lookup_join(lookup_join(parsed, listed, ["survey_id"]), rostered, ["respondent"], key_source=senders)
     unknown = F.when(F.col("listed").isNull(), "unknown_survey").when(F.col("rostered").isNull(), "unknown_staff")
     return known.select(*SUBMISSION, F.coalesce("fault", unknown, F.lit("ok")).alias("status"))
 

@@ -180,13 +180,10 @@ def survey_request_check(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _under_fixed_columns(matrix: DataFrame, schema: str) -> DataFrame:
-    present = set(matrix.columns)
-    return matrix.select(
-        *(
-            field.name if field.name in present else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(schema)
-        )
-    )
+    declared = StructType.fromDDL(schema)
+    # Spark matches names regardless of case, whereas a label in another case is another choice.
+    kept = matrix.select(*(name for name in matrix.columns if name in declared.names))
+    return kept.to(declared)
 
 
 def _measure(matrix: DataFrame) -> tuple[int, int, int]:

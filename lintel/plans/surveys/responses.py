@@ -100,22 +100,23 @@ def open_answers() -> Column:
     return F.map_from_arrays(asked["question_num"], texts)
 
 
-def latest(rows: DataFrame) -> DataFrame:
-    """Each respondent's newest row per survey: by date, an unknown date being oldest, then by id."""
+def latest(parsed: DataFrame, extract: Column) -> DataFrame:
+    """``extract`` of each respondent's newest response per survey: by date, unknown being oldest, then by id.
+
+    The extract is taken first, so no document is shuffled.
+    """
+    rows = parsed.select(*RESPONDENT_KEY, "create_date", "answer_id", extract)
     return first_per_group(rows, RESPONDENT_KEY, [F.desc_nulls_last("create_date"), F.desc("answer_id")])
 
 
 def latest_ballots(listed: DataFrame) -> DataFrame:
-    """Each respondent's newest response as a ``ballot``: per question, the distinct labels ``offered`` and ``picks``.
-
-    Ballots are extracted first, so no document is shuffled.
-    """
+    """Each respondent's newest ``ballot``: per choice question, the distinct labels ``offered`` and ``picks``."""
 
     def marks(_: Column, elements: Column) -> dict[str, Column]:
         labels = {"offered": F.array_compact(labels_of(elements)), "picks": picked_labels(elements)}
         return {name: F.array_distinct(found) for name, found in labels.items()}
 
-    return latest(listed.select(*RESPONDENT_KEY, "create_date", "answer_id", per_choice_question(marks).alias("ballot")))
+    return latest(listed, per_choice_question(marks).alias("ballot"))
 
 
 def pick_names(ballot: Column | str = "ballot") -> Column:

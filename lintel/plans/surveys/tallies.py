@@ -13,6 +13,7 @@ from lintel.plans.surveys.responses import (
     members,
     participation,
     read_listed_responses,
+    with_questions,
 )
 from lintel.session import collect_at_most
 from lintel.sources.catalog import read_table
@@ -48,11 +49,12 @@ def crosstab(ballots: DataFrame, surveys: DataFrame) -> DataFrame:
 
     baskets = ballots.select("survey_id", F.flatten(F.transform("ballot", items)).alias("items"))
     pairs = cooccurrences(baskets, "survey_id", "items").where(place("a") < place("b"))
-    counts = materialize(lookup_join(pairs, surveys, ["survey_id"]).select("survey_id", *side("a"), *side("b"), "together"))
+    counts = materialize(with_questions(pairs, surveys).select("survey_id", *side("a"), *side("b"), "together"))
+    questions = ["survey_id", "question_a", "question_b"]
 
     def counted(name: str, *labels: str) -> DataFrame:
         a, b = (F.col(label).isNotNull() == (label in labels) for label in ("label_a", "label_b"))
-        return counts.where(a & b).select("survey_id", "question_a", "question_b", *labels, F.col("together").alias(name))
+        return counts.where(a & b).select(*questions, *labels, F.col("together").alias(name))
 
     table = counted("both_picked", "label_a", "label_b")
     for margin in (counted("picked_a", "label_a"), counted("picked_b", "label_b"), counted("base")):

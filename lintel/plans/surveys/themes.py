@@ -8,7 +8,7 @@ questions share the themes, so that a concern can be followed from one survey to
 
 import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.text import terms
@@ -84,8 +84,7 @@ def assign_themes(answers: DataFrame) -> DataFrame:
         .groupBy(*ANSWER_KEY)
         .agg(F.max_by(F.struct("theme", "keywords"), F.struct("count", -F.col("theme"))).alias("found"))
     )
-    blank, rare = (F.struct(F.lit(n).alias("theme"), F.lit(name).alias("keywords")) for n, name in (NO_COMMENT, UNSORTED))
-    chosen = F.coalesce("found", F.when(F.size("terms") == 0, blank), rare)
+    chosen = F.coalesce("found", F.when(F.size("terms") == 0, _theme(*NO_COMMENT)), _theme(*UNSORTED))
     return worded.join(winners, ANSWER_KEY, "left").withColumn("chosen", chosen).select(*answers.columns, "chosen.*")
 
 
@@ -105,7 +104,10 @@ def summarize_themes(themed: DataFrame) -> DataFrame:
 
 def survey_open_answer_themes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the theme of every open answer on a respondent's newest form, and return a summary per question."""
-    listed = read_listed_responses(spark, source)
-    newest = latest(listed.select(*RESPONDENT_KEY, "create_date", "answer_id", open_answers().alias("answers")))
+    newest = latest(read_listed_responses(spark, source), open_answers().alias("answers"))
     given = newest.select(*RESPONDENT_KEY, "answer_id", F.explode("answers").alias("question_num", "answer")).dropna()
     return summarize_themes(Warehouse(spark, target).table("answer_themes").replace(assign_themes(given)))
+
+
+def _theme(number: int, keywords: str) -> Column:
+    return F.struct(F.lit(number).alias("theme"), F.lit(keywords).alias("keywords"))

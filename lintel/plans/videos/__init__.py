@@ -8,6 +8,7 @@ from lintel.plans.videos.compliance import (
     video_audit_sample,
     video_compliance_audit,
     video_date_backfill,
+    video_notice_refresh,
     video_preview,
     video_stamp_cleanup,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "video_correction",
     "video_correction_rerun_safe",
     "video_date_backfill",
+    "video_notice_refresh",
     "video_preview",
     "video_stamp_cleanup",
     "workbook_ingest",

@@ -40,6 +40,18 @@ def backfill_notices(videos: DataFrame) -> DataFrame:
     return filled.select(*VIDEO_COLUMNS, "updated")
 
 
+def refresh_notices(videos: DataFrame) -> DataFrame:
+    """Rewrite each notice of an eligible video to its present dates, in place, and count ``notices_fixed``."""
+    due = F.col("eligible") & F.col("notice").isNotNull()
+    stale = F.size(F.array_remove(stamps_in("video_description", NOTICE_PATTERN), F.col("notice")))
+    rewritten = F.regexp_replace("video_description", NOTICE_PATTERN, F.col("notice"))
+    changes = {
+        "notices_fixed": F.when(due, stale).otherwise(0),
+        "video_description": F.when(due, rewritten).otherwise(F.col("video_description")),
+    }
+    return videos.withColumns(changes).select(*VIDEO_COLUMNS, "notices_fixed")
+
+
 def remove_repeated_stamps(videos: DataFrame) -> DataFrame:
     """Keep the first copy of every tag and notice, and count ``tags_removed`` and ``notices_removed``."""
     cleaned = with_stamps(videos)
@@ -73,6 +85,12 @@ def video_date_backfill(spark: SparkSession, source: str, target: str | None = N
     return published.select("video_id", "video_description", "updated")
 
 
+def video_notice_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish the video table with outdated notices corrected, which appending a new notice would leave on show."""
+    published = Warehouse(spark, target).table("videos").replace(refresh_notices(read_assessed(spark, source)))
+    return published.select("video_id", "video_description", "notices_fixed")
+
+
 def video_stamp_cleanup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the video table without the doubled stamps of repeated correction runs, as a new version."""
     cleaned = remove_repeated_stamps(read_table(spark, source, "videos"))

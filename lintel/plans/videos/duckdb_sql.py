@@ -5,7 +5,8 @@ stamped AS (
     SELECT v.*, video_date,
            coalesce(video_type = 0 AND trim(video_code, ' ') <> '' AND m.menu_id IS NOT NULL, false) AS eligible,
            printf(e'\r\r拍攝日期: %s\r廣告日期: %s', shoot_date::DATE::VARCHAR, video_date::VARCHAR) AS notice,
-           ' \(物業編號: [^()]*\)' AS tag_form, '\r\r拍攝日期: \d{4}-\d\d-\d\d\r廣告日期: \d{4}-\d\d-\d\d' AS notice_form,
+           ' \(物業編號: [^()]*\)' AS tag_form,
+           '\r\r拍攝日期: \d{4}-\d\d-\d\d\r廣告日期: \d{4}-\d\d-\d\d' AS notice_form,
            regexp_extract_all(coalesce(video_title, ''), tag_form) AS found_tags,
            regexp_extract_all(coalesce(video_description, ''), notice_form) AS found_notices
     FROM videos v LEFT JOIN menus m ON m.menu_id = v.menu_id)"""
@@ -38,3 +39,10 @@ SELECT video_id,
        (len(found_tags) - list_unique(found_tags))::INT AS tags_removed,
        (len(found_notices) - list_unique(found_notices))::INT AS notices_removed
 FROM stamped"""
+
+REFRESHED_NOTICES = f"""
+WITH {STAMPS}, judged AS (SELECT *, eligible AND notice IS NOT NULL AS due FROM stamped)
+SELECT video_id,
+       if(due, regexp_replace(video_description, notice_form, notice, 'g'), video_description) AS video_description,
+       if(due, len(list_filter(found_notices, lambda shown: shown <> notice)), 0)::INT AS notices_fixed
+FROM judged"""

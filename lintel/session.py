@@ -16,7 +16,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skew from adaptive joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing instead of sorting when every partition of one side turns out to be at most this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Micro-batches and merge loops repeat more distinct plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

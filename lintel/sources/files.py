@@ -18,12 +18,13 @@ class Folder:
         """The folder's full name, with its file system's scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def names(self) -> list[str]:
-        """The folder's entries in name order, without hidden ones. A missing folder has none."""
-        if not self._files.exists(self._path):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, in name order. A missing folder has none."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def count(self, pattern: str) -> int:
+        """How many entries match, without fetching their names."""
+        return len(self._matches(pattern))
 
     def read_text(self, name: str) -> str:
         """The whole content of one file."""
@@ -43,3 +44,6 @@ class Folder:
             stream.close()
         if not self._files.rename(draft, self._path_type(self._path, name)):
             raise OSError(f"Could not publish {name} in {self.path}")
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._path_type(self._path, pattern))

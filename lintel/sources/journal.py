@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lintel.sources.files import Folder
 
+EVENT_FILES = "[0-9]*.json"
 EVENT = "job string, attempt int, outcome string, at timestamp, rows_published bigint, error string"
 
 
@@ -22,11 +23,11 @@ class Journal:
     def record(self, job: str, attempt: int, outcome: str, **details) -> None:
         """Add an event, stamped with the current time."""
         event = {"job": job, "attempt": attempt, "outcome": outcome, "at": datetime.now(UTC).isoformat(), **details}
-        self._folder.publish_text(f"{len(self._folder.names()):06d}.json", json.dumps(event))
+        self._folder.publish_text(f"{self._folder.count(EVENT_FILES):06d}.json", json.dumps(event))
 
     def events(self) -> list[dict]:
         """The events so far, oldest first."""
-        return [json.loads(self._folder.read_text(name)) for name in self._folder.names()]
+        return [json.loads(self._folder.read_text(name)) for name in self._folder.names(EVENT_FILES)]
 
     def read(self) -> DataFrame:
         """The events as a table."""

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,8 @@ from lintel.sources.scratch import scratch_folder
 
 LOAD = "_load"
 DELETED = "_deleted"
+# A version file is named <number>@<label>.json.
+VERSION_FILES = "[0-9]*"
 
 
 class Table:
@@ -36,7 +38,7 @@ class Table:
 
     def version_count(self) -> int:
         """How many loads were published. Versions are numbered from 1."""
-        return len(self._versions.names())
+        return self._versions.count(VERSION_FILES)
 
     def exists(self) -> bool:
         """Whether any load was published."""
@@ -48,8 +50,8 @@ class Table:
 
     def labels(self) -> list[str]:
         """The labels of the published loads, oldest first."""
-        found = (unquote(name.partition("@")[2].removesuffix(".json")) for name in self._versions.names())
-        return [label for label in found if label]
+        labelled = self._versions.names(f"{VERSION_FILES}@?*.json")
+        return [unquote(name.partition("@")[2].removesuffix(".json")) for name in labelled]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
@@ -94,6 +96,14 @@ class Table:
         if self.exists():
             self._publish({**self._state(), "folders": [], "written": []}, self.version_count() + 1, None)
 
+    def unused_folders(self, versions_kept: int = 2) -> list[str]:
+        """The loads that the newest versions do not need. Nothing is ever deleted here; that is up to the owner."""
+        newest = self.version_count()
+        kept = (self._state(version) for version in range(newest, max(newest - versions_kept, 0), -1))
+        needed = {folder.partition("/")[0] for state in kept for folder in state["folders"]}
+        loads = Folder(self.spark, f"{self.path}/data").names(f"{LOAD}=*")
+        return [f"{self.path}/data/{load}" for load in loads if load not in needed and load < _load_name(newest + 1)]
+
     def register(self, view: str) -> None:
         """Offer the current rows to SQL. A name such as ``reporting.units`` makes a view in the shared catalog."""
         rows, folders = self.read(), self._state()["folders"]
@@ -109,11 +119,11 @@ class Table:
         if self.has(label):
             return
         version = self.version_count() + 1
-        folder = f"{LOAD}={version:09d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{_load_name(version)}-{uuid.uuid4().hex[:8]}"
         location = f"{self.path}/data/{folder}"
         if self.partition_by:
             rows.write.partitionBy(self.partition_by).parquet(location)
-            written = [f"{folder}/{name}" for name in Folder(self.spark, location).names()]
+            written = [f"{folder}/{name}" for name in Folder(self.spark, location).names("*=*")]
         else:
             rows.write.parquet(location)
             written = [folder]
@@ -129,14 +139,14 @@ class Table:
         self._versions.publish_text(f"{version:09d}{_suffix(label or '')}", json.dumps(state))
 
     def _labelled(self, label: str | None) -> str | None:
-        names = self._versions.names() if label else []
-        return next((name for name in names if name.endswith(_suffix(label))), None)
+        names = self._versions.names(VERSION_FILES + _suffix(label)) if label else []
+        return names[0] if names else None
 
     def _state(self, version: int | None = None) -> dict:
-        names = self._versions.names()
+        names = self._versions.names(f"{version or self.version_count():09d}@*")
         if not names:
-            raise FileNotFoundError(f"No table was published at {self.path}")
-        return json.loads(self._versions.read_text(names[-1 if version is None else version - 1]))
+            raise FileNotFoundError(f"{self.path} has no {f'version {version}' if version else 'published version'}")
+        return json.loads(self._versions.read_text(names[0]))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
@@ -181,13 +191,13 @@ class KeyedTable(Table):
         if len(state["folders"]) > 1:
             changes = self._newest(self._scan(state, state["folders"][1:]))
             rows = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti").unionByName(changes)
-        return rows.where(_is_live()).drop(LOAD, DELETED)
+        return rows.where(~F.col(DELETED)).drop(LOAD, DELETED)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``keys``, which holds some or all key columns."""
         state = self._state()
         rows = join_null_safe(self._scan(state, state["folders"]), keys.distinct(), keys.columns, "left_semi")
-        return self._newest(rows).where(_is_live()).drop(LOAD, DELETED)
+        return self._newest(rows).where(~F.col(DELETED)).drop(LOAD, DELETED)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.key, [F.desc(LOAD)])
@@ -213,13 +223,13 @@ class Warehouse:
         return KeyedTable(self.spark, f"{self.path}/{name}", key)
 
 
+def _load_name(version: int) -> str:
+    return f"{LOAD}={version:09d}"
+
+
 def _suffix(label: str) -> str:
     return f"@{quote(label, safe='')}.json"
 
 
 def _value_of(partition_folder: str) -> str:
     return unquote(partition_folder.rpartition("=")[2])
-
-
-def _is_live() -> Column:
-    return ~F.col(DELETED)

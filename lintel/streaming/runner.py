@@ -45,7 +45,7 @@ def run_batches(
         query.awaitTermination()
     finally:
         query.stop()
-    if not Folder(warehouse.spark, f"{checkpoint}/commits").names():
+    if not Folder(warehouse.spark, f"{checkpoint}/commits").count("[0-9]*"):
         # Nothing has arrived yet. An empty batch creates the tables, so that their readers find them.
         apply(literal_frame(warehouse.spark, [], stream.schema.toDDL()), f"{name}-empty")
 

@@ -147,18 +147,21 @@ def _videos(dice: Dice) -> dict:
     def video(video_id):
         title = text(" (物業編號: 1)", " (物業編號: 02)", " (物業編號: (1))", " (物業編號: )")
         description = text(NOTICE, NOTICE.replace("11-01", "11-02"), NOTICE[1:], NOTICE.replace("4", "４"))
-        eligibility = dice.mostly(dice.of(1, 1, 2, 3), 9, None), dice.mostly(0, 1, None), dice.mostly("c", " ", "\t", None)
-        return video_id, *eligibility, title, description, dice.mostly(day(0.5), None)
+        menu, kind = dice.mostly(dice.of(1, 1, 2, 3), 9, None), dice.mostly(0, 1, None)
+        return video_id, menu, kind, dice.mostly("c", " ", "\t", None), title, description, dice.mostly(day(0.5), None)
+
+    def listing():
+        return dice.mostly(dice.of("1", " 1", "02", "a'<b"), " ", None), dice.key(VIDEOS)
 
     def book():
-        return workbook(*((dice.mostly(dice.of("1", " 1", "02", "a'<b"), " ", None), dice.key(VIDEOS)) for _ in range(25)))
+        return workbook(*(listing() for _ in range(25)))
 
     repeated = book()
     contents = [repeated, book(), repeated, book(), book()[:-40], b"", workbook(("1", "V1"), sheet="other"), workbook()]
     return {
         "menus": [(1, date(2024, 11, 1)), (2, date(2024, 12, 24)), (3, None)],
         "videos": [video(video_id) for video_id in [*VIDEOS, "V0 ", "V1  "]],
-        "correction_books": [(f"{name}.xlsx", dice.moment(), content) for name, content in zip("b𠮷a～cdef", contents)],
+        "correction_books": [(f"{name}.xlsx", dice.moment(), data) for name, data in zip("b𠮷a～cdef", contents)],
     }
 
 

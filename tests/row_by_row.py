@@ -73,7 +73,9 @@ def _read(archive):
         members[name] = target if target.startswith("/") else f"xl/{target}"
     shared = [text(item, "t") for item in elements(members["shared"], "si")] if "shared" in members else []
     for sheet in elements("xl/workbook.xml", "sheet"):
-        for row in elements(members[sheet.getAttribute("r:id")], "row") if sheet.getAttribute("name") == "工作表1" else []:
+        if sheet.getAttribute("name") != "工作表1":
+            continue
+        for row in elements(members[sheet.getAttribute("r:id")], "row"):
             cells = {}
             for cell in row.getElementsByTagName("c"):
                 value = text(cell, "v") + text(cell, "t")

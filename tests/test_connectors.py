@@ -6,7 +6,9 @@ import pytest
 
 from lintel.operators.constraints import Field
 from lintel.plans.hierarchy import load_mapping_export
-from lintel.plans.operations import import_query
+from lintel.plans.hierarchy.mapping import MAPPING_COLUMNS
+from lintel.plans.hierarchy.publish import REPAIRED_TABLE
+from lintel.plans.operations import clear_table, export_table, import_query
 from lintel.session import literal_frame
 from lintel.sources.catalog import read_table
 from lintel.sources.database import Database
@@ -82,6 +84,17 @@ def test_an_imported_table_is_a_source_for_other_jobs(spark, awkward, database,
     assert_rows(read_table(spark, target, "menus"), read_table(spark, awkward, "menus"))
 
 
+def test_the_repaired_mapping_is_exported_under_its_declared_widths(spark, database, target):
+    rows = [("E1", "B1", "H", None, "", "區", None), ("E1", "B-too-long-", "H", None, "", "區", None)]
+    schema = ", ".join(f"{name} string" for name in MAPPING_COLUMNS)
+    Warehouse(spark, target).table(REPAIRED_TABLE).replace(literal_frame(spark, rows, schema))
+    assert_rows(export_table(spark, target, REPAIRED_TABLE, database, "mapping"), [(*rows[1], "centabldg")])
+    assert_rows(database.read_query(spark, "SELECT * FROM mapping"), [("E1".ljust(10), "B1".ljust(10), *rows[0][2:])])
+    clear_table(spark, target, REPAIRED_TABLE)
+    export_table(spark, target, REPAIRED_TABLE, database, "mapping")
+    assert database.read_query(spark, "SELECT * FROM mapping").isEmpty()
+
+
 def test_a_failed_reload_keeps_the_rows_and_the_definition(spark, database, amounts):
     database.execute(spark, 'CREATE TABLE t ("amount" SMALLINT NOT NULL, "code" VARCHAR(3))')
     database.replace_rows("t", amounts(("old", 1)), FIELDS)

@@ -44,6 +44,8 @@ def test_failed_stopped_and_refused_loads_change_nothing(warehouse, pairs):
     assert_rows(table.read(), [("a", 1)])
     table.append(pairs(("d", 4)))
     assert_rows(table.read(), [("a", 1), ("d", 4)])
+    leftovers = table.unused_folders()
+    assert len(leftovers) == 3 and not any(folder in path for folder in leftovers for path in table.read().inputFiles())
 
 
 def test_append_matches_by_name_and_lands_once_per_label(warehouse, pairs):

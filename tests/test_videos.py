@@ -142,7 +142,8 @@ def test_jobs_that_update_in_place_build_on_each_other_and_apply_workbooks_once(
         correction_books=[("a.xlsx", day(0), workbook(("7", "V1"), ("7", "V1")))],
     )
     for _ in range(2):
-        assert_rows(videos.video_correction(spark, folder, folder).select("video_description"), [("D" + 2 * NOTICE,), ("",)])
+        corrected = videos.video_correction(spark, folder, folder)
+        assert_rows(corrected.select("video_description"), [("D" + 2 * NOTICE,), ("",)])
     videos.video_stamp_cleanup(spark, folder, folder)
     assert_rows(videos.video_date_backfill(spark, folder, folder), [("V1", "D" + NOTICE, False), ("V2", NOTICE, True)])
     assert Warehouse(spark, folder).table("videos").version_count() == 3
