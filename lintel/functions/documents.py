@@ -19,7 +19,7 @@ def parse_document(text: Column) -> Column:
 def is_one_object(document: Column, text: Column) -> Column:
     """Whether the text behind a document was exactly one JSON object. Never null."""
     complete = F.try_variant_get(document, "$[1]", "bigint") == F.xxhash64(text)
-    return F.coalesce(complete & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+    return F.coalesce(complete & text.rlike(r"\A\s*\{"), F.lit(False))
 
 
 def value_at(document: Column, path: Column | str, data_type: str = "variant") -> Column:

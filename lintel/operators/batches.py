@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import period_start
-from lintel.sources.tables import Warehouse
+from lintel.sources.scratch import materialize
 
 
 class Period(NamedTuple):
@@ -33,10 +33,9 @@ def calendar_batches(rows: DataFrame, time: str, period: str) -> list[Period]:
     Spark cannot skip Parquet row groups by a zoneless timestamp, so filtering would scan the whole table for
     every batch. It is split into one folder per period instead, in a single pass.
     """
-    staged = Warehouse(rows.sparkSession).table("periods", partition_by="period")
-    split = staged.replace(rows.withColumn("period", period_start(time, period)))
+    split = materialize(rows.withColumn("period", period_start(time, period)), "period")
     found = sorted(split.groupBy("period").agg(F.max(time).cast("string")).collect())
-    batches = [Period(start, newest, staged.read_partitions([start]).drop("period")) for start, newest in found]
+    batches = [Period(start, newest, split.where(F.col("period") == start).drop("period")) for start, newest in found]
     return batches or [Period(None, None, rows)]
 
 

@@ -24,6 +24,14 @@ def located_reports(posts: DataFrame, districts: DataFrame, *carried: Column | s
     return lookup_join(reports(posts, building, *carried), districts, ["centabldg"], key_source=posts.select(building))
 
 
+def active_ads(posts: DataFrame, districts: DataFrame) -> DataFrame:
+    """The advertisements of each district and week. Without hits to add up, reports collapse before any shuffle."""
+    timed = posts.where(F.col("ts").isNotNull())
+    seen = timed.select(unpadded("centabldg"), period_start("ts", "week").alias("week_start"), "ad_id")
+    located = lookup_join(seen.distinct(), districts, ["centabldg"], key_source=seen)
+    return located.select(*DISTRICT_WEEK, "ad_id").distinct()
+
+
 def ad_weeks(located: DataFrame, *dimensions: str) -> DataFrame:
     """The hits of each advertisement per district and week. A featured ad shrinks to a row like any other."""
     return located.groupBy(*DISTRICT_WEEK, *dimensions, "ad_id").agg(F.sum("hits").alias("hits"))

@@ -23,8 +23,8 @@ PRIOR_REPORTS = 4
 # Weeks further than this many median absolute deviations from a district's median are pulled in to that bound.
 SPIKE_LIMIT = 4.0
 # Each week of history weighs this much of the one after it, and each week ahead keeps this much of the trend.
-MEMORY = 0.8
-DAMPING = 0.85
+MEMORY = 0.9
+DAMPING = 0.5
 
 
 def report_features(posts: DataFrame, districts: DataFrame) -> DataFrame:

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from lintel.functions.dates import period_start
 from lintel.operators.ranking import leaders
-from lintel.plans.advertising.activity import DISTRICT_WEEK, measures, read_ad_weeks, reports, weekly_totals
+from lintel.plans.advertising.activity import (
+    DISTRICT_WEEK,
+    active_ads,
+    measures,
+    read_ad_weeks,
+    read_districts,
+    reports,
+    weekly_totals,
+)
 from lintel.sources.catalog import read_table
 
 MOVEMENTS = ("new", "continuing", "returning", "dropped")
@@ -49,9 +57,10 @@ def weekly_ad_turnover(spark: SparkSession, source: str) -> DataFrame:
     arrival = F.when(since_last.isNull(), "new").when(since_last == 7, "continuing").otherwise("returning")
     departure = F.when(~next_week.eqNullSafe(F.lead("week_start").over(by_week)), "dropped")
     movements = F.stack(F.lit(2), "week_start", "arrival", next_week, "departure").alias("week", "movement")
-    last_week = read_table(spark, source, "posts").agg(period_start(F.max("ts"), "week")).scalar()
+    posts = read_table(spark, source, "posts")
+    last_week = posts.agg(period_start(F.max("ts"), "week")).scalar()
     return (
-        read_ad_weeks(spark, source)
+        active_ads(posts, read_districts(spark, source))
         .withColumns({"arrival": arrival, "departure": departure})
         .select("district", movements)
         .where(F.col("movement").isNotNull())

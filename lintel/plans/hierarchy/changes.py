@@ -9,7 +9,7 @@ from lintel.functions.dates import midnight
 from lintel.operators.timeline import versions
 from lintel.plans.hierarchy.mapping import read_mapping, repair
 from lintel.plans.hierarchy.publish import Masters, placed_buildings, units_in
-from lintel.sources.tables import KeyedTable, Warehouse
+from lintel.sources.tables import Table, Warehouse
 
 PLACEMENT = ("hma_code", "district", "terr")
 
@@ -30,9 +30,9 @@ def placement_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.select("cuntcode", action.alias("action"), *values)
 
 
-def stored_placements(warehouse: Warehouse) -> KeyedTable:
+def stored_placements(warehouse: Warehouse) -> Table:
     """The table that ``merge_placements`` maintains."""
-    return warehouse.keyed_table("unit_placements", ["cuntcode"])
+    return warehouse.table("unit_placements", key=["cuntcode"])
 
 
 def merge_placements(current: DataFrame, warehouse: Warehouse) -> DataFrame:

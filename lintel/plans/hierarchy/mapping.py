@@ -69,8 +69,8 @@ def area_names(mapping: DataFrame) -> DataFrame:
 def repair_each_row(mapping: DataFrame) -> DataFrame:
     """Every raw row with its own building and street under the repaired parents, once per name of its area."""
     parents = repair(mapping).drop("street", "hma")
-    named = lookup_join(parents, area_names(mapping), ["hma_code"], "inner", key_source=mapping)
-    return lookup_join(mapping.select("centabldg", "street"), named, ["centabldg"], "inner").select(*MAPPING_COLUMNS)
+    placed = lookup_join(mapping.select("centabldg", "street"), parents, ["centabldg"], "inner")
+    return lookup_join(placed, area_names(mapping), ["hma_code"], "inner", key_source=mapping).select(*MAPPING_COLUMNS)
 
 
 def building_districts(mapping: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from lintel.plans.operations.links import source_reference_audit
 from lintel.plans.operations.refresh import scheduled_refresh, scheduled_refresh_restart
-from lintel.plans.operations.transfers import clear_table, export_table, import_query
+from lintel.plans.operations.transfers import clear_table, compact_table, export_table, import_query
 
 __all__ = [
     "clear_table",
+    "compact_table",
     "export_table",
     "import_query",
     "scheduled_refresh",

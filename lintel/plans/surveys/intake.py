@@ -15,7 +15,7 @@ from lintel.plans.surveys.responses import (
 )
 from lintel.session import cached, run_together
 from lintel.sources.catalog import read_table, read_tables
-from lintel.sources.tables import KeyedTable, Warehouse
+from lintel.sources.tables import Table, Warehouse
 
 SUBMISSION = ["answer_id", "survey_id", "create_date", "answer_js", "respondent"]
 
@@ -31,9 +31,9 @@ def classify(answers: DataFrame, surveys: DataFrame, staff: DataFrame) -> DataFr
     return known.select(*SUBMISSION, F.coalesce("fault", unknown, F.lit("ok")).alias("status"))
 
 
-def current_responses(warehouse: Warehouse) -> KeyedTable:
+def current_responses(warehouse: Warehouse) -> Table:
     """The table that ``upsert_responses`` maintains."""
-    return warehouse.keyed_table("current_responses", RESPONDENT_KEY)
+    return warehouse.table("current_responses", key=RESPONDENT_KEY)
 
 
 def upsert_responses(batch: DataFrame, warehouse: Warehouse, label: str | None) -> None:
@@ -41,7 +41,7 @@ def upsert_responses(batch: DataFrame, warehouse: Warehouse, label: str | None)
 
     The newest form wins wherever it arrives, so batches may come in any order. Each ``label`` counts once.
     """
-    table, skipped = current_responses(warehouse), warehouse.keyed_table("skipped_submissions", ["answer_id"])
+    table, skipped = current_responses(warehouse), warehouse.table("skipped_submissions", key=["answer_id"])
     status = F.coalesce(document_fault(), F.when(F.col("survey_id").isNull(), "no_survey"))
     with cached(parse_submissions(batch).select(*SUBMISSION, status.alias("status"))) as parsed:
         skipped.upsert(parsed.where(F.col("status").isNotNull()), label)

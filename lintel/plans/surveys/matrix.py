@@ -137,7 +137,7 @@ def survey_matrix_export_all(
     listing = collect_at_most(surveys.select("survey_id", "questions"), MAX_SURVEYS, "surveys")
     pending = [survey_id for survey_id, _ in listing if not matrix_table(warehouse, survey_id).has(run_id)]
     listed = with_questions(responses(answers.where(F.col("survey_id").isin(pending))), surveys)
-    sheets = Warehouse(spark).table("sheets", partition_by="survey_id").replace(answer_sheets(listed))
+    sheets = materialize(answer_sheets(listed), "survey_id")
     labels = materialize(template_labels(sheets, staff))
 
     def export(survey_id: str, questions: list[Question]) -> tuple:

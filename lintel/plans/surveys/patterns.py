@@ -57,7 +57,7 @@ def segments(baskets: DataFrame, count: int, seed: int) -> DataFrame:
         kmeans = KMeans(k=count, seed=seed, weightCol="weight", predictionCol="segment", maxIter=100, tol=1e-3)
         return kmeans.fit(vectors).transform(vectors).drop("features")
 
-    patterns = materialize(baskets.groupBy("survey_id", "items").agg(F.count("*").alias("weight")))
+    patterns = materialize(baskets.groupBy("survey_id", "items").agg(F.count("*").alias("weight")), "survey_id")
     schema = "survey_id string, items array<string>, weight bigint, segment int"
     measured = _distances_to_means(materialize(_per_survey(patterns, cluster, schema)))
     placed = lookup_join(baskets, measured, ["survey_id", "items"], "inner")
@@ -86,7 +86,8 @@ def survey_frequent_pick_sets(
 ) -> DataFrame:
     """The combinations of picks, of any size, that many of a survey's newest forms share."""
     ballots = latest_ballots(read_listed_responses(spark, source))
-    return frequent_sets(materialize(ballots.select("survey_id", pick_names().alias("items"))), min_count, min_percent)
+    baskets = materialize(ballots.select("survey_id", pick_names().alias("items")), "survey_id")
+    return frequent_sets(baskets, min_count, min_percent)
 
 
 def survey_respondent_segments(spark: SparkSession, source: str, count: int = 4, seed: int = 1) -> DataFrame:

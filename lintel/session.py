@@ -18,7 +18,6 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hashing instead of sorting when every partition of one side turns out to be at most this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Micro-batches and merge loops repeat more distinct plans than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -43,10 +42,24 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
+@contextmanager
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those ``settings`` that the session's owner has not chosen."""
+    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_choices:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_choices:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions read them."""
-    rows.persist()
+    """Keep ``rows`` on the executors while several actions read them, in partitions sized to the data."""
+    with by_default(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -9,6 +9,7 @@ offering the same label again does nothing. Each table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +26,31 @@ LOAD = "_load"
 DELETED = "_deleted"
 # A version file is named <number>@<label>.json.
 VERSION_FILES = "[0-9]*"
+# Reading slows down as upserts pile up, so after this many they are folded into one load.
+COMPACT_AFTER = 32
+
+
+class Version(NamedTuple):
+    """A version file: the table's definition, the ``folders`` of its rows, and those that this load has ``written``."""
+
+    schema: dict
+    partition_by: str | None
+    key: list[str]
+    folders: list[str]
+    written: list[str]
 
 
 class Table:
-    """A table that is replaced or appended to, optionally with one folder per value of a column."""
+    """A table in a folder of its own.
+
+    A writer names the column to ``partition_by``, or the ``key`` to upsert on. A reader needs neither.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, key: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.key = list(key)
         self._versions = Folder(spark, f"{path}/versions")
 
     def version_count(self) -> int:
@@ -44,9 +61,9 @@ class Table:
         """Whether any load was published."""
         return self.version_count() > 0
 
-    def has(self, label: str | None) -> bool:
+    def has(self, label: str) -> bool:
         """Whether a load with this label was published."""
-        return self._labelled(label) is not None
+        return self._versions.count(VERSION_FILES + _suffix(label)) > 0
 
     def labels(self) -> list[str]:
         """The labels of the published loads, oldest first."""
@@ -55,18 +72,28 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
-        state = self._state(version)
-        return self._scan(state, state["folders"]).drop(LOAD)
+        found = self._version(version)
+        if not found.key or len(found.folders) < 2:
+            return _live(self._scan(found, found.folders))
+        base, changes = self._scan(found, found.folders[:1]), self._scan(found, found.folders[1:])
+        unchanged = join_null_safe(base, changes.select(*found.key), found.key, "left_anti")
+        return _live(unchanged.unionByName(first_per_group(changes, found.key, [F.desc(LOAD)])))
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that one labelled load wrote."""
-        state = json.loads(self._versions.read_text(self._labelled(label)))
-        return self._scan(state, state["written"]).drop(LOAD, DELETED)
+        found = self._version_named(VERSION_FILES + _suffix(label))
+        return _live(self._scan(found, found.written))
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The current rows with the given values of the partition column. No other folder is touched."""
-        state, wanted = self._state(), {str(value) for value in values}
-        return self._scan(state, [each for each in state["folders"] if _value_of(each) in wanted]).drop(LOAD)
+        found, wanted = self._version(), {str(value) for value in values}
+        return _live(self._scan(found, [folder for folder in found.folders if _value_of(folder) in wanted]))
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys``, which holds some or all of the key's columns."""
+        found = self._version()
+        rows = join_null_safe(self._scan(found, found.folders), keys.distinct(), keys.columns, "left_semi")
+        return _live(first_per_group(rows, found.key, [F.desc(LOAD)]))
 
     def replace(
         self, rows: DataFrame, label: str | None = None, check: Callable[[DataFrame], None] | None = None
@@ -91,118 +118,99 @@ class Table:
 
         self._load(self._conformed(rows), label, combine)
 
+    def upsert(self, rows: DataFrame, label: str | None = None, deletes: DataFrame | None = None) -> None:
+        """Insert or update ``rows`` by key, and remove the other keys in ``deletes``. Only these are written."""
+        if not self.key:
+            raise ValueError(f"Upserting into {self.path} needs a key")
+        changes = rows.withColumn(DELETED, F.lit(False))
+        if deletes is not None:
+            removals = deletes.select(*self.key, F.lit(True).alias(DELETED))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        self.append(changes, label)
+        if len(self._version().folders) > COMPACT_AFTER:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one load."""
+        found = self._version()
+        rows = self.read().withColumn(DELETED, F.lit(False)) if found.key else self.read()
+        Table(self.spark, self.path, found.partition_by, found.key).replace(rows)
+
     def clear(self) -> None:
         """Remove all rows and keep the definition. A missing table stays missing."""
         if self.exists():
-            self._publish({**self._state(), "folders": [], "written": []}, self.version_count() + 1, None)
-
-    def unused_folders(self, versions_kept: int = 2) -> list[str]:
-        """The loads that the newest versions do not need. Nothing is ever deleted here; that is up to the owner."""
-        newest = self.version_count()
-        kept = (self._state(version) for version in range(newest, max(newest - versions_kept, 0), -1))
-        needed = {folder.partition("/")[0] for state in kept for folder in state["folders"]}
-        loads = Folder(self.spark, f"{self.path}/data").names(f"{LOAD}=*")
-        return [f"{self.path}/data/{load}" for load in loads if load not in needed and load < _load_name(newest + 1)]
+            self._publish(self._version()._replace(folders=[], written=[]), self.version_count() + 1, None)
 
     def register(self, view: str) -> None:
         """Offer the current rows to SQL. A name such as ``reporting.units`` makes a view in the shared catalog."""
-        rows, folders = self.read(), self._state()["folders"]
+        found = self._version()
         if "." not in view:
-            rows.createOrReplaceTempView(view)
-        elif self.partition_by or len(folders) != 1:
+            self.read().createOrReplaceTempView(view)
+        elif found.partition_by or found.key or len(found.folders) != 1:
             raise ValueError("A catalog view needs an unpartitioned table that was loaded by replacing it")
         else:
-            files = f"parquet.`{self.path}/data/{folders[0]}`"
+            files = f"parquet.`{self.path}/data/{found.folders[0]}`"
             self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS SELECT * FROM {files}", {"view": view})
 
+    def unused_folders(self, versions_kept: int = 2) -> list[str]:
+        """The loads that the newest versions do not need. Nothing is ever deleted here; that is up to the owner."""
+        newest = self.version_count()
+        kept = (self._version(number) for number in range(newest, max(newest - versions_kept, 0), -1))
+        needed = {folder.partition("/")[0] for found in kept for folder in found.folders}
+        loads = Folder(self.spark, f"{self.path}/data").names(f"{LOAD}=*")
+        return [f"{self.path}/data/{load}" for load in loads if load not in needed and load < _load_name(newest + 1)]
+
     def _load(self, rows: DataFrame, label: str | None, combine: Callable, check: Callable | None = None) -> None:
-        if self.has(label):
+        if label and self.has(label):
             return
-        version = self.version_count() + 1
-        folder = f"{_load_name(version)}-{uuid.uuid4().hex[:8]}"
-        location = f"{self.path}/data/{folder}"
-        if self.partition_by:
-            rows.write.partitionBy(self.partition_by).parquet(location)
-            written = [f"{folder}/{name}" for name in Folder(self.spark, location).names("*=*")]
-        else:
-            rows.write.parquet(location)
-            written = [folder]
-        current = self._state()["folders"] if version > 1 else []
-        state = {"schema": rows.schema.jsonValue(), "folders": combine(current, written), "written": written}
+        number = self.version_count() + 1
+        written = self._write(rows, f"{_load_name(number)}-{uuid.uuid4().hex[:8]}")
+        current = self._version(number - 1).folders if number > 1 else []
+        version = Version(rows.schema.jsonValue(), self.partition_by, self.key, combine(current, written), written)
         if check:
-            check(self._scan(state, written).drop(LOAD))
-        self._publish(state, version, label)
+            check(_live(self._scan(version, written)))
+        self._publish(version, number, label)
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        location = f"{self.path}/data/{folder}"
+        rows.write.parquet(location, partitionBy=self.partition_by)
+        if not self.partition_by:
+            return [folder]
+        return [f"{folder}/{name}" for name in Folder(self.spark, location).names("*=*")]
 
-    def _publish(self, state: dict, version: int, label: str | None) -> None:
-        if self.version_count() + 1 != version:
+    def _publish(self, version: Version, number: int, label: str | None) -> None:
+        if self.version_count() + 1 != number:
             raise RuntimeError(f"Another writer changed {self.path} during this load")
-        self._versions.publish_text(f"{version:09d}{_suffix(label or '')}", json.dumps(state))
+        self._versions.publish_text(f"{number:09d}{_suffix(label or '')}", json.dumps(version._asdict()))
 
-    def _labelled(self, label: str | None) -> str | None:
-        names = self._versions.names(VERSION_FILES + _suffix(label)) if label else []
-        return names[0] if names else None
+    def _version(self, number: int | None = None) -> Version:
+        return self._version_named(f"{number or self.version_count():09d}@*")
 
-    def _state(self, version: int | None = None) -> dict:
-        names = self._versions.names(f"{version or self.version_count():09d}@*")
+    def _version_named(self, pattern: str) -> Version:
+        names = self._versions.names(pattern)
         if not names:
-            raise FileNotFoundError(f"{self.path} has no {f'version {version}' if version else 'published version'}")
-        return json.loads(self._versions.read_text(names[0]))
+            raise FileNotFoundError(f"No such version was published at {self.path}")
+        return Version(**json.loads(self._versions.read_text(names[0])))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
             return rows
-        schema = StructType.fromJson(self._state()["schema"])
+        found = self._version()
+        schema = StructType.fromJson(found.schema)
+        if (found.partition_by, found.key) != (self.partition_by, self.key):
+            raise ValueError(f"{self.path} is partitioned by {found.partition_by} and has the key {found.key}")
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
         return rows.to(schema.toNullable())
 
-    def _scan(self, state: dict, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(state["schema"]).add(LOAD, "string")
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add(LOAD, "string")
         if not folders:
             return literal_frame(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).to(schema.toNullable())
 
 
-class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only the changed rows, which override older ones."""
-
-    # Reading slows down as changes pile up, so after this many loads they are folded into one.
-    COMPACT_AFTER = 32
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
-        self.key = list(key)
-
-    def upsert(self, rows: DataFrame, label: str | None = None, deletes: DataFrame | None = None) -> None:
-        """Insert or update ``rows`` and remove the other keys listed in ``deletes``, in one step."""
-        changes = rows.withColumn(DELETED, F.lit(False))
-        if deletes is not None:
-            removals = deletes.select(*self.key, F.lit(True).alias(DELETED))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.append(changes, label)
-        if len(self._state()["folders"]) > self.COMPACT_AFTER:
-            self.replace(self.read().withColumn(DELETED, F.lit(False)))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current row of every key."""
-        state = self._state(version)
-        rows = self._scan(state, state["folders"][:1])
-        if len(state["folders"]) > 1:
-            changes = self._newest(self._scan(state, state["folders"][1:]))
-            rows = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti").unionByName(changes)
-        return rows.where(~F.col(DELETED)).drop(LOAD, DELETED)
-
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys``, which holds some or all key columns."""
-        state = self._state()
-        rows = join_null_safe(self._scan(state, state["folders"]), keys.distinct(), keys.columns, "left_semi")
-        return self._newest(rows).where(~F.col(DELETED)).drop(LOAD, DELETED)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.key, [F.desc(LOAD)])
-
-
 class Warehouse:
     """The target folder of a job. Without one, results go to a new folder in the shared scratch space."""
 
@@ -214,17 +222,17 @@ class Warehouse:
         """Whether ``folder`` is this very folder, however it is spelt."""
         return Folder(self.spark, self.path).location() == Folder(self.spark, folder).location()
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str, partition_by: str | None = None, key: Sequence[str] = ()) -> Table:
         """The table stored in the sub-folder ``name``."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by)
+        return Table(self.spark, f"{self.path}/{name}", partition_by, key)
+
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """The table stored in the sub-folder ``name``, maintained by upserts on ``key``."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", key)
+def _live(rows: DataFrame) -> DataFrame:
+    return (rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows).drop(LOAD, DELETED)
 
 
-def _load_name(version: int) -> str:
-    return f"{LOAD}={version:09d}"
+def _load_name(number: int) -> str:
+    return f"{LOAD}={number:09d}"
 
 
 def _suffix(label: str) -> str:

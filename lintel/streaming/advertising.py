@@ -70,7 +70,7 @@ def follow_weekly_report(
     warehouse = Warehouse(spark, target)
     districts = materialize(read_districts(spark, source))
     ledger = warehouse.table("located_reports", partition_by="week_start")
-    report = warehouse.keyed_table("live_weekly_totals", DISTRICT_WEEK)
+    report = warehouse.table("live_weekly_totals", key=DISTRICT_WEEK)
 
     def apply(batch: DataFrame, label: str) -> None:
         store_first_arrivals(located_reports(batch, districts).drop("centabldg"), ledger, label)
@@ -88,7 +88,7 @@ def follow_spells(spark: SparkSession, inbox: str, target: str | None = None, pa
     """
     warehouse = Warehouse(spark, target)
     ledger = warehouse.table("unit_reports", partition_by="week_start")
-    spells = warehouse.keyed_table("advertising_spells", SPELL_KEY)
+    spells = warehouse.table("advertising_spells", key=SPELL_KEY)
 
     def apply(batch: DataFrame, label: str) -> None:
         store_first_arrivals(reports(batch.where(F.col("cuntcode").isNotNull()), "cuntcode", "ts"), ledger, label)

@@ -34,7 +34,7 @@ def follow_credits(
 ) -> DataFrame:
     """Keep the credits of advertised units current, whichever of a record and an advertisement comes first."""
     warehouse = Warehouse(spark, target)
-    table = warehouse.keyed_table("live_credits", CREDIT_KEY)
+    table = warehouse.table("live_credits", key=CREDIT_KEY)
 
     def apply(batch: DataFrame, label: str) -> None:
         if table.has(label):

@@ -27,7 +27,7 @@ def alerts_for(entries: DataFrame) -> DataFrame:
 def follow_alerts(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep one alert per rule and child with several parents, revising only the children that a batch names."""
     warehouse = Warehouse(spark, target)
-    links, alerts = warehouse.table("parent_entries"), warehouse.keyed_table("live_mapping_alerts", CHILD)
+    links, alerts = warehouse.table("parent_entries"), warehouse.table("live_mapping_alerts", key=CHILD)
 
     def apply(batch: DataFrame, label: str) -> None:
         links.append(first_entries(rule_links(normalize(batch), RULES, "entered_at")), label)

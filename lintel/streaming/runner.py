@@ -1,18 +1,22 @@
 """Reading an inbox and running its micro-batches."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lintel.session import literal_frame
+from lintel.session import by_default, literal_frame
 from lintel.sources.catalog import SCHEMAS
 from lintel.sources.files import Folder
 from lintel.sources.tables import Warehouse
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires would outgrow the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,7 @@ def run_batches(
         .foreachBatch(lambda batch, batch_id: apply(batch, f"{name}-{batch_id}"))
         .trigger(**({"processingTime": pace.interval} if pace.interval else {"availableNow": True}))
     )
-    with _state_on_disk(stream.sparkSession):
+    with by_default(stream.sparkSession, STATE_ON_DISK):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -48,16 +52,3 @@ def run_batches(
     if not Folder(warehouse.spark, f"{checkpoint}/commits").count("[0-9]*"):
         # Nothing has arrived yet. An empty batch creates the tables, so that their readers find them.
         apply(literal_frame(warehouse.spark, [], stream.schema.toDDL()), f"{name}-empty")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap, so streams start on RocksDB unless the session chose a store."""
-    if spark.conf.get(STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE)

@@ -12,7 +12,7 @@ from lintel.plans.surveys.responses import (
     with_questions,
 )
 from lintel.plans.surveys.tallies import CHOICE, votes
-from lintel.session import run_together
+from lintel.session import cached, run_together
 from lintel.sources.catalog import read_table
 from lintel.sources.tables import Warehouse
 from lintel.streaming.runner import Pace, read_inbox, run_batches
@@ -39,11 +39,12 @@ def follow_tally(
 ) -> DataFrame:
     """Keep the counts per choice over each respondent's newest form, and quarantine what is not a response."""
     warehouse, surveys = Warehouse(spark, target), read_table(spark, source, "surveys")
-    ballots, tally = warehouse.keyed_table("live_ballots", RESPONDENT_KEY), warehouse.table("live_tally")
+    ballots, tally = warehouse.table("live_ballots", key=RESPONDENT_KEY), warehouse.table("live_tally")
 
     def count(batch: DataFrame, label: str) -> None:
-        arrived = latest_ballots(with_questions(responses(batch), surveys))
-        ballots.upsert(superseding(arrived, ballots.read() if ballots.exists() else arrived.limit(0)), label)
+        with cached(latest_ballots(with_questions(responses(batch), surveys))) as arrived:
+            stored = ballots.read_matching(arrived.select(*RESPONDENT_KEY)) if ballots.exists() else arrived.limit(0)
+            ballots.upsert(superseding(arrived, stored), label)
         changes = tally_changes(ballots.read_load(label))
         if tally.exists():
             changes = changes.unionByName(tally.read())

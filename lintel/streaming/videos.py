@@ -20,7 +20,7 @@ def follow_corrections(
     """
     warehouse = Warehouse(spark, target)
     originals = warehouse.table("original_videos").replace(read_assessed(spark, source), "start")
-    videos = warehouse.keyed_table("live_videos", ["video_id"])
+    videos = warehouse.table("live_videos", key=["video_id"])
     videos.upsert(originals.select(*VIDEO_COLUMNS, F.lit(0).cast("long").alias("corrections_applied")), "start")
     files, corrections = warehouse.table("applied_workbooks"), warehouse.table("applied_corrections")
 

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lintel.plans.operations import compact_table
 from lintel.session import collect_at_most, literal_frame
 from lintel.sources.scratch import materialize, scratch_folder
-from lintel.sources.tables import KeyedTable, Warehouse
+from lintel.sources.tables import Warehouse
 from tests.support import assert_rows, crash_before_publishing
 
 
@@ -78,6 +79,17 @@ def test_replacing_partitions_leaves_the_other_files(spark, warehouse):
     assert table.read_partitions([first]).inputFiles() == untouched
 
 
+def test_compaction_keeps_rows_partitions_and_labels(spark, warehouse, pairs, target):
+    table = warehouse.table("t", partition_by="k")
+    for value in (1, 2):
+        table.append(pairs(("a", value), ("b", value)), str(value))
+    compact_table(spark, target, "t")
+    assert_rows(table.read_partitions(["a"]), [("a", 1), ("a", 2)])
+    assert table.labels() == ["1", "2"] and len(table.unused_folders(versions_kept=1)) == 2
+    with pytest.raises(ValueError, match="partitioned by k"):
+        warehouse.table("t").append(pairs(("c", 3)))
+
+
 def test_partition_values_survive_as_text(warehouse, pairs):
     rows = [("007", 1), ("a/b=c*", 2), ("其他 ", 3), (None, 4)]
     table = warehouse.table("t", partition_by="k")
@@ -86,11 +98,11 @@ def test_partition_values_survive_as_text(warehouse, pairs):
 
 
 def test_upserts_update_delete_and_survive_compaction(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
-    table = warehouse.keyed_table("t", ["k"])
+    monkeypatch.setattr("lintel.sources.tables.COMPACT_AFTER", 2)
+    table = warehouse.table("t", key=["k"])
     table.upsert(pairs(("a", 1), ("b", 1), (None, 1)), "first")
     table.upsert(pairs(("c", 2), (None, 2)), "second", deletes=pairs(("b", 0)))
-    assert_rows(table.read(), [("a", 1), ("c", 2), (None, 2)])
+    assert_rows(warehouse.table("t").read(), [("a", 1), ("c", 2), (None, 2)])
     assert_rows(table.read_matching(pairs(("b", 0), (None, 0)).select("k")), [(None, 2)])
     table.upsert(pairs(("b", 3)), "third")
     table.upsert(pairs(("a", 9)), "first")
