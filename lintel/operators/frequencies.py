@@ -12,7 +12,7 @@ SAMPLE_BYTES = 64 << 20
 def frequent_shares(rows: DataFrame, value: Column, one_in: int) -> dict:
     """The estimated share of each non-null ``value`` that at least one in ``one_in`` sampled rows has."""
     fraction = min(1.0, SAMPLE_BYTES / max(source_bytes(rows), 1))
-    sample = rows.select(value.alias("value")).sample(fraction, seed=0).dropna()
+    sample = rows.sample(fraction, seed=0).select(value.alias("value")).dropna()
     counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(one_in + 1))
     total = counts.pop(None, 0)
     return {found: count / total for found, count in counts.items() if count * one_in >= total}

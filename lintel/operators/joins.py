@@ -10,6 +10,7 @@ from lintel.operators.frequencies import frequent_shares
 from lintel.session import literal_frame
 from lintel.sources.sizes import within_broadcast_limit
 
+LANE = "_lane"
 # A hot key is cut into lanes of about a quarter of an average shuffle partition.
 LANES_PER_PARTITION = 4
 
@@ -36,25 +37,27 @@ def lookup_join(
     lanes = hot_key_lanes(rows if key_source is None else key_source, keys)
     if not lanes:
         return join(rows, lookup, list(keys), how)
+    return join(in_one_lane(rows, keys, lanes), in_every_lane(lookup, keys, lanes), [*keys, LANE], how).drop(LANE)
 
-    # At most two hot keys per shuffle partition, whatever the size of the data.
-    hot = F.broadcast(literal_frame(rows.sparkSession, lanes.items(), "_hash bigint, _lanes int"))
 
-    def with_lane_count(side: DataFrame) -> DataFrame:
-        counted = side.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left")
-        return counted.fillna({"_lanes": 1}).drop("_hash")
+def hot_key_lanes(rows: DataFrame, *key_sets: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that would overload a shuffle partition, with the number of lanes it needs.
 
-    # Salting by input partition also splits identical rows, and a retried task salts them the same way.
-    salted = with_lane_count(rows).withColumn("_lane", F.spark_partition_id() % F.col("_lanes"))
-    repeated = with_lane_count(lookup).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-    return join(salted.drop("_lanes"), repeated.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+    One sample serves all the ``key_sets``. Each gives at most two keys per shuffle partition, whatever the data.
+    """
+    all_lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * len(key_sets)
+    hashes = F.explode(F.array(*(F.xxhash64(*keys) for keys in key_sets)))
+    return {key: math.ceil(share * all_lanes) for key, share in frequent_shares(rows, hashes, all_lanes // 2).items()}
+
+
+def in_one_lane(rows: DataFrame, keys: Sequence[str], lanes: dict[int, int]) -> DataFrame:
+    """Salt each row by its input partition. That also splits identical rows, and a retried task salts alike."""
+    return _with_lane_count(rows, keys, lanes).withColumn(LANE, F.spark_partition_id() % F.col(LANE))
 
 
-def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would overload a shuffle partition, with the number of lanes it needs."""
-    all_lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = frequent_shares(rows, F.xxhash64(*keys), all_lanes // 2)
-    return {key: math.ceil(share * all_lanes) for key, share in shares.items()}
+def in_every_lane(rows: DataFrame, keys: Sequence[str], lanes: dict[int, int]) -> DataFrame:
+    """Repeat each row for all the lanes of its key. A key that is not hot has one."""
+    return _with_lane_count(rows, keys, lanes).withColumn(LANE, F.explode(F.sequence(F.lit(0), F.col(LANE) - 1)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,3 +65,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     packed = F.struct(*keys)
     joined = left.withColumn("_key", packed).join(right.withColumn("_key", packed).drop(*keys), "_key", how)
     return joined.drop("_key")
+
+
+def _with_lane_count(rows: DataFrame, keys: Sequence[str], lanes: dict[int, int]) -> DataFrame:
+    hot = F.broadcast(literal_frame(rows.sparkSession, lanes.items(), f"_hash bigint, {LANE} int"))
+    return rows.withColumn("_hash", F.xxhash64(*keys)).join(hot, "_hash", "left").fillna({LANE: 1}).drop("_hash")

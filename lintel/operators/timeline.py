@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import hour_number
-from lintel.operators.joins import hot_key_lanes
+from lintel.operators.joins import LANE, hot_key_lanes, in_every_lane, in_one_lane
 
 
 def as_of(
@@ -30,27 +30,31 @@ def as_of(
     Probes are never paired with events, so the cost is linear even if one key is hot on both sides.
     ``probe_source`` may name a table that is cheaper to scan and has at least the probes' keys and times.
     """
-    instants = events.groupBy(*keys, time).agg(combine(value).alias(value))
     outline = (probes if probe_source is None else probe_source).select(*keys, time)
     outline = outline.unionByName(events.select(*keys, time, value), allowMissingColumns=True)
-    is_hot = F.xxhash64(*keys).isin(*hot_key_lanes(outline, keys))
-    piece = {"_hour": F.when(is_hot, hour_number(time))}
-    line = probes.withColumn("_probe", F.lit(True)).unionByName(instants, allowMissingColumns=True).withColumns(piece)
+    piece = [*keys, "_hour"]
+    lanes = hot_key_lanes(outline.withColumn("_hour", hour_number(time)), keys, piece)
+    is_hot = F.xxhash64(*keys).isin(*lanes)
+    hour = {"_hour": F.when(is_hot, hour_number(time))}
+
     carried = (
         outline.where(is_hot)
-        .withColumns(piece)
-        .groupBy(*keys, "_hour")
+        .withColumns(hour)
+        .groupBy(*piece)
         .agg(combine(value).alias(value))
         .withColumn(value, combine(value).over(_earlier(Window.partitionBy(*keys).orderBy("_hour"))))
-        .where(F.col(value).isNotNull())
     )
+    instants = events.groupBy(*keys, time).agg(combine(value).alias(value)).withColumns(hour)
+    # A single hour can still be hot. Its probes are then salted, and each lane gets the hour's events.
+    known = in_every_lane(instants.unionByName(carried, allowMissingColumns=True), piece, lanes)
+    asked = in_one_lane(probes.withColumns(hour | {"_probe": F.lit(True)}), piece, lanes)
     # Nulls sort first: the value carried into the hour leads, and an event precedes a probe of the same instant.
-    so_far = Window.partitionBy(*keys, "_hour").orderBy(time, "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*piece, LANE).orderBy(time, "_probe").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        line.unionByName(carried, allowMissingColumns=True)
+        asked.unionByName(known, allowMissingColumns=True)
         .withColumn(value, combine(value).over(so_far))
         .where("_probe")
-        .drop("_probe", "_hour")
+        .select(*probes.columns, value)
     )
 
 

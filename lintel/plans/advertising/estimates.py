@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.dates import period_start
 from lintel.functions.text import unpadded
 from lintel.operators.frequencies import frequent_shares
-from lintel.operators.joins import lookup_join
-from lintel.plans.advertising.activity import DISTRICT_WEEK, read_ad_weeks, read_districts
+from lintel.plans.advertising.activity import DISTRICT_WEEK, active_ads, read_ad_weeks, read_districts
 from lintel.sources.catalog import read_table
 from lintel.sources.tables import Warehouse
 
@@ -17,11 +15,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def ad_sketches(posts: DataFrame, districts: DataFrame) -> DataFrame:
-    """A sketch of the advertisements of each district and week. Replays do not change it, so none is removed."""
-    timed = posts.where(F.col("ts").isNotNull())
-    rows = timed.select(unpadded("centabldg"), period_start("ts", "week").alias("week_start"), "ad_id")
-    located = lookup_join(rows, districts, ["centabldg"])
-    return located.groupBy(*DISTRICT_WEEK).agg(F.hll_sketch_agg("ad_id", SKETCH_BITS).alias("sketch"))
+    """A sketch of the advertisements of each district and week."""
+    sketch = F.hll_sketch_agg("ad_id", SKETCH_BITS).alias("sketch")
+    return active_ads(posts, districts).groupBy(*DISTRICT_WEEK).agg(sketch)
 
 
 def estimate_ads(sketches: DataFrame) -> DataFrame:

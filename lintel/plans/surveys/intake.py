@@ -13,7 +13,7 @@ from lintel.plans.surveys.responses import (
     parse_submissions,
     responses,
 )
-from lintel.session import cached, run_together
+from lintel.session import cached
 from lintel.sources.catalog import read_table, read_tables
 from lintel.sources.tables import Table, Warehouse
 
@@ -76,11 +76,8 @@ def survey_response_ingest(spark: SparkSession, source: str, target: str | None
     warehouse = Warehouse(spark, target)
     usable = F.col("status") == "ok"
     with cached(classify(*read_tables(spark, source, "survey_answers", "surveys", "survey_staff"))) as forms:
-        stored, quarantined = run_together(
-            spark,
-            lambda: warehouse.table("responses", partition_by="survey_id").replace(forms.where(usable)),
-            lambda: warehouse.table("response_rejects").replace(forms.where(~usable)),
-        )
+        quarantined = warehouse.table("response_rejects").replace(forms.where(~usable))
+        stored = warehouse.table("responses", partition_by="survey_id").replace(forms.where(usable))
     return stored.unionByName(quarantined).select("answer_id", "survey_id", "respondent", "status")
 
 

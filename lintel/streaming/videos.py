@@ -5,41 +5,54 @@ from pyspark.sql import functions as F
 
 from lintel.plans.videos.corrections import VIDEO_COLUMNS, read_assessed, stamp_every_listing
 from lintel.plans.videos.sheets import SHEET, Sheets
-from lintel.session import run_together
+from lintel.session import cached, run_together
 from lintel.sources.tables import Warehouse
+from lintel.sources.workbooks import decode_sheets, watch_workbook_folder
 from lintel.streaming.runner import Pace, read_inbox, run_batches
 
 
 def follow_corrections(
-    spark: SparkSession, inbox: str, source: str, target: str | None = None, pace: Pace = Pace(), sheet: str = SHEET
+    spark: SparkSession,
+    inbox: str,
+    source: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    sheet: str = SHEET,
+    xlsx_files: bool = False,
 ) -> DataFrame:
     """Keep a corrected copy of the video table, applying each file name once. Returns the corrected videos.
 
-    Tags follow the order of file names, not of arrival. So a video that a batch lists is stamped afresh,
-    from its text at the start of the stream and all its corrections so far.
+    With ``xlsx_files`` the inbox receives the workbooks themselves instead of Parquet files of them. Tags
+    follow the order of file names, not of arrival. So a video that a batch lists is stamped afresh, from its
+    text at the start of the stream and all its corrections so far.
     """
     warehouse = Warehouse(spark, target)
     originals = warehouse.table("original_videos").replace(read_assessed(spark, source), "start")
     videos = warehouse.table("live_videos", key=["video_id"])
     videos.upsert(originals.select(*VIDEO_COLUMNS, F.lit(0).cast("long").alias("corrections_applied")), "start")
     files, corrections = warehouse.table("applied_workbooks"), warehouse.table("applied_corrections")
+    quarantine = warehouse.table("live_video_rejects")
+
+    def restamp(label: str) -> None:
+        listed = corrections.read_load(label).select("video_key").distinct()
+        touched = originals.where("eligible").join(listed, "video_key", "left_semi")
+        videos.upsert(stamp_every_listing(touched, corrections.read()), label)
 
     def apply(batch: DataFrame, label: str) -> None:
         books = batch.dropDuplicates(["file_name"])
         if files.exists():
             books = books.join(files.read(), "file_name", "left_anti")
-        sheets = Sheets.decode(books, sheet)
-
-        def restamp() -> None:
+        with cached(decode_sheets(books, sheet)) as decoded:
+            sheets = Sheets(decoded)
             corrections.append(sheets.corrections(), label)
-            listed = corrections.read_load(label).select("video_key").distinct()
-            touched = originals.where("eligible").join(listed, "video_key", "left_semi")
-            videos.upsert(stamp_every_listing(touched, corrections.read()), label)
-
-        run_together(spark, restamp, lambda: warehouse.table("live_video_rejects").append(sheets.rejects(), label))
-        # Recorded last: until then, a replay of this batch still sees its files as new.
-        files.append(books.select("file_name", "received_at").join(sheets.bad_files(), "file_name", "left_anti"), label)
-
-    run_batches(read_inbox(spark, inbox, "correction_books", pace), warehouse, "corrections", pace, apply)
+            run_together(spark, lambda: restamp(label), lambda: quarantine.append(sheets.rejects(), label))
+            # Recorded last: until then, a replay of this batch still sees its files as new.
+            files.append(books.select("file_name").join(sheets.bad_files(), "file_name", "left_anti"), label)
+
+    if xlsx_files:
+        arriving = watch_workbook_folder(spark, inbox, pace.files_per_batch)
+    else:
+        arriving = read_inbox(spark, inbox, "correction_books", pace)
+    run_batches(arriving, warehouse, "corrections", pace, apply)
     corrected = videos.read().where(F.col("corrections_applied") > 0)
     return corrected.select("video_id", "video_title", "video_description", "corrections_applied")

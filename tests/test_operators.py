@@ -10,6 +10,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lintel.functions.dates import midnight
 from lintel.operators import cooccurrence
 from lintel.operators.components import connected_components
 from lintel.operators.joins import lookup_join
@@ -18,6 +19,8 @@ from lintel.session import literal_frame
 from tests.builders import day
 from tests.support import WITHOUT_BROADCASTS, assert_rows, settings
 
+FIXED_PARTITIONS = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+
 few_examples = hypothesis_settings(max_examples=6, deadline=None, derandomize=True, database=None)
 moments = st.integers(0, 20).map(lambda step: day(0) + timedelta(minutes=20 * step))
 timelines = st.lists(st.tuples(st.sampled_from("aab"), moments, st.integers(0, 2)), min_size=12, max_size=40)
@@ -36,8 +39,7 @@ def test_salted_join_equals_the_plain_join(spark, how):
 def test_a_key_with_a_third_of_identical_rows_is_spread_over_tasks(spark, hot):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot)).otherwise(F.col("id"))
     rows = spark.range(0, 90_000, numPartitions=48).select(key.alias("id"))
-    fixed = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, WITHOUT_BROADCASTS | fixed):
+    with settings(spark, WITHOUT_BROADCASTS | FIXED_PARTITIONS):
         tasks = lookup_join(rows, spark.range(90_000), ["id"]).groupBy(F.spark_partition_id()).count()
         assert tasks.agg(F.max("count")).first()[0] < 2.5 * 90_000 / 32
 
@@ -57,6 +59,19 @@ def test_as_of_equals_a_scan_of_earlier_events(spark, probes, events):
     assert_rows(result, [(*probe, sum(values) if values else None) for probe, values in zip(probes, earlier)])
 
 
+@pytest.mark.parametrize("seconds_apart", [0, 60])
+def test_as_of_spreads_a_hot_key_even_within_one_instant(spark, seconds_apart):
+    at = midnight(day(1).date()) + F.make_dt_interval(secs=F.col("id") * seconds_apart)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    probes = spark.range(0, 90_000, numPartitions=48).select(key.alias("k"), at.alias("at"))
+    events = literal_frame(spark, [(0, day(0), 2), (0, day(1), 3)], "k bigint, at timestamp_ntz, v int")
+    with settings(spark, FIXED_PARTITIONS):
+        found = as_of(probes, events, ["k"], "at", "v", F.sum)
+        tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("v").alias("v"))
+        largest, total = tasks.agg(F.max("rows"), F.sum("v")).first()
+    assert largest < 2.5 * 90_000 / 32 and total == 5 * 30_000
+
+
 @few_examples
 @given(observations=timelines)
 def test_versions_equal_a_walk_along_each_key(spark, observations):

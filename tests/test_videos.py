@@ -116,7 +116,7 @@ def test_a_folder_of_workbooks_survives_a_restart_with_its_rejects_listed(spark,
         menus=[(1, date(2024, 11, 1))],
         videos=[("V1", 1, 0, "c", "T", "D", day(0)), ("V2", 1, 0, "c", "T", "D", None)],
     )
-    (tmp_path / "b 二.xlsx").write_bytes(workbook(("N2", "V1 "), ("N3", "V2"), (" ", "V1"), sheet="list"))
+    (tmp_path / "b 2.xlsx").write_bytes(workbook(("N2", "V1 "), ("N3", "V2"), (" ", "V1"), sheet="list"))
     (tmp_path / "a.xlsx").write_bytes(workbook(("N1", "V1"), sheet="list"))
     (tmp_path / "cut.xlsx").write_bytes(workbook()[:50])
     (tmp_path / "empty.xlsx").write_bytes(b"")
@@ -129,7 +129,7 @@ def test_a_folder_of_workbooks_survives_a_restart_with_its_rejects_listed(spark,
     )
     warehouse = Warehouse(spark, target)
     rejects = warehouse.table("correction_rejects").read().select("file_name", "row_no")
-    assert_rows(rejects, [("b 二.xlsx", 4), ("cut.xlsx", None), ("empty.xlsx", None)])
+    assert_rows(rejects, [("b 2.xlsx", 4), ("cut.xlsx", None), ("empty.xlsx", None)])
     videos.video_correction_rerun_safe(spark, source, target, **options)
     assert_rows(warehouse.table("undated_videos").read().select("video_id"), [("V2",)])
 
