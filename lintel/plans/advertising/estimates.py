@@ -30,13 +30,19 @@ def estimate_ads(sketches: DataFrame) -> DataFrame:
 
 
 def approx_ad_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store a mergeable sketch per district and week, and count distinct advertisements from those alone."""
+    """Store a mergeable sketch per district and week, and count distinct advertisements from those alone.
+
+    For any other slice, filter the stored ``ad_sketches`` and pass them to ``estimate_ads``.
+    """
     sketches = ad_sketches(read_table(spark, source, "posts"), read_districts(spark, source))
     return estimate_ads(Warehouse(spark, target).table("ad_sketches").replace(sketches))
 
 
 def approx_ad_hit_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """The median and the upper tail of hits per advertisement, which one featured ad cannot distort."""
+    """The median and the upper tail of hits per advertisement, which one featured ad cannot distort.
+
+    Each quantile is a real advertisement's weekly total in the district, at most 0.05% of the ranks off.
+    """
     quantiles = F.percentile_approx("hits", list(QUANTILES.values()), accuracy=2000)
     columns = [quantiles[index].alias(name) for index, name in enumerate(QUANTILES)]
     return read_ad_weeks(spark, source).groupBy(*DISTRICT_WEEK).agg(F.count("*").alias("ads"), *columns)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import midnight
+from lintel.functions.text import unpadded
 from lintel.operators.joins import lookup_join
-from lintel.plans.advertising.activity import located_reports, read_districts
+from lintel.plans.advertising.activity import located_reports, read_districts, reports
 from lintel.plans.advertising.weekly import FIRST_WEEK, in_weeks
 from lintel.sources.catalog import read_table
 from lintel.sources.scratch import materialize
@@ -29,11 +30,16 @@ DAMPING = 0.5
 
 def report_features(posts: DataFrame, districts: DataFrame) -> DataFrame:
     """Each report with its ``FEATURES``, none of which depends on hits. Age is in doubling bands of days."""
-    launches = posts.groupBy("ad_id").agg(F.min("ts").alias("launched"))
-    located = located_reports(posts, districts, "ts", "segment", "channel", F.col("hits").alias("stored_hits"))
+    placements = materialize(posts.groupBy("ad_id", unpadded("centabldg")).agg(F.min("ts").alias("launched")))
+    ads = (
+        lookup_join(placements, districts, ["centabldg"])
+        .groupBy("ad_id")
+        .agg(F.min("launched").alias("launched"), F.max("district").alias("district"))
+    )
+    timed = reports(posts, "ts", "segment", "channel", F.col("hits").alias("stored_hits"))
     age = F.datediff(F.to_date("ts"), F.to_date("launched"))
     return (
-        lookup_join(located, launches, ["ad_id"], key_source=posts)
+        lookup_join(timed, ads, ["ad_id"], key_source=posts)
         .withColumns({"weekday": F.weekday(F.to_date("ts")), "age_band": F.floor(F.log2(age + 1))})
         .select("report_id", "ad_id", "ts", F.col("stored_hits").alias("hits"), *FEATURES)
     )
@@ -100,7 +106,11 @@ def forecast(series: DataFrame, history: int) -> DataFrame:
 def ad_hits_model(
     spark: SparkSession, source: str, target: str | None = None, train_before: date = date(2025, 1, 27)
 ) -> DataFrame:
-    """Train on the earlier reports, store the model, and set its prediction beside the hits of each later one."""
+    """Train on the earlier reports, store the model, and set its prediction beside the hits of each later one.
+
+    Unknown and negative hits are not learnt from. Hits from ``train_before`` on influence no prediction, so the
+    gap between the two columns shows which advertisements do better or worse than expected.
+    """
     features = materialize(report_features(read_table(spark, source, "posts"), read_districts(spark, source)))
     earlier = F.col("ts") < midnight(train_before)
     training, later = features.where(earlier & (F.col("hits") >= 0)), features.where(~earlier)
@@ -114,7 +124,10 @@ def ad_hits_model(
 def district_hits_forecast(
     spark: SparkSession, source: str, first_week: date = FIRST_WEEK, history: int = 16, horizon: int = 4
 ) -> DataFrame:
-    """Each district's forecast for the ``horizon`` weeks after its ``history``, beside the hits that came."""
+    """Each district's forecast for the ``horizon`` weeks after its ``history``, beside the hits that came.
+
+    The history is counted in weeks from the Monday ``first_week``, and nothing after it influences the forecast.
+    """
     posts = read_table(spark, source, "posts").where(in_weeks(first_week, history + horizon))
     series = weekly_series(located_reports(posts, read_districts(spark, source)), first_week, history, horizon)
     week_start = F.date_add(F.lit(first_week), 7 * F.col("week")).alias("week_start")

@@ -50,7 +50,11 @@ def rolling_four_week_report(spark: SparkSession, source: str, weeks: int = 4) -
 
 
 def weekly_ad_turnover(spark: SparkSession, source: str) -> DataFrame:
-    """Each district's advertisements per week, split into new, continuing and returning, and those that dropped."""
+    """Each district's advertisements per week, split into new, continuing and returning, and those that dropped.
+
+    Returning advertisements are back after at least a week's silence. An advertisement drops in the first week it
+    misses, so new plus returning less dropped is the change in the weekly count.
+    """
     by_week = Window.partitionBy("district", "ad_id").orderBy("week_start")
     since_last = F.datediff("week_start", F.lag("week_start").over(by_week))
     next_week = F.date_add("week_start", 7)
@@ -71,7 +75,11 @@ def weekly_ad_turnover(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ad_cohort_hit_curve(spark: SparkSession, source: str) -> DataFrame:
-    """For the advertisements that started in the same week: how many are left each week after, and their hit rate."""
+    """For the advertisements that started in the same week: how many are left each week after, and their hit rate.
+
+    An advertisement starts in the week of its first report. ``retention`` is the share of its cohort that
+    reported.
+    """
     age = (F.datediff("week_start", "cohort_week") / 7).cast("int").alias("age_weeks")
     return (
         reports(read_table(spark, source, "posts"))
@@ -99,7 +107,10 @@ def weekly_hit_rate_outliers(spark: SparkSession, source: str, spreads: float =
 def weekly_report_completeness(
     spark: SparkSession, source: str, days_after: Sequence[int] = (0, 1, 3, 7, 14)
 ) -> DataFrame:
-    """How much of each week had arrived some days after its end, which tells when its figures can be trusted."""
+    """How much of each week had arrived some days after its end, which tells when its figures can be trusted.
+
+    ``reports`` and ``hits`` are those received by then, and ``share`` is their part of the week's reports so far.
+    """
     delay = (F.datediff(F.to_date("received_at"), period_start("ts", "week")) - 7).alias("delay")
     arrived = F.col("delay") < F.col("days_after")
     known = {name: F.sum(F.when(arrived, F.col(name)).otherwise(0)) for name in ("reports", "hits")}

@@ -65,7 +65,10 @@ def restate_weeks(table: Table, posts: DataFrame, districts: DataFrame, weeks: S
 
 
 def weekly_ad_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish advertisements, hits and hit rate per district and week, each with its change on the week before."""
+    """Publish advertisements, hits and hit rate per district and week, each with its change on the week before.
+
+    A building counts in the greatest district of its mapping rows, so conflicting rows never count a hit twice.
+    """
     report = with_weekly_changes(weekly_totals(read_ad_weeks(spark, source)))
     return Warehouse(spark, target).table(REPORT_TABLE).replace(report)
 
@@ -91,7 +94,10 @@ def weekly_report_late_refresh(
 
 
 def weekly_ad_pivot(spark: SparkSession, source: str, first_week: date = FIRST_WEEK, weeks: int = 20) -> DataFrame:
-    """The report with one column per week, and per district a row of advertisements and one of hit rates."""
+    """The report with one column per week, and per district a row of advertisements and one of hit rates.
+
+    It covers ``weeks`` weeks from the Monday ``first_week``. A week in which a district had no report is null.
+    """
     mondays = [first_week + timedelta(weeks=offset) for offset in range(weeks)]
     return (
         weekly_totals(read_ad_weeks(spark, source, in_weeks(first_week, weeks)))
@@ -122,7 +128,11 @@ def sliced_ad_report(
 
 
 def weekly_ad_drilldown(spark: SparkSession, source: str) -> DataFrame:
-    """The weekly measures for each territory, district, area and estate, going by the advertised unit."""
+    """The weekly measures for each territory, district, area and estate, going by the advertised unit.
+
+    ``depth`` runs from 1, a territory, to 4, an estate. Reports on units outside the published hierarchy are left
+    out, so the totals can be below the district report's.
+    """
     posts, unit = read_table(spark, source, "posts"), unpadded("cuntcode")
     hierarchy = flatten(repair(read_mapping(spark, source)), Masters.read(spark, source)).select(unit, *DRILL_PATH)
     activity = reports(posts, unit).groupBy("week_start", "ad_id", "cuntcode").agg(F.sum("hits").alias("hits"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.text import unpadded
-from lintel.operators.joins import lookup_join
+from lintel.operators.joins import join_null_safe, lookup_join
 from lintel.operators.timeline import as_of
 from lintel.plans.agents.credits import FORMS, contenders
 from lintel.plans.hierarchy.mapping import building_districts, read_mapping
@@ -42,15 +42,12 @@ def one_sided_codes(posts: DataFrame, records: DataFrame) -> DataFrame:
         F.min(F.when(posted, F.col("cuntcode"))).alias("posted_as"),
         F.min(F.when(recorded, F.col("cuntcode"))).alias("recorded_as"),
     )
-    return (
-        codes.where(posted != recorded)
-        .join(spellings, "folded", "left")
-        .select(
-            "cuntcode",
-            F.when(posted, "posts").otherwise("agent_records").alias("found_in"),
-            (F.col("posts") + F.col("records")).alias("row_count"),
-            F.when(posted, F.col("recorded_as")).otherwise(F.col("posted_as")).alias("near_match"),
-        )
+    # A plain join would push a null filter into one side, and the two would no longer share their scans.
+    return join_null_safe(codes.where(posted != recorded), spellings, ["folded"], "left").select(
+        "cuntcode",
+        F.when(posted, "posts").otherwise("agent_records").alias("found_in"),
+        (F.col("posts") + F.col("records")).alias("row_count"),
+        F.when(posted, F.col("recorded_as")).otherwise(F.col("posted_as")).alias("near_match"),
     )
 
 
@@ -99,23 +96,36 @@ def coverage(units: DataFrame, mapping: DataFrame, posts: DataFrame, records: Da
 
 
 def agent_feed_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Unit codes on which the feed's exact join finds no partner, and the spelling that would have matched."""
+    """Unit codes on which the feed's exact join finds no partner, and the spelling that would have matched.
+
+    ``found_in`` is the only table that has the code. A ``near_match`` points to a typing error, not a missing
+    unit.
+    """
     return one_sided_codes(*read_tables(spark, source, "posts", "agent_records"))
 
 
 def ad_prior_form_check(spark: SparkSession, source: str) -> DataFrame:
-    """Whether agents held a signed form before they advertised a unit, and how many others held one."""
+    """Whether agents held a signed form before they advertised a unit, and how many others held one.
+
+    The ``status`` at an advertisement's first report is ``covered``, ``signed_later`` or ``no_form``.
+    """
     return prior_forms(*read_tables(spark, source, "posts", "agent_records"))
 
 
 def district_ad_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """How much of each district's stock is under a form and advertised, and how much is advertised without one."""
+    """How much of each district's stock is under a form and advertised, and how much is advertised without one.
+
+    Every registered unit counts once, by district and market status. Unit codes match here without their padding.
+    """
     units, posts, records = read_tables(spark, source, "units", "posts", "agent_records")
     return coverage(units, read_mapping(spark, source), posts, records)
 
 
 def approx_source_overlap(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store a theta sketch of each system's unit codes, and estimate from those how many each pair shares."""
+    """Store a theta sketch of each system's unit codes, and estimate from those how many each pair shares.
+
+    The estimates are usually within 2% of the two systems' combined number of codes.
+    """
     codes = unit_codes(**{name: read_table(spark, source, name) for name in CODE_SOURCES})
 
     def sketch(name: str) -> Column:

@@ -117,12 +117,19 @@ def node_counts(repaired: DataFrame, masters: Masters) -> DataFrame:
 
 
 def hierarchy_parent_choices(spark: SparkSession, source: str) -> DataFrame:
-    """The parent that the repair picks for each child, and whether the raw rows would have voted otherwise."""
+    """The parent that the repair picks for each child, and whether the raw rows would have voted otherwise.
+
+    ``support`` is the chosen parent's share of the rows that name any. A low one usually means a stray row has
+    won.
+    """
     return parent_support(read_mapping(spark, source), LEVEL_LINKS)
 
 
 def hierarchy_duplicate_units(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Gate for publishing from the uncollapsed mapping: lists repeating units, and publishes only without any."""
+    """Gate for publishing from the uncollapsed mapping: lists repeating units, and publishes only without any.
+
+    A unit would appear once for every combination of its building's mapping rows and its area's names.
+    """
     mapping, masters, warehouse = read_mapping(spark, source), Masters.read(spark, source), Warehouse(spark, target)
     repeats = warehouse.table("duplicate_units").replace(repeated_units(mapping, masters))
     if repeats.isEmpty():
@@ -131,12 +138,19 @@ def hierarchy_duplicate_units(spark: SparkSession, source: str, target: str | No
 
 
 def hierarchy_lost_units(spark: SparkSession, source: str) -> DataFrame:
-    """The units that the published hierarchy lacks, each with the reason."""
+    """The units that the published hierarchy lacks, each with the reason.
+
+    The links are followed in order, and the first broken one is reported: ``no_building``, ``no_estate``,
+    ``unmapped`` (no mapping row), ``unresolved`` (no way up to a district) or ``estate_mismatch``.
+    """
     return lost_units(read_mapping(spark, source), Masters.read(spark, source))
 
 
 def hierarchy_repair_changes(spark: SparkSession, source: str) -> DataFrame:
-    """What the repair overwrote, per building and field, and how many units that affects."""
+    """What the repair overwrote, per building and field, and how many units that affects.
+
+    Filling in a missing value counts as a change. Buildings that the repair drops are not listed.
+    """
     return overridden_values(read_mapping(spark, source), Masters.read(spark, source))
 
 
@@ -146,7 +160,10 @@ def hierarchy_outvoted_buildings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def hierarchy_drilldown_counts(spark: SparkSession, source: str) -> DataFrame:
-    """The stock of units and buildings at each step of a drill-down, with each node's share of its parent."""
+    """The stock of units and buildings at each step of a drill-down, with each node's share of its parent.
+
+    ``depth`` runs from 0, the grand total, to 5, a single building.
+    """
     return node_counts(repair(read_mapping(spark, source)), Masters.read(spark, source))
 
 

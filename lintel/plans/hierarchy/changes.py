@@ -76,5 +76,9 @@ def hierarchy_incremental_merge(
 
 
 def building_mapping_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store where each building was filed and from when until when, as a slowly changing dimension."""
+    """Store where each building was filed and from when until when, as a slowly changing dimension.
+
+    A new ``version`` begins whenever an entry changes the area code or the district. Entries that lack either are
+    ignored, and the current version has no ``valid_to``.
+    """
     return Warehouse(spark, target).table("building_history").replace(filing_history(read_mapping(spark, source)))

@@ -79,5 +79,8 @@ def building_districts(mapping: DataFrame) -> DataFrame:
 
 
 def hierarchy_resolved_mapping(spark: SparkSession, source: str) -> DataFrame:
-    """The mapping with consistent parents and without collapsing its rows, for loaders that want every street."""
+    """The mapping with consistent parents and without collapsing its rows, for loaders that want every street.
+
+    Repeated rows stay, and an area code with several names gives each row once per name.
+    """
     return repair_each_row(read_mapping(spark, source))

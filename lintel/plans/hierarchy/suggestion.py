@@ -67,7 +67,11 @@ def suggest_areas(mapping: DataFrame, new_from: date) -> DataFrame:
 
 
 def building_area_suggestion(spark: SparkSession, source: str, new_from: date = date(2024, 10, 7)) -> DataFrame:
-    """A likely area code for each unsettled building, learnt from its estate, street and district alone."""
+    """A likely area code for each unsettled building, learnt from its estate, street and district alone.
+
+    Buildings first entered from ``new_from`` on count as unsettled even if they have a code. That ``known_code``
+    is returned beside the suggestion, so the two can be compared.
+    """
     return suggest_areas(read_mapping(spark, source), new_from)
 
 

@@ -42,7 +42,10 @@ def link_health(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 
 
 def source_reference_audit(spark: SparkSession, source: str) -> DataFrame:
-    """The null and dangling keys on each link between the source tables."""
+    """The null and dangling keys on each link between the source tables.
+
+    Each table has one row. An orphan has a key that its parent table lacks, padding aside.
+    """
     audits = [
         link_health(*read_tables(spark, source, name, parent), key).select(F.lit(name).alias("source_table"), "*")
         for name, (key, parent) in LINKS.items()

@@ -105,7 +105,10 @@ def discovered_paths(parsed: DataFrame) -> DataFrame:
 
 
 def survey_choice_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store one row per response and offered choice, in one folder per survey, and register the SQL functions."""
+    """Store one row per response and offered choice, in one folder per survey, and register the SQL functions.
+
+    Resubmitted forms are all kept. ``position`` is the choice's index in its array and ``is_selected`` is 0 or 1.
+    """
     answers, surveys = read_tables(spark, source, "survey_answers", "surveys")
     register_sql_functions(answers)
     rows = choice_rows(question_rows(with_questions(responses(answers), surveys), is_open=False)).select(
@@ -129,7 +132,11 @@ def survey_open_answers(spark: SparkSession, source: str, target: str | None = N
 
 
 def survey_remarks(spark: SparkSession, source: str) -> DataFrame:
-    """Each respondent's distinct remarks on a question as one comma-separated text, plain and escaped for XML."""
+    """Each respondent's distinct remarks on a question as one comma-separated text, plain and escaped for XML.
+
+    Only questions that ask for remarks are read. Remarks from all of a respondent's forms are gathered and
+    sorted.
+    """
     questions = question_rows(read_listed_responses(spark, source), is_open=False).where("with_remark")
     key = ["survey_id", "question_num", "respondent"]
     remarks = choice_rows(questions).where(F.col("remark").isNotNull()).select(*key, "remark").distinct()
@@ -142,7 +149,10 @@ def survey_remarks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def survey_nested_options(spark: SparkSession, source: str) -> DataFrame:
-    """Counts of the sub-choices under each choice, including picks that contradict an unpicked parent."""
+    """Counts of the sub-choices under each choice, including picks that contradict an unpicked parent.
+
+    Covers the questions whose path ends in ``[i].options``, over all forms.
+    """
     parent_path = F.left("js_path", F.length("js_path") - len(NESTED_SUFFIX))
     parent = value_at(F.col("document"), parent_path, "struct<value:binary,selected:variant>")
     nested = (
@@ -162,12 +172,20 @@ def survey_nested_options(spark: SparkSession, source: str) -> DataFrame:
 
 
 def survey_codebook(spark: SparkSession, source: str) -> DataFrame:
-    """The labels in use per survey, showing which would share a column name or get no column at all."""
+    """The labels in use per survey, showing which would share a column name or get no column at all.
+
+    A label outside the template (``in_template``) gets no matrix column. One that ``collides`` has the column
+    name of another label, and blocks the matrix if both are in the template.
+    """
     return codebook(*read_tables(spark, source, "survey_answers", "surveys", "survey_staff"))
 
 
 def survey_spec_discovery(spark: SparkSession, source: str) -> DataFrame:
-    """The question list that each survey's documents imply, and whether the stored list has each entry."""
+    """The question list that each survey's documents imply, and whether the stored list has each entry.
+
+    Use it to draft the list for a new survey. Text members suggest open questions, and arrays of choices, also
+    nested ones, suggest choice questions.
+    """
     answers, surveys = read_tables(spark, source, "survey_answers", "surveys")
     found = (
         discovered_paths(responses(answers.where(F.col("survey_id").isNotNull())))

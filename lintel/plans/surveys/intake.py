@@ -72,7 +72,11 @@ def flag_changes(staff: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def survey_response_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store usable forms in one folder per survey and quarantine the rest. Returns the status of every form."""
+    """Store usable forms in one folder per survey and quarantine the rest. Returns the status of every form.
+
+    A form is ``ok`` unless it is, in this order, ``empty``, ``malformed``, has ``no_respondent``, or comes from
+    an ``unknown_survey`` or ``unknown_staff``. Quarantined forms keep their text, so they can be mended.
+    """
     warehouse = Warehouse(spark, target)
     usable = F.col("status") == "ok"
     with cached(classify(*read_tables(spark, source, "survey_answers", "surveys", "survey_staff"))) as forms:
@@ -84,7 +88,11 @@ def survey_response_ingest(spark: SparkSession, source: str, target: str | None
 def survey_latest_response_upsert(
     spark: SparkSession, source: str, target: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Upsert the submissions past the last id loaded, and return each respondent's current form per survey."""
+    """Upsert the submissions past the last id loaded, and return each respondent's current form per survey.
+
+    Ids are taken to grow with arrival. The new ones are loaded in ``batches`` steps, and a restart goes on after
+    the last finished step. ``submissions`` counts every form that the respondent has sent.
+    """
     warehouse, answers = Warehouse(spark, target), read_table(spark, source, "survey_answers")
     if loaded := current_responses(warehouse).labels():
         answers = answers.where(F.col("answer_id") > int(loaded[-1]))
@@ -94,7 +102,11 @@ def survey_latest_response_upsert(
 
 
 def survey_staff_flag_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the roster with ``has_answered`` set from the stored responses, and return what that changed."""
+    """Publish the roster with ``has_answered`` set from the stored responses, and return what that changed.
+
+    The flag picks the template for every matrix, so a wrong one can change the columns. Each staff number gets an
+    ``action``: ``set``, ``clear``, ``keep``, or ``insert`` for a respondent whom the roster lacks.
+    """
     staff, answers = read_tables(spark, source, "survey_staff", "survey_answers")
     warehouse = Warehouse(spark, target)
     changes = warehouse.table("staff_flag_changes").replace(flag_changes(staff, answers))

@@ -1,7 +1,7 @@
 """Which columns a survey's matrix has, and the reasons for refusing to build one."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 INVALID_SURVEY = "Invalid Survey Id. Please Double Check the Survey Id"
@@ -33,13 +33,19 @@ class MatrixRefused(ValueError):
         self.status = status
 
 
+def question_list(entries: Iterable[Sequence | Mapping]) -> list[Question]:
+    """Questions from entries that give their fields by position or by name. An empty list is refused."""
+    questions = [Question(**entry) if isinstance(entry, Mapping) else Question(*entry) for entry in entries]
+    if not questions:
+        raise MatrixRefused("no_questions", "The question list is empty")
+    return questions
+
+
 def lay_out(questions: Sequence[Question], choices: Sequence[tuple[str, str]]) -> list[MatrixColumn]:
     """The columns in question order, each question's choices followed by its remarks.
 
     ``choices`` holds the question and the column name of each label, in form order.
     """
-    if not questions:
-        raise MatrixRefused("no_questions", "The question list is empty")
     columns = []
     for question in questions:
         number = question.question_num

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lintel.plans.surveys.layout import INVALID_SURVEY, MAX_COLUMNS, MatrixColumn, MatrixRefused, Question, lay_out
+from lintel.plans.surveys.layout import (
+    INVALID_SURVEY,
+    MAX_COLUMNS,
+    MatrixColumn,
+    MatrixRefused,
+    Question,
+    lay_out,
+    question_list,
+)
 from lintel.plans.surveys.pivot import answer_sheets, choice_names, fill_matrix, offered_columns, template_labels
 from lintel.plans.surveys.responses import (
     MAX_SURVEYS,
@@ -96,7 +104,7 @@ def survey_matrix(
     """
     surveys, answers, staff = read_tables(spark, source, "surveys", "survey_answers", "survey_staff")
     listed = stored_questions(surveys, survey_id)
-    asked = listed if questions is None else [Question(*question) for question in questions]
+    asked = question_list(listed if questions is None else questions)
     matrix = build_matrix(answers, staff, survey_id, asked, all_choices, escape_xml)
     stored = matrix_table(Warehouse(spark, target), survey_id).replace(matrix)
     standing = survey_id == VIEWING_SURVEY and questions is None and not all_choices
@@ -111,7 +119,11 @@ def survey_pivot_all_choices(
     question_num: str = "q1",
     max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
-    """Store and return one question for all respondents, with a column for every choice anyone was offered."""
+    """Store and return one question for all respondents, with a column for every choice anyone was offered.
+
+    Unlike the matrix, it keeps choices that a later edition of the form added, and respondents who skipped the
+    question. More than ``max_columns`` choices are refused.
+    """
     surveys, answers = read_tables(spark, source, "surveys", "survey_answers")
     asked = [question for question in stored_questions(surveys, survey_id) if question.question_num == question_num]
     if not asked:
@@ -140,17 +152,18 @@ def survey_matrix_export_all(
     sheets = materialize(answer_sheets(listed), "survey_id")
     labels = materialize(template_labels(sheets, staff))
 
-    def export(survey_id: str, questions: list[Question]) -> tuple:
+    def export(survey_id: str, entries: list) -> tuple:
         table, own = matrix_table(warehouse, survey_id), F.col("survey_id") == survey_id
         if survey_id in pending:
             try:
+                questions = question_list(entries)
                 columns = lay_out(questions, choice_names(labels.where(own), MAX_COLUMNS))
             except MatrixRefused as refusal:
                 return survey_id, refusal.status, None, None, None
             table.replace(fill_matrix(sheets.where(own), questions, columns), run_id)
         return survey_id, "written", *_measure(table.read())
 
-    exports = [partial(export, row.survey_id, [Question(*each) for each in row.questions]) for row in listing]
+    exports = [partial(export, *survey) for survey in listing]
     return literal_frame(
         spark,
         run_together(spark, *exports),
@@ -159,7 +172,10 @@ def survey_matrix_export_all(
 
 
 def survey_request_check(spark: SparkSession, source: str) -> DataFrame:
-    """For every survey id in use: whether a matrix can be asked for, and whose form would define its columns."""
+    """For every survey id in use: whether a matrix can be asked for, and whose form would define its columns.
+
+    An id is valid if it is listed exactly once. Ids that occur only among the answers are reported as invalid.
+    """
     surveys, answers, staff = read_tables(spark, source, "surveys", "survey_answers", "survey_staff")
     listings = surveys.groupBy("survey_id").agg(
         (F.count("*") == 1).alias("is_valid"), F.max(F.size("questions")).alias("question_count")

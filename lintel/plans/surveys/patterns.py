@@ -1,21 +1,15 @@
-"""Patterns in the picks, found with MLlib: frequent combinations, segments and likely answers.
+"""Patterns in the picks: frequent combinations, segments and likely answers."""
 
-Each survey has its own choices and its own size, so each gets its own distributed model. The picks are
-extracted once for all surveys, and the models are fitted side by side.
-"""
-
-from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.operators.joins import lookup_join
+from lintel.operators.kmeans import cluster_baskets
 from lintel.plans.surveys.responses import (
     MAX_SURVEYS,
     RESPONDENT_KEY,
@@ -27,41 +21,26 @@ from lintel.plans.surveys.responses import (
 from lintel.session import collect_at_most, literal_frame, run_together
 from lintel.sources.scratch import materialize
 
-SEGMENT = ["survey_id", "segment"]
+FREQUENT_SETS = "survey_id string, picks array<string>, respondents bigint, support double"
 
 
 def frequent_sets(baskets: DataFrame, min_count: int, min_percent: int) -> DataFrame:
-    """Per survey, every set of ``items`` that reaches both the count and the percentage of its baskets."""
-
-    def mine(survey_id: str, own: DataFrame, total: int) -> DataFrame | None:
-        needed = max(min_count, -(-total * min_percent // 100))
-        if needed > total:
-            return None
-        # MLlib multiplies the support back and takes the ceiling; half a basket less makes that exact.
-        model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(own)
-        return model.freqItemsets.select(F.lit(survey_id), F.sort_array("items"), "freq", F.col("freq") / total)
-
-    return _per_survey(baskets, mine, "survey_id string, picks array<string>, respondents bigint, support double")
+    """Per survey, every set of ``items`` that reaches both the count and the percentage of its baskets.
 
-
-def segments(baskets: DataFrame, count: int, seed: int) -> DataFrame:
-    """Cluster each survey's respondents by k-means over their picks, with each one's distance to its mean.
-
-    Equal answer patterns are clustered as one weighted point.
+    The threshold differs by survey, so each gets its own distributed FP-growth, run side by side.
     """
 
-    def cluster(survey_id: str, own: DataFrame, total: int) -> DataFrame:
-        if total == 1:
-            return own.withColumn("segment", F.lit(0))
-        vectors = CountVectorizer(inputCol="items", outputCol="features").fit(own).transform(own)
-        kmeans = KMeans(k=count, seed=seed, weightCol="weight", predictionCol="segment", maxIter=100, tol=1e-3)
-        return kmeans.fit(vectors).transform(vectors).drop("features")
+    def mine(survey_id: str, total: int) -> DataFrame:
+        needed = max(min_count, -(-total * min_percent // 100))
+        # MLlib multiplies the support back and takes the ceiling; half a basket less makes that exact.
+        growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total)
+        found = growth.fit(baskets.where(F.col("survey_id") == survey_id)).freqItemsets
+        return found.select(F.lit(survey_id), F.sort_array("items"), "freq", F.col("freq") / total)
 
-    patterns = materialize(baskets.groupBy("survey_id", "items").agg(F.count("*").alias("weight")), "survey_id")
-    schema = "survey_id string, items array<string>, weight bigint, segment int"
-    measured = _distances_to_means(materialize(_per_survey(patterns, cluster, schema)))
-    placed = lookup_join(baskets, measured, ["survey_id", "items"], "inner")
-    return placed.select(*RESPONDENT_KEY, "segment", "squared_distance")
+    spark = baskets.sparkSession
+    sizes = collect_at_most(baskets.groupBy("survey_id").count(), MAX_SURVEYS, "surveys")
+    mined = run_together(spark, *(partial(mine, survey_id, total) for survey_id, total in sizes if total >= min_count))
+    return reduce(DataFrame.union, mined, literal_frame(spark, [], FREQUENT_SETS))
 
 
 def impute(ballots: DataFrame, question_num: str, train_before: date) -> DataFrame:
@@ -84,16 +63,24 @@ def impute(ballots: DataFrame, question_num: str, train_before: date) -> DataFra
 def survey_frequent_pick_sets(
     spark: SparkSession, source: str, min_count: int = 20, min_percent: int = 15
 ) -> DataFrame:
-    """The combinations of picks, of any size, that many of a survey's newest forms share."""
+    """The combinations of picks, of any size, that many of a survey's newest forms share.
+
+    A combination must be on at least ``min_count`` forms and on ``min_percent`` of them.
+    """
     ballots = latest_ballots(read_listed_responses(spark, source))
     baskets = materialize(ballots.select("survey_id", pick_names().alias("items")), "survey_id")
     return frequent_sets(baskets, min_count, min_percent)
 
 
 def survey_respondent_segments(spark: SparkSession, source: str, count: int = 4, seed: int = 1) -> DataFrame:
-    """Split each survey's respondents into groups with similar picks, and say how typical each member is."""
+    """Split each survey's respondents into groups with similar picks, and say how typical each member is.
+
+    Segment numbers mean nothing across surveys. The smaller the ``squared_distance``, the closer a respondent's
+    picks are to their segment's average.
+    """
     ballots = latest_ballots(read_listed_responses(spark, source)).where(F.size(F.flatten("ballot.offered")) > 0)
-    return segments(materialize(ballots.select(*RESPONDENT_KEY, pick_names().alias("items"))), count, seed)
+    baskets = materialize(ballots.select(*RESPONDENT_KEY, pick_names().alias("items")))
+    return cluster_baskets(baskets, "survey_id", "items", count, seed)
 
 
 def survey_answer_imputation(
@@ -103,31 +90,10 @@ def survey_answer_imputation(
     question_num: str = "q2",
     train_before: date = date(2024, 11, 4),
 ) -> DataFrame:
-    """The likeliest answer to one question beside the real one, which is null where it was skipped or spoilt."""
+    """The likeliest answer to one question beside the real one, which is null where it was skipped or spoilt.
+
+    The model learns from forms dated before ``train_before`` that have exactly one pick in the question. All
+    other respondents are returned.
+    """
     listed = read_listed_responses(spark, source).where(F.col("survey_id") == survey_id)
     return impute(latest_ballots(listed), question_num, train_before)
-
-
-def _per_survey(rows: DataFrame, fit: Callable[[str, DataFrame, int], DataFrame | None], schema: str) -> DataFrame:
-    """Call ``fit`` with each survey's id, rows and row count, and stack what it returns."""
-    spark = rows.sparkSession
-    sizes = collect_at_most(rows.groupBy("survey_id").count(), MAX_SURVEYS, "surveys")
-    fits = [partial(fit, name, rows.where(F.col("survey_id") == name), size) for name, size in sizes]
-    results = [result for result in run_together(spark, *fits) if result is not None]
-    return reduce(DataFrame.union, results, literal_frame(spark, [], schema))
-
-
-def _distances_to_means(patterns: DataFrame) -> DataFrame:
-    """For a 0/1 vector the squared distance to a mean m is |m|² plus the sum of 1 - 2m over its ones."""
-    ones = patterns.select("*", F.explode_outer("items").alias("item"))
-    sizes = patterns.groupBy(*SEGMENT).agg(F.sum("weight").alias("size"))
-    picked = ones.where(F.col("item").isNotNull()).groupBy(*SEGMENT, "item").agg(F.sum("weight").alias("picked"))
-    means = materialize(picked.join(sizes, SEGMENT).withColumn("mean", F.col("picked") / F.col("size")))
-    norms = means.groupBy(*SEGMENT).agg(F.sum(F.col("mean") ** 2).alias("norm"))
-    offsets = (
-        lookup_join(ones, means, [*SEGMENT, "item"])
-        .groupBy(*SEGMENT, "items")
-        .agg(F.sum(1 - 2 * F.col("mean")).alias("offset"))
-    )
-    distance = F.greatest(F.zeroifnull("norm") + F.zeroifnull("offset"), F.lit(0.0))
-    return lookup_join(offsets, norms, SEGMENT).select(*SEGMENT, "items", distance.alias("squared_distance"))

@@ -91,7 +91,10 @@ def raking_weights(respondents: DataFrame, population: DataFrame, sweeps: int) -
 
 
 def survey_choice_tally(spark: SparkSession, source: str) -> DataFrame:
-    """How many were offered each choice and how many picked it on their newest form, by division and in all."""
+    """How many were offered each choice and how many picked it on their newest form, by division and in all.
+
+    ``is_total`` tells the row for all divisions from the one for respondents whose division is unknown.
+    """
     divisions = members(read_table(spark, source, "survey_staff")).select("respondent", "division")
     ballots = latest_ballots(read_listed_responses(spark, source)).join(divisions, "respondent", "left")
     by_division = (
@@ -109,12 +112,19 @@ def survey_choice_tally(spark: SparkSession, source: str) -> DataFrame:
 
 
 def survey_choice_crosstab(spark: SparkSession, source: str) -> DataFrame:
-    """Which answers to one question go with which answers to a later one, on each respondent's newest form."""
+    """Which answers to one question go with which answers to a later one, on each respondent's newest form.
+
+    Counts are taken among the ``base`` of people who picked something in both questions. A ``lift`` above 1 means
+    that two labels go together more often than independent answers would.
+    """
     return crosstab(latest_ballots(read_listed_responses(spark, source)), read_table(spark, source, "surveys"))
 
 
 def survey_response_rates(spark: SparkSession, source: str) -> DataFrame:
-    """The share of each division that answered each survey, also where nobody did."""
+    """The share of each division that answered each survey, also where nobody did.
+
+    Only people on the roster count. ``resubmitters`` sent more than one form.
+    """
     roster = members(read_table(spark, source, "survey_staff"))
     listed = collect_at_most(read_table(spark, source, "surveys").select("survey_id"), MAX_SURVEYS, "surveys")
     survey_ids = F.lit([row.survey_id for row in listed]).cast("array<string>")
@@ -131,7 +141,11 @@ def survey_response_rates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def survey_raking_weights(spark: SparkSession, source: str, sweeps: int = 20) -> DataFrame:
-    """A weight per survey and respondent that offsets divisions and grades answering more or less often."""
+    """A weight per survey and respondent that offsets divisions and grades answering more or less often.
+
+    Weights average 1 within a survey. Each of the ``sweeps`` matches the divisions and then the grades. Staff
+    without a division or a grade take no part.
+    """
     population = members(read_table(spark, source, "survey_staff")).dropna(subset=["division", "grade"])
     answered = read_listed_responses(spark, source).select("survey_id", "respondent").distinct()
     return raking_weights(materialize(answered.join(population, "respondent")), population, sweeps)

@@ -68,19 +68,30 @@ def video_preview(spark: SparkSession, source: str, size: int = 100) -> DataFram
 
 
 def video_compliance_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Which eligible videos already show a property number and the right dates, and what the others lack."""
+    """Which eligible videos already show a property number and the right dates, and what the others lack.
+
+    Short of ``compliant``, the ``status`` is ``dates_unknown``, ``no_notice``, ``stale_notice`` or ``no_tag``. Of
+    several notices the last is judged.
+    """
     return audit(read_assessed(spark, source))
 
 
 def video_audit_sample(spark: SparkSession, source: str, size: int = 50, seed: int = 0) -> DataFrame:
-    """Eligible videos to check by hand: an equal, repeatable random draw from each advertising month."""
+    """Eligible videos to check by hand: an equal, repeatable random draw from each advertising month.
+
+    ``weight`` is how many videos of its month a drawn one stands for, to scale findings up. Change the ``seed``
+    for a new draw.
+    """
     eligible = read_assessed(spark, source).where("eligible")
     months = eligible.select("video_id", period_start("video_date", "month").alias("ad_month"))
     return stratified_sample(months, "ad_month", "video_id", size, seed)
 
 
 def video_date_backfill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the video table with a date notice on every eligible video that had none."""
+    """Publish the video table with a date notice on every eligible video that had none.
+
+    Videos without a description or with an unknown date are left as they are, and a second run changes nothing.
+    """
     published = Warehouse(spark, target).table("videos").replace(backfill_notices(read_assessed(spark, source)))
     return published.select("video_id", "video_description", "updated")
 
@@ -92,7 +103,10 @@ def video_notice_refresh(spark: SparkSession, source: str, target: str | None =
 
 
 def video_stamp_cleanup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the video table without the doubled stamps of repeated correction runs, as a new version."""
+    """Publish the video table without the doubled stamps of repeated correction runs, as a new version.
+
+    Only exact repeats go. Stamps that differ, and all other text, stay where they are.
+    """
     cleaned = remove_repeated_stamps(read_table(spark, source, "videos"))
     published = Warehouse(spark, target).table("videos").replace(cleaned)
     return published.select("video_id", "video_title", "video_description", "tags_removed", "notices_removed")

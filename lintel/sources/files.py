@@ -9,9 +9,9 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path = str(path)
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_type(path)
+        self._path = self._path_type(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def location(self) -> str:

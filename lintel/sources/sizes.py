@@ -11,9 +11,10 @@ DECODING_TASK_BYTES = 96 << 10
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """Total size of the files and literal rows that ``rows`` is computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    """Total size of the files and literal rows that ``rows`` is computed from, each counted once."""
+    found = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = {leaf.semanticHash(): leaf for leaf in map(found.apply, range(found.size()))}
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in leaves.values())
 
 
 def fingerprint(*inputs: DataFrame) -> str:

@@ -14,6 +14,7 @@ from lintel.functions.dates import midnight
 from lintel.operators import cooccurrence
 from lintel.operators.components import connected_components
 from lintel.operators.joins import lookup_join
+from lintel.operators.kmeans import cluster_baskets
 from lintel.operators.timeline import as_of, merge_spans, versions
 from lintel.session import literal_frame
 from tests.builders import day
@@ -109,3 +110,14 @@ def test_cooccurrences_add_up_over_halved_batches(spark, monkeypatch):
     rows = literal_frame(spark, baskets, "g string, items array<string>").coalesce(1)
     result = cooccurrence.cooccurrences(rows, "g", "items").where(F.col("a") < F.col("b"))
     assert_rows(result, [("g", "a", "b", 2), ("g", "a", "c", 1), ("g", "b", "c", 1)])
+
+
+def test_clusters_ignore_the_layout_and_cope_with_fewer_patterns_than_segments(spark):
+    dice = random.Random(0)
+    varied = [("varied", number, sorted(dice.sample("abcdefgh", dice.randrange(5)))) for number in range(3000)]
+    few = [("blank", 1, []), ("blank", 2, []), ("one", 1, ["a"]), ("two", 1, []), ("two", 2, ["a"]), ("two", 3, ["a"])]
+    baskets = literal_frame(spark, varied + few, "g string, id int, items array<string>")
+    result = cluster_baskets(baskets, "g", "items", 4, seed=0)
+    assert_rows(result, cluster_baskets(baskets.repartition(3, "id"), "g", "items", 4, seed=0))
+    summary = result.groupBy("g").agg(F.count_distinct("segment"), F.max("squared_distance") == 0)
+    assert_rows(summary, [("varied", 4, False), ("blank", 1, True), ("one", 1, True), ("two", 2, True)])

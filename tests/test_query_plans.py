@@ -38,6 +38,15 @@ def test_documents_are_parsed_once_and_without_python(spark, sample, plan_of, jo
     assert plan.count("parseJson") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [agents.first_agent_per_unit, agents.agent_feed_reconciliation, advertising.top_ads_per_district_week]
+)
+def test_two_branches_share_their_first_shuffle(spark, sample, plan_of, job):
+    result = job(spark, sample)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
 def test_the_matrix_needs_one_shuffle_for_all_questions(spark, sample, plan_of):
     listed, answers, staff = read_tables(spark, sample, "surveys", "survey_answers", "survey_staff")
     plan = plan_of(build_matrix(answers, staff, VIEWING_SURVEY, stored_questions(listed, VIEWING_SURVEY)))

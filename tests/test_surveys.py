@@ -50,7 +50,7 @@ def test_matrix_follows_the_template_and_the_first_question(spark, source):
 
 
 def test_matrix_takes_the_callers_questions_and_can_escape_remarks(spark, source):
-    asked = [Question("$.q3", "why", is_open_question=True), Question("$.q1", "what", with_remark=True)]
+    asked = [Question("$.q3", "why", is_open_question=True), question("$.q1", "what", with_remark=True)]
     matrix = surveys.survey_matrix(spark, source, survey_id="S", questions=asked, escape_xml=True)
     assert_rows(
         matrix.select("respondent", "why_answer", "what_remarks"),
