@@ -10,13 +10,17 @@ from types import NoneType, UnionType
 from typing import get_args
 
 from lintel import streaming
+from lintel.operators.constraints import DuplicateKeyError
 from lintel.plans import advertising, agents, hierarchy, operations, surveys, videos
+from lintel.plans.hierarchy.publish import RefreshSuspended
+from lintel.plans.surveys.layout import MatrixRefused
 from lintel.session import build_session
 from lintel.sources.database import Database
 from lintel.streaming.runner import Pace
 
 AREAS = (hierarchy, surveys, agents, videos, advertising, operations, streaming)
 JOBS = {name: getattr(area, name) for area in AREAS for name in area.__all__}
+REFUSALS = (DuplicateKeyError, MatrixRefused, RefreshSuspended)
 
 
 def from_json(text: str):
@@ -48,10 +52,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
+    """Run one job and print the first rows of its result. A refusal ends with its reason and exit code 1."""
     options = vars(build_parser().parse_args(arguments))
     job, shown = JOBS[options.pop("job")], options.pop("show")
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except REFUSALS as refusal:
+        raise SystemExit(f"lintel: {refusal}") from refusal
     if result is not None:
         result.show(shown)
 

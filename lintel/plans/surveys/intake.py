@@ -17,6 +17,7 @@ from lintel.session import cached
 from lintel.sources.catalog import read_table, read_tables
 from lintel.sources.tables import Table, Warehouse
 
+QUARANTINE = "quarantine"
 SUBMISSION = ["answer_id", "survey_id", "create_date", "answer_js", "respondent"]
 
 
@@ -76,13 +77,12 @@ def survey_response_ingest(spark: SparkSession, source: str, target: str | None
 
     A form is ``ok`` unless it is, in this order, ``empty``, ``malformed``, has ``no_respondent``, or comes from
     an ``unknown_survey`` or ``unknown_staff``. Quarantined forms keep their text, so they can be mended.
+    The quarantine is one more ``shelf`` of the same table, so the documents are parsed and written only once.
     """
-    warehouse = Warehouse(spark, target)
-    usable = F.col("status") == "ok"
-    with cached(classify(*read_tables(spark, source, "survey_answers", "surveys", "survey_staff"))) as forms:
-        quarantined = warehouse.table("response_rejects").replace(forms.where(~usable))
-        stored = warehouse.table("responses", partition_by="survey_id").replace(forms.where(usable))
-    return stored.unionByName(quarantined).select("answer_id", "survey_id", "respondent", "status")
+    forms = classify(*read_tables(spark, source, "survey_answers", "surveys", "survey_staff"))
+    shelved = forms.withColumn("shelf", F.when(F.col("status") == "ok", F.col("survey_id")).otherwise(QUARANTINE))
+    stored = Warehouse(spark, target).table("submissions", partition_by="shelf").replace(shelved)
+    return stored.select("answer_id", "survey_id", "respondent", "status")
 
 
 def survey_latest_response_upsert(

@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.functions.dates import period_start
 from lintel.operators.timeline import merge_spans
 from lintel.plans.advertising.activity import (
     DISTRICT_WEEK,
@@ -29,14 +30,23 @@ SPELL_GAP = timedelta(days=7)
 SPELL_KEY = ["cuntcode", "spell_start"]
 
 
-def store_first_arrivals(distinct: DataFrame, table: Table, label: str) -> None:
-    """Append those of a batch's ``distinct`` reports that the table does not hold yet."""
-    with cached(distinct) as fresh:
-        if table.exists():
-            stored = table.read_partitions(_values(fresh, table.partition_by)) if table.partition_by else table.read()
-            fresh = fresh.join(stored, "report_id", "left_anti")
+def store_first_arrivals(distinct: DataFrame, batch: DataFrame, table: Table, label: str) -> None:
+    """Append those of the ``distinct`` reports, made from a raw ``batch``, that the table does not hold yet.
+
+    Replays are found by joining ids alone. They are usually few enough for Spark to broadcast them.
+    """
+
+    def append(fresh: DataFrame) -> None:
         table.append(fresh.hint("rebalance", table.partition_by) if table.partition_by else fresh, label)
 
+    if not table.exists():
+        append(distinct)
+        return
+    periods = batch.select(F.to_date("ts").alias("report_date"), period_start("ts", "week").alias("week_start"))
+    stored = table.read_partitions(_values(periods, table.partition_by)) if table.partition_by else table.read()
+    with cached(stored.select("report_id").join(batch.select("report_id").distinct(), "report_id")) as replays:
+        append(distinct.join(replays, "report_id", "left_anti") if replays.count() else distinct)
+
 
 def ingest_reports(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Store every report once, in a folder per day, and quarantine those without a time. Returns daily totals."""
@@ -45,10 +55,11 @@ def ingest_reports(spark: SparkSession, inbox: str, target: str | None = None, p
 
     def apply(batch: DataFrame, label: str) -> None:
         timed = batch.where(F.col("ts").isNotNull()).withColumn("report_date", F.to_date("ts"))
+        untimed = batch.where(F.col("ts").isNull())
         run_together(
             spark,
-            lambda: store_first_arrivals(timed.distinct(), table, label),
-            lambda: store_first_arrivals(batch.where(F.col("ts").isNull()).distinct(), quarantine, label),
+            lambda: store_first_arrivals(timed.distinct(), timed, table, label),
+            lambda: store_first_arrivals(untimed.distinct(), untimed, quarantine, label),
         )
 
     run_batches(read_inbox(spark, inbox, "posts", pace), warehouse, "ingest", pace, apply)
@@ -73,7 +84,7 @@ def follow_weekly_report(
     report = warehouse.table("live_weekly_totals", key=DISTRICT_WEEK)
 
     def apply(batch: DataFrame, label: str) -> None:
-        store_first_arrivals(located_reports(batch, districts).drop("centabldg"), ledger, label)
+        store_first_arrivals(located_reports(batch, districts).drop("centabldg"), batch, ledger, label)
         touched = ledger.read_partitions(_values(ledger.read_load(label), "week_start"))
         report.upsert(weekly_totals(ad_weeks(touched)), label)
 
@@ -91,7 +102,8 @@ def follow_spells(spark: SparkSession, inbox: str, target: str | None = None, pa
     spells = warehouse.table("advertising_spells", key=SPELL_KEY)
 
     def apply(batch: DataFrame, label: str) -> None:
-        store_first_arrivals(reports(batch.where(F.col("cuntcode").isNotNull()), "cuntcode", "ts"), ledger, label)
+        coded = batch.where(F.col("cuntcode").isNotNull())
+        store_first_arrivals(reports(coded, "cuntcode", "ts"), coded, ledger, label)
         days = _daily_spans(ledger.read_load(label))
         known = spells.read_matching(days.select("cuntcode")) if spells.exists() else days.limit(0)
         merged = merge_spans(days.unionByName(known), *SPELL_KEY, "spell_end", SPELL_GAP, "reports", "hits")

@@ -38,6 +38,11 @@ def test_the_command_line_runs_a_job(awkward, capsys):
     assert "w_2024_10_14" in capsys.readouterr().out
 
 
+def test_a_refusal_ends_the_command_with_its_reason(awkward):
+    with pytest.raises(SystemExit, match="Invalid Survey Id"):
+        cli.main(["survey_matrix", "--source", awkward, "--survey-id", "unlisted"])
+
+
 @pytest.mark.parametrize(
     ("arguments", "name", "value"),
     [

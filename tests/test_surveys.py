@@ -118,8 +118,9 @@ def test_only_one_whole_json_object_is_a_response(spark, tmp_path, target):
     source = make_source(tmp_path, surveys=[("S", None, [])], survey_staff=[("001",)], survey_answers=answers)
     result = surveys.survey_response_ingest(spark, source, target)
     assert_rows(result.select("answer_id", "status"), [(n, status) for n, (status, _) in rows])
-    quarantined = Warehouse(spark, target).table("response_rejects").read().select("status", "answer_js")
-    assert_rows(quarantined, [row for _, row in rows if row[0] != "ok"])
+    for shelf, usable in {"S": True, "quarantine": False}.items():
+        stored = Warehouse(spark, target).table("submissions").read_partitions([shelf])
+        assert_rows(stored.select("status", "answer_js"), [row for _, row in rows if (row[0] == "ok") == usable])
 
 
 def test_choice_rows_can_be_read_per_survey_and_from_sql(spark, source, target):
