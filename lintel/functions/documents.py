@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DOCUMENT_ROOT = "$[0]"
+# A path such as $.q1, which names a member of the object itself.
+MEMBER_PATH = r"\A\$\.[^.\[]+\z"
 
 
 def parse_document(text: Column) -> Column:
@@ -28,6 +30,22 @@ def value_at(document: Column, path: Column | str, data_type: str = "variant") -
     return F.try_variant_get(document, F.concat(F.lit(DOCUMENT_ROOT), F.substr(path, F.lit(2))), data_type)
 
 
+def values_at(document: Column, paths: Column, data_type: str) -> Column:
+    """The value at each of an array of paths.
+
+    Spark parses a path that is not a literal anew for every row, which takes longer than reading the value.
+    So the object's members are read in one go and looked up by name, and only deeper paths are parsed.
+    """
+
+    def look_up(members: Column, path: Column) -> Column:
+        member = F.when(path.rlike(MEMBER_PATH), members[F.substr(path, F.lit(3))])
+        return member.otherwise(value_at(document, path, data_type))
+
+    # As the one element of an array, the members are computed once rather than for each path.
+    once = F.array(value_at(document, "$", f"map<string,{data_type}>"))
+    return F.transform(once, lambda members: F.transform(paths, lambda path: look_up(members, path)))[0]
+
+
 def text_at(document: Column, path: Column | str) -> Column:
     """The JSON string at a path, else null. Any value converts to string, but only a string converts to binary."""
     return value_at(document, path, "binary").cast("string")
@@ -35,4 +53,4 @@ def text_at(document: Column, path: Column | str) -> Column:
 
 def is_true(value: Column) -> Column:
     """Whether a variant is JSON ``true``, as opposed to ``"true"`` or ``1``. Never null."""
-    return F.when(value.try_cast("boolean"), F.schema_of_variant(value) == "BOOLEAN").otherwise(False)
+    return F.to_json(value).eqNullSafe("true")

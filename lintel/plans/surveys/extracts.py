@@ -1,5 +1,7 @@
 """Long tables of answers, and what the documents reveal about each survey's form."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,7 @@ from lintel.operators.joins import lookup_join
 from lintel.plans.surveys.responses import (
     RESPONDENT_MEMBER,
     choice_rows,
+    open_answers,
     question_rows,
     read_listed_responses,
     responses,
@@ -62,7 +65,7 @@ def codebook(answers: DataFrame, surveys: DataFrame, staff: DataFrame) -> DataFr
     parsed = responses(answers)
     described = materialize(surveys.join(templates(parsed, staff), "survey_id", "left"))
     entries = materialize(
-        question_rows(with_questions(parsed, described), is_open=False)
+        question_rows(with_questions(parsed, described))
         .withColumn("labels", labels_of(F.col("elements")))
         .withColumn("label", F.explode(F.array_distinct("labels")))
         .where(F.col("label").isNotNull())
@@ -111,7 +114,7 @@ def survey_choice_rows(spark: SparkSession, source: str, target: str | None = No
     """
     answers, surveys = read_tables(spark, source, "survey_answers", "surveys")
     register_sql_functions(answers)
-    rows = choice_rows(question_rows(with_questions(responses(answers), surveys), is_open=False)).select(
+    rows = choice_rows(question_rows(with_questions(responses(answers), surveys))).select(
         "answer_id",
         "survey_id",
         "respondent",
@@ -127,7 +130,7 @@ def survey_choice_rows(spark: SparkSession, source: str, target: str | None = No
 
 def survey_open_answers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the text that each response gives to each open question; null where it gives none."""
-    answers = question_rows(read_listed_responses(spark, source), is_open=True)
+    answers = read_listed_responses(spark, source).select("*", F.explode(open_answers()).alias("question_num", "answer"))
     return Warehouse(spark, target).table("open_answers").replace(answers.to(StructType.fromDDL(OPEN_ANSWERS)))
 
 
@@ -137,7 +140,7 @@ def survey_remarks(spark: SparkSession, source: str) -> DataFrame:
     Only questions that ask for remarks are read. Remarks from all of a respondent's forms are gathered and
     sorted.
     """
-    questions = question_rows(read_listed_responses(spark, source), is_open=False).where("with_remark")
+    questions = _read_questions(spark, source, lambda question: question["with_remark"])
     key = ["survey_id", "question_num", "respondent"]
     remarks = choice_rows(questions).where(F.col("remark").isNotNull()).select(*key, "remark").distinct()
     joined = F.array_join(F.sort_array(F.collect_list("remark")), ",")
@@ -155,13 +158,9 @@ def survey_nested_options(spark: SparkSession, source: str) -> DataFrame:
     """
     parent_path = F.left("js_path", F.length("js_path") - len(NESTED_SUFFIX))
     parent = value_at(F.col("document"), parent_path, "struct<value:binary,selected:variant>")
-    nested = (
-        question_rows(read_listed_responses(spark, source), is_open=False)
-        .where(F.col("js_path").endswith(f"]{NESTED_SUFFIX}"))
-        .withColumn("parent", parent)
-    )
+    nested = _read_questions(spark, source, lambda question: question["js_path"].endswith(f"]{NESTED_SUFFIX}"))
     return (
-        choice_rows(nested)
+        choice_rows(nested.withColumn("parent", parent))
         .groupBy("survey_id", "question_num", F.col("parent.value").cast("string").alias("parent_label"), "label")
         .agg(
             F.count("*").alias("offered"),
@@ -194,3 +193,10 @@ def survey_spec_discovery(spark: SparkSession, source: str) -> DataFrame:
     )
     in_spec = F.coalesce(F.array_contains("questions.js_path", F.col("js_path")), F.lit(False))
     return lookup_join(found, surveys, ["survey_id"]).select(*found.columns, in_spec.alias("in_spec"))
+
+
+def _read_questions(spark: SparkSession, source: str, wanted: Callable[[Column], Column]) -> DataFrame:
+    """``question_rows`` for the ``wanted`` entries of the question lists. Surveys without one are not parsed."""
+    answers, surveys = read_tables(spark, source, "survey_answers", "surveys")
+    asking = surveys.withColumn("questions", F.filter("questions", wanted)).where(F.size("questions") > 0)
+    return question_rows(responses(with_questions(answers, asking)))

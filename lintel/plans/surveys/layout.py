@@ -18,11 +18,15 @@ class Question(NamedTuple):
 
 
 class MatrixColumn(NamedTuple):
-    """A column after ``respondent``. Its ``kind`` is ``choice``, ``remarks`` or ``answer``."""
+    """A column after ``respondent``. Its ``kind`` is ``choice``, ``remarks`` or ``answer``.
+
+    A choice column has the ``label`` that it is named after.
+    """
 
     name: str
     kind: str
     question_num: str
+    label: str | None = None
 
 
 class MatrixRefused(ValueError):
@@ -41,18 +45,15 @@ def question_list(entries: Iterable[Sequence | Mapping]) -> list[Question]:
     return questions
 
 
-def lay_out(questions: Sequence[Question], choices: Sequence[tuple[str, str]]) -> list[MatrixColumn]:
-    """The columns in question order, each question's choices followed by its remarks.
-
-    ``choices`` holds the question and the column name of each label, in form order.
-    """
+def lay_out(questions: Sequence[Question], choices: Sequence[MatrixColumn]) -> list[MatrixColumn]:
+    """The columns in question order: each question's ``choices``, in the order given, followed by its remarks."""
     columns = []
     for question in questions:
         number = question.question_num
         if question.is_open_question:
             columns.append(MatrixColumn(f"{number}_answer", "answer", number))
             continue
-        offered = [MatrixColumn(name, "choice", number) for asked, name in choices if asked == number]
+        offered = [column for column in choices if column.question_num == number]
         if not offered:
             raise MatrixRefused("no_choices", f"Found no choices to make the columns of question {number} from")
         columns += offered

@@ -17,7 +17,7 @@ from lintel.plans.surveys.layout import (
     lay_out,
     question_list,
 )
-from lintel.plans.surveys.pivot import answer_sheets, choice_names, fill_matrix, offered_columns, template_labels
+from lintel.plans.surveys.pivot import answer_sheets, choice_columns, fill_matrix, offered_columns, template_labels
 from lintel.plans.surveys.responses import (
     MAX_SURVEYS,
     VIEWING_SURVEY,
@@ -79,7 +79,7 @@ def build_matrix(
     """
     sheets = sheets_of(answers, survey_id, questions)
     labels = offered_columns(sheets) if all_choices else template_labels(sheets, staff)
-    columns = lay_out(questions, choice_names(labels, max_columns))
+    columns = lay_out(questions, choice_columns(labels, max_columns))
     return fill_matrix(sheets, questions, columns, escape_xml=escape_xml)
 
 
@@ -129,8 +129,7 @@ def survey_pivot_all_choices(
     if not asked:
         raise MatrixRefused("no_questions", f"Survey {survey_id} has no question {question_num}")
     sheets = sheets_of(answers, survey_id, asked)
-    names = choice_names(offered_columns(sheets), max_columns)
-    pivot = fill_matrix(sheets, asked, [MatrixColumn(name, "choice", question_num) for _, name in names], everyone=True)
+    pivot = fill_matrix(sheets, asked, choice_columns(offered_columns(sheets), max_columns), everyone=True)
     stored = Warehouse(spark, target).table("question_pivot").replace(pivot)
     standing = (survey_id, question_num) == (VIEWING_SURVEY, "q1")
     return _under_fixed_columns(stored, VIEWING_PIVOT) if standing else stored
@@ -157,7 +156,7 @@ def survey_matrix_export_all(
         if survey_id in pending:
             try:
                 questions = question_list(entries)
-                columns = lay_out(questions, choice_names(labels.where(own), MAX_COLUMNS))
+                columns = lay_out(questions, choice_columns(labels.where(own), MAX_COLUMNS))
             except MatrixRefused as refusal:
                 return survey_id, refusal.status, None, None, None
             table.replace(fill_matrix(sheets.where(own), questions, columns), run_id)

@@ -20,20 +20,9 @@ from lintel.session import collect_at_most, literal_frame
 
 
 def answer_sheets(listed: DataFrame) -> DataFrame:
-    """Per response: its open ``answers``, and per choice question its labels, their columns, picks and remarks."""
-
-    def block(question_num: Column, elements: Column) -> dict[str, Column]:
-        def columns(labels: Column) -> Column:
-            return F.transform(labels, lambda label: choice_column(question_num, label))
-
-        return {
-            "labels": labels_of(elements),
-            "offered": columns(labels_of(elements)),
-            "picked": columns(picked_labels(elements)),
-            "remarks": remarks_of(elements),
-        }
-
-    return listed.select(*RESPONDENT_KEY, per_choice_question(block).alias("blocks"), open_answers().alias("answers"))
+    """Per response: its open ``answers``, and per choice question a block of its labels, picks and remarks."""
+    blocks = per_choice_question(labels=labels_of, picks=picked_labels, remarks=remarks_of)
+    return listed.select(*RESPONDENT_KEY, blocks.alias("blocks"), open_answers().alias("answers"))
 
 
 def template_labels(sheets: DataFrame, staff: DataFrame) -> DataFrame:
@@ -41,20 +30,21 @@ def template_labels(sheets: DataFrame, staff: DataFrame) -> DataFrame:
     chosen = collect_at_most(templates(sheets, staff).select("survey_id", "template"), MAX_SURVEYS, "surveys")
     lookup = literal_frame(sheets.sparkSession, chosen, "survey_id string, respondent string")
     candidates = sheets.where(F.col("respondent").isin([row.template for row in chosen]))
-    return _first_positions(lookup_join(candidates, lookup, RESPONDENT_KEY, "left_semi"), "survey_id", "label")
+    return _first_positions(lookup_join(candidates, lookup, RESPONDENT_KEY, "left_semi"))
 
 
 def offered_columns(sheets: DataFrame) -> DataFrame:
     """Every column ``name`` on one survey's sheets, with its ``position``. Labels that clean alike share one."""
-    return _first_positions(sheets)
+    alike = _first_positions(sheets).groupBy("question_num", "name")
+    return alike.agg(F.min("position").alias("position"), F.min("label").alias("label"))
 
 
-def choice_names(labels: DataFrame, max_columns: int) -> list[tuple[str, str]]:
-    """The question and column name of each row of ``labels``, in form order."""
-    found = labels.orderBy("position", "name").select("question_num", "name").limit(max_columns + 1).collect()
+def choice_columns(labels: DataFrame, max_columns: int) -> list[MatrixColumn]:
+    """The matrix column of each row of ``labels``, in form order."""
+    found = labels.orderBy("position", "name").limit(max_columns + 1).collect()
     if len(found) > max_columns:
         raise MatrixRefused("too_wide", f"The matrix needs more than the {max_columns} choice columns allowed")
-    return found
+    return [MatrixColumn(row.name, "choice", row.question_num, row.label) for row in found]
 
 
 def fill_matrix(
@@ -82,8 +72,8 @@ def fill_matrix(
         return xml_escape(joined) if escape_xml else joined
 
     unconditional = everyone or questions[0].is_open_question
-    asked = F.lit(True) if unconditional else F.exists(F.col("blocks")[0]["offered"], F.isnotnull)
-    names = [[column.name for column in choices if column.question_num == block] for block in blocks]
+    asked = F.lit(True) if unconditional else F.exists(F.col("blocks")[0]["labels"], F.isnotnull)
+    names = [{column.label: column.name for column in choices if column.question_num == block} for block in blocks]
     return (
         sheets.withColumns({"picks": _pick_counts(names), "asked": asked})
         .groupBy("respondent")
@@ -94,19 +84,33 @@ def fill_matrix(
     )
 
 
-def _first_positions(sheets: DataFrame, *keys: str) -> DataFrame:
-    blocks = sheets.select("survey_id", F.inline("blocks"))
-    choices = blocks.select("*", F.posexplode("offered").alias("position", "name")).where(F.col("name").isNotNull())
-    labelled = choices.withColumn("label", F.get("labels", "position"))
-    return labelled.groupBy(*keys, "question_num", "name").agg(F.min("position").alias("position"))
+def _first_positions(sheets: DataFrame) -> DataFrame:
+    """Per survey, question and ``label``: its least ``position`` on a form and its column ``name``."""
+    return (
+        sheets.select("survey_id", F.inline("blocks"))
+        .select("survey_id", "question_num", F.posexplode("labels").alias("position", "label"))
+        .where(F.col("label").isNotNull())
+        .groupBy("survey_id", "question_num", "label")
+        .agg(F.min("position").alias("position"), choice_column("question_num", "label").alias("name"))
+    )
+
+
+def _pick_counts(names: list[dict[str, str]]) -> Column:
+    """For one sheet: how often each column was picked, or null if it was not offered.
+
+    ``names`` has each block's columns by label. Cleaning a label is slow, so only other labels are cleaned here.
+    """
 
+    def by_column(block: Column, known: Column) -> Column:
+        def column(label: Column) -> Column:
+            return F.coalesce(known[label], choice_column(block["question_num"], label))
 
-def _pick_counts(names: list[list[str]]) -> Column:
-    """For one sheet and the column names of each block: how often each was picked, or null if not offered."""
+        offered, picked = F.transform(block["labels"], column), F.transform(block["picks"], column)
+        return F.struct(F.map_values(known).alias("names"), offered.alias("offered"), picked.alias("picked"))
 
     def count(block: Column, name: Column) -> Column:
         picks = F.size(block["picked"]) - F.size(F.array_remove(block["picked"], name))
         return F.when(F.array_contains(block["offered"], name), picks)
 
-    layout = F.from_json(F.lit(json.dumps(names)), "array<array<string>>")
-    return F.flatten(F.zip_with("blocks", layout, lambda block, own: F.transform(own, lambda name: count(block, name))))
+    blocks = F.zip_with("blocks", F.from_json(F.lit(json.dumps(names)), "array<map<string,string>>"), by_column)
+    return F.flatten(F.transform(blocks, lambda block: F.transform(block["names"], lambda name: count(block, name))))

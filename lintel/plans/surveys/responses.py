@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.choices import CHOICE_ELEMENTS, choice_fields, labels_of, picked_labels
-from lintel.functions.documents import is_one_object, parse_document, text_at, value_at
+from lintel.functions.documents import is_one_object, parse_document, text_at, values_at
 from lintel.operators.joins import lookup_join
 from lintel.operators.ranking import first_per_group
 from lintel.sources.catalog import read_tables
@@ -56,13 +56,28 @@ def read_listed_responses(spark: SparkSession, source: str) -> DataFrame:
     return with_questions(responses(answers), surveys)
 
 
-def question_rows(listed: DataFrame, is_open: bool) -> DataFrame:
-    """One row per response and open question, with its ``answer``, or choice question, with its ``elements``."""
-    asked = listed.select("*", F.inline("questions")).where(F.col("is_open_question") == is_open)
-    if is_open:
-        return asked.withColumn("answer", text_at(F.col("document"), F.col("js_path")))
-    elements = value_at(F.col("document"), F.col("js_path"), CHOICE_ELEMENTS)
-    return asked.withColumn("elements", F.explode(F.array(elements)))
+def choice_questions() -> Column:
+    """The entries of a question list that are not open."""
+    return F.filter("questions", lambda question: ~question["is_open_question"])
+
+
+def choice_answers() -> Column:
+    """The choice questions of a listed response, each with the ``elements`` that it has at their path."""
+    asked = choice_questions()
+    found = values_at(F.col("document"), asked["js_path"], CHOICE_ELEMENTS)
+    return F.zip_with(asked, found, lambda entry, value: entry.withField("elements", F.coalesce(value, F.array())))
+
+
+def open_answers() -> Column:
+    """The answers of a listed response to its survey's open questions, as a map from question to text."""
+    asked = F.filter("questions", lambda question: question["is_open_question"])
+    texts = values_at(F.col("document"), asked["js_path"], "binary").cast("array<string>")
+    return F.map_from_arrays(asked["question_num"], texts)
+
+
+def question_rows(listed: DataFrame) -> DataFrame:
+    """One row per response and choice question, with the question's fields and its ``elements``."""
+    return listed.select("*", F.inline(choice_answers()))
 
 
 def choice_rows(questions: DataFrame) -> DataFrame:
@@ -71,33 +86,17 @@ def choice_rows(questions: DataFrame) -> DataFrame:
     return elements.select("*", *choice_fields(F.col("element"))).where(F.col("label").isNotNull())
 
 
-def choice_questions() -> Column:
-    """The entries of a question list that are not open."""
-    return F.filter("questions", lambda question: ~question["is_open_question"])
-
-
-def per_choice_question(describe: Callable[[Column, Column], dict[str, Column]]) -> Column:
+def per_choice_question(**fields: Callable[[Column], Column]) -> Column:
     """An array with one struct per choice question of a listed response, for work that needs them side by side.
 
-    Each struct holds the ``question_num`` and the fields that ``describe`` makes of that and the elements.
+    Each struct holds the ``question_num`` and what each of the ``fields`` makes of the question's elements.
     """
 
-    def extract(question: Column) -> Column:
-        elements = F.coalesce(value_at(F.col("document"), question["js_path"], CHOICE_ELEMENTS), F.array())
-        return F.struct(question["question_num"].alias("question_num"), elements.alias("elements"))
-
     def summarize(found: Column) -> Column:
-        fields = {"question_num": found["question_num"], **describe(found["question_num"], found["elements"])}
-        return F.struct(*(field.alias(name) for name, field in fields.items()))
-
-    return F.transform(F.transform(choice_questions(), extract), summarize)
-
+        made = (make(found["elements"]).alias(name) for name, make in fields.items())
+        return F.struct(found["question_num"].alias("question_num"), *made)
 
-def open_answers() -> Column:
-    """The answers of a listed response to its survey's open questions, as a map from question to text."""
-    asked = F.filter("questions", lambda question: question["is_open_question"])
-    texts = F.transform(asked, lambda question: text_at(F.col("document"), question["js_path"]))
-    return F.map_from_arrays(asked["question_num"], texts)
+    return F.transform(choice_answers(), summarize)
 
 
 def latest(parsed: DataFrame, extract: Column) -> DataFrame:
@@ -111,12 +110,11 @@ def latest(parsed: DataFrame, extract: Column) -> DataFrame:
 
 def latest_ballots(listed: DataFrame) -> DataFrame:
     """Each respondent's newest ``ballot``: per choice question, the distinct labels ``offered`` and ``picks``."""
-
-    def marks(_: Column, elements: Column) -> dict[str, Column]:
-        labels = {"offered": F.array_compact(labels_of(elements)), "picks": picked_labels(elements)}
-        return {name: F.array_distinct(found) for name, found in labels.items()}
-
-    return latest(listed, per_choice_question(marks).alias("ballot"))
+    ballot = per_choice_question(
+        offered=lambda elements: F.array_distinct(F.array_compact(labels_of(elements))),
+        picks=lambda elements: F.array_distinct(picked_labels(elements)),
+    )
+    return latest(listed, ballot.alias("ballot"))
 
 
 def pick_names(ballot: Column | str = "ballot") -> Column:

@@ -132,6 +132,14 @@ def test_choice_rows_can_be_read_per_survey_and_from_sql(spark, source, target):
     assert_rows(spark.sql("SELECT respondent, answer FROM survey_texts('U', '$.q3')"), [("004", "")])
 
 
+def test_a_member_named_like_a_nested_path_is_not_taken_for_it(spark, tmp_path):
+    members = {"q1": [{"value": "a", "selected": "true"}], "Q1": choices("b*"), "q2[0].options": choices("c*")}
+    answers = [(1, "S", None, form("1", **members))]
+    source = make_source(tmp_path, surveys=[("S", None, QUESTIONS)], survey_answers=answers)
+    rows = surveys.survey_choice_rows(spark, source)
+    assert_rows(rows.select("question_num", "label", "is_selected"), [("q1", "a", 0)])
+
+
 def test_upserts_in_any_order_and_replayed_give_the_same_table(spark, awkward, target):
     answers, warehouse = read_table(spark, awkward, "survey_answers"), Warehouse(spark, target)
     newer, older = answers.where("answer_id >= 200"), answers.where("answer_id < 200")
