@@ -2,7 +2,8 @@
 
 A theme is a group of terms that share answers more often than chance would have it. Spark counts how often
 the commonest terms occur together, that fixed-size table is split into groups, and Spark gives each answer
-the theme of most of its terms. Nothing is random, and the number of themes follows from the data. All
+the theme of most of its terms. Every rarer term then takes the theme of most answers that use it, which sorts
+the answers that have no common term. Nothing is random, and the number of themes follows from the data. All
 questions share the themes, so that a concern can be followed from one survey to the next.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.text import terms
 from lintel.operators.cooccurrence import cooccurrences
+from lintel.operators.joins import lookup_join
 from lintel.plans.surveys.responses import RESPONDENT_KEY, latest, open_answers, read_listed_responses
 from lintel.session import literal_frame
 from lintel.sources.scratch import materialize
@@ -24,7 +26,7 @@ ANSWER_KEY = ["answer_id", "question_num"]
 PLACEHOLDERS = ["na", "nil", "none", "nothing", "null", "沒有"]
 PARTICLES = "的了嘅嗎呢"
 
-# Themes found in the data are numbered from 1. These two take answers without terms, and with only rare ones.
+# Themes found in the data are numbered from 1. These two take answers without terms, and with only unrelated ones.
 NO_COMMENT = (0, "(no comment)")
 UNSORTED = (-1, "(other)")
 
@@ -76,14 +78,12 @@ def assign_themes(answers: DataFrame) -> DataFrame:
         for term in group
     ]
     glossary = literal_frame(answers.sparkSession, entries, "term string, theme int, keywords string")
-    winners = (
-        worded.select(*ANSWER_KEY, F.explode("terms").alias("term"))
-        .join(glossary, "term")
-        .groupBy(*ANSWER_KEY, "theme", "keywords")
-        .count()
-        .groupBy(*ANSWER_KEY)
-        .agg(F.max_by(F.struct("theme", "keywords"), F.struct("count", -F.col("theme"))).alias("found"))
-    )
+    mentions = worded.select(*ANSWER_KEY, F.explode("terms").alias("term"))
+    by_common = materialize(_vote(mentions.join(glossary, "term"), *ANSWER_KEY))
+    learnt = _vote(mentions.join(glossary, "term", "left_anti").join(by_common, ANSWER_KEY), "term")
+    remaining = mentions.join(by_common, ANSWER_KEY, "left_anti")
+    by_rare = _vote(lookup_join(remaining, learnt, ["term"], "inner", key_source=mentions), *ANSWER_KEY)
+    winners = by_common.union(by_rare).select(*ANSWER_KEY, F.struct("theme", "keywords").alias("found"))
     chosen = F.coalesce("found", F.when(F.size("terms") == 0, _theme(*NO_COMMENT)), _theme(*UNSORTED))
     return worded.join(winners, ANSWER_KEY, "left").withColumn("chosen", chosen).select(*answers.columns, "chosen.*")
 
@@ -109,5 +109,11 @@ def survey_open_answer_themes(spark: SparkSession, source: str, target: str | No
     return summarize_themes(Warehouse(spark, target).table("answer_themes").replace(assign_themes(given)))
 
 
+def _vote(votes: DataFrame, *key: str) -> DataFrame:
+    """Per ``key``, the ``theme`` and ``keywords`` that most of its rows have. A tie goes to the lower number."""
+    winner = F.max_by(F.struct("theme", "keywords"), F.struct("count", -F.col("theme"))).alias("winner")
+    return votes.groupBy(*key, "theme", "keywords").count().groupBy(*key).agg(winner).select(*key, "winner.*")
+
+
 def _theme(number: int, keywords: str) -> Column:
     return F.struct(F.lit(number).alias("theme"), F.lit(keywords).alias("keywords"))
