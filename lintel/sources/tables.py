@@ -84,6 +84,10 @@ class Table:
         found = self._version_named(VERSION_FILES + _suffix(label))
         return _live(self._scan(found, found.written))
 
+    def partitions_of(self, label: str) -> list[str]:
+        """The values of the partition column that one labelled load wrote rows for."""
+        return [_value_of(folder) for folder in self._version_named(VERSION_FILES + _suffix(label)).written]
+
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The current rows with the given values of the partition column. No other folder is touched."""
         found, wanted = self._version(), {str(value) for value in values}

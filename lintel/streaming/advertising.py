@@ -1,8 +1,7 @@
 """Streams of hit reports: exactly-once ingest, the weekly report and advertising spells.
 
-A replay may come any time after the original, so the ids seen cannot expire. Instead of holding them all
-in a state store, each job keeps its reports in a table partitioned by time. A replay has the time of its
-original, so a batch is checked against only the partitions that it touches.
+Each job first drops the reports that an earlier batch delivered. What is left is added to the stored results,
+so no batch reads earlier reports again.
 """
 
 from datetime import timedelta
@@ -10,56 +9,53 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.dates import period_start
+from lintel.operators.joins import join_null_safe
 from lintel.operators.timeline import merge_spans
 from lintel.plans.advertising.activity import (
     DISTRICT_WEEK,
     ad_weeks,
     located_reports,
+    measures,
     read_districts,
     reports,
-    weekly_totals,
 )
-from lintel.session import cached, run_together
+from lintel.session import run_together
 from lintel.sources.scratch import materialize
-from lintel.sources.tables import Table, Warehouse
+from lintel.sources.tables import Warehouse
+from lintel.streaming.replays import SeenIds
 from lintel.streaming.runner import Pace, read_inbox, run_batches
 
 LATE_AFTER = timedelta(hours=24)
 SPELL_GAP = timedelta(days=7)
 SPELL_KEY = ["cuntcode", "spell_start"]
+AD_WEEK = [*DISTRICT_WEEK, "ad_id"]
+# Spark does not prune the columns of a micro-batch, so a stream selects these and its others beforehand.
+REPORT_COLUMNS = ["report_id", "ad_id", "ts", "hits"]
 
 
-def store_first_arrivals(distinct: DataFrame, batch: DataFrame, table: Table, label: str) -> None:
-    """Append those of the ``distinct`` reports, made from a raw ``batch``, that the table does not hold yet.
+def weekly_gains(arrived: DataFrame, activity: DataFrame) -> DataFrame:
+    """Rows of the ``ads`` and ``hits`` that one batch's ``ad_weeks`` add to their districts and weeks.
 
-    Replays are found by joining ids alone. They are usually few enough for Spark to broadcast them.
+    ``activity`` has the ``ad_weeks`` of every batch so far, so an advertisement that occurs in it once is new.
     """
-
-    def append(fresh: DataFrame) -> None:
-        table.append(fresh.hint("rebalance", table.partition_by) if table.partition_by else fresh, label)
-
-    if not table.exists():
-        append(distinct)
-        return
-    periods = batch.select(F.to_date("ts").alias("report_date"), period_start("ts", "week").alias("week_start"))
-    stored = table.read_partitions(_values(periods, table.partition_by)) if table.partition_by else table.read()
-    with cached(stored.select("report_id").join(batch.select("report_id").distinct(), "report_id")) as replays:
-        append(distinct.join(replays, "report_id", "left_anti") if replays.count() else distinct)
+    batches = join_null_safe(activity, arrived, AD_WEEK, "left_semi").groupBy(*AD_WEEK).count()
+    new_ads = batches.select(*DISTRICT_WEEK, (F.col("count") == 1).cast("long").alias("ads"))
+    return new_ads.unionByName(arrived.select(*DISTRICT_WEEK, "hits"), allowMissingColumns=True)
 
 
 def ingest_reports(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Store every report once, in a folder per day, and quarantine those without a time. Returns daily totals."""
     warehouse = Warehouse(spark, target)
+    seen = SeenIds(warehouse, "ingested_report_ids", "report_id")
     table, quarantine = warehouse.table("reports", partition_by="report_date"), warehouse.table("untimed_reports")
 
     def apply(batch: DataFrame, label: str) -> None:
-        timed = batch.where(F.col("ts").isNotNull()).withColumn("report_date", F.to_date("ts"))
-        untimed = batch.where(F.col("ts").isNull())
+        fresh = seen.first_arrivals(batch, label).distinct()
+        timed = fresh.where(F.col("ts").isNotNull()).withColumn("report_date", F.to_date("ts"))
         run_together(
             spark,
-            lambda: store_first_arrivals(timed.distinct(), timed, table, label),
-            lambda: store_first_arrivals(untimed.distinct(), untimed, quarantine, label),
+            lambda: table.append(timed.hint("rebalance", "report_date"), label),
+            lambda: quarantine.append(fresh.where(F.col("ts").isNull()), label),
         )
 
     run_batches(read_inbox(spark, inbox, "posts", pace), warehouse, "ingest", pace, apply)
@@ -77,18 +73,23 @@ def ingest_reports(spark: SparkSession, inbox: str, target: str | None = None, p
 def follow_weekly_report(
     spark: SparkSession, inbox: str, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the exact weekly district measures current, restating only the weeks that a batch adds reports to."""
+    """Keep the exact weekly district measures current, by adding to them what is new in each batch."""
     warehouse = Warehouse(spark, target)
     districts = materialize(read_districts(spark, source))
-    ledger = warehouse.table("located_reports", partition_by="week_start")
-    report = warehouse.table("live_weekly_totals", key=DISTRICT_WEEK)
+    seen = SeenIds(warehouse, "weekly_report_ids", "report_id")
+    activity = warehouse.table("live_ad_weeks", partition_by="week_start")
+    report = warehouse.table("live_weekly_totals")
 
     def apply(batch: DataFrame, label: str) -> None:
-        store_first_arrivals(located_reports(batch, districts).drop("centabldg"), batch, ledger, label)
-        touched = ledger.read_partitions(_values(ledger.read_load(label), "week_start"))
-        report.upsert(weekly_totals(ad_weeks(touched)), label)
-
-    run_batches(read_inbox(spark, inbox, "posts", pace), warehouse, "weekly", pace, apply)
+        located = located_reports(seen.first_arrivals(batch, label), districts)
+        activity.append(ad_weeks(located).hint("rebalance", "week_start"), label)
+        parts = weekly_gains(activity.read_load(label), activity.read_partitions(activity.partitions_of(label)))
+        if report.exists():
+            parts = parts.unionByName(report.read().drop("hit_rate"))
+        report.replace(parts.groupBy(*DISTRICT_WEEK).agg(*measures(F.sum("ads"))), label)
+
+    arriving = read_inbox(spark, inbox, "posts", pace).select(*REPORT_COLUMNS, "centabldg")
+    run_batches(arriving, warehouse, "weekly", pace, apply)
     return report.read()
 
 
@@ -98,18 +99,21 @@ def follow_spells(spark: SparkSession, inbox: str, target: str | None = None, pa
     A spell is current if it ended within seven days of the newest report of any unit.
     """
     warehouse = Warehouse(spark, target)
-    ledger = warehouse.table("unit_reports", partition_by="week_start")
-    spells = warehouse.table("advertising_spells", key=SPELL_KEY)
+    seen = SeenIds(warehouse, "spell_report_ids", "report_id")
+    spells, arrivals = warehouse.table("advertising_spells", key=SPELL_KEY), warehouse.table("arrived_spells")
 
     def apply(batch: DataFrame, label: str) -> None:
-        coded = batch.where(F.col("cuntcode").isNotNull())
-        store_first_arrivals(reports(coded, "cuntcode", "ts"), coded, ledger, label)
-        days = _daily_spans(ledger.read_load(label))
-        known = spells.read_matching(days.select("cuntcode")) if spells.exists() else days.limit(0)
-        merged = merge_spans(days.unionByName(known), *SPELL_KEY, "spell_end", SPELL_GAP, "reports", "hits")
+        coded = seen.first_arrivals(batch, label).where(F.col("cuntcode").isNotNull())
+        arrived = arrivals.replace(_spells(_daily_spans(reports(coded, "cuntcode", "ts"))), label)
+        if not spells.exists():
+            spells.upsert(arrived, label)
+            return
+        known = spells.read_matching(arrived.select("cuntcode"))
+        merged = _spells(arrived.unionByName(known))
         spells.upsert(merged, label, deletes=known.join(merged, SPELL_KEY, "left_anti"))
 
-    run_batches(read_inbox(spark, inbox, "posts", pace), warehouse, "spells", pace, apply)
+    arriving = read_inbox(spark, inbox, "posts", pace).select(*REPORT_COLUMNS, "cuntcode")
+    run_batches(arriving, warehouse, "spells", pace, apply)
     newest = spells.read().agg(F.max("spell_end")).scalar()
     return spells.read().withColumn("is_current", F.col("spell_end") + F.lit(SPELL_GAP) >= newest)
 
@@ -124,5 +128,5 @@ def _daily_spans(fresh: DataFrame) -> DataFrame:
     return spans.drop("day")
 
 
-def _values(rows: DataFrame, period: str) -> list:
-    return [value for (value,) in rows.select(period).distinct().collect()]
+def _spells(spans: DataFrame) -> DataFrame:
+    return merge_spans(spans, *SPELL_KEY, "spell_end", SPELL_GAP, "reports", "hits")

@@ -1,0 +1,49 @@
+"""Tell first arrivals from replays, exactly and however far apart they come.
+
+A replay may come any time after the original, so the ids seen can never expire. They are kept as a bitmap:
+one row for each *word* of 64 neighbouring ids, with a bit for each id. Ids that are handed out in sequence
+thus take a sixty-fourth of the rows to store and compare, and scattered ids take at most one row each.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lintel.operators.joins import lookup_join
+from lintel.session import cached
+from lintel.sources.tables import Warehouse
+
+WORD_SHIFT = 6
+
+
+class SeenIds:
+    """The values of a non-null integer column that one stream has seen, stored as the table ``name``."""
+
+    def __init__(self, warehouse: Warehouse, name: str, column: str):
+        self._table = warehouse.table(name, key=["word"])
+        self._word = F.shiftright(column, WORD_SHIFT).alias("word")
+        place = F.pmod(column, F.lit(1 << WORD_SHIFT)).cast("int")
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    def first_arrivals(self, batch: DataFrame, label: str) -> DataFrame:
+        """Record a batch's ids, and return its rows whose id no earlier batch had. Copies within it stay.
+
+        Which ids were replays is stored under the ``label``, so a batch that is run again gives the same rows.
+        """
+        if not self._table.has(label):
+            self._record(batch, label)
+        replays = self._table.read_load(label).where(F.col("replayed") != 0).select("word", "replayed")
+        compared = lookup_join(batch.select("*", self._word), replays, ["word"])
+        return compared.where(F.zeroifnull("replayed").bitwiseAND(self._bit) == 0).select(*batch.columns)
+
+    def _record(self, batch: DataFrame, label: str) -> None:
+        words = batch.groupBy(self._word).agg(F.bit_or(self._bit).alias("seen"))
+        if not self._table.exists():
+            self._table.upsert(words.withColumn("replayed", F.lit(0).cast("long")), label)
+            return
+        with cached(words):
+            # Filling the cache tells Spark its size, so a small batch is compared without shuffling the stored words.
+            words.count()
+            stored = self._table.read_matching(words.select("word")).select("word", F.col("seen").alias("before"))
+            now, before = F.col("seen"), F.zeroifnull("before")
+            merged = [now.bitwiseOR(before).alias("seen"), now.bitwiseAND(before).alias("replayed")]
+            self._table.upsert(words.join(stored, "word", "left").select("word", *merged), label)
