@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from lintel.sources.sizes import source_bytes
 
-# The sample stands for about this much input, typically millions of rows. Smaller inputs are counted whole.
-SAMPLE_BYTES = 64 << 20
+# A value that is just frequent enough stands for this much input in the sample, typically over a thousand rows.
+BYTES_PER_VALUE = 32 << 10
 
 
 def frequent_shares(rows: DataFrame, value: Column, one_in: int) -> dict:
     """The estimated share of each non-null ``value`` that at least one in ``one_in`` sampled rows has."""
-    fraction = min(1.0, SAMPLE_BYTES / max(source_bytes(rows), 1))
+    fraction = min(1.0, one_in * BYTES_PER_VALUE / max(source_bytes(rows), 1))
     sample = rows.sample(fraction, seed=0).select(value.alias("value")).dropna()
     counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(one_in + 1))
     total = counts.pop(None, 0)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.frequencies import frequent_shares
@@ -34,25 +34,32 @@ def lookup_join(
     join = join_null_safe if null_safe else DataFrame.join
     if within_broadcast_limit(lookup):
         return join(rows, F.broadcast(lookup), list(keys), how)
-    lanes = hot_key_lanes(rows if key_source is None else key_source, keys)
+    (lanes,) = hot_key_lanes(rows if key_source is None else key_source, keys)
     if not lanes:
         return join(rows, lookup, list(keys), how)
     return join(in_one_lane(rows, keys, lanes), in_every_lane(lookup, keys, lanes), [*keys, LANE], how).drop(LANE)
 
 
-def hot_key_lanes(rows: DataFrame, *key_sets: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would overload a shuffle partition, with the number of lanes it needs.
+def hot_key_lanes(rows: DataFrame, *key_sets: Sequence[str]) -> list[dict[int, int]]:
+    """Per key set, the hash of each key that would overload a shuffle partition, with the number of lanes it needs.
 
     One sample serves all the ``key_sets``. Each gives at most two keys per shuffle partition, whatever the data.
     """
-    all_lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * len(key_sets)
-    hashes = F.explode(F.array(*(F.xxhash64(*keys) for keys in key_sets)))
-    return {key: math.ceil(share * all_lanes) for key, share in frequent_shares(rows, hashes, all_lanes // 2).items()}
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * len(key_sets)
+    hashes = F.explode(F.array(*(F.struct(F.lit(index), F.xxhash64(*keys)) for index, keys in enumerate(key_sets))))
+    lanes = [{} for _ in key_sets]
+    for (index, key), share in frequent_shares(rows, hashes, 2 * partitions).items():
+        lanes[index][key] = math.ceil(share * partitions * LANES_PER_PARTITION)
+    return lanes
 
 
-def in_one_lane(rows: DataFrame, keys: Sequence[str], lanes: dict[int, int]) -> DataFrame:
-    """Salt each row by its input partition. That also splits identical rows, and a retried task salts alike."""
-    return _with_lane_count(rows, keys, lanes).withColumn(LANE, F.spark_partition_id() % F.col(LANE))
+def in_one_lane(rows: DataFrame, keys: Sequence[str], lanes: dict[int, int], salt: Column | None = None) -> DataFrame:
+    """Put each row into the lane of its key that a whole-number ``salt`` picks.
+
+    The default is its input partition. That also splits identical rows, and a retried task salts alike.
+    """
+    salt = F.spark_partition_id() if salt is None else salt
+    return _with_lane_count(rows, keys, lanes).withColumn(LANE, F.pmod(salt, LANE).cast("int"))
 
 
 def in_every_lane(rows: DataFrame, keys: Sequence[str], lanes: dict[int, int]) -> DataFrame:

@@ -33,8 +33,8 @@ def as_of(
     outline = (probes if probe_source is None else probe_source).select(*keys, time)
     outline = outline.unionByName(events.select(*keys, time, value), allowMissingColumns=True)
     piece = [*keys, "_hour"]
-    lanes = hot_key_lanes(outline.withColumn("_hour", hour_number(time)), keys, piece)
-    is_hot = F.xxhash64(*keys).isin(*lanes)
+    hot_keys, lanes = hot_key_lanes(outline.withColumn("_hour", hour_number(time)), keys, piece)
+    is_hot = F.xxhash64(*keys).isin(*hot_keys)
     hour = {"_hour": F.when(is_hot, hour_number(time))}
 
     carried = (

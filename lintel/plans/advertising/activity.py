@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.dates import period_start
 from lintel.functions.text import unpadded
+from lintel.operators.copies import join_without_copies
 from lintel.operators.joins import lookup_join
 from lintel.plans.hierarchy.mapping import building_districts, read_mapping
 from lintel.sources.catalog import read_table
@@ -12,16 +13,21 @@ from lintel.sources.catalog import read_table
 DISTRICT_WEEK = ["district", "week_start"]
 
 
-def reports(posts: DataFrame, *carried: Column | str) -> DataFrame:
-    """Each timed report once, with its week. Replays are exact copies, so only the columns needed are shuffled."""
+def deliveries(posts: DataFrame, *carried: Column | str) -> DataFrame:
+    """The timed reports with their week, replays included. Those are exact copies, so few columns tell them apart."""
     week, hits = period_start("ts", "week").alias("week_start"), F.zeroifnull("hits").alias("hits")
-    return posts.where(F.col("ts").isNotNull()).select("report_id", "ad_id", week, hits, *carried).distinct()
+    return posts.where(F.col("ts").isNotNull()).select("report_id", "ad_id", week, hits, *carried)
+
+
+def reports(posts: DataFrame, *carried: Column | str) -> DataFrame:
+    """Each timed report once, with its week."""
+    return deliveries(posts, *carried).distinct()
 
 
 def located_reports(posts: DataFrame, districts: DataFrame, *carried: Column | str) -> DataFrame:
     """The reports with their building's ``district``. The lookup has one row per building, so none multiplies."""
-    building = unpadded("centabldg")
-    return lookup_join(reports(posts, building, *carried), districts, ["centabldg"], key_source=posts.select(building))
+    delivered = deliveries(posts, unpadded("centabldg"), *carried)
+    return join_without_copies(delivered, "report_id", districts, ["centabldg"])
 
 
 def active_ads(posts: DataFrame, districts: DataFrame) -> DataFrame:

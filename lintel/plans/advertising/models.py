@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lintel.functions.dates import midnight
 from lintel.functions.text import unpadded
+from lintel.operators.copies import join_without_copies
 from lintel.operators.joins import lookup_join
-from lintel.plans.advertising.activity import located_reports, read_districts, reports
+from lintel.plans.advertising.activity import deliveries, located_reports, read_districts
 from lintel.plans.advertising.weekly import FIRST_WEEK, in_weeks
 from lintel.sources.catalog import read_table
 from lintel.sources.scratch import materialize
@@ -36,10 +37,10 @@ def report_features(posts: DataFrame, districts: DataFrame) -> DataFrame:
         .groupBy("ad_id")
         .agg(F.min("launched").alias("launched"), F.max("district").alias("district"))
     )
-    timed = reports(posts, "ts", "segment", "channel", F.col("hits").alias("stored_hits"))
+    timed = deliveries(posts, "ts", "segment", "channel", F.col("hits").alias("stored_hits"))
     age = F.datediff(F.to_date("ts"), F.to_date("launched"))
     return (
-        lookup_join(timed, ads, ["ad_id"], key_source=posts)
+        join_without_copies(timed, "report_id", ads, ["ad_id"])
         .withColumns({"weekday": F.weekday(F.to_date("ts")), "age_band": F.floor(F.log2(age + 1))})
         .select("report_id", "ad_id", "ts", F.col("stored_hits").alias("hits"), *FEATURES)
     )

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from lintel.functions.dates import midnight, period_start
 from lintel.functions.text import unpadded
-from lintel.operators.joins import join_null_safe, lookup_join
+from lintel.operators.copies import join_without_copies
+from lintel.operators.joins import join_null_safe
 from lintel.operators.rollups import along_path
 from lintel.operators.timeline import as_of
 from lintel.plans.advertising.activity import (
     DISTRICT_WEEK,
     ad_weeks,
+    deliveries,
     located_reports,
     measures,
     read_ad_weeks,
@@ -135,8 +137,11 @@ def weekly_ad_drilldown(spark: SparkSession, source: str) -> DataFrame:
     """
     posts, unit = read_table(spark, source, "posts"), unpadded("cuntcode")
     hierarchy = flatten(repair(read_mapping(spark, source)), Masters.read(spark, source)).select(unit, *DRILL_PATH)
-    activity = reports(posts, unit).groupBy("week_start", "ad_id", "cuntcode").agg(F.sum("hits").alias("hits"))
-    placed = lookup_join(activity, hierarchy, ["cuntcode"], "inner", key_source=posts.select(unit))
+    placed = (
+        join_without_copies(deliveries(posts, unit), "report_id", hierarchy, ["cuntcode"], "inner")
+        .groupBy("week_start", *DRILL_PATH, "cuntcode", "ad_id")
+        .agg(F.sum("hits").alias("hits"))
+    )
     ads, *totals = measures(F.count_distinct("ad_id"))
     counts = [ads, F.count_distinct("cuntcode").alias("advertised_units"), *totals]
     return along_path(placed, DRILL_PATH, counts, per=["week_start"], from_depth=1)

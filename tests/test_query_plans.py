@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from lintel.operators.copies import join_without_copies
 from lintel.plans import advertising, agents, hierarchy, surveys, videos
 from lintel.plans.surveys.matrix import build_matrix, stored_questions
 from lintel.plans.surveys.responses import VIEWING_SURVEY
@@ -47,6 +49,15 @@ def test_two_branches_share_their_first_shuffle(spark, sample, plan_of, job):
     assert "ReusedExchange" in plan_of(result)
 
 
+@pytest.mark.parametrize(("identity", "shuffles"), [("id", 1), ("if(id % 3 = 0, 0, id)", 2)])
+def test_copies_and_lookup_share_a_shuffle_unless_one_row_has_many_copies(spark, plan_of, identity, shuffles):
+    rows = spark.range(9000).select(F.expr(identity).alias("n")).withColumn("k", F.col("n") % 2)
+    with settings(spark, WITHOUT_BROADCASTS):
+        plan = plan_of(join_without_copies(rows, "n", spark.range(9000).toDF("k"), ["k"]))
+    of_the_lookup = 1
+    assert plan.count("Exchange hashpartitioning") == shuffles + of_the_lookup
+
+
 def test_the_matrix_needs_one_shuffle_for_all_questions(spark, sample, plan_of):
     listed, answers, staff = read_tables(spark, sample, "surveys", "survey_answers", "survey_staff")
     plan = plan_of(build_matrix(answers, staff, VIEWING_SURVEY, stored_questions(listed, VIEWING_SURVEY)))
