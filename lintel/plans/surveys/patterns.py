@@ -1,46 +1,36 @@
 """Patterns in the picks: frequent combinations, segments and likely answers."""
 
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.operators.itemsets import frequent_itemsets
 from lintel.operators.kmeans import cluster_baskets
 from lintel.plans.surveys.responses import (
-    MAX_SURVEYS,
     RESPONDENT_KEY,
     VIEWING_SURVEY,
     latest_ballots,
     pick_names,
     read_listed_responses,
 )
-from lintel.session import collect_at_most, literal_frame, run_together
 from lintel.sources.scratch import materialize
 
-FREQUENT_SETS = "survey_id string, picks array<string>, respondents bigint, support double"
-
 
 def frequent_sets(baskets: DataFrame, min_count: int, min_percent: int) -> DataFrame:
-    """Per survey, every set of ``items`` that reaches both the count and the percentage of its baskets.
-
-    The threshold differs by survey, so each gets its own distributed FP-growth, run side by side.
-    """
+    """Per survey, every set of ``items`` that reaches both the count and the percentage of its baskets."""
 
-    def mine(survey_id: str, total: int) -> DataFrame:
-        needed = max(min_count, -(-total * min_percent // 100))
-        # MLlib multiplies the support back and takes the ceiling; half a basket less makes that exact.
-        growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total)
-        found = growth.fit(baskets.where(F.col("survey_id") == survey_id)).freqItemsets
-        return found.select(F.lit(survey_id), F.sort_array("items"), "freq", F.col("freq") / total)
+    def needed(total: Column) -> Column:
+        return F.greatest(F.lit(min_count), F.ceil(total * min_percent / 100))
 
-    spark = baskets.sparkSession
-    sizes = collect_at_most(baskets.groupBy("survey_id").count(), MAX_SURVEYS, "surveys")
-    mined = run_together(spark, *(partial(mine, survey_id, total) for survey_id, total in sizes if total >= min_count))
-    return reduce(DataFrame.union, mined, literal_frame(spark, [], FREQUENT_SETS))
+    return frequent_itemsets(baskets, "survey_id", "items", needed).select(
+        "survey_id",
+        F.col("itemset").alias("picks"),
+        F.col("count").alias("respondents"),
+        (F.col("count") / F.col("total")).alias("support"),
+    )
 
 
 def impute(ballots: DataFrame, question_num: str, train_before: date) -> DataFrame:
@@ -68,7 +58,7 @@ def survey_frequent_pick_sets(
     A combination must be on at least ``min_count`` forms and on ``min_percent`` of them.
     """
     ballots = latest_ballots(read_listed_responses(spark, source))
-    baskets = materialize(ballots.select("survey_id", pick_names().alias("items")), "survey_id")
+    baskets = materialize(ballots.select("survey_id", pick_names().alias("items")))
     return frequent_sets(baskets, min_count, min_percent)
 
 

@@ -1,8 +1,9 @@
 """The shared operators, against brute force and under skew."""
 
 import random
+from collections import Counter
 from datetime import timedelta
-from itertools import groupby, pairwise
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from hypothesis import given
@@ -11,8 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import midnight
-from lintel.operators import cooccurrence
+from lintel.operators import cooccurrence, itemsets
 from lintel.operators.components import connected_components
+from lintel.operators.copies import join_without_copies
 from lintel.operators.joins import lookup_join
 from lintel.operators.kmeans import cluster_baskets
 from lintel.operators.timeline import as_of, merge_spans, versions
@@ -45,6 +47,19 @@ def test_a_key_with_a_third_of_identical_rows_is_spread_over_tasks(spark, hot):
         assert tasks.agg(F.max("count")).first()[0] < 2.5 * 90_000 / 32
 
 
+@pytest.mark.parametrize("hot", ["key", "null key", "copies"])
+def test_copies_are_dropped_in_balanced_tasks_whatever_holds_a_third_of_the_rows(spark, hot):
+    third, number = F.col("id") % 3 == 0, F.col("id") % 60_000
+    identity = F.when(third & F.lit(hot == "copies"), 0).otherwise(number)
+    key = F.when(third, F.lit(None if hot == "null key" else 0)).otherwise(number)
+    rows = spark.range(0, 90_000, numPartitions=6).select(identity.alias("n"), key.alias("k"))
+    lookup = spark.range(30_000).select(F.col("id").alias("k"), (-F.col("id")).alias("v"))
+    with settings(spark, WITHOUT_BROADCASTS | FIXED_PARTITIONS):
+        joined = join_without_copies(rows, "n", lookup, ["k"])
+        assert_rows(joined, rows.distinct().join(lookup, "k", "left"))
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2.5 * 60_000 / 32
+
+
 @few_examples
 @given(probes=timelines, events=timelines)
 def test_as_of_equals_a_scan_of_earlier_events(spark, probes, events):
@@ -112,6 +127,20 @@ def test_cooccurrences_add_up_over_halved_batches(spark, monkeypatch):
     assert_rows(result, [("g", "a", "b", 2), ("g", "a", "c", 1), ("g", "b", "c", 1)])
 
 
+def test_itemsets_equal_all_subsets_when_stems_need_several_passes_and_products(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "STEMS_PER_PASS", 7)
+    monkeypatch.setattr(itemsets, "STEMS_PER_PRODUCT", 2)
+    dice, words = random.Random(0), ["", "a", "a ", "B", "\N{FULLWIDTH TILDE}", "\N{HOUSE BUILDING}"]
+    baskets = [(dice.choice("gh"), dice.sample(words, dice.randrange(5))) for _ in range(80)]
+    baskets += [("g", ["rare", "a"]), ("blank", [])]
+    totals = Counter(name for name, _ in baskets)
+    subsets = Counter((g, each) for g, own in baskets for n in range(1, 5) for each in combinations(sorted(own), n))
+    rows = literal_frame(spark, baskets, "g string, items array<string>").coalesce(2)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        found = itemsets.frequent_itemsets(rows, "g", "items", lambda total: F.lit(2))
+    assert_rows(found, [(g, list(each), count, totals[g]) for (g, each), count in subsets.items() if count > 1])
+
+
 def test_clusters_ignore_the_layout_and_cope_with_fewer_patterns_than_segments(spark):
     dice = random.Random(0)
     varied = [("varied", number, sorted(dice.sample("abcdefgh", dice.randrange(5)))) for number in range(3000)]
