@@ -19,6 +19,8 @@ SETTINGS = {
     # Join by hashing instead of sorting when every partition of one side turns out to be at most this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task that writes to no more folders than this does not have to sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Micro-batches and merge loops repeat more distinct plans than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

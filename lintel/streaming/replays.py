@@ -42,8 +42,10 @@ class SeenIds:
             return
         with cached(words):
             # Filling the cache tells Spark its size, so a small batch is compared without shuffling the stored words.
-            words.count()
-            stored = self._table.read_matching(words.select("word")).select("word", F.col("seen").alias("before"))
+            low, high = words.agg(F.min("word"), F.max("word")).first()
+            # The range reaches the scan, which then skips the files of ids from long before.
+            nearby = self._table.read_matching(words.select("word")).where(F.col("word").between(low, high))
+            stored = nearby.select("word", F.col("seen").alias("before"))
             now, before = F.col("seen"), F.zeroifnull("before")
             merged = [now.bitwiseOR(before).alias("seen"), now.bitwiseAND(before).alias("replayed")]
             self._table.upsert(words.join(stored, "word", "left").select("word", *merged), label)
