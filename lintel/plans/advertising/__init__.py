@@ -13,6 +13,7 @@ from lintel.plans.advertising.trends import (
     top_ads_per_district_week,
     weekly_ad_turnover,
     weekly_hit_rate_outliers,
+    weekly_hits_bridge,
     weekly_report_completeness,
 )
 from lintel.plans.advertising.weekly import (
@@ -22,6 +23,7 @@ from lintel.plans.advertising.weekly import (
     weekly_ad_report,
     weekly_report_as_of,
     weekly_report_late_refresh,
+    weekly_report_reconciliation,
 )
 
 __all__ = [
@@ -39,7 +41,9 @@ __all__ = [
     "weekly_ad_report",
     "weekly_ad_turnover",
     "weekly_hit_rate_outliers",
+    "weekly_hits_bridge",
     "weekly_report_as_of",
     "weekly_report_completeness",
     "weekly_report_late_refresh",
+    "weekly_report_reconciliation",
 ]

@@ -1,6 +1,6 @@
 """From raw hit reports to the grain that the weekly reports start from."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import period_start
@@ -54,6 +54,13 @@ def weekly_totals(activity: DataFrame) -> DataFrame:
     return activity.groupBy(*DISTRICT_WEEK).agg(*measures())
 
 
+def week_before(measure: str, *keys: str) -> Column:
+    """For rows that are one per ``keys`` and week: the ``measure`` of the previous calendar week, if that has a row."""
+    by_week = Window.partitionBy(*keys).orderBy("week_start")
+    consecutive = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
+    return F.when(consecutive, F.lag(measure).over(by_week))
+
+
 def read_districts(spark: SparkSession, source: str) -> DataFrame:
     """The district of each building in a source folder's mapping."""
     return building_districts(read_mapping(spark, source))

@@ -115,3 +115,31 @@ judged AS (SELECT *, received_at < week_start + 7 + days_after AS arrived FROM l
 SELECT week_start, days_after, count(*) FILTER (arrived) AS reports, sum(counted * arrived::INT)::BIGINT AS hits,
        avg(arrived::INT) AS share
 FROM judged GROUP BY ALL"""
+
+HITS_BRIDGE = f"""
+WITH {REPORTS},
+moved_on AS (SELECT district, week_start + 7 AS week_start, ad_id, counted AS earlier FROM ad_weeks),
+paired AS (
+    SELECT district, week_start, ad_id, max(counted) AS later, max(earlier) AS earlier
+    FROM (FROM ad_weeks UNION ALL BY NAME FROM moved_on) GROUP BY ALL)
+SELECT district, week_start, (sum(later) - sum(earlier))::BIGINT AS hits_change,
+       sum(if(earlier IS NULL, later, 0))::BIGINT AS from_arriving_ads,
+       coalesce(sum(later - earlier), 0)::BIGINT AS from_continuing_ads,
+       sum(if(later IS NULL, -earlier, 0))::BIGINT AS from_dropped_ads
+FROM paired GROUP BY ALL HAVING hits_change IS NOT NULL"""
+
+REPORT_RECONCILIATION = f"""
+WITH {REPORTS}, {REPAIR},
+routed AS (
+    SELECT week_start, counted, r.district AS reported_in, p.district AS placed_in,
+           p.district IS NOT NULL AND p.district IS DISTINCT FROM r.district AS moved
+    FROM located r LEFT JOIN published p ON rtrim(p.cuntcode, ' ') = rtrim(r.cuntcode, ' ')),
+entries AS (
+    SELECT *, reported_in AS district, true AS in_report FROM routed
+    UNION ALL SELECT *, placed_in, false FROM routed WHERE placed_in IS NOT NULL)
+SELECT district, week_start, sum(if(in_report, counted, 0))::BIGINT AS report_hits,
+       sum(if(placed_in IS NULL, counted, 0))::BIGINT AS unpublished_hits,
+       sum(if(moved AND in_report, counted, 0))::BIGINT AS moved_out_hits,
+       sum(if(moved AND NOT in_report, counted, 0))::BIGINT AS moved_in_hits,
+       sum(if(in_report, 0, counted))::BIGINT AS drilldown_hits
+FROM entries GROUP BY ALL"""

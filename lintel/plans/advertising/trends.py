@@ -17,6 +17,7 @@ from lintel.plans.advertising.activity import (
     read_ad_weeks,
     read_districts,
     reports,
+    week_before,
     weekly_totals,
 )
 from lintel.sources.catalog import read_table
@@ -74,6 +75,35 @@ def weekly_ad_turnover(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def weekly_hits_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Each district's change in hits on the week before, split by the advertisements that it came from.
+
+    The three parts add up to ``hits_change``: the hits of advertisements that were absent the week before, the
+    gain or loss of those in both weeks, and the loss of those now absent. Like the report's own change, it is
+    given only where both weeks have a report.
+    """
+    carried_over = F.when(F.col("hits_before").isNotNull(), F.col("hits"))
+    return (
+        read_ad_weeks(spark, source)
+        .withColumn("hits_before", week_before("hits", "district", "ad_id"))
+        .groupBy(*DISTRICT_WEEK)
+        .agg(
+            F.sum("hits").alias("hits"),
+            F.sum(F.zeroifnull(carried_over)).alias("continuing"),
+            F.sum(F.zeroifnull("hits_before")).alias("continuing_before"),
+        )
+        .withColumn("hits_before", week_before("hits", "district"))
+        .where(F.col("hits_before").isNotNull())
+        .select(
+            *DISTRICT_WEEK,
+            (F.col("hits") - F.col("hits_before")).alias("hits_change"),
+            (F.col("hits") - F.col("continuing")).alias("from_arriving_ads"),
+            (F.col("continuing") - F.col("continuing_before")).alias("from_continuing_ads"),
+            (F.col("continuing_before") - F.col("hits_before")).alias("from_dropped_ads"),
+        )
+    )
+
+
 def ad_cohort_hit_curve(spark: SparkSession, source: str) -> DataFrame:
     """For the advertisements that started in the same week: how many are left each week after, and their hit rate.
 

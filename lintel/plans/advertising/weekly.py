@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import midnight, period_start
@@ -21,6 +21,7 @@ from lintel.plans.advertising.activity import (
     read_ad_weeks,
     read_districts,
     reports,
+    week_before,
     weekly_totals,
 )
 from lintel.plans.hierarchy.mapping import read_mapping, repair
@@ -43,14 +44,8 @@ def in_weeks(first_week: date, weeks: int) -> Column:
 
 def with_weekly_changes(totals: DataFrame) -> DataFrame:
     """Add each measure's change since the previous calendar week; null if the district had no report then."""
-    by_week = Window.partitionBy("district").orderBy("week_start")
-    consecutive = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
-    return totals.withColumns(
-        {
-            f"{name}_change": F.when(consecutive, F.col(name) - F.lag(name).over(by_week))
-            for name in ("ads", "hits", "hit_rate")
-        }
-    )
+    changes = {f"{name}_change": F.col(name) - week_before(name, "district") for name in ("ads", "hits", "hit_rate")}
+    return totals.withColumns(changes)
 
 
 def weeks_of(posts: DataFrame) -> list[date]:
@@ -66,6 +61,12 @@ def restate_weeks(table: Table, posts: DataFrame, districts: DataFrame, weeks: S
         table.replace_partitions(weekly_totals(ad_weeks(located_reports(affected, districts))))
 
 
+def read_unit_paths(spark: SparkSession, source: str) -> DataFrame:
+    """Each published unit's unpadded code with its ``DRILL_PATH``."""
+    hierarchy = flatten(repair(read_mapping(spark, source)), Masters.read(spark, source))
+    return hierarchy.select(unpadded("cuntcode"), *DRILL_PATH)
+
+
 def weekly_ad_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish advertisements, hits and hit rate per district and week, each with its change on the week before.
 
@@ -135,16 +136,47 @@ def weekly_ad_drilldown(spark: SparkSession, source: str) -> DataFrame:
     ``depth`` runs from 1, a territory, to 4, an estate. Reports on units outside the published hierarchy are left
     out, so the totals can be below the district report's.
     """
-    posts, unit = read_table(spark, source, "posts"), unpadded("cuntcode")
-    hierarchy = flatten(repair(read_mapping(spark, source)), Masters.read(spark, source)).select(unit, *DRILL_PATH)
-    placed = (
-        join_without_copies(deliveries(posts, unit), "report_id", hierarchy, ["cuntcode"], "inner")
-        .groupBy("week_start", *DRILL_PATH, "cuntcode", "ad_id")
+    delivered = deliveries(read_table(spark, source, "posts"), unpadded("cuntcode"))
+    placed = join_without_copies(delivered, "report_id", read_unit_paths(spark, source), ["cuntcode"], "inner")
+    # An estate's week gets a row for each advertisement and one for each unit. A unit lies in a single estate,
+    # so its rows add up along the path, and only advertisements need a distinct count at every level.
+    estate_week = ["week_start", *DRILL_PATH]
+    members = placed.groupingSets(
+        [[*estate_week, "ad_id"], [*estate_week, "cuntcode"]], *estate_week, "ad_id", "cuntcode"
+    ).agg(F.when(F.grouping("ad_id") == 0, F.sum("hits")).alias("hits"))
+    ads, *totals = measures(F.count_distinct("ad_id"))
+    counts = [ads, F.count("cuntcode").alias("advertised_units"), *totals]
+    return along_path(members, DRILL_PATH, counts, per=["week_start"], from_depth=1)
+
+
+def weekly_report_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Why a district's weekly hits differ between the district report and the drill-down.
+
+    The report goes by the building that a hit names, and the drill-down by the unit's repaired place. From the
+    ``report_hits`` go those on ``unpublished`` units and those ``moved_out`` to another district. Adding the ones
+    ``moved_in`` gives the ``drilldown_hits``.
+    """
+    located = located_reports(read_table(spark, source, "posts"), read_districts(spark, source), unpadded("cuntcode"))
+    units = read_unit_paths(spark, source).select("cuntcode", F.col("district").alias("placed_in"))
+    flows = (
+        located.groupBy(F.col("district").alias("reported_in"), "week_start", "cuntcode")
+        .agg(F.sum("hits").alias("hits"))
+        .join(units, "cuntcode", "left")
+        .groupBy("reported_in", "placed_in", "week_start")
         .agg(F.sum("hits").alias("hits"))
     )
-    ads, *totals = measures(F.count_distinct("ad_id"))
-    counts = [ads, F.count_distinct("cuntcode").alias("advertised_units"), *totals]
-    return along_path(placed, DRILL_PATH, counts, per=["week_start"], from_depth=1)
+    ends = F.array_distinct(F.array("reported_in", F.coalesce("placed_in", "reported_in")))
+    reported_here, placed_here = (F.col(end).eqNullSafe(F.col("district")) for end in ("reported_in", "placed_in"))
+    published = F.col("placed_in").isNotNull()
+    steps = {
+        "report": reported_here,
+        "unpublished": ~published,
+        "moved_out": published & ~placed_here,
+        "moved_in": ~reported_here,
+        "drilldown": published & placed_here,
+    }
+    totals = [F.sum(F.when(step, F.col("hits")).otherwise(0)).alias(f"{name}_hits") for name, step in steps.items()]
+    return flows.withColumn("district", F.explode(ends)).groupBy(*DISTRICT_WEEK).agg(*totals)
 
 
 def weekly_report_as_of(spark: SparkSession, source: str) -> DataFrame:

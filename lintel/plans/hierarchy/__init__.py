@@ -10,6 +10,7 @@ from lintel.plans.hierarchy.audit import (
     hierarchy_outvoted_buildings,
     hierarchy_parent_choices,
     hierarchy_repair_changes,
+    hierarchy_shared_addresses,
 )
 from lintel.plans.hierarchy.changes import building_mapping_history, hierarchy_incremental_merge
 from lintel.plans.hierarchy.mapping import hierarchy_resolved_mapping
@@ -42,6 +43,7 @@ __all__ = [
     "hierarchy_repair_changes",
     "hierarchy_resolved_mapping",
     "hierarchy_rule_offenders",
+    "hierarchy_shared_addresses",
     "hierarchy_suspect_rows",
     "hierarchy_validation_report",
     "hma_code_name_conflicts",

@@ -116,6 +116,17 @@ def node_counts(repaired: DataFrame, masters: Masters) -> DataFrame:
     return with_share_of_parent(materialize(along_path(buildings, NODE_PATH, measures)), NODE_PATH, "unit_count")
 
 
+def shared_addresses(repaired: DataFrame, masters: Masters) -> DataFrame:
+    """The floors and flats of published buildings that several units claim. Units are counted before the join."""
+    addresses = masters.units.groupBy("centabldg", F.trim("y_axis").alias("floor"), F.trim("x_axis").alias("flat")).agg(
+        F.count("*").alias("unit_count"),
+        F.min("cuntcode").alias("least_unit"),
+        F.max("cuntcode").alias("greatest_unit"),
+    )
+    shared, published = addresses.where(F.col("unit_count") > 1), placed_buildings(repaired, masters)
+    return lookup_join(shared, published.select("centabldg"), ["centabldg"], "left_semi", key_source=masters.units)
+
+
 def hierarchy_parent_choices(spark: SparkSession, source: str) -> DataFrame:
     """The parent that the repair picks for each child, and whether the raw rows would have voted otherwise.
 
@@ -159,6 +170,15 @@ def hierarchy_outvoted_buildings(spark: SparkSession, source: str) -> DataFrame:
     return outvoted_placements(read_mapping(spark, source), Masters.read(spark, source))
 
 
+def hierarchy_shared_addresses(spark: SparkSession, source: str) -> DataFrame:
+    """Published units that a reader cannot tell apart, because they show the same building, floor and flat.
+
+    The key check before publishing looks only at unit codes, so a flat that was registered twice passes it. A
+    missing floor or flat counts as a value, since those units look alike too.
+    """
+    return shared_addresses(repair(read_mapping(spark, source)), Masters.read(spark, source))
+
+
 def hierarchy_drilldown_counts(spark: SparkSession, source: str) -> DataFrame:
     """The stock of units and buildings at each step of a drill-down, with each node's share of its parent.
 

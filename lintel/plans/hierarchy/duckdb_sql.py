@@ -217,3 +217,9 @@ compared AS (
     FROM repaired r JOIN voted v USING (centabldg))
 SELECT * EXCLUDE (height), (SELECT count(*) FROM units u WHERE rtrim(u.centabldg, ' ') = c.centabldg) AS unit_count
 FROM compared c WHERE repaired_value <> majority_value QUALIFY height = min(height) OVER (PARTITION BY centabldg)"""
+
+SHARED_ADDRESSES = f"""
+WITH {MAPPING}, {REPAIR}
+SELECT centabldg, trim(y_axis, ' ') AS floor, trim(x_axis, ' ') AS flat, count(*) AS unit_count,
+       min(cuntcode) AS least_unit, max(cuntcode) AS greatest_unit
+FROM published GROUP BY ALL HAVING unit_count > 1"""

@@ -18,6 +18,7 @@ from lintel.plans.surveys.intake import survey_latest_response_upsert, survey_re
 from lintel.plans.surveys.matrix import (
     survey_matrix,
     survey_matrix_export_all,
+    survey_matrix_lost_picks,
     survey_pivot_all_choices,
     survey_request_check,
 )
@@ -44,6 +45,7 @@ __all__ = [
     "survey_latest_response_upsert",
     "survey_matrix",
     "survey_matrix_export_all",
+    "survey_matrix_lost_picks",
     "survey_nested_options",
     "survey_open_answer_themes",
     "survey_open_answers",

@@ -91,6 +91,18 @@ SELECT survey_id, status, if(status = 'written', coalesce(height, 0), NULL) AS r
        if(status = 'written', coalesce(total, 0), NULL) AS picks
 FROM judged"""
 
+LOST_PICKS = f"""
+WITH {EXTRACTS},
+judged AS (
+    SELECT survey_id, question_num, r.respondent IS NOT NULL AS has_row, t.column_name IS NOT NULL AS has_column
+    FROM choices LEFT JOIN matrix_rows r USING (survey_id, respondent)
+    LEFT JOIN (SELECT DISTINCT * EXCLUDE (label) FROM template_labels) t USING (survey_id, question_num, column_name)
+    WHERE picked)
+SELECT survey_id, question_num, count(*) AS picks, count(*) FILTER (NOT has_row) AS without_row,
+       count(*) FILTER (has_row AND NOT has_column) AS without_column,
+       count(*) FILTER (has_row AND has_column) AS in_matrix
+FROM judged GROUP BY ALL"""
+
 SUBMISSION_STATUS = f"""
 WITH {EXTRACTS}
 SELECT answer_id, survey_id, respondent,

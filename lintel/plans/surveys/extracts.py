@@ -13,6 +13,7 @@ from lintel.operators.joins import lookup_join
 from lintel.plans.surveys.responses import (
     RESPONDENT_MEMBER,
     choice_rows,
+    from_survey_folders,
     open_answers,
     question_rows,
     read_listed_responses,
@@ -125,12 +126,13 @@ def survey_choice_rows(spark: SparkSession, source: str, target: str | None = No
         F.col("picked").cast("int").alias("is_selected"),
         F.col("remark").alias("remarks"),
     )
-    return Warehouse(spark, target).table("choice_rows", partition_by="survey_id").replace(rows)
+    return from_survey_folders(Warehouse(spark, target).table("choice_rows", partition_by="survey_id").replace(rows))
 
 
 def survey_open_answers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the text that each response gives to each open question; null where it gives none."""
-    answers = read_listed_responses(spark, source).select("*", F.explode(open_answers()).alias("question_num", "answer"))
+    each_answer = F.explode(open_answers()).alias("question_num", "answer")
+    answers = read_listed_responses(spark, source).select("*", each_answer)
     return Warehouse(spark, target).table("open_answers").replace(answers.to(StructType.fromDDL(OPEN_ANSWERS)))
 
 

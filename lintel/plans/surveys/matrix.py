@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lintel.plans.surveys.layout import (
-    INVALID_SURVEY,
-    MAX_COLUMNS,
-    MatrixColumn,
-    MatrixRefused,
-    Question,
-    lay_out,
-    question_list,
+from lintel.functions.text import choice_column
+from lintel.operators.joins import lookup_join
+from lintel.plans.surveys.layout import INVALID_SURVEY, MAX_COLUMNS, MatrixRefused, Question, lay_out, question_list
+from lintel.plans.surveys.pivot import (
+    answer_sheets,
+    choice_columns,
+    fill_matrix,
+    offered_columns,
+    offers_first_block,
+    template_labels,
 )
-from lintel.plans.surveys.pivot import answer_sheets, choice_columns, fill_matrix, offered_columns, template_labels
 from lintel.plans.surveys.responses import (
     MAX_SURVEYS,
+    RESPONDENT_KEY,
     VIEWING_SURVEY,
+    from_survey_folders,
     parse_submissions,
     responses,
     templates,
@@ -83,6 +86,24 @@ def build_matrix(
     return fill_matrix(sheets, questions, columns, escape_xml=escape_xml)
 
 
+def lost_picks(sheets: DataFrame, surveys: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per survey and question, what becomes of the picks on its stored ``sheets``. Labels are cleaned once counted."""
+    respondents = sheets.groupBy(*RESPONDENT_KEY).agg(F.bool_or(offers_first_block()).alias("asked"))
+    columns = template_labels(sheets, staff).select("survey_id", "question_num", "name", F.lit(True).alias("shown"))
+    picks = (
+        lookup_join(sheets, respondents, RESPONDENT_KEY)
+        .select("survey_id", "asked", F.inline("blocks"))
+        .select("survey_id", "asked", "question_num", F.explode("picks").alias("label"))
+        .groupBy("survey_id", "asked", "question_num", "label")
+        .agg(F.count("*").alias("count"), choice_column("question_num", "label").alias("name"))
+    )
+    has_row, has_column = F.col("asked") | F.get("questions", 0)["is_open_question"], F.col("shown").isNotNull()
+    fates = {"without_row": ~has_row, "without_column": has_row & ~has_column, "in_matrix": has_row & has_column}
+    counts = [F.sum(F.when(fate, F.col("count")).otherwise(0)).alias(name) for name, fate in fates.items()]
+    judged = lookup_join(with_questions(materialize(picks), surveys), columns.distinct(), columns.columns[:-1])
+    return judged.groupBy("survey_id", "question_num").agg(F.sum("count").alias("picks"), *counts)
+
+
 def matrix_table(warehouse: Warehouse, survey_id: str) -> Table:
     """Where the matrix of a survey is stored."""
     return warehouse.table(f"matrices/survey-{quote(survey_id, safe='')}")
@@ -148,7 +169,7 @@ def survey_matrix_export_all(
     listing = collect_at_most(surveys.select("survey_id", "questions"), MAX_SURVEYS, "surveys")
     pending = [survey_id for survey_id, _ in listing if not matrix_table(warehouse, survey_id).has(run_id)]
     listed = with_questions(responses(answers.where(F.col("survey_id").isin(pending))), surveys)
-    sheets = materialize(answer_sheets(listed), "survey_id")
+    sheets = from_survey_folders(materialize(answer_sheets(listed), "survey_id"))
     labels = materialize(template_labels(sheets, staff))
 
     def export(survey_id: str, entries: list) -> tuple:
@@ -170,6 +191,16 @@ def survey_matrix_export_all(
     )
 
 
+def survey_matrix_lost_picks(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each question's ``picks`` the matrix leaves out, which its reader has no way to notice.
+
+    A pick is ``without_row`` if its respondent was never asked the first question, else ``without_column`` if
+    the template's form lacks its choice, else ``in_matrix``. Many lost columns call for ``all_choices``.
+    """
+    surveys, answers, staff = read_tables(spark, source, "surveys", "survey_answers", "survey_staff")
+    return lost_picks(materialize(answer_sheets(with_questions(responses(answers), surveys))), surveys, staff)
+
+
 def survey_request_check(spark: SparkSession, source: str) -> DataFrame:
     """For every survey id in use: whether a matrix can be asked for, and whose form would define its columns.
 

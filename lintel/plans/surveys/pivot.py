@@ -25,6 +25,11 @@ def answer_sheets(listed: DataFrame) -> DataFrame:
     return listed.select(*RESPONDENT_KEY, blocks.alias("blocks"), open_answers().alias("answers"))
 
 
+def offers_first_block() -> Column:
+    """Whether a sheet has a choice in its first choice question; null if the survey has no such question."""
+    return F.exists(F.get("blocks", 0)["labels"], F.isnotnull)
+
+
 def template_labels(sheets: DataFrame, staff: DataFrame) -> DataFrame:
     """The distinct labels that each survey's template respondent was offered, with ``name`` and ``position``."""
     chosen = collect_at_most(templates(sheets, staff).select("survey_id", "template"), MAX_SURVEYS, "surveys")
@@ -72,7 +77,7 @@ def fill_matrix(
         return xml_escape(joined) if escape_xml else joined
 
     unconditional = everyone or questions[0].is_open_question
-    asked = F.lit(True) if unconditional else F.exists(F.col("blocks")[0]["labels"], F.isnotnull)
+    asked = F.lit(True) if unconditional else offers_first_block()
     names = [{column.label: column.name for column in choices if column.question_num == block} for block in blocks]
     return (
         sheets.withColumns({"picks": _pick_counts(names), "asked": asked})

@@ -56,6 +56,11 @@ def read_listed_responses(spark: SparkSession, source: str) -> DataFrame:
     return with_questions(responses(answers), surveys)
 
 
+def from_survey_folders(stored: DataFrame) -> DataFrame:
+    """Rows of listed surveys as read from a folder per survey, where Spark turns an empty id into null."""
+    return stored.fillna({"survey_id": ""})
+
+
 def choice_questions() -> Column:
     """The entries of a question list that are not open."""
     return F.filter("questions", lambda question: ~question["is_open_question"])

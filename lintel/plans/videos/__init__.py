@@ -13,10 +13,11 @@ from lintel.plans.videos.compliance import (
     video_stamp_cleanup,
 )
 from lintel.plans.videos.corrections import correction_row_outcomes, video_correction, video_correction_rerun_safe
-from lintel.plans.videos.sheets import correction_conflicts, workbook_ingest
+from lintel.plans.videos.sheets import correction_conflicts, correction_duplicate_workbooks, workbook_ingest
 
 __all__ = [
     "correction_conflicts",
+    "correction_duplicate_workbooks",
     "correction_row_outcomes",
     "video_audit_sample",
     "video_compliance_audit",

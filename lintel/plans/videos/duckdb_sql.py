@@ -46,3 +46,7 @@ SELECT video_id,
        if(due, regexp_replace(video_description, notice_form, notice, 'g'), video_description) AS video_description,
        if(due, len(list_filter(found_notices, lambda shown: shown <> notice)), 0)::INT AS notices_fixed
 FROM judged"""
+
+COPIED_WORKBOOKS = """
+SELECT file_name, min(file_name) OVER alike AS copy_of, count(*) OVER alike AS files
+FROM correction_books WINDOW alike AS (PARTITION BY content) QUALIFY file_name <> copy_of"""

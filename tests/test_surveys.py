@@ -161,3 +161,30 @@ def test_the_merged_roster_keeps_its_rows_and_needs_no_second_merge(spark, sourc
     assert_rows(roster, [("001", True, "d", "g"), ("001", True, "e", "g"), *((*flag, None, None) for flag in flags)])
     again = flag_changes(roster, read_table(spark, source, "survey_answers"))
     assert_rows(again.select("action").distinct(), [("keep",)])
+
+
+def test_every_pick_is_in_the_matrix_or_lacks_a_row_or_a_column(spark, tmp_path):
+    forms = [
+        form("1", a=choices("x*", "y"), b=choices("z*")),
+        form("2", a=choices("y*", "new*")),
+        form("3", b=choices("z*", "new*")),
+    ]
+    source = make_source(
+        tmp_path,
+        surveys=[("S", None, [question("$.a", "a"), question("$.b", "b")])],
+        survey_staff=[("1", True)],
+        survey_answers=[(n, "S", None, text) for n, text in enumerate(forms)],
+    )
+    assert_rows(surveys.survey_matrix_lost_picks(spark, source), [("S", "a", 3, 0, 1, 2), ("S", "b", 3, 2, 0, 1)])
+    assert surveys.survey_matrix_export_all(spark, source).first().picks == 2 + 1
+
+
+def test_an_empty_survey_id_survives_being_stored_by_survey(spark, tmp_path):
+    source = make_source(
+        tmp_path,
+        surveys=[("", None, QUESTIONS[:1])],
+        survey_staff=[("1", True)],
+        survey_answers=[(1, "", None, form("1", q1=choices("x*")))],
+    )
+    assert_rows(surveys.survey_choice_rows(spark, source).select("survey_id", "label"), [("", "x")])
+    assert_rows(surveys.survey_matrix_export_all(spark, source), [("", "written", 1, 3, 1)])

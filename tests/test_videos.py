@@ -161,3 +161,26 @@ def test_the_audit_sample_is_stratified_and_repeatable(spark, sample, tmp_path):
     shutil.copy(f"{sample}/menus.parquet", tmp_path)
     assert tuples(videos.video_audit_sample(spark, str(tmp_path))) == drawn
     assert tuples(videos.video_audit_sample(spark, sample, seed=1)) != drawn
+
+
+def test_workbooks_with_the_same_bytes_are_copies_of_the_first(spark, tmp_path):
+    once, often = workbook(("1", "V1")), workbook(("2", "V1"))
+    books = [(name, day(0), content) for name, content in {"d": often, "a": once, "b": often, "c": often}.items()]
+    copies = videos.correction_duplicate_workbooks(spark, make_source(tmp_path, correction_books=books))
+    assert_rows(copies, [("c", "b", 3), ("d", "b", 3)])
+
+
+def test_a_title_with_very_many_tags_is_completed_and_tidied_whole(spark, tmp_path):
+    def tags(numbers):
+        return "".join(f" (物業編號: {number})" for number in numbers)
+
+    shown, listed = [*range(20_000), "(a)"], ["(a)", "(b)", *range(10_000, 30_000)]
+    source = make_source(
+        tmp_path,
+        menus=[(1, None)],
+        videos=[("V1", 1, 0, "c", tags(shown) + "|" + tags(range(20_000)), None, None)],
+        correction_books=[("a.xlsx", day(0), workbook(*((str(number), "V1") for number in listed)))],
+    )
+    completed = videos.video_correction_rerun_safe(spark, source).first().video_title
+    assert completed.split("|") == [tags(shown), tags([*range(20_000), "(b)", *range(20_000, 30_000)])]
+    assert_rows(videos.video_stamp_cleanup(spark, source), [("V1", tags(shown) + "|", None, 20_000, 0)])
