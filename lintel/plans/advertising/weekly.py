@@ -120,10 +120,12 @@ def sliced_ad_report(
     A slicer maps ``district`` or a column of the reports to the values to keep. ``rolled_up`` has a bit for
     each dimension totalled over: 4 for district, 2 for week and 1 for segment.
     """
-    carried = sorted({"segment", *slicers} - {"district", "centabldg", "ad_id", "week_start"})
-    located = located_reports(read_table(spark, source, "posts"), read_districts(spark, source), *carried)
-    for column, values in slicers.items():
-        located = located.where(F.col(column).isin(*values))
+    posts, derived = read_table(spark, source, "posts"), {*DISTRICT_WEEK, "centabldg"}
+    for column in sorted(slicers.keys() - derived):
+        posts = posts.where(F.col(column).isin(*slicers[column]))
+    located = located_reports(posts, read_districts(spark, source), "segment")
+    for column in sorted(slicers.keys() & derived):
+        located = located.where(F.col(column).isin(*slicers[column]))
     dimensions = [*DISTRICT_WEEK, "segment"]
     cube = ad_weeks(located, "segment").cube(*dimensions)
     totals = cube.agg(F.grouping_id().cast("int").alias("rolled_up"), *measures(F.count_distinct("ad_id")))

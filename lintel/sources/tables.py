@@ -26,7 +26,7 @@ LOAD = "_load"
 DELETED = "_deleted"
 # A version file is named <number>@<label>.json.
 VERSION_FILES = "[0-9]*"
-# Reading slows down as upserts pile up, so after this many they are folded into one load.
+# Reading a whole table slows down as its loads pile up, so beyond this many they are worth folding into one.
 COMPACT_AFTER = 32
 
 
@@ -131,9 +131,13 @@ class Table:
             removals = deletes.select(*self.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.append(changes, label)
-        if len(self._version().folders) > COMPACT_AFTER:
+        if self.is_piled_up():
             self.compact()
 
+    def is_piled_up(self) -> bool:
+        """Whether the rows lie in so many folders that a job which keeps reading them all should rewrite them."""
+        return len(self._version().folders) > COMPACT_AFTER
+
     def compact(self) -> None:
         """Rewrite the current rows as one load."""
         found = self._version()

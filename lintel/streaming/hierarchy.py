@@ -34,6 +34,9 @@ def follow_alerts(spark: SparkSession, inbox: str, target: str | None = None, pa
         named = links.read_load(label).select(*CHILD).distinct()
         history = lookup_join(links.read(), named, CHILD, "left_semi", null_safe=True)
         alerts.upsert(alerts_for(first_entries(history)), label)
+        if links.is_piled_up():
+            # Most batches name the same districts and areas again. Only the first entry of each link is needed.
+            links.replace(first_entries(links.read()))
 
     run_batches(read_inbox(spark, inbox, "building_hma", pace), warehouse, "alerts", pace, apply)
     return alerts.read()

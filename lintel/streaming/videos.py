@@ -48,6 +48,9 @@ def follow_corrections(
             run_together(spark, lambda: restamp(label), lambda: quarantine.append(sheets.rejects(), label))
             # Recorded last: until then, a replay of this batch still sees its files as new.
             files.append(books.select("file_name").join(sheets.bad_files(), "file_name", "left_anti"), label)
+        for history in (files, corrections):
+            if history.is_piled_up():
+                history.compact()
 
     if xlsx_files:
         arriving = watch_workbook_folder(spark, inbox, pace.files_per_batch)

@@ -10,6 +10,7 @@ from lintel.plans import advertising, agents, hierarchy, surveys, videos
 from lintel.plans.surveys.matrix import build_matrix, stored_questions
 from lintel.plans.surveys.responses import VIEWING_SURVEY
 from lintel.sources.catalog import read_tables
+from lintel.sources.tables import Warehouse
 from tests.support import WITHOUT_BROADCASTS, settings
 
 
@@ -30,6 +31,14 @@ def test_slicers_and_weeks_reach_the_scan_which_reads_only_needed_columns(spark,
     assert "GreaterThanOrEqual(ts,2024-10-07" in plan_of(advertising.weekly_ad_pivot(spark, sample))
 
 
+def test_a_range_of_keys_reaches_the_scan_of_an_upserted_table(spark, target, plan_of):
+    table = Warehouse(spark, target).table("words", key=["id"])
+    for _ in range(2):
+        table.upsert(spark.range(9))
+    plan = plan_of(table.read_matching(spark.range(5)).where(F.col("id").between(3, 4)))
+    assert "GreaterThanOrEqual(id,3)" in plan and "LessThanOrEqual(id,4)" in plan
+
+
 def test_all_rules_share_one_scan(spark, sample, plan_of):
     assert plan_of(hierarchy.hierarchy_rule_offenders(spark, sample)).count("FileScan") == 1
 
