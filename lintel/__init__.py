@@ -1,3 +1,10 @@
 """Data preparation and reporting for a property agency, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions that run in tasks travel with the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,12 +4,21 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 of passes grows with the logarithm of a chain's length, and it never gathers a component in one task.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.operators.bundles import bundles
 from lintel.operators.joins import lookup_join
 from lintel.sources.scratch import materialize
 
+# A task flattens about this many links at a time.
+LINKS_AT_ONCE = 1 << 19
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` that has an edge to another node onto the least node of its ``component``.
@@ -25,6 +34,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.distinct()
 
 
+def star_links(links: np.ndarray) -> np.ndarray:
+    """Replace the links in a 2 x n array by one link from each node to the least node that it can reach."""
+    names, ends = np.unique(links.ravel(), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(names))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        ends = root[ends]
+    linked = np.flatnonzero(root != np.arange(len(names)))
+    return names[np.array([linked, root[linked]])]
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
 
@@ -50,23 +73,13 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def _shortcut(links: DataFrame) -> DataFrame:
-    """Flatten the chains within each Arrow batch. This needs no shuffle and saves whole passes."""
-
-    def flatten(batches):
-        for batch in batches:
-            parent = {}
-
-            def root(node):
-                while node in parent:
-                    parent[node] = parent.get(parent[node], parent[node])
-                    node = parent[node]
-                return node
-
-            for ends in zip(*batch.to_pydict().values()):
-                low, high = sorted(map(root, ends))
-                if low != high:
-                    parent[high] = low
-            nodes = list(parent)
-            yield batch.from_pydict({"node": nodes, "other": [root(node) for node in nodes]}, batch.schema)
+    """Flatten the chains within each task. This needs no shuffle and saves whole passes."""
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in bundles(batches, len, LINKS_AT_ONCE):
+            ends = pa.Table.from_batches(bundle)
+            names = pc.unique(pa.chunked_array(ends["node"].chunks + ends["other"].chunks)).sort()
+            nodes, roots = star_links(np.array([pc.index_in(end, names).to_numpy() for end in ends.columns]))
+            yield pa.record_batch([names.take(nodes), names.take(roots)], ends.schema)
 
     return links.mapInArrow(flatten, links.schema)

@@ -45,5 +45,12 @@ class Folder:
         if not self._files.rename(draft, self._path_type(self._path, name)):
             raise OSError(f"Could not publish {name} in {self.path}")
 
+    def change_suffix(self, pattern: str, suffix: str) -> None:
+        """Give the matching files ``suffix`` in place of their last extension."""
+        for name in self.names(pattern):
+            renamed = self._path_type(self._path, name.rpartition(".")[0] + suffix)
+            if not self._files.rename(self._path_type(self._path, name), renamed):
+                raise OSError(f"Could not rename {name} in {self.path}")
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path_type(self._path, pattern))

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lintel.session import by_default
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under ``spark.checkpoint.dir``.
@@ -28,4 +30,11 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and Spark frees the shuffle files behind ``rows`` as soon as they are stored."""
+    with by_default(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows)

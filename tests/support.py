@@ -45,8 +45,8 @@ def source_rows(source, table) -> list[dict]:
 def run_sql(source, statement) -> pa.Table:
     """The result of a DuckDB statement over the tables of a source folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{source}/{table}.parquet").create_view(table)
+        for table in Path(source).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 
