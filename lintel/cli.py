@@ -15,12 +15,13 @@ from lintel.plans import advertising, agents, hierarchy, operations, surveys, vi
 from lintel.plans.hierarchy.publish import RefreshSuspended
 from lintel.plans.surveys.layout import MatrixRefused
 from lintel.session import build_session
+from lintel.sources.catalog import MissingColumnError
 from lintel.sources.database import Database
 from lintel.streaming.runner import Pace
 
 AREAS = (hierarchy, surveys, agents, videos, advertising, operations, streaming)
 JOBS = {name: getattr(area, name) for area in AREAS for name in area.__all__}
-REFUSALS = (DuplicateKeyError, MatrixRefused, RefreshSuspended)
+REFUSALS = (DuplicateKeyError, MatrixRefused, MissingColumnError, RefreshSuspended)
 
 
 def from_json(text: str):

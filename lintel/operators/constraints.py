@@ -4,7 +4,7 @@ A cast to ``VARCHAR(n)`` in Spark neither shortens nor rejects a value, so width
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,26 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Field:
-    """A declared column. ``width`` limits text, in characters; ``padded`` text is filled to it with spaces."""
+    """A declared column. ``width`` limits text, in characters; ``padded`` text is filled to it with spaces.
+
+    With ``utf16`` the width counts UTF-16 code units, as many databases do.
+    """
 
     name: str
     type: str = "string"
     width: int | None = None
     padded: bool = False
+    utf16: bool = False
+
+    def overflows(self, text: Column) -> Column:
+        """Whether a text is wider than the column."""
+        astral = F.regexp_count(text, F.lit(r"[\x{10000}-\x{10FFFF}]")) if self.utf16 else 0
+        return F.length(text) + astral > self.width
+
+
+def in_utf16(fields: Sequence[Field]) -> list[Field]:
+    """The same columns with their widths in UTF-16 code units."""
+    return [replace(field, utf16=True) for field in fields]
 
 
 class DuplicateKeyError(ValueError):
@@ -30,7 +44,7 @@ def check_widths(rows: DataFrame, fields: Sequence[Field], ignore_trailing_space
     Rows that fit have a null ``too_wide`` and padded fixed-width columns. Other rows stay as they came.
     """
     measured = F.rtrim if ignore_trailing_spaces else F.col
-    faults = [F.when(F.length(measured(field.name)) > field.width, field.name) for field in fields if field.width]
+    faults = [F.when(field.overflows(measured(field.name)), field.name) for field in fields if field.width]
     typed = rows.select(*(F.col(field.name).cast(field.type) for field in fields))
     checked = typed.withColumn("too_wide", F.coalesce(*faults, F.lit(None).cast("string")))
     return checked.withColumns({field.name: _padded(field) for field in fields if field.padded})

@@ -1,8 +1,10 @@
 """The source tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lintel.sources.files import outer_file_columns
 from lintel.sources.tables import Table
 
 QUESTION_LIST = "array<struct<js_path:string,question_num:string,with_remark:boolean,is_open_question:boolean>>"
@@ -42,18 +44,41 @@ SCHEMAS = {
 }
 
 
+class MissingColumnError(ValueError):
+    """A source does not have the columns that are declared for it."""
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read ``<source>/<name>.parquet``, a file or a folder, with its declared schema.
 
     A version of the table that a job published into the same folder takes precedence, so a job whose target
-    is its source updates the table in place.
+    is its source updates the table in place. A declared column that is missing raises ``MissingColumnError``;
+    Spark would fill it with nulls.
     """
-    published = Table(spark, f"{source}/{name}")
+    published, declared = Table(spark, f"{source}/{name}"), StructType.fromDDL(SCHEMAS[name])
     if published.exists():
-        return published.read().to(StructType.fromDDL(SCHEMAS[name]))
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+        rows = published.read()
+        _require_columns(published.path, rows.columns, declared)
+        return rows.to(declared)
+    rows = spark.read.schema(declared).parquet(f"{source}/{name}.parquet")
+    for path, columns in outer_file_columns(rows).items():
+        _require_columns(path, columns, declared)
+    return rows
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
     """Read several source tables, in the order named."""
     return [read_table(spark, source, name) for name in names]
+
+
+def by_position(rows: DataFrame, schema: str) -> DataFrame:
+    """``rows`` under the names and types of ``schema``, column by column. Another number of columns is refused."""
+    declared = StructType.fromDDL(schema)
+    if len(rows.columns) != len(declared):
+        raise MissingColumnError(f"Expected the {len(declared)} columns {declared.names}, but found {rows.columns}")
+    return rows.toDF(*declared.names).select(*(F.col(field.name).cast(field.dataType) for field in declared))
+
+
+def _require_columns(path: str, columns: list[str], declared: StructType) -> None:
+    if missing := sorted(set(declared.names) - {name.lower() for name in columns}):
+        raise MissingColumnError(f"{path} lacks the columns {missing}; it has {columns}")

@@ -1,8 +1,8 @@
-"""Small control files, on whatever file system Spark is configured for."""
+"""Small control files and file footers, on whatever file system Spark is configured for."""
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -54,3 +54,15 @@ class Folder:
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path_type(self._path, pattern))
+
+
+def outer_file_columns(rows: DataFrame) -> dict[str, list[str]]:
+    """The column names in the first and the last Parquet file behind ``rows``. No job is run."""
+    jvm, files, found = rows.sparkSession._jvm, rows._jdf.inputFiles(), {}
+    configuration = rows.sparkSession._jsc.hadoopConfiguration()
+    for name in {files[0], files[len(files) - 1]} if len(files) else ():
+        path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(name))
+        footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(configuration, path)
+        schema = footer.getFileMetaData().getSchema()
+        found[name] = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+    return found

@@ -2,10 +2,21 @@
 
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lintel.session import by_default
+from lintel.session import by_default, literal_frame
+from lintel.sources.files import Folder
+
+
+class Group(NamedTuple):
+    """The stored ``rows`` that share a ``value``, and their ``count``."""
+
+    value: str
+    rows: DataFrame
+    count: int
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,3 +49,20 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, and Spark frees the shuffle files behind ``rows`` as soon as they are stored."""
     with by_default(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize(rows)
+
+
+def materialize_groups(rows: DataFrame, column: str) -> list[Group]:
+    """Store ``rows`` with a folder for each of the few values of a non-null text ``column``, for a job per value."""
+    stored = materialize(rows.withColumn("_folder", F.concat(F.lit("g"), F.md5(column))), "_folder")
+    found = sorted(stored.groupBy(column, "_folder").count().collect())
+    return [Group(value, stored.where(F.col("_folder") == at).drop("_folder"), count) for value, at, count in found]
+
+
+def materialize_parts(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+    """Store ``rows`` in one pass as tables whose sizes are known one by one. ``column`` numbers them from 0."""
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    folder = scratch_folder(spark, "parts")
+    rows.write.parquet(folder, partitionBy=column)
+    written, names = Folder(spark, folder).names("*=*"), [f"{column}={part}" for part in range(parts)]
+    reader, nothing = spark.read.schema(schema), literal_frame(spark, [], schema.toDDL())
+    return [reader.parquet(f"{folder}/{name}") if name in written else nothing for name in names]

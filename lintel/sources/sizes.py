@@ -1,6 +1,4 @@
-"""What the files behind a DataFrame tell without running a job: how large it is, and whether it has changed."""
-
-import hashlib
+"""What the files behind a DataFrame tell without running a job: how large it is."""
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +15,6 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaf.stats().sizeInBytes())) for leaf in leaves.values())
 
 
-def fingerprint(*inputs: DataFrame) -> str:
-    """A short id that stays the same as long as the inputs keep their file names and sizes."""
-    described = [(sorted(rows.inputFiles()), source_bytes(rows)) for rows in inputs]
-    return hashlib.sha256(repr(described).encode()).hexdigest()[:16]
-
-
 def within_broadcast_limit(rows: DataFrame) -> bool:
     """Whether everything behind ``rows`` is within the session's automatic broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

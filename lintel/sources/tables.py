@@ -6,9 +6,11 @@ load is never listed, and earlier versions stay readable. A load may carry a *la
 offering the same label again does nothing. Each table has one writer at a time.
 """
 
+import fnmatch
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -24,10 +26,12 @@ from lintel.sources.scratch import scratch_folder
 
 LOAD = "_load"
 DELETED = "_deleted"
+# A load's folder name ends with this once for each time that its rows were folded. That count is its tier.
+FOLDED = "-x"
 # A version file is named <number>@<label>.json.
 VERSION_FILES = "[0-9]*"
-# Reading a whole table slows down as its loads pile up, so beyond this many they are worth folding into one.
-COMPACT_AFTER = 32
+# Reading a whole table slows down as its loads pile up, so more than this many of one tier are folded into one.
+COMPACT_AFTER = 16
 
 
 class Version(NamedTuple):
@@ -44,18 +48,27 @@ class Table:
     """A table in a folder of its own.
 
     A writer names the column to ``partition_by``, or the ``key`` to upsert on. A reader needs neither.
+    A ``long_running`` writer lists the versions once and keeps track of its own from then on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        key: Sequence[str] = (),
+        long_running: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.key = list(key)
         self._versions = Folder(spark, f"{path}/versions")
+        self._tracked = self._versions.names(VERSION_FILES) if long_running else None
 
     def version_count(self) -> int:
         """How many loads were published. Versions are numbered from 1."""
-        return self._versions.count(VERSION_FILES)
+        return self._versions.count(VERSION_FILES) if self._tracked is None else len(self._tracked)
 
     def exists(self) -> bool:
         """Whether any load was published."""
@@ -63,11 +76,11 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a load with this label was published."""
-        return self._versions.count(VERSION_FILES + _suffix(label)) > 0
+        return bool(self._names(VERSION_FILES + _suffix(label)))
 
     def labels(self) -> list[str]:
         """The labels of the published loads, oldest first."""
-        labelled = self._versions.names(f"{VERSION_FILES}@?*.json")
+        labelled = self._names(f"{VERSION_FILES}@?*.json")
         return [unquote(name.partition("@")[2].removesuffix(".json")) for name in labelled]
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -84,10 +97,6 @@ class Table:
         found = self._version_named(VERSION_FILES + _suffix(label))
         return _live(self._scan(found, found.written))
 
-    def partitions_of(self, label: str) -> list[str]:
-        """The values of the partition column that one labelled load wrote rows for."""
-        return [_value_of(folder) for folder in self._version_named(VERSION_FILES + _suffix(label)).written]
-
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The current rows with the given values of the partition column. No other folder is touched."""
         found, wanted = self._version(), {str(value) for value in values}
@@ -131,12 +140,27 @@ class Table:
             removals = deletes.select(*self.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.append(changes, label)
-        if self.is_piled_up():
-            self.compact()
+        self.fold()
+
+    def fold(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the newest loads as one, through ``merge``, whenever too many of one tier have piled up.
 
-    def is_piled_up(self) -> bool:
-        """Whether the rows lie in so many folders that a job which keeps reading them all should rewrite them."""
-        return len(self._version().folders) > COMPACT_AFTER
+        Older, larger loads are left alone, so both the folders of a table and the rewrites of a row grow only with
+        the logarithm of the number of loads.
+        """
+        while True:
+            found = self._version()
+            loads = [folder.partition("/")[0] for folder in found.folders]
+            tier = loads[-1].count(FOLDED) if loads else 0
+            newest = set(takewhile(lambda load: load.count(FOLDED) == tier, reversed(loads)))
+            if len(newest) <= COMPACT_AFTER:
+                return
+            older = sum(load not in newest for load in loads)
+            rows = self._scan(found, found.folders[older:])
+            rows = merge((first_per_group(rows, found.key, [F.desc(LOAD)]) if found.key else rows).drop(LOAD))
+            number = self.version_count() + 1
+            written = self._write(rows.hint("rebalance", *filter(None, [self.partition_by])), number, tier + 1)
+            self._publish(found._replace(folders=found.folders[:older] + written, written=written), number, None)
 
     def compact(self) -> None:
         """Rewrite the current rows as one load."""
@@ -147,7 +171,18 @@ class Table:
     def clear(self) -> None:
         """Remove all rows and keep the definition. A missing table stays missing."""
         if self.exists():
-            self._publish(self._version()._replace(folders=[], written=[]), self.version_count() + 1, None)
+            self._publish(self._emptied(), self.version_count() + 1, None)
+
+    def rewind(self, labels: Sequence[str]) -> None:
+        """Go back to the last of ``labels`` that was ever published, or to no rows, so that later loads can be redone.
+
+        This needs the files of that version, which ``unused_folders`` lists once they have been folded.
+        """
+        published = self.labels()
+        label = next((each for each in reversed(labels) if each in published), None)
+        if published and published[-1] != label:
+            found = self._version_named(VERSION_FILES + _suffix(label)) if label else self._emptied()
+            self._publish(found, self.version_count() + 1, label or "rewound")
 
     def register(self, view: str) -> None:
         """Offer the current rows to SQL. A name such as ``reporting.units`` makes a view in the shared catalog."""
@@ -172,14 +207,15 @@ class Table:
         if label and self.has(label):
             return
         number = self.version_count() + 1
-        written = self._write(rows, f"{_load_name(number)}-{uuid.uuid4().hex[:8]}")
+        written = self._write(rows, number)
         current = self._version(number - 1).folders if number > 1 else []
         version = Version(rows.schema.jsonValue(), self.partition_by, self.key, combine(current, written), written)
         if check:
             check(_live(self._scan(version, written)))
         self._publish(version, number, label)
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write(self, rows: DataFrame, number: int, tier: int = 0) -> list[str]:
+        folder = f"{_load_name(number)}-{uuid.uuid4().hex[:8]}{FOLDED * tier}"
         location = f"{self.path}/data/{folder}"
         rows.write.parquet(location, partitionBy=self.partition_by)
         if not self.partition_by:
@@ -189,13 +225,22 @@ class Table:
     def _publish(self, version: Version, number: int, label: str | None) -> None:
         if self.version_count() + 1 != number:
             raise RuntimeError(f"Another writer changed {self.path} during this load")
-        self._versions.publish_text(f"{number:09d}{_suffix(label or '')}", json.dumps(version._asdict()))
+        name = f"{number:09d}{_suffix(label or '')}"
+        self._versions.publish_text(name, json.dumps(version._asdict()))
+        if self._tracked is not None:
+            self._tracked.append(name)
+
+    def _names(self, pattern: str) -> list[str]:
+        return self._versions.names(pattern) if self._tracked is None else fnmatch.filter(self._tracked, pattern)
 
     def _version(self, number: int | None = None) -> Version:
         return self._version_named(f"{number or self.version_count():09d}@*")
 
+    def _emptied(self) -> Version:
+        return self._version()._replace(folders=[], written=[])
+
     def _version_named(self, pattern: str) -> Version:
-        names = self._versions.names(pattern)
+        names = self._names(pattern)
         if not names:
             raise FileNotFoundError(f"No such version was published at {self.path}")
         return Version(**json.loads(self._versions.read_text(names[0])))
@@ -222,8 +267,9 @@ class Table:
 class Warehouse:
     """The target folder of a job. Without one, results go to a new folder in the shared scratch space."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, long_running: bool = False):
         self.spark = spark
+        self.long_running = long_running
         self.path = str(path).rstrip("/") if path else scratch_folder(spark, "output")
 
     def is_at(self, folder: str) -> bool:
@@ -232,7 +278,7 @@ class Warehouse:
 
     def table(self, name: str, partition_by: str | None = None, key: Sequence[str] = ()) -> Table:
         """The table stored in the sub-folder ``name``."""
-        return Table(self.spark, f"{self.path}/{name}", partition_by, key)
+        return Table(self.spark, f"{self.path}/{name}", partition_by, key, self.long_running)
 
 
 def _live(rows: DataFrame) -> DataFrame:

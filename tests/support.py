@@ -101,6 +101,27 @@ def crash_before_publishing(table: str, after: int = 0):
         yield
 
 
+def scan_counter(spark):
+    """A function that tells how many rows Spark's tasks have read from files or caches since this call."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
+        return -1 if stages.isEmpty() else stages.head().stageId()
+
+    counted, total = newest_stage(), 0
+
+    def rows_scanned() -> int:
+        nonlocal counted, total
+        for counted in range(counted + 1, newest_stage() + 1):
+            total += context.statusStore().lastStageAttempt(counted).inputRecords()
+        return total
+
+    return rows_scanned
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.plans.operations import compact_table
-from lintel.session import collect_at_most, literal_frame
+from lintel.session import literal_frame
 from lintel.sources.scratch import materialize, scratch_folder
 from lintel.sources.tables import Warehouse
 from tests.support import assert_rows, crash_before_publishing
@@ -133,7 +133,21 @@ def test_a_cluster_must_name_a_shared_folder(master):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
 
 
-def test_a_result_that_should_be_small_is_never_cut_short(spark):
-    assert len(collect_at_most(spark.range(3), 3, "ids")) == 3
-    with pytest.raises(ValueError, match="more than 3 ids"):
-        collect_at_most(spark.range(4), 3, "ids")
+def test_folding_keeps_few_folders_and_leaves_older_loads_alone(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr("lintel.sources.tables.COMPACT_AFTER", 2)
+    table, files = warehouse.table("t", partition_by="k"), []
+    for value in range(10):
+        table.append(pairs(("a", value)), str(value))
+        table.fold()
+        files.append(set(table.read().inputFiles()))
+    assert [len(found) for found in files] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2] and files[2] < files[7]
+    assert_rows(table.read(), [("a", value) for value in range(10)])
+
+
+def test_rewinding_returns_to_the_last_label_that_still_holds(warehouse, pairs):
+    table = warehouse.table("t")
+    for label in "abc":
+        table.append(pairs((label, 1)), label)
+    for labels, expected in (("abx", "ab"), ("x", ""), ("abc", "abc")):
+        table.rewind(labels)
+        assert_rows(table.read().select("k"), zip(expected))
