@@ -3,11 +3,12 @@
 An empty table gives one empty batch, so that a first load still creates its tables.
 """
 
+import hashlib
 from datetime import date
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import period_start
@@ -15,16 +16,25 @@ from lintel.sources.scratch import materialize
 
 
 class Period(NamedTuple):
-    """The ``rows`` of the calendar period that begins on ``start``, and the time of the ``newest``, as text."""
+    """The ``rows`` of the calendar period that begins on ``start``, and a ``digest`` of their content."""
 
     start: date | None
-    newest: str | None
+    digest: str | None
     rows: DataFrame
 
     @property
     def label(self) -> str:
-        """The batch's id, which changes if its period gains rows."""
-        return f"{self.start}/{self.newest}"
+        """The batch's id, which changes whenever its rows do."""
+        return f"{self.start}/{self.digest}"
+
+    def after(self, earlier: "Period") -> "Period":
+        """This batch under an id that also changes with the batch before, for loads that build on each other."""
+        return self._replace(digest=_short_id(earlier.label, self.digest))
+
+
+def content_id(*tables: DataFrame) -> str:
+    """A short id that depends on the tables' rows, repeats included, but not on their order or their files."""
+    return _short_id(*(rows.agg(_content_digest(rows)).first()[0] for rows in tables))
 
 
 def calendar_batches(rows: DataFrame, time: str, period: str) -> list[Period]:
@@ -34,15 +44,25 @@ def calendar_batches(rows: DataFrame, time: str, period: str) -> list[Period]:
     every batch. It is split into one folder per period instead, in a single pass.
     """
     split = materialize(rows.withColumn("period", period_start(time, period)), "period")
-    found = sorted(split.groupBy("period").agg(F.max(time).cast("string")).collect())
-    batches = [Period(start, newest, split.where(F.col("period") == start).drop("period")) for start, newest in found]
+    found = sorted(split.groupBy("period").agg(_content_digest(rows)).collect())
+    batches = [Period(start, digest, split.where(F.col("period") == start).drop("period")) for start, digest in found]
     return batches or [Period(None, None, rows)]
 
 
-def id_batches(rows: DataFrame, key: str, count: int) -> list[tuple[int | None, DataFrame]]:
-    """Up to ``count`` batches over equal ranges of an integer ``key``, each with the last id of its range."""
+def id_batches(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
+    """Up to ``count`` batches over equal ranges of an integer ``key``."""
     low, high = rows.agg(F.min(key), F.max(key)).first()
     if low is None:
-        return [(None, rows)]
+        return [rows]
     cuts = sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})
-    return [(end - 1, rows.where(F.col(key).between(start, end - 1))) for start, end in pairwise(cuts)]
+    return [rows.where(F.col(key).between(start, end - 1)) for start, end in pairwise(cuts)]
+
+
+def _content_digest(rows: DataFrame) -> Column:
+    """Aggregate: the number of rows and the sum of their hashes. Hashing skips nulls, so they are flagged."""
+    row_hash = F.xxhash64(*(part for name in sorted(rows.columns) for part in (F.isnull(name), name)))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(38, 0)")))
+
+
+def _short_id(*parts: str | None) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]

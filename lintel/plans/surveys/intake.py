@@ -15,6 +15,7 @@ from lintel.plans.surveys.responses import (
 )
 from lintel.session import cached
 from lintel.sources.catalog import read_table, read_tables
+from lintel.sources.scratch import materialize
 from lintel.sources.tables import Table, Warehouse
 
 QUARANTINE = "quarantine"
@@ -88,17 +89,25 @@ def survey_response_ingest(spark: SparkSession, source: str, target: str | None
 def survey_latest_response_upsert(
     spark: SparkSession, source: str, target: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Upsert the submissions past the last id loaded, and return each respondent's current form per survey.
+    """Upsert the submissions whose ids were not loaded yet, and return each respondent's current form per survey.
 
-    Ids are taken to grow with arrival. The new ones are loaded in ``batches`` steps, and a restart goes on after
-    the last finished step. ``submissions`` counts every form that the respondent has sent.
+    The new ids are first recorded as ``batches`` steps, in whatever order they come. Then every recorded step that
+    is not finished is loaded, so a restart counts no form twice. ``submissions`` counts all of a respondent's forms.
     """
     warehouse, answers = Warehouse(spark, target), read_table(spark, source, "survey_answers")
-    if loaded := current_responses(warehouse).labels():
-        answers = answers.where(F.col("answer_id") > int(loaded[-1]))
-    for last_id, batch in id_batches(answers, "answer_id", batches):
-        upsert_responses(batch, warehouse, None if last_id is None else str(last_id))
-    return current_responses(warehouse).read()
+    table, steps = current_responses(warehouse), warehouse.table("submission_steps")
+    ids = answers.select("answer_id")
+    if steps.exists():
+        ids = materialize(ids.join(steps.read(), "answer_id", "left_anti"))
+    if not steps.exists() or not ids.isEmpty():
+        for step in id_batches(ids, "answer_id", batches):
+            steps.append(step, f"step-{steps.version_count() + 1}")
+    finished = set(table.labels())
+    for label in steps.labels():
+        if label not in finished:
+            upsert_responses(answers.join(steps.read_load(label), "answer_id", "left_semi"), warehouse, label)
+    steps.fold()
+    return table.read()
 
 
 def survey_staff_flag_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
