@@ -35,6 +35,7 @@ def choice_column(question: Column | str, label: Column | str) -> Column:
 
 
 def terms(text: Column | str) -> Column:
-    """The lower-cased words of a text. Chinese has no spaces, so it gives each pair of adjacent characters."""
+    """The lower-cased words of a text. Chinese has no spaces, so it gives adjacent pairs, or a lone character."""
     words = F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}&&[^\p{IsHan}]]{2,})"))
-    return F.concat(words, F.regexp_extract_all(text, F.lit(r"(?=(\p{IsHan}{2}))")))
+    chinese = F.regexp_extract_all(text, F.lit(r"(?=(\p{IsHan}{2}|(?<!\p{IsHan})\p{IsHan}))"))
+    return F.concat(words, chinese)

@@ -1,7 +1,5 @@
 """How often two items occur in the same basket, without producing a row per basket and pair."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,23 +9,22 @@ from pyspark.sql import functions as F
 BLOCK_ITEMS = 2048
 
 
-def cooccurrences(baskets: DataFrame, group: str, items: str, among: Sequence[str] | None = None) -> DataFrame:
+def cooccurrences(baskets: DataFrame, group: str, items: str) -> DataFrame:
     """Per text ``group``, the number of baskets in which items ``a`` and ``b`` occur ``together``.
 
-    ``items`` is an array of text, optionally counted only ``among`` the given ones. Both orders of a pair
-    appear, and so does each item with itself. A task multiplies each batch's 0/1 basket-by-item matrix with
-    its transpose, and Spark adds up the products.
+    ``items`` is an array of text. Both orders of a pair appear, and so does each item with itself. A task multiplies
+    each batch's 0/1 basket-by-item matrix with its transpose, and Spark adds up the products.
     """
 
     def products(name: str, rows: list):
-        found = pd.Categorical(np.concatenate(rows), categories=among)
-        vocabulary, known = found.categories, found.codes >= 0
+        found = pd.Categorical(np.concatenate(rows))
+        vocabulary = found.categories
         if len(vocabulary) > BLOCK_ITEMS and len(rows) > 1:
             yield from products(name, rows[::2])
             yield from products(name, rows[1::2])
             return
         matrix = np.zeros((len(rows), len(vocabulary)))
-        matrix[np.repeat(np.arange(len(rows)), [len(row) for row in rows])[known], found.codes[known]] = 1
+        matrix[np.repeat(np.arange(len(rows)), [len(row) for row in rows]), found.codes] = 1
         counts = (matrix.T @ matrix).astype("int64")
         a, b = counts.nonzero()
         yield pd.DataFrame({group: name, "a": vocabulary[a], "b": vocabulary[b], "together": counts[a, b]})

@@ -1,88 +1,28 @@
-"""Frequent sets of items, grown one item at a time, for many groups in the same passes.
+"""Frequent sets of items within each of a few groups, by MLlib's parallel FP-growth."""
 
-FP-growth builds the tree of all baskets with a given item in one task, and a frequent item is in a large share
-of them. Here the baskets never move. Each pass sends the frequent sets of one size, the *stems*, to the tasks,
-which count how often each occurs with each further item. Only those counts are shuffled.
-"""
+from collections.abc import Callable
+from functools import partial, reduce
 
-from collections.abc import Callable, Iterator
-from functools import reduce
-from itertools import islice
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.operators.joins import lookup_join
-from lintel.sources.scratch import materialize
-
-# A pass takes this many stems; any more get passes of their own. One matrix product takes fewer still.
-STEMS_PER_PASS = 100_000
-STEMS_PER_PRODUCT = 512
-
-COUNTS = "group string, itemset array<string>, count bigint"
+from lintel.session import literal_frame, run_together
+from lintel.sources.scratch import materialize_groups
 
 
-def frequent_itemsets(baskets: DataFrame, group: str, items: str, needed: Callable[[Column], Column]) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, group: str, items: str, needed: Callable[[int], int]) -> DataFrame:
     """Per text ``group``: each frequent ``itemset``, sorted, the ``count`` of baskets with it, and their ``total``.
 
-    ``items`` is an array of distinct texts. ``needed`` turns a group's total into the least count that is
-    frequent. ``baskets`` is read once for each size of set, so it should be stored.
+    ``items`` is an array of distinct texts. ``needed`` turns a group's total into the least count that is frequent.
     """
-    baskets = baskets.select(F.col(group).alias("group"), F.col(items).alias("basket"))
-    totals = materialize(baskets.groupBy("group").agg(F.count("*").alias("total")))
-
-    def frequent(counts: DataFrame) -> DataFrame:
-        summed = counts.groupBy("group", "itemset").agg(F.sum("count").alias("count"))
-        compared = lookup_join(summed, totals, ["group"], "inner", key_source=baskets)
-        return materialize(compared.where(F.col("count") >= needed(F.col("total"))))
-
-    singles = baskets.select("group", F.explode("basket").alias("item")).groupBy("group", "item").count()
-    levels = [frequent(singles.withColumn("itemset", F.array("item")))]
-    vocabulary = {}
-    for stems in _portions(levels[0]):
-        for name, own in stems.items():
-            vocabulary[name] = sorted([*vocabulary.get(name, []), *own[:, 0]])
-    while passes := [_extended(baskets, stems, vocabulary) for stems in _portions(levels[-1])]:
-        levels.append(frequent(reduce(DataFrame.union, passes)))
-    return reduce(DataFrame.union, levels).withColumnRenamed("group", group)
-
-
-def _portions(level: DataFrame) -> Iterator[dict[str, np.ndarray]]:
-    """The sets of one size, as many at a time as a pass takes: per group, a table with one set in each row."""
-    rows = level.select("group", "itemset").toLocalIterator()
-    while portion := list(islice(rows, STEMS_PER_PASS)):
-        by_group = pd.DataFrame(portion, columns=["group", "itemset"]).groupby("group")["itemset"]
-        yield {name: np.array(sets.tolist(), dtype=object) for name, sets in by_group}
-
-
-def _extended(baskets: DataFrame, stems: dict[str, np.ndarray], vocabulary: dict[str, list[str]]) -> DataFrame:
-    """Each task's counts of the sets that add to a stem a frequent item which sorts after all of its own."""
-
-    def count(batches):
-        words = {name: pd.Index(vocabulary[name], dtype=object) for name in stems}
-        coded = {name: words[name].get_indexer(own.ravel()).reshape(own.shape) for name, own in stems.items()}
-        together = {}
-        for batch in batches:
-            for name, rows in batch.groupby("group")["basket"]:
-                together[name] = together.get(name, 0) + products(coded[name], holders(words[name], rows))
-        for name, counts in together.items():
-            stem, item = np.nonzero(counts * (np.arange(counts.shape[1]) > coded[name][:, -1:]))
-            sets = words[name].to_numpy()[np.column_stack([coded[name][stem], item])]
-            if len(sets):
-                yield pd.DataFrame({"group": name, "itemset": list(sets), "count": counts[stem, item]})
-
-    def holders(words: pd.Index, rows: pd.Series) -> np.ndarray:
-        """For each word, which baskets have it."""
-        codes, owners = words.get_indexer(np.concatenate(rows.tolist())), np.repeat(range(len(rows)), rows.map(len))
-        held = np.zeros((len(words), len(rows)), dtype=bool)
-        held[codes[codes >= 0], owners[codes >= 0]] = True
-        return held
 
-    def products(own: np.ndarray, held: np.ndarray) -> np.ndarray:
-        """For each stem and word, the number of baskets that have both."""
-        weights, cuts = held.T.astype(float), range(STEMS_PER_PRODUCT, len(own), STEMS_PER_PRODUCT)
-        return np.vstack([held[block].all(axis=1) @ weights for block in np.split(own, cuts)]).astype("int64")
+    def mine(name: str, own: DataFrame, total: int) -> DataFrame:
+        # MLlib rounds share times total up, so half a basket less is safe from rounding errors.
+        model = FPGrowth(itemsCol=items, minSupport=max(needed(total) - 0.5, 0) / total).fit(own)
+        return model.freqItemsets.select(F.lit(name), F.sort_array("items"), "freq", F.lit(total))
 
-    return baskets.where(F.col("group").isin(*stems)).mapInPandas(count, COUNTS)
+    spark = baskets.sparkSession
+    groups = [found for found in materialize_groups(baskets, group) if needed(found.count) <= found.count]
+    nothing = literal_frame(spark, [], f"{group} string, itemset array<string>, count bigint, total bigint")
+    return reduce(DataFrame.union, run_together(spark, *(partial(mine, *found) for found in groups)), nothing)

@@ -1,132 +1,60 @@
-"""K-means over baskets of items, for many groups in the same passes.
+"""Segments of similar baskets within each of a few groups, by MLlib's k-means.
 
-MLlib fits one group at a time from a single random start, which varies with the file layout and now and then
-ends far from the best split. Here each group starts from the best of several fits to a small, repeatable
-sample. Lloyd's passes then run over all rows: tasks add up whole numbers per segment and item, and only those
-totals are fetched to make the next centres.
+Equal baskets are merged into one weighted pattern first. Starting centres are drawn from all patterns, so a rare way
+of answering can found a segment however many rows share the common one.
 """
 
-import sys
+from functools import partial, reduce
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.operators.ranking import top_per_group
-from lintel.session import collect_at_most
-from lintel.sources.scratch import materialize
+from lintel.operators.joins import lookup_join
+from lintel.session import cached, run_together
+from lintel.sources.scratch import Group, materialize, materialize_groups
 
-# The numeric helpers travel with each task, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SAMPLE_ROWS = 1000
-STARTS = 10
-STEPS_PER_START = 20
-# Passes stop when no group has more than this share of its rows left to move.
-SETTLED = 0.005
-MAX_TOTALS = 1_000_000
-
-# Per segment, the weight of each item. The row without an item has the segment's size and how much of it is new.
-TOTALS = "group string, segment int, item string, weight bigint, moved bigint"
-
-Centres = dict[str, pd.DataFrame]
+# A single start now and then ends far from the best split.
+STARTS = 3
+MAX_PASSES = 100
+PATTERNS_PER_TASK = 200_000
 
 
 def cluster_baskets(baskets: DataFrame, group: str, items: str, count: int, seed: int) -> DataFrame:
     """Add each row's ``segment``, one of ``count`` in its ``group``, and its ``squared_distance`` to that one's mean.
 
-    ``items`` is an array of distinct texts, taken as a 0/1 vector. ``baskets`` is read three times.
+    ``items`` is a sorted array of distinct texts, taken as a 0/1 vector, and is dropped. ``baskets`` is read twice.
     """
-    named = [F.col(group).alias("group"), F.col(items).alias("basket")]
-    sample = top_per_group(baskets, [group], [F.xxhash64(F.lit(seed), *baskets.columns)], SAMPLE_ROWS)
-    starts = sample.select(*named, "place").groupBy("group")
-    patterns = materialize(baskets.groupBy(*named).agg(F.count("*").alias("weight")))
-
-    centres, _ = _means(starts.applyInPandas(lambda rows: _start(rows, count, seed), TOTALS))
-    means, _ = _means(_lloyd_pass(patterns, centres, centres))
-    while True:
-        following, moved = _means(_lloyd_pass(patterns, means, centres))
-        if moved <= SETTLED:
-            break
-        centres, means = means, following
-
-    def assign(batches):
-        for batch in batches:
-            for name, rows in batch.groupby(group):
-                segments = _nearest(rows[items], centres[name])
-                own = means[name].columns.get_indexer(segments)
-                distances = _distances(rows[items], means[name])[np.arange(len(rows)), own]
-                yield rows.drop(columns=items).assign(segment=segments, squared_distance=distances)
-
-    return baskets.mapInPandas(assign, f"{baskets.drop(items).schema.toDDL()}, segment int, squared_distance double")
-
-
-def _start(rows: pd.DataFrame, count: int, seed: int) -> pd.DataFrame:
-    """The totals of the best of several k-means++ fits to one group's sample."""
-    rows, random = rows.sort_values("place"), np.random.default_rng(seed)
-    codes, vocabulary = pd.factorize(np.concatenate(rows["basket"].tolist()))
-    points = np.zeros((len(rows), len(vocabulary)))
-    points[_owners(rows["basket"]), codes] = 1
-
-    def squared(centres: list) -> np.ndarray:
-        return (np.square(centres).sum(axis=1) + points @ (1 - 2 * np.transpose(centres))).clip(0)
-
-    def fit() -> np.ndarray:
-        centres = [points[random.integers(len(points))]]
-        while len(centres) < count and (gaps := squared(centres).min(axis=1)).any():
-            centres.append(points[random.choice(len(points), p=gaps / gaps.sum())])
-        for _ in range(STEPS_PER_START):
-            nearest = squared(centres).argmin(axis=1)
-            centres = [points[nearest == segment].mean(axis=0) for segment in np.unique(nearest)]
-        return squared(centres)
-
-    best = min((fit() for _ in range(STARTS)), key=lambda distances: distances.min(axis=1).sum())
-    return _totals(rows.assign(segment=best.argmin(axis=1), weight=1, moved=0))
-
-
-def _lloyd_pass(patterns: DataFrame, centres: Centres, before: Centres) -> DataFrame:
-    def add_up(batches):
-        for batch in batches:
-            for name, rows in batch.groupby("group"):
-                segments = _nearest(rows["basket"], centres[name])
-                moved = rows["weight"] * (segments != _nearest(rows["basket"], before[name]))
-                yield _totals(rows.assign(segment=segments, moved=moved))
-
-    return patterns.mapInPandas(add_up, TOTALS)
-
-
-def _means(partial: DataFrame) -> tuple[Centres, float]:
-    """Per group, a table of items by segment with their means, and the largest share of a group that moved."""
-    added = collect_at_most(partial.groupBy("group", "segment", "item").sum("weight", "moved"), MAX_TOTALS, "totals")
-    centres, moved = {}, 0.0
-    for name, totals in pd.DataFrame(added, columns=partial.columns).groupby("group"):
-        sizes = totals[totals["item"].isna()].set_index("segment").sort_index()
-        weights = totals.dropna().pivot(index="item", columns="segment", values="weight")
-        centres[name] = weights.reindex(columns=sizes.index).astype(float).fillna(0) / sizes["weight"]
-        moved = max(moved, sizes["moved"].sum() / sizes["weight"].sum())
-    return centres, moved
-
-
-def _totals(rows: pd.DataFrame) -> pd.DataFrame:
-    entries = rows.rename(columns={"basket": "item"}).explode("item").dropna(subset="item")
-    both = pd.concat([entries, rows.assign(item=None)])
-    totals = both.groupby(["group", "segment", "item"], as_index=False, dropna=False)[["weight", "moved"]].sum()
-    return totals.astype({"item": object})
-
-
-def _nearest(baskets: pd.Series, centres: pd.DataFrame) -> np.ndarray:
-    return centres.columns.to_numpy()[_distances(baskets, centres).argmin(axis=1)]
-
-
-def _distances(baskets: pd.Series, centres: pd.DataFrame) -> np.ndarray:
-    """For a 0/1 vector, the squared distance to a centre c is |c|² plus the sum of 1 - 2c over its ones."""
-    distances = np.tile(np.square(centres.to_numpy()).sum(axis=0), (len(baskets), 1))
-    at_ones = centres.reindex(np.concatenate(baskets.tolist()), fill_value=0.0).to_numpy()
-    np.add.at(distances, _owners(baskets), 1 - 2 * at_ones)
-    return distances.clip(0)
-
-
-def _owners(baskets: pd.Series) -> np.ndarray:
-    return np.repeat(np.arange(len(baskets)), baskets.map(len))
+    patterns = baskets.groupBy(group, items).agg(F.count("*").alias("weight"))
+    fits = [partial(_segment, found, items, count, seed) for found in materialize_groups(patterns, group)]
+    nothing = patterns.limit(0).withColumn("segment", F.lit(0))
+    assigned = reduce(DataFrame.unionByName, run_together(baskets.sparkSession, *fits), nothing)
+    measured = materialize(_with_distances(assigned, group, items))
+    return lookup_join(baskets, measured, [group, items], "inner").drop(items)
+
+
+def _segment(patterns: Group, items: str, count: int, seed: int) -> DataFrame:
+    """One group's patterns with their ``segment``. A fixed order makes the fit independent of the file layout."""
+    if min(count, patterns.count) == 1:
+        return patterns.rows.withColumn("segment", F.lit(0))
+    ordered = patterns.rows.repartition(patterns.count // PATTERNS_PER_TASK + 1, items).sortWithinPartitions(items)
+    vectorizer = CountVectorizer(inputCol=items, outputCol="features", vocabSize=1 << 30).fit(patterns.rows)
+    with cached(vectorizer.transform(ordered)) as vectors:
+        settings = {"k": count, "maxIter": MAX_PASSES, "weightCol": "weight", "predictionCol": "segment"}
+        models = [KMeans(seed=seed * STARTS + start, **settings).fit(vectors) for start in range(STARTS)]
+        best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+        return materialize(best.transform(vectors).drop("features"))
+
+
+def _with_distances(assigned: DataFrame, group: str, items: str) -> DataFrame:
+    """For a 0/1 vector, the squared distance to a mean c is |c|² plus the sum of 1 - 2c over its ones."""
+    segment = [group, "segment"]
+    sizes = assigned.groupBy(*segment).agg(F.sum("weight").alias("size"))
+    ones = assigned.withColumn("item", F.explode_outer(items))
+    totals = ones.where(F.col("item").isNotNull()).groupBy(*segment, "item").agg(F.sum("weight").alias("picked"))
+    means = materialize(totals.join(sizes, segment).select(*segment, "item", F.expr("picked / size AS mean")))
+    norms = means.groupBy(*segment).agg(F.sum(F.col("mean") ** 2).alias("norm"))
+    own = lookup_join(ones, means, [*segment, "item"]).groupBy(*segment, items).agg(F.expr("sum(1 - 2 * mean) AS own"))
+    distance = F.greatest(F.zeroifnull("norm") + F.zeroifnull("own"), F.lit(0.0)).alias("squared_distance")
+    return lookup_join(own, norms, segment, key_source=assigned).select(group, items, "segment", distance)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.text import unpadded
-from lintel.operators.frequencies import frequent_shares
 from lintel.plans.advertising.activity import DISTRICT_WEEK, active_ads, read_ad_weeks, read_districts
 from lintel.sources.catalog import read_table
 from lintel.sources.tables import Warehouse
 
 # HyperLogLog with 2**14 registers: at most 16 KB per sketch, for a standard error near 0.8%.
 SKETCH_BITS = 14
+# Spark sketches no smaller share than this. Below it, every building is counted.
+LEAST_SKETCHED_SHARE = 1e-4
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -51,12 +52,14 @@ def approx_ad_hit_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def approx_busiest_buildings(spark: SparkSession, source: str, one_in: int = 1000) -> DataFrame:
     """The buildings named by at least one in ``one_in`` delivered reports.
 
-    Buildings that reach half that share in a large sample are the candidates, and only those are then counted
-    over all reports, so the shuffle stays small however many buildings there are.
+    A first pass over all reports keeps a fixed number of counters, among which every such building is certain to be.
+    Only those candidates are then counted exactly, so the shuffle stays small however many buildings there are.
     """
     codes = read_table(spark, source, "posts").select(unpadded("centabldg")).dropna()
-    candidates = list(frequent_shares(codes, F.col("centabldg"), 2 * one_in))
-    counts = codes.groupBy(F.when(F.col("centabldg").isin(candidates), F.col("centabldg")).alias("centabldg")).count()
+    counted, share = F.col("centabldg"), 1 / (2 * one_in)
+    if share >= LEAST_SKETCHED_SHARE:
+        counted = F.when(counted.isin(codes.stat.freqItems(["centabldg"], share).first()[0]), counted)
+    counts = codes.groupBy(counted.alias("centabldg")).count()
     total = counts.agg(F.sum("count")).scalar().alias("total_rows")
     busiest = counts.dropna().select("centabldg", F.col("count").alias("approx_rows"), total)
     return busiest.where(F.col("approx_rows") * one_in >= F.col("total_rows"))

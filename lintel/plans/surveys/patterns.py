@@ -1,10 +1,11 @@
 """Patterns in the picks: frequent combinations, segments and likely answers."""
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.operators.itemsets import frequent_itemsets
@@ -22,8 +23,8 @@ from lintel.sources.scratch import materialize
 def frequent_sets(baskets: DataFrame, min_count: int, min_percent: int) -> DataFrame:
     """Per survey, every set of ``items`` that reaches both the count and the percentage of its baskets."""
 
-    def needed(total: Column) -> Column:
-        return F.greatest(F.lit(min_count), F.ceil(total * min_percent / 100))
+    def needed(total: int) -> int:
+        return max(min_count, math.ceil(total * min_percent / 100))
 
     return frequent_itemsets(baskets, "survey_id", "items", needed).select(
         "survey_id",
@@ -58,8 +59,7 @@ def survey_frequent_pick_sets(
     A combination must be on at least ``min_count`` forms and on ``min_percent`` of them.
     """
     ballots = latest_ballots(read_listed_responses(spark, source))
-    baskets = materialize(ballots.select("survey_id", pick_names().alias("items")))
-    return frequent_sets(baskets, min_count, min_percent)
+    return frequent_sets(ballots.select("survey_id", pick_names().alias("items")), min_count, min_percent)
 
 
 def survey_respondent_segments(spark: SparkSession, source: str, count: int = 4, seed: int = 1) -> DataFrame:

@@ -1,91 +1,57 @@
 """Sort free-text answers in Chinese and English into themes.
 
-A theme is a group of terms that share answers more often than chance would have it. Spark counts how often
-the commonest terms occur together, that fixed-size table is split into groups, and Spark gives each answer
-the theme of most of its terms. Every rarer term then takes the theme of most answers that use it, which sorts
-the answers that have no common term. Nothing is random, and the number of themes follows from the data. All
-questions share the themes, so that a concern can be followed from one survey to the next.
+A theme is a group of terms and answers that use each other more often than chance would have it. Each question has
+its own themes, built from every term that two of its answers share, so a small question is not drowned out by a large
+one. Nothing is random, and the number of themes follows from the data.
 """
 
-import numpy as np
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.text import terms
-from lintel.operators.cooccurrence import cooccurrences
+from lintel.operators.communities import communities
 from lintel.operators.joins import lookup_join
+from lintel.operators.ranking import top_per_group
 from lintel.plans.surveys.responses import RESPONDENT_KEY, latest, open_answers, read_listed_responses
-from lintel.session import literal_frame
 from lintel.sources.scratch import materialize
 from lintel.sources.tables import Warehouse
 
-ANSWER_KEY = ["answer_id", "question_num"]
-
-# Ways of leaving an answer blank, and Chinese particles, which separate words as a space does.
-PLACEHOLDERS = ["na", "nil", "none", "nothing", "null", "沒有"]
+# The letters of an answer that says nothing, and Chinese particles, which separate words as a space does.
+PLACEHOLDERS = ["", "na", "nil", "none", "nothing", "null", "nocomment", "沒有", "冇", "無"]
 PARTICLES = "的了嘅嗎呢"
 
-# Themes found in the data are numbered from 1. These two take answers without terms, and with only unrelated ones.
+# A question's themes are numbered from 1, the largest first. These two take blank answers, and unrelated ones.
 NO_COMMENT = (0, "(no comment)")
 UNSORTED = (-1, "(other)")
 
-VOCABULARY_SIZE = 1000
 KEYWORDS_PER_THEME = 8
 
 
 def with_terms(answers: DataFrame) -> DataFrame:
-    """Add the distinct ``terms`` of each ``answer``, without stop words and placeholders."""
-    spaced = F.translate("answer", PARTICLES, " " * len(PARTICLES))
-    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *PLACEHOLDERS]
+    """Add the distinct ``terms`` of each ``answer``, or null for a placeholder. Stop words count only if alone."""
+    words = F.sort_array(F.array_distinct(terms(F.translate("answer", PARTICLES, " " * len(PARTICLES)))))
+    ignored = StopWordsRemover.loadDefaultStopWords("english")
     remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=ignored, caseSensitive=True)
-    return remover.transform(answers.withColumn("words", F.array_distinct(terms(spaced)))).drop("words")
-
-
-def term_groups(worded: DataFrame) -> list[list[str]]:
-    """The commonest ``terms`` in groups that go together. Groups and their terms start with the most frequent."""
-    usage = worded.select(F.explode("terms").alias("term")).groupBy("term").count().where(F.col("count") > 1)
-    vocabulary = [row.term for row in usage.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
-    baskets = worded.select(F.lit("").alias("corpus"), "terms")
-    pairs = cooccurrences(baskets, "corpus", "terms", among=vocabulary).where(F.col("a") != F.col("b")).toArrow()
-    place = {term: index for index, term in enumerate(vocabulary)}
-    together = np.zeros((len(vocabulary), len(vocabulary)))
-    for a, b, count in zip(*(pairs[name].to_pylist() for name in ("a", "b", "together"))):
-        together[place[a], place[b]] = count
-    return [[vocabulary[index] for index in group] for group in communities(together)]
-
-
-def communities(weights: np.ndarray) -> list[list[int]]:
-    """Merge the nodes of a weighted graph while that raises its modularity (Clauset, Newman and Moore, 2004)."""
-    shares = weights / max(weights.sum(), 1)
-    gain = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
-    np.fill_diagonal(gain, -np.inf)
-    groups = {node: [node] for node in range(len(weights))}
-    while gain.size and gain.max() > 0:
-        kept, merged = sorted(np.unravel_index(gain.argmax(), gain.shape))
-        gain[kept] = gain[:, kept] = gain[kept] + gain[merged]
-        gain[merged] = gain[:, merged] = -np.inf
-        groups[kept] += groups.pop(merged)
-    return [sorted(group) for group in groups.values()]
+    says_something = ~F.regexp_replace(F.lower("answer"), r"\P{L}+", "").isin(PLACEHOLDERS)
+    chosen = F.when(says_something, F.when(F.size("terms") > 0, F.col("terms")).otherwise(F.col("words")))
+    return remover.transform(answers.withColumn("words", words)).withColumn("terms", chosen).drop("words")
 
 
 def assign_themes(answers: DataFrame) -> DataFrame:
-    """Add the ``theme`` and its ``keywords`` to every ``answer``."""
-    worded = materialize(with_terms(answers))
-    entries = [
-        (term, theme, ", ".join(group[:KEYWORDS_PER_THEME]))
-        for theme, group in enumerate(term_groups(worded), 1)
-        for term in group
-    ]
-    glossary = literal_frame(answers.sparkSession, entries, "term string, theme int, keywords string")
-    mentions = worded.select(*ANSWER_KEY, F.explode("terms").alias("term"))
-    by_common = materialize(_vote(mentions.join(glossary, "term"), *ANSWER_KEY))
-    learnt = _vote(mentions.join(glossary, "term", "left_anti").join(by_common, ANSWER_KEY), "term")
-    remaining = mentions.join(by_common, ANSWER_KEY, "left_anti")
-    by_rare = _vote(lookup_join(remaining, learnt, ["term"], "inner", key_source=mentions), *ANSWER_KEY)
-    winners = by_common.union(by_rare).select(*ANSWER_KEY, F.struct("theme", "keywords").alias("found"))
-    chosen = F.coalesce("found", F.when(F.size("terms") == 0, _theme(*NO_COMMENT)), _theme(*UNSORTED))
-    return worded.join(winners, ANSWER_KEY, "left").withColumn("chosen", chosen).select(*answers.columns, "chosen.*")
+    """Add the ``theme`` and its ``keywords`` to every ``answer`` to a ``survey_id`` and ``question_num``."""
+    question = F.xxhash64("survey_id", "question_num")
+    keys = {"graph": question, "wording": F.xxhash64(question, "terms")}
+    worded = materialize(with_terms(answers).withColumns(keys))
+    mentions = worded.groupBy(*keys, "terms").count().select(*keys, "count", F.explode("terms").alias("node"))
+    usage = materialize(mentions.groupBy("graph", "node").agg(F.sum("count").alias("usage")).where("usage > 1"))
+    mentions = materialize(lookup_join(mentions, usage, ["graph", "node"], "inner"))
+    glossary = materialize(usage.join(communities(_term_links(mentions)), ["graph", "node"]))
+    winners = materialize(_vote(lookup_join(mentions, glossary.drop("usage"), ["graph", "node"])))
+    winners = lookup_join(winners, materialize(_describe(winners, glossary)), ["graph", "community"])
+    chosen = F.coalesce("found", F.when(F.col("terms").isNull(), _theme(*NO_COMMENT)), _theme(*UNSORTED))
+    themed = lookup_join(worded, winners.select("wording", "found"), ["wording"])
+    return themed.withColumn("chosen", chosen).select(*answers.columns, "chosen.*")
 
 
 def summarize_themes(themed: DataFrame) -> DataFrame:
@@ -109,10 +75,28 @@ def survey_open_answer_themes(spark: SparkSession, source: str, target: str | No
     return summarize_themes(Warehouse(spark, target).table("answer_themes").replace(assign_themes(given)))
 
 
-def _vote(votes: DataFrame, *key: str) -> DataFrame:
-    """Per ``key``, the ``theme`` and ``keywords`` that most of its rows have. A tie goes to the lower number."""
-    winner = F.max_by(F.struct("theme", "keywords"), F.struct("count", -F.col("theme"))).alias("winner")
-    return votes.groupBy(*key, "theme", "keywords").count().groupBy(*key).agg(winner).select(*key, "winner.*")
+def _term_links(mentions: DataFrame) -> DataFrame:
+    """An answer links its rarest term, the most telling one, to each of its terms. All pairs are never formed."""
+    rarest = F.min_by("node", F.struct("usage", "node")).over(Window.partitionBy("wording"))
+    return mentions.select("graph", rarest.alias("origin"), "node", F.col("count").alias("weight"))
+
+
+def _vote(mentions: DataFrame) -> DataFrame:
+    """Per wording, the ``community`` that has most of its terms. A tie goes to that of the rarest term."""
+    wording = ["graph", "wording", "count"]
+    votes = mentions.groupBy(*wording, "community").agg(F.struct(F.count("*"), -F.min("usage")).alias("votes"))
+    return votes.groupBy(*wording).agg(F.max_by("community", F.struct("votes", "community")).alias("community"))
+
+
+def _describe(winners: DataFrame, glossary: DataFrame) -> DataFrame:
+    """The number and the keywords of each community that has won an answer."""
+    theme = ["graph", "community"]
+    leading = top_per_group(glossary, theme, [F.desc("usage"), "node"], KEYWORDS_PER_THEME)
+    keywords = F.array_join(F.sort_array(F.collect_list(F.struct("place", "node")))["node"], ", ").alias("keywords")
+    sizes = winners.groupBy(*theme).agg(F.sum("count").alias("size"))
+    number = F.row_number().over(Window.partitionBy("graph").orderBy(F.desc("size"), "community")).alias("theme")
+    described = sizes.join(leading.groupBy(*theme).agg(keywords), theme)
+    return described.select(*theme, F.struct(number, "keywords").alias("found"))
 
 
 def _theme(number: int, keywords: str) -> Column:
