@@ -11,11 +11,27 @@ from pyspark.sql import functions as F
 DOCUMENT_ROOT = "$[0]"
 # A path such as $.q1, which names a member of the object itself.
 MEMBER_PATH = r"\A\$\.[^.\[]+\z"
+# Spark's parser gives up at a depth of 1,000. No question lies anywhere near this deep.
+DEEPEST = 900
+# A string, a bracket, or a run of anything else.
+JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|[^"\[\]{}]++'
+# Without this setting the parser rejects an object that repeats a member name, which JSON allows.
+LAST_MEMBER_WINS = ("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_document(text: Column) -> Column:
-    """The wrapped document, or null if the text cannot be parsed or repeats a member name."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    """The wrapped document, or null if the text is not JSON. The session needs ``LAST_MEMBER_WINS``.
+
+    A text that fails and may be too deep for the parser is tried again with its deepest parts read as null.
+    """
+
+    def attempt(document: Column, again: Column) -> Column:
+        may_be_deep = F.regexp_count(text, F.lit(r"[\[{]")) > DEEPEST
+        body = F.when(~again, text).when(may_be_deep, _without_depths(text))
+        wrapped = F.concat(F.lit("["), body, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+        return F.coalesce(document, F.try_parse_json(wrapped))
+
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt)
 
 
 def is_one_object(document: Column, text: Column) -> Column:
@@ -54,3 +70,16 @@ def text_at(document: Column, path: Column | str) -> Column:
 def is_true(value: Column) -> Column:
     """Whether a variant is JSON ``true``, as opposed to ``"true"`` or ``1``. Never null."""
     return F.to_json(value).eqNullSafe("true")
+
+
+def _without_depths(text: Column) -> Column:
+    """The text with null in place of every array or object below ``DEEPEST``, where only brackets are checked."""
+
+    def take(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        depth = state["depth"] + opens.cast("int")
+        kept = F.when(depth <= DEEPEST, token).when(opens & (depth == DEEPEST + 1), "null").otherwise("")
+        return F.struct((depth - closes.cast("int")).alias("depth"), F.concat(state["text"], kept).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(JSON_TOKEN), 0), start, take)["text"]

@@ -94,13 +94,16 @@ FROM judged"""
 LOST_PICKS = f"""
 WITH {EXTRACTS},
 judged AS (
-    SELECT survey_id, question_num, r.respondent IS NOT NULL AS has_row, t.column_name IS NOT NULL AS has_column
-    FROM choices LEFT JOIN matrix_rows r USING (survey_id, respondent)
+    SELECT survey_id, question_num,
+           CASE WHEN status <> 'written' THEN 'matrix' WHEN r.respondent IS NULL THEN 'row'
+                WHEN t.column_name IS NULL THEN 'column' END AS lacking
+    FROM choices JOIN (SELECT survey_id, status FROM ({EXPORT_SUMMARY})) USING (survey_id)
+    LEFT JOIN matrix_rows r USING (survey_id, respondent)
     LEFT JOIN (SELECT DISTINCT * EXCLUDE (label) FROM template_labels) t USING (survey_id, question_num, column_name)
     WHERE picked)
-SELECT survey_id, question_num, count(*) AS picks, count(*) FILTER (NOT has_row) AS without_row,
-       count(*) FILTER (has_row AND NOT has_column) AS without_column,
-       count(*) FILTER (has_row AND has_column) AS in_matrix
+SELECT survey_id, question_num, count(*) AS picks, count(*) FILTER (lacking = 'matrix') AS without_matrix,
+       count(*) FILTER (lacking = 'row') AS without_row, count(*) FILTER (lacking = 'column') AS without_column,
+       count(*) FILTER (lacking IS NULL) AS in_matrix
 FROM judged GROUP BY ALL"""
 
 SUBMISSION_STATUS = f"""

@@ -11,10 +11,12 @@ from lintel.functions.documents import DOCUMENT_ROOT, is_true, value_at
 from lintel.functions.text import choice_column, clean_label, xml_escape
 from lintel.operators.joins import lookup_join
 from lintel.plans.surveys.responses import (
+    RESPONDENT_KEY,
     RESPONDENT_MEMBER,
     choice_rows,
     from_survey_folders,
     open_answers,
+    per_choice_question,
     question_rows,
     read_listed_responses,
     responses,
@@ -63,11 +65,11 @@ def register_sql_functions(answers: DataFrame) -> None:
 
 def codebook(answers: DataFrame, surveys: DataFrame, staff: DataFrame) -> DataFrame:
     """Every label offered in a listed survey, with its column name, its usage and its risks for the matrix."""
-    parsed = responses(answers)
-    described = materialize(surveys.join(templates(parsed, staff), "survey_id", "left"))
+    blocks = per_choice_question(labels=labels_of).alias("blocks")
+    forms = materialize(with_questions(responses(answers), surveys).select(*RESPONDENT_KEY, blocks))
     entries = materialize(
-        question_rows(with_questions(parsed, described))
-        .withColumn("labels", labels_of(F.col("elements")))
+        lookup_join(forms, materialize(templates(forms, staff)), ["survey_id"])
+        .select(*RESPONDENT_KEY, "template", F.inline("blocks"))
         .withColumn("label", F.explode(F.array_distinct("labels")))
         .where(F.col("label").isNotNull())
         .groupBy("survey_id", "question_num", "label")

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 INVALID_SURVEY = "Invalid Survey Id. Please Double Check the Survey Id"
-MAX_COLUMNS = 4096
 
 
 class Question(NamedTuple):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lintel.functions.text import choice_column
+from lintel.operators.batches import content_id
 from lintel.operators.joins import lookup_join
-from lintel.plans.surveys.layout import INVALID_SURVEY, MAX_COLUMNS, MatrixRefused, Question, lay_out, question_list
+from lintel.plans.surveys.layout import INVALID_SURVEY, MatrixRefused, Question, lay_out, question_list
 from lintel.plans.surveys.pivot import (
     answer_sheets,
     choice_columns,
@@ -20,7 +21,6 @@ from lintel.plans.surveys.pivot import (
     template_labels,
 )
 from lintel.plans.surveys.responses import (
-    MAX_SURVEYS,
     RESPONDENT_KEY,
     VIEWING_SURVEY,
     from_survey_folders,
@@ -29,10 +29,9 @@ from lintel.plans.surveys.responses import (
     templates,
     with_questions,
 )
-from lintel.session import collect_at_most, literal_frame, run_together
+from lintel.session import literal_frame, run_together
 from lintel.sources.catalog import QUESTION_LIST, read_tables
 from lintel.sources.scratch import materialize
-from lintel.sources.sizes import fingerprint
 from lintel.sources.tables import Table, Warehouse
 
 # The columns that readers of the standing survey rely on.
@@ -74,7 +73,6 @@ def build_matrix(
     questions: Sequence[Question],
     all_choices: bool = False,
     escape_xml: bool = False,
-    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """The matrix of the respondents who were asked the first question. Raises ``MatrixRefused``.
 
@@ -82,14 +80,26 @@ def build_matrix(
     """
     sheets = sheets_of(answers, survey_id, questions)
     labels = offered_columns(sheets) if all_choices else template_labels(sheets, staff)
-    columns = lay_out(questions, choice_columns(labels, max_columns))
+    columns = lay_out(questions, choice_columns(labels))
     return fill_matrix(sheets, questions, columns, escape_xml=escape_xml)
 
 
+def refused_surveys(surveys: DataFrame, labels: DataFrame) -> DataFrame:
+    """The surveys that ``lay_out`` refuses, given their template's ``labels``: for no choices, or clashing names."""
+    questions = surveys.select("survey_id", F.inline("questions"))
+    unoffered = questions.where(~F.col("is_open_question")).join(labels, ["survey_id", "question_num"], "left_anti")
+    suffix = F.when(F.col("is_open_question"), "_answer").when(F.col("with_remark"), "_remarks")
+    names = labels.select("survey_id", "name").union(questions.select("survey_id", F.concat("question_num", suffix)))
+    clashing = names.dropna().groupBy("survey_id", F.lower("name")).count().where(F.col("count") > 1)
+    return unoffered.select("survey_id").union(clashing.select("survey_id")).distinct()
+
+
 def lost_picks(sheets: DataFrame, surveys: DataFrame, staff: DataFrame) -> DataFrame:
     """Per survey and question, what becomes of the picks on its stored ``sheets``. Labels are cleaned once counted."""
     respondents = sheets.groupBy(*RESPONDENT_KEY).agg(F.bool_or(offers_first_block()).alias("asked"))
-    columns = template_labels(sheets, staff).select("survey_id", "question_num", "name", F.lit(True).alias("shown"))
+    labels = materialize(template_labels(sheets, staff))
+    columns = labels.select("survey_id", "question_num", "name", F.lit(True).alias("shown"))
+    surveys = surveys.join(refused_surveys(surveys, labels).withColumn("refused", F.lit(True)), "survey_id", "left")
     picks = (
         lookup_join(sheets, respondents, RESPONDENT_KEY)
         .select("survey_id", "asked", F.inline("blocks"))
@@ -98,8 +108,9 @@ def lost_picks(sheets: DataFrame, surveys: DataFrame, staff: DataFrame) -> DataF
         .agg(F.count("*").alias("count"), choice_column("question_num", "label").alias("name"))
     )
     has_row, has_column = F.col("asked") | F.get("questions", 0)["is_open_question"], F.col("shown").isNotNull()
-    fates = {"without_row": ~has_row, "without_column": has_row & ~has_column, "in_matrix": has_row & has_column}
-    counts = [F.sum(F.when(fate, F.col("count")).otherwise(0)).alias(name) for name, fate in fates.items()]
+    fates = {"without_matrix": F.col("refused"), "without_row": ~has_row, "without_column": ~has_column}
+    fate = F.coalesce(*(F.when(applies, name) for name, applies in fates.items()), F.lit("in_matrix"))
+    counts = [F.sum(F.when(fate == name, F.col("count")).otherwise(0)).alias(name) for name in (*fates, "in_matrix")]
     judged = lookup_join(with_questions(materialize(picks), surveys), columns.distinct(), columns.columns[:-1])
     return judged.groupBy("survey_id", "question_num").agg(F.sum("count").alias("picks"), *counts)
 
@@ -138,7 +149,7 @@ def survey_pivot_all_choices(
     target: str | None = None,
     survey_id: str = VIEWING_SURVEY,
     question_num: str = "q1",
-    max_columns: int = MAX_COLUMNS,
+    max_columns: int = 4096,
 ) -> DataFrame:
     """Store and return one question for all respondents, with a column for every choice anyone was offered.
 
@@ -162,12 +173,13 @@ def survey_matrix_export_all(
     """Store the matrix of every survey in its own folder, and report each survey's size or why it was refused.
 
     All documents are parsed in one scan. A restart under the same ``run_id`` skips the finished surveys;
-    without one, so does a restart on unchanged source files.
+    without one, so does a restart on sources whose rows are unchanged.
     """
     surveys, answers, staff = read_tables(spark, source, "surveys", "survey_answers", "survey_staff")
-    warehouse, run_id = Warehouse(spark, target), run_id or fingerprint(surveys, answers, staff)
-    listing = collect_at_most(surveys.select("survey_id", "questions"), MAX_SURVEYS, "surveys")
-    pending = [survey_id for survey_id, _ in listing if not matrix_table(warehouse, survey_id).has(run_id)]
+    warehouse, run_id = Warehouse(spark, target), run_id or content_id(surveys, answers, staff)
+    # Every survey has columns of its own, and thus a write of its own.
+    listing = surveys.select("survey_id", "questions").collect()
+    pending = {survey_id for survey_id, _ in listing if _last_run(matrix_table(warehouse, survey_id)) != run_id}
     listed = with_questions(responses(answers.where(F.col("survey_id").isin(pending))), surveys)
     sheets = from_survey_folders(materialize(answer_sheets(listed), "survey_id"))
     labels = materialize(template_labels(sheets, staff))
@@ -177,10 +189,10 @@ def survey_matrix_export_all(
         if survey_id in pending:
             try:
                 questions = question_list(entries)
-                columns = lay_out(questions, choice_columns(labels.where(own), MAX_COLUMNS))
+                columns = lay_out(questions, choice_columns(labels.where(own)))
             except MatrixRefused as refusal:
                 return survey_id, refusal.status, None, None, None
-            table.replace(fill_matrix(sheets.where(own), questions, columns), run_id)
+            table.replace(fill_matrix(sheets.where(own), questions, columns), f"{run_id}#{table.version_count()}")
         return survey_id, "written", *_measure(table.read())
 
     exports = [partial(export, *survey) for survey in listing]
@@ -194,8 +206,9 @@ def survey_matrix_export_all(
 def survey_matrix_lost_picks(spark: SparkSession, source: str) -> DataFrame:
     """How many of each question's ``picks`` the matrix leaves out, which its reader has no way to notice.
 
-    A pick is ``without_row`` if its respondent was never asked the first question, else ``without_column`` if
-    the template's form lacks its choice, else ``in_matrix``. Many lost columns call for ``all_choices``.
+    A pick is ``without_matrix`` if its survey's matrix is refused, else ``without_row`` if its respondent was never
+    asked the first question, else ``without_column`` if the template's form lacks its choice, else ``in_matrix``.
+    Many lost columns call for ``all_choices``.
     """
     surveys, answers, staff = read_tables(spark, source, "surveys", "survey_answers", "survey_staff")
     return lost_picks(materialize(answer_sheets(with_questions(responses(answers), surveys))), surveys, staff)
@@ -225,6 +238,11 @@ def survey_request_check(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _last_run(table: Table) -> str | None:
+    labels = table.labels()
+    return labels[-1].rpartition("#")[0] if labels else None
+
+
 def _under_fixed_columns(matrix: DataFrame, schema: str) -> DataFrame:
     declared = StructType.fromDDL(schema)
     # Spark matches names regardless of case, whereas a label in another case is another choice.

@@ -15,8 +15,8 @@ from lintel.functions.choices import labels_of, picked_labels, remarks_of
 from lintel.functions.text import choice_column, xml_escape
 from lintel.operators.joins import lookup_join
 from lintel.plans.surveys.layout import MatrixColumn, MatrixRefused, Question, distinct_ignoring_case
-from lintel.plans.surveys.responses import MAX_SURVEYS, RESPONDENT_KEY, open_answers, per_choice_question, templates
-from lintel.session import collect_at_most, literal_frame
+from lintel.plans.surveys.responses import RESPONDENT_KEY, open_answers, per_choice_question, templates
+from lintel.sources.scratch import materialize
 
 
 def answer_sheets(listed: DataFrame) -> DataFrame:
@@ -32,10 +32,8 @@ def offers_first_block() -> Column:
 
 def template_labels(sheets: DataFrame, staff: DataFrame) -> DataFrame:
     """The distinct labels that each survey's template respondent was offered, with ``name`` and ``position``."""
-    chosen = collect_at_most(templates(sheets, staff).select("survey_id", "template"), MAX_SURVEYS, "surveys")
-    lookup = literal_frame(sheets.sparkSession, chosen, "survey_id string, respondent string")
-    candidates = sheets.where(F.col("respondent").isin([row.template for row in chosen]))
-    return _first_positions(lookup_join(candidates, lookup, RESPONDENT_KEY, "left_semi"))
+    chosen = templates(sheets, staff).select("survey_id", F.col("template").alias("respondent"))
+    return _first_positions(lookup_join(sheets, materialize(chosen), RESPONDENT_KEY, "left_semi"))
 
 
 def offered_columns(sheets: DataFrame) -> DataFrame:
@@ -44,10 +42,11 @@ def offered_columns(sheets: DataFrame) -> DataFrame:
     return alike.agg(F.min("position").alias("position"), F.min("label").alias("label"))
 
 
-def choice_columns(labels: DataFrame, max_columns: int) -> list[MatrixColumn]:
-    """The matrix column of each row of ``labels``, in form order."""
-    found = labels.orderBy("position", "name").limit(max_columns + 1).collect()
-    if len(found) > max_columns:
+def choice_columns(labels: DataFrame, max_columns: int | None = None) -> list[MatrixColumn]:
+    """The matrix column of each row of ``labels``, in form order. More than ``max_columns``, if given, are refused."""
+    found = (labels if max_columns is None else labels.limit(max_columns + 1)).collect()
+    found.sort(key=lambda row: (row.position, row.name))
+    if max_columns is not None and len(found) > max_columns:
         raise MatrixRefused("too_wide", f"The matrix needs more than the {max_columns} choice columns allowed")
     return [MatrixColumn(row.name, "choice", row.question_num, row.label) for row in found]
 
@@ -65,22 +64,28 @@ def fill_matrix(
     offered. Remarks are distinct, sorted and comma-separated. Of several answers the greatest is kept.
     """
     blocks = [question.question_num for question in questions if not question.is_open_question]
-    choices = [column for column in columns if column.kind == "choice"]
+    choices = {column: slot for slot, column in enumerate(each for each in columns if each.kind == "choice")}
+    remarked = [column.question_num for column in columns if column.kind == "remarks"]
 
     def cell(column: MatrixColumn) -> Column:
         if column.kind == "choice":
-            return F.expr(f"int(sum(picks[{choices.index(column)}]))")
+            return F.expr(f"int(sum(picks[{choices[column]}]))")
         if column.kind == "answer":
             return F.max(F.col("answers")[column.question_num])
-        remarks = F.flatten(F.collect_set(F.col("blocks")[blocks.index(column.question_num)]["remarks"]))
-        joined = F.when(F.size(remarks) > 0, F.array_join(F.sort_array(F.array_distinct(remarks)), ","))
+        remarks = F.collect_set(F.get(F.col("remarks")[remarked.index(column.question_num)], "nth"))
+        joined = F.when(F.size(remarks) > 0, F.array_join(F.sort_array(remarks), ","))
         return xml_escape(joined) if escape_xml else joined
 
     unconditional = everyone or questions[0].is_open_question
     asked = F.lit(True) if unconditional else offers_first_block()
     names = [{column.label: column.name for column in choices if column.question_num == block} for block in blocks]
+    lists = [F.array_distinct(F.col("blocks")[blocks.index(number)]["remarks"]) for number in remarked]
+    # A sheet is repeated for its second and later remarks, so that a respondent gathers each distinct remark once.
+    repeats = F.array_max(F.array_append(F.transform("remarks", lambda remarks: F.size(remarks)), 1))
     return (
-        sheets.withColumns({"picks": _pick_counts(names), "asked": asked})
+        sheets.withColumns({"asked": asked, "remarks": F.array(*lists).cast("array<array<string>>")})
+        .withColumn("nth", F.explode(F.sequence(F.lit(0), repeats - 1)))
+        .withColumn("picks", F.when(F.col("nth") == 0, _pick_counts(names)))
         .groupBy("respondent")
         .agg(F.bool_or("asked").alias("asked"), *map(cell, columns))
         .where("asked")
@@ -103,19 +108,26 @@ def _first_positions(sheets: DataFrame) -> DataFrame:
 def _pick_counts(names: list[dict[str, str]]) -> Column:
     """For one sheet: how often each column was picked, or null if it was not offered.
 
-    ``names`` has each block's columns by label. Cleaning a label is slow, so only other labels are cleaned here.
+    ``names`` has each block's columns by label. Most forms offer just those labels, so each column is compared with
+    the few labels that are missing, foreign or picked, and only foreign ones are cleaned, which is slow.
     """
 
-    def by_column(block: Column, known: Column) -> Column:
-        def column(label: Column) -> Column:
-            return F.coalesce(known[label], choice_column(block["question_num"], label))
-
-        offered, picked = F.transform(block["labels"], column), F.transform(block["picks"], column)
-        return F.struct(F.map_values(known).alias("names"), offered.alias("offered"), picked.alias("picked"))
-
-    def count(block: Column, name: Column) -> Column:
-        picks = F.size(block["picked"]) - F.size(F.array_remove(block["picked"], name))
-        return F.when(F.array_contains(block["offered"], name), picks)
-
-    blocks = F.zip_with("blocks", F.from_json(F.lit(json.dumps(names)), "array<map<string,string>>"), by_column)
-    return F.flatten(F.transform(blocks, lambda block: F.transform(block["names"], lambda name: count(block, name))))
+    def differences(block: Column, known: Column) -> Column:
+        def cleaned(label: Column) -> Column:
+            return choice_column(block["question_num"], label)
+
+        return F.struct(
+            F.map_entries(known).alias("columns"),
+            (F.size(block["labels"]) > 0).alias("asked"),
+            F.array_except(F.map_keys(known), block["labels"]).alias("missing"),
+            F.transform(F.array_except(block["labels"], F.map_keys(known)), cleaned).alias("foreign"),
+            F.transform(block["picks"], lambda label: F.coalesce(known[label], cleaned(label))).alias("picked"),
+        )
+
+    def count(block: Column, column: Column) -> Column:
+        label, name = column["key"], column["value"]
+        offered = ~F.array_contains(block["missing"], label) | F.array_contains(block["foreign"], name)
+        return F.when(block["asked"] & offered, F.size(block["picked"]) - F.size(F.array_remove(block["picked"], name)))
+
+    blocks = F.zip_with("blocks", F.from_json(F.lit(json.dumps(names)), "array<map<string,string>>"), differences)
+    return F.flatten(F.transform(blocks, lambda block: F.transform(block["columns"], lambda each: count(block, each))))

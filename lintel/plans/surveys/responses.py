@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.choices import CHOICE_ELEMENTS, choice_fields, labels_of, picked_labels
-from lintel.functions.documents import is_one_object, parse_document, text_at, values_at
+from lintel.functions.documents import LAST_MEMBER_WINS, is_one_object, parse_document, text_at, values_at
 from lintel.operators.joins import lookup_join
 from lintel.operators.ranking import first_per_group
 from lintel.sources.catalog import read_tables
@@ -17,12 +17,14 @@ RESPONDENT_KEY = ["survey_id", "respondent"]
 
 # The standing survey on viewing requests and tools, which the single-survey jobs take by default.
 VIEWING_SURVEY = "5E1D0A7C-3B52-4F69-8C14-7A20D9E6B301"
-# The list of surveys is configuration. Jobs that work through it refuse a longer one.
-MAX_SURVEYS = 10_000
 
 
 def parse_submissions(answers: DataFrame) -> DataFrame:
-    """Every row with its parsed ``document``, whether that is ``well_formed``, and its ``respondent``."""
+    """Every row with its parsed ``document``, whether that is ``well_formed``, and its ``respondent``.
+
+    Of members with the same name the last counts. Spark offers that only as a session setting, which this turns on.
+    """
+    answers.sparkSession.conf.set(*LAST_MEMBER_WINS)
     text, document = F.col("answer_js"), F.col("document")
     # Catalyst copies a projected expression into each filter on it. Behind a generator it is parsed once.
     parsed = spread(answers).withColumn("document", F.explode(F.array(parse_document(text))))
@@ -113,13 +115,17 @@ def latest(parsed: DataFrame, extract: Column) -> DataFrame:
     return first_per_group(rows, RESPONDENT_KEY, [F.desc_nulls_last("create_date"), F.desc("answer_id")])
 
 
-def latest_ballots(listed: DataFrame) -> DataFrame:
-    """Each respondent's newest ``ballot``: per choice question, the distinct labels ``offered`` and ``picks``."""
-    ballot = per_choice_question(
+def ballot_of() -> Column:
+    """A listed response's ballot: per choice question, the distinct labels ``offered`` and ``picks``."""
+    return per_choice_question(
         offered=lambda elements: F.array_distinct(F.array_compact(labels_of(elements))),
         picks=lambda elements: F.array_distinct(picked_labels(elements)),
     )
-    return latest(listed, ballot.alias("ballot"))
+
+
+def latest_ballots(listed: DataFrame) -> DataFrame:
+    """Each respondent's newest ``ballot``."""
+    return latest(listed, ballot_of().alias("ballot"))
 
 
 def pick_names(ballot: Column | str = "ballot") -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from lintel.operators.cooccurrence import cooccurrences
 from lintel.operators.joins import join_null_safe, lookup_join
 from lintel.plans.surveys.responses import (
-    MAX_SURVEYS,
     choice_questions,
     latest_ballots,
     members,
@@ -15,7 +14,6 @@ from lintel.plans.surveys.responses import (
     read_listed_responses,
     with_questions,
 )
-from lintel.session import collect_at_most
 from lintel.sources.catalog import read_table
 from lintel.sources.scratch import materialize
 
@@ -126,9 +124,9 @@ def survey_response_rates(spark: SparkSession, source: str) -> DataFrame:
     Only people on the roster count. ``resubmitters`` sent more than one form.
     """
     roster = members(read_table(spark, source, "survey_staff"))
-    listed = collect_at_most(read_table(spark, source, "surveys").select("survey_id"), MAX_SURVEYS, "surveys")
-    survey_ids = F.lit([row.survey_id for row in listed]).cast("array<string>")
-    invited = roster.groupBy("division").agg(F.count("*").alias("staff")).withColumn("survey_id", F.explode(survey_ids))
+    divisions = roster.groupBy("division").agg(F.count("*").alias("staff")).agg(F.collect_list(F.struct("*")))
+    surveys = read_table(spark, source, "surveys").select("survey_id", divisions.scalar().alias("divisions"))
+    invited = surveys.select("survey_id", F.inline("divisions"))
     answered = (
         participation(read_listed_responses(spark, source))
         .join(roster, "respondent")

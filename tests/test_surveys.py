@@ -3,16 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from lintel.plans import surveys
-from lintel.plans.surveys.duckdb_sql import CURRENT_RESPONSES
+from lintel.plans.surveys.duckdb_sql import CURRENT_RESPONSES, EXPORT_SUMMARY
 from lintel.plans.surveys.intake import current_responses, flag_changes, upsert_responses
 from lintel.plans.surveys.layout import MatrixRefused, Question
 from lintel.plans.surveys.matrix import matrix_table
 from lintel.sources.catalog import read_table
 from lintel.sources.tables import Warehouse
 from tests.builders import choices, form, question
-from tests.support import assert_matches_sql, assert_rows, crash_before_publishing, make_source
+from tests.support import assert_matches_sql, assert_rows, crash_before_publishing, make_source, run_sql, settings
 
 QUESTIONS = [question("$.q1", "q1", True), question("$.q2[0].options", "q2a"), question("$.q3", "q3", True, True)]
 FORMS = [
@@ -175,7 +176,8 @@ def test_every_pick_is_in_the_matrix_or_lacks_a_row_or_a_column(spark, tmp_path)
         survey_staff=[("1", True)],
         survey_answers=[(n, "S", None, text) for n, text in enumerate(forms)],
     )
-    assert_rows(surveys.survey_matrix_lost_picks(spark, source), [("S", "a", 3, 0, 1, 2), ("S", "b", 3, 2, 0, 1)])
+    expected = [("S", "a", 3, 0, 0, 1, 2), ("S", "b", 3, 0, 2, 0, 1)]
+    assert_rows(surveys.survey_matrix_lost_picks(spark, source), expected)
     assert surveys.survey_matrix_export_all(spark, source).first().picks == 2 + 1
 
 
@@ -188,3 +190,45 @@ def test_an_empty_survey_id_survives_being_stored_by_survey(spark, tmp_path):
     )
     assert_rows(surveys.survey_choice_rows(spark, source).select("survey_id", "label"), [("", "x")])
     assert_rows(surveys.survey_matrix_export_all(spark, source), [("", "written", 1, 3, 1)])
+
+
+def test_repeated_members_and_great_depth_are_well_formed_in_any_session(spark, tmp_path):
+    deep = "[" * 1500 + '"]}"' + "]" * 1500
+    texts = ['{"staffNo":"1","meta":{"a":1,"a":1}}', '{"staffNo":"2","staffNo":"1"}', f'{{"x":{deep},"staffNo":"1"}}']
+    answers = [(n, "S", None, text) for n, text in enumerate([*texts, texts[2].replace("]]", "]", 1)])]
+    source = make_source(tmp_path, surveys=[("S", None, [])], survey_staff=[("1",)], survey_answers=answers)
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        result = surveys.survey_response_ingest(spark, source).select("answer_id", "status")
+    assert_rows(result, [(0, "ok"), (1, "ok"), (2, "ok"), (3, "malformed")])
+
+
+def test_a_rerun_loads_lower_ids_also_after_a_stop(spark, tmp_path, target):
+    answers = [(10, "S", date(2024, 10, 1), form("1")), (20, "S", None, form("1"))]
+    with crash_before_publishing("current_responses", after=1):
+        surveys.survey_latest_response_upsert(spark, make_source(tmp_path / "first", survey_answers=answers), target)
+    answers += [(5, "S", date(2024, 11, 1), form("1")), (6, "S", None, form("2"))]
+    grown = make_source(tmp_path / "grown", survey_answers=answers)
+    for _ in range(2):
+        assert_matches_sql(surveys.survey_latest_response_upsert(spark, grown, target), grown, CURRENT_RESPONSES)
+
+
+def test_the_export_notices_a_change_of_equal_size_and_a_change_back(spark, tmp_path, target):
+    answers = [(1, "S", None, form("1", q1=choices("a*"))), (2, "S", None, form("2", q1=choices("a", "b", "c*")))]
+    for flagged, width in (("1", 3), ("2", 5), ("1", 3)):
+        tables = {"surveys": [("S", None, QUESTIONS[:1])], "survey_staff": [(flagged, True)], "survey_answers": answers}
+        summary = surveys.survey_matrix_export_all(spark, make_source(tmp_path / "source", **tables), target)
+        assert summary.first().matrix_columns == width
+
+
+def test_a_matrix_has_as_many_columns_as_its_template_has_choices(spark, tmp_path):
+    answers = [(1, "S", None, form("1", q=choices("first*", *(f"c{n}" for n in range(4096)))))]
+    listed = [("S", None, [question("$.q", "q")])]
+    source = make_source(tmp_path, surveys=listed, survey_staff=[("1", True)], survey_answers=answers)
+    assert_rows(surveys.survey_matrix_export_all(spark, source), [("S", "written", 1, 4098, 1)])
+
+
+def test_the_picks_in_a_matrix_are_those_that_the_export_writes(spark, sample):
+    shown = surveys.survey_matrix_lost_picks(spark, sample).groupBy("survey_id").agg(F.sum("in_matrix")).collect()
+    written = {row["survey_id"]: row["picks"] for row in run_sql(sample, EXPORT_SUMMARY).to_pylist()}
+    assert any(written[survey] is None for survey, _ in shown)
+    assert all(picks == (written[survey] or 0) for survey, picks in shown)
