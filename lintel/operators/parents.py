@@ -1,12 +1,13 @@
 """Turn conflicting child-parent rows into a tree by giving every child its greatest parent."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.joins import lookup_join
+from lintel.sources.scratch import materialize_parts
 
 
 def greatest(column: str, collation: str | None = None) -> Column:
@@ -20,30 +21,29 @@ def greatest(column: str, collation: str | None = None) -> Column:
 def resolve_chain(
     rows: DataFrame,
     levels: Sequence[str],
-    attributes: Mapping[str, Sequence[Column]] | None = None,
+    attributes: Mapping[str, str] | None = None,
     collation: str | None = None,
+    how: str = "inner",
+    every_value: bool = False,
 ) -> DataFrame:
     """One row per value of the lowest level, with a single ancestor at each of the ``levels`` above it.
 
-    Each level chooses from the raw rows, regardless of what the level below chose. A chain that breaks
-    below the top level is dropped. ``attributes`` names further aggregates to take per value of a level.
+    Each level chooses from the raw rows, regardless of what the level below chose, and one scan serves them all.
+    A chain that breaks below the top level is dropped, or with ``how="left"`` ends in nulls. ``attributes`` names
+    a further column per level, of which the greatest value is taken, or with ``every_value`` a row for each.
     """
+    attributes = attributes or {}
+    one_value = F.array(F.struct(greatest("attribute", collation)))
+    values = F.collect_set(F.struct("attribute")) if every_value else one_value
+    children = _links(rows, levels, attributes).groupBy("level", "child")
+    return _join_levels(children.agg(greatest("parent", collation), values.alias("values")), levels, attributes, how)
 
-    def choose(child: str, parent: str) -> DataFrame:
-        groups = rows.where(F.col(child).isNotNull()).groupBy(child)
-        return groups.agg(greatest(parent, collation), *(attributes or {}).get(child, ()))
 
-    return _join_levels(rows, levels, choose)
-
-
-def majority_chain(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+def majority_chain(rows: DataFrame, levels: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``resolve_chain``, but each child takes the parent that most of its rows name, the greatest on a tie."""
-
-    def choose(child: str, parent: str) -> DataFrame:
-        votes = rows.where(F.col(child).isNotNull()).groupBy(child, parent).agg(F.count(parent).alias("votes"))
-        return votes.groupBy(child).agg(F.max(F.struct("votes", parent))[parent].alias(parent))
-
-    return _join_levels(rows, levels, choose)
+    votes = _links(rows, levels, {}).groupBy("level", "child", "parent").agg(F.count("parent").alias("votes"))
+    chosen = votes.groupBy("level", "child").agg(F.max(F.struct("votes", "parent"))["parent"].alias("parent"))
+    return _join_levels(chosen, levels, {}, how)
 
 
 def parent_support(rows: DataFrame, links: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -68,10 +68,23 @@ def parent_support(rows: DataFrame, links: Mapping[str, tuple[str, str]]) -> Dat
     )
 
 
-def _join_levels(rows: DataFrame, levels: Sequence[str], choose: Callable[[str, str], DataFrame]) -> DataFrame:
-    """Join each level's choices from the top down, so that the largest level takes part in only one join."""
-    top, *lower = reversed(list(pairwise(levels)))
-    resolved = choose(*top)
-    for child, parent in lower:
-        resolved = lookup_join(choose(child, parent), resolved, [parent], "inner", key_source=rows)
+def _links(rows: DataFrame, levels: Sequence[str], attributes: Mapping[str, str]) -> DataFrame:
+    """Per row and ``level`` at which it has a ``child``: the ``parent`` and the ``attribute`` that it gives it."""
+
+    def link(level: int, child: str, parent: str) -> Column:
+        attribute = F.col(attributes[child]) if child in attributes else F.lit(None).cast("string")
+        fields = {"level": F.lit(level), "child": F.col(child), "parent": F.col(parent), "attribute": attribute}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    links = [link(level, *pair) for level, pair in enumerate(pairwise(levels))]
+    return rows.select(F.inline(F.array(*links))).where(F.col("child").isNotNull())
+
+
+def _join_levels(chosen: DataFrame, levels: Sequence[str], attributes: Mapping[str, str], how: str) -> DataFrame:
+    """Store each level's choices, so that their sizes are known, and join them from the top down."""
+    resolved = None
+    for (child, parent), stored in reversed([*zip(pairwise(levels), materialize_parts(chosen, "level", len(levels)))]):
+        extra = [F.explode("values.attribute").alias(attributes[child])] if child in attributes else []
+        level = stored.select(F.col("child").alias(child), F.col("parent").alias(parent), *extra)
+        resolved = level if resolved is None else lookup_join(level, resolved, [parent], how)
     return resolved

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.operators.joins import lookup_join
-from lintel.operators.parents import majority_chain, parent_support
+from lintel.operators.parents import majority_chain, parent_support, resolve_chain
 from lintel.operators.rollups import along_path, with_share_of_parent
 from lintel.plans.hierarchy.mapping import LEVELS, area_names, read_mapping, repair, repair_each_row
 from lintel.plans.hierarchy.publish import Masters, area_label, flatten, placed_buildings, units_in
@@ -78,17 +78,20 @@ def overridden_values(mapping: DataFrame, masters: Masters) -> DataFrame:
 
 
 def outvoted_placements(mapping: DataFrame, masters: Masters) -> DataFrame:
-    """Buildings whose repaired parents differ from the majority's, with the lowest ``field`` at which they part."""
+    """Buildings whose repaired parents differ from the majority's, with the lowest ``field`` at which they part.
+
+    A null district means that this side's chain breaks, so that it would leave the building out of the hierarchy.
+    """
     parents = LEVELS[1:]
     repaired, voted = (
-        chain.select("centabldg", F.struct(*parents).alias(name))
-        for name, chain in {"repaired": repair(mapping), "majority": majority_chain(mapping, LEVELS)}.items()
+        chain(mapping, LEVELS, how="left").select("centabldg", F.struct(*parents).alias(name))
+        for name, chain in {"repaired": resolve_chain, "majority": majority_chain}.items()
     )
 
     def parting(field: str) -> Column:
         ours, theirs = F.col(f"repaired.{field}"), F.col(f"majority.{field}")
         values = F.struct(F.lit(field).alias("field"), ours.alias("repaired_value"), theirs.alias("majority_value"))
-        return F.when(ours != theirs, values)
+        return F.when(~ours.eqNullSafe(theirs), values)
 
     return (
         repaired.join(voted, "centabldg")

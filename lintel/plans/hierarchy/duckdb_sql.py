@@ -203,12 +203,17 @@ _MAJORITY = """(
     QUALIFY row_number() OVER (PARTITION BY {child} ORDER BY count({parent}) DESC, {parent} DESC) = 1)"""
 
 OUTVOTED_BUILDINGS = f"""
-WITH {MAPPING}, {REPAIR},
+WITH {MAPPING},
+repaired AS (
+    FROM (SELECT centabldg, max(centaest) AS centaest FROM mapping GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT centaest, max(hma_code) AS hma_code FROM mapping GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT hma_code, max(district) AS district FROM mapping GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT district, max(terr) AS terr FROM mapping GROUP BY ALL)),
 voted AS (
     FROM {_MAJORITY.format(child="centabldg", parent="centaest")}
-    NATURAL JOIN {_MAJORITY.format(child="centaest", parent="hma_code")}
-    NATURAL JOIN {_MAJORITY.format(child="hma_code", parent="district")}
-    NATURAL JOIN {_MAJORITY.format(child="district", parent="terr")}),
+    NATURAL LEFT JOIN {_MAJORITY.format(child="centaest", parent="hma_code")}
+    NATURAL LEFT JOIN {_MAJORITY.format(child="hma_code", parent="district")}
+    NATURAL LEFT JOIN {_MAJORITY.format(child="district", parent="terr")}),
 compared AS (
     SELECT centabldg, unnest(['centaest', 'hma_code', 'district', 'terr']) AS field,
            unnest([r.centaest, r.hma_code, r.district, r.terr]) AS repaired_value,
@@ -216,7 +221,8 @@ compared AS (
            r.district AS repaired_district, v.district AS majority_district, unnest(range(4)) AS height
     FROM repaired r JOIN voted v USING (centabldg))
 SELECT * EXCLUDE (height), (SELECT count(*) FROM units u WHERE rtrim(u.centabldg, ' ') = c.centabldg) AS unit_count
-FROM compared c WHERE repaired_value <> majority_value QUALIFY height = min(height) OVER (PARTITION BY centabldg)"""
+FROM compared c WHERE repaired_value IS DISTINCT FROM majority_value
+QUALIFY height = min(height) OVER (PARTITION BY centabldg)"""
 
 SHARED_ADDRESSES = f"""
 WITH {MAPPING}, {REPAIR}

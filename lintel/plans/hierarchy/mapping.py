@@ -57,7 +57,7 @@ def repair(mapping: DataFrame, collation: str | None = None) -> DataFrame:
     Where rows disagree, the greatest value wins: the building's estate and street, the estate's area code,
     the code's name and district, and the district's territory.
     """
-    attributes = {"centabldg": [greatest("street", collation)], "hma_code": [greatest("hma", collation)]}
+    attributes = {"centabldg": "street", "hma_code": "hma"}
     return resolve_chain(mapping, LEVELS, attributes, collation).select(*MAPPING_COLUMNS)
 
 
@@ -68,9 +68,8 @@ def area_names(mapping: DataFrame) -> DataFrame:
 
 def repair_each_row(mapping: DataFrame) -> DataFrame:
     """Every raw row with its own building and street under the repaired parents, once per name of its area."""
-    parents = repair(mapping).drop("street", "hma")
-    placed = lookup_join(mapping.select("centabldg", "street"), parents, ["centabldg"], "inner")
-    return lookup_join(placed, area_names(mapping), ["hma_code"], "inner", key_source=mapping).select(*MAPPING_COLUMNS)
+    parents = resolve_chain(mapping, LEVELS, {"hma_code": "hma"}, every_value=True)
+    return lookup_join(mapping.select("centabldg", "street"), parents, ["centabldg"], "inner").select(*MAPPING_COLUMNS)
 
 
 def building_districts(mapping: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from lintel.plans.surveys.matrix import build_matrix, stored_questions
 from lintel.plans.surveys.responses import VIEWING_SURVEY
 from lintel.sources.catalog import read_tables
 from lintel.sources.tables import Warehouse
-from tests.support import WITHOUT_BROADCASTS, settings
+from tests.support import WITHOUT_BROADCASTS, make_source, scan_counter, settings
 
 
 @pytest.fixture
@@ -93,3 +93,12 @@ def test_beyond_the_threshold_only_the_list_of_hot_keys_is_broadcast(spark, awkw
         plan = plan_of(job(spark, awkward))
     assert set(re.findall(r"BroadcastExchange .*\n\W*(\w+)", plan)) == {"LocalTableScan"}
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("job", [hierarchy.hierarchy_resolved_mapping, hierarchy.hierarchy_refresh])
+def test_a_large_mapping_is_read_three_times_at_most(spark, tmp_path, job):
+    source = make_source(tmp_path, building_hma=[("E", "B", "H", "A", "S", "D", "T")] * 10_000)
+    with settings(spark, WITHOUT_BROADCASTS):
+        rows_scanned = scan_counter(spark)
+        job(spark, source).collect()
+    assert 10_000 < rows_scanned() < 31_000
