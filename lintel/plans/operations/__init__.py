@@ -2,14 +2,27 @@
 
 from lintel.plans.operations.links import source_reference_audit
 from lintel.plans.operations.refresh import scheduled_refresh, scheduled_refresh_restart
-from lintel.plans.operations.transfers import clear_table, compact_table, export_table, import_query
+from lintel.plans.operations.transfers import (
+    append_table,
+    clear_database_table,
+    clear_table,
+    compact_table,
+    database_typed_append,
+    export_table,
+    import_query,
+    sync_mapping,
+)
 
 __all__ = [
+    "append_table",
+    "clear_database_table",
     "clear_table",
     "compact_table",
+    "database_typed_append",
     "export_table",
     "import_query",
     "scheduled_refresh",
     "scheduled_refresh_restart",
     "source_reference_audit",
+    "sync_mapping",
 ]

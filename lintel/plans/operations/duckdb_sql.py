@@ -18,3 +18,11 @@ RESUMED_RUN = f"""
 SELECT 'hierarchy_refresh' AS job, count(*) AS rows_published, 1 AS finished_in_attempt FROM ({UNIT_HIERARCHY})
 UNION ALL SELECT 'agent_score_feed', count(*), 2 FROM ({SCORING_FEED})
 UNION ALL SELECT 'weekly_ad_report', count(*), 2 FROM ({WEEKLY_REPORT})"""
+
+
+def utf16_length(text: str) -> str:
+    """An expression for the length of a text in UTF-16 code units, 0 for null."""
+    return rf"coalesce(length(regexp_replace({text}, '[\x{{10000}}-\x{{10FFFF}}]', 'xx', 'g')), 0)"
+
+
+FITTING_RECORDS = f"FROM agent_records WHERE {utf16_length('cuntcode')} <= 40 AND {utf16_length('agent_no')} <= 32"

@@ -14,11 +14,13 @@ from lintel.plans.videos.compliance import (
 )
 from lintel.plans.videos.corrections import correction_row_outcomes, video_correction, video_correction_rerun_safe
 from lintel.plans.videos.sheets import correction_conflicts, correction_duplicate_workbooks, workbook_ingest
+from lintel.plans.videos.updates import update_database_videos
 
 __all__ = [
     "correction_conflicts",
     "correction_duplicate_workbooks",
     "correction_row_outcomes",
+    "update_database_videos",
     "video_audit_sample",
     "video_compliance_audit",
     "video_correction",

@@ -8,13 +8,15 @@ from lintel.operators.constraints import Field
 from lintel.plans.hierarchy import load_mapping_export
 from lintel.plans.hierarchy.mapping import MAPPING_COLUMNS
 from lintel.plans.hierarchy.publish import REPAIRED_TABLE
-from lintel.plans.operations import clear_table, export_table, import_query
+from lintel.plans.operations import append_table, clear_table, export_table, import_query, sync_mapping
+from lintel.plans.videos import update_database_videos, video_correction
 from lintel.session import literal_frame
-from lintel.sources.catalog import read_table
+from lintel.sources.catalog import MissingColumnError, read_table
 from lintel.sources.database import Database
 from lintel.sources.delimited import read_delimited, write_delimited
 from lintel.sources.tables import Warehouse
-from tests.support import assert_rows
+from tests.builders import day, workbook
+from tests.support import assert_rows, make_source
 
 FIELDS = (Field("code", width=3), Field("amount", "smallint"))
 
@@ -103,3 +105,44 @@ def test_a_failed_reload_keeps_the_rows_and_the_definition(spark, database, amou
             database.replace_rows("t", amounts(bad), FIELDS)
     assert_rows(database.read_table(spark, "t", FIELDS), [("old", 1)])
     assert_rows(database.read_query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"), [("T",)])
+
+
+def test_a_query_is_loaded_by_position_and_refused_if_its_width_differs(spark, database, amounts):
+    database.create_table("t", amounts(("7", 1)))
+    loaded = import_query(spark, database, "SELECT * FROM t", "t", schema="number int, label string")
+    assert loaded.first().asDict() == {"number": 7, "label": "1"}
+    with pytest.raises(MissingColumnError):
+        sync_mapping(spark, database, "t", database, "mapping")
+    assert not database.has_table(spark, "mapping")
+
+
+def test_appended_records_are_measured_in_utf16_units(spark, database, tmp_path):
+    source = make_source(tmp_path, agent_records=[("😀" * size, "key", "A", None, None, day(0)) for size in (20, 21)])
+    for _ in range(2):
+        assert_rows(append_table(spark, source, "agent_records", database, "t").select("cuntcode"), [("😀" * 21,)])
+    assert_rows(database.read_query(spark, 'SELECT "cuntcode" FROM t'), [("😀" * 20,)] * 2)
+
+
+def test_an_update_by_key_tells_trailing_spaces_apart(spark, database, amounts):
+    database.append_rows("t", amounts(("a", 1), ("a ", 2), ("b", 3), (None, 4)), FIELDS)
+    with database.changes(spark) as pending:
+        pending.update("t", amounts(("a", None), ("b", 9), ("z", 0)), "code")
+    assert_rows(database.read_table(spark, "t", FIELDS), [("a", None), ("a ", 2), ("b", 9), (None, 4)])
+
+
+def test_database_videos_and_their_ledger_change_together_or_not_at_all(spark, database, tmp_path, target):
+    rows = [(f"V{n}", 1, 0, "c", "T", "D" * 40_000, day(0)) for n in (1, 2)]
+    books = [("a.xlsx", day(0), workbook(("7", "V1"))), ("bad.xlsx", day(0), b"")]
+    source = make_source(tmp_path / "source", menus=[(1, day(0).date())], videos=rows, correction_books=books)
+    stored = read_table(spark, source, "videos")
+    database.append_rows("videos", stored, [Field("video_id", width=9), *(Field(*each) for each in stored.dtypes[1:])])
+    database.create_table("menus", read_table(spark, source, "menus"))
+    database.execute(spark, """CREATE TABLE refusing ("file_name" VARCHAR(99) CHECK ("file_name" = ''))""")
+    with pytest.raises(Exception, match="check constraint"):
+        update_database_videos(spark, database, source, ledger="refusing")
+    assert [update_database_videos(spark, database, source).count() for _ in range(2)] == [1, 0]
+    corrected = video_correction(spark, source, target).drop("corrections_applied")
+    export_table(spark, target, "videos", database, "exported")
+    for table in ("videos", "exported"):
+        assert_rows(database.read_query(spark, f"SELECT * FROM {table}"), corrected)
+    assert_rows(database.read_query(spark, "SELECT * FROM applied_workbooks"), [("a.xlsx",)])

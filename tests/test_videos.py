@@ -184,3 +184,28 @@ def test_a_title_with_very_many_tags_is_completed_and_tidied_whole(spark, tmp_pa
     completed = videos.video_correction_rerun_safe(spark, source).first().video_title
     assert completed.split("|") == [tags(shown), tags([*range(20_000), "(b)", *range(20_000, 30_000)])]
     assert_rows(videos.video_stamp_cleanup(spark, source), [("V1", tags(shown) + "|", None, 20_000, 0)])
+
+
+def test_an_in_place_run_applies_only_new_files_and_new_rows_also_after_a_stop(spark, tmp_path):
+    def deliver(*books):
+        rows = [(name, day(0), content) for name, content in books]
+        video = ("V1", 1, 0, "c", "T", "D", day(0))
+        return make_source(tmp_path, menus=[(1, date(2024, 11, 1))], videos=[video], correction_books=rows)
+
+    first, longer = ("b.xlsx", workbook(("7", "V1"))), ("b.xlsx", workbook(("9", "V1"), ("7", "V1")))
+    folder = deliver(first)
+    videos.video_correction(spark, folder, folder)
+    unchanged = videos.video_correction(spark, deliver(first, ("empty.xlsx", b"")), folder)
+    assert unchanged.first().video_title == "T (物業編號: 7)"
+    with crash_before_publishing("videos"):
+        videos.video_correction(spark, deliver(longer), folder)
+    corrected = videos.video_correction(spark, deliver(longer, ("a.xlsx", workbook(("8", "V1")))), folder)
+    assert corrected.first().video_title == "T (物業編號: 7) (物業編號: 8) (物業編號: 9)"
+
+
+def test_only_outdated_notices_of_eligible_dated_videos_are_rewritten(spark, tmp_path):
+    stale = "\r\r拍攝日期: 2001-01-01\r廣告日期: 2001-01-02"
+    rows = [("V1", 1, 0, "c", "T", f"a{stale}b{NOTICE}", day(0)), ("V2", 1, 1, "c", "T", stale, day(0))]
+    rows += [("V3", 1, 0, "c", "T", stale, None), ("V4", 1, 0, "c", "T", "none", day(0))]
+    result = videos.video_notice_refresh(spark, make_source(tmp_path, menus=[(1, date(2024, 11, 1))], videos=rows))
+    assert_rows(result, [("V1", f"a{NOTICE}b{NOTICE}", 1), ("V2", stale, 0), ("V3", stale, 0), ("V4", "none", 0)])
