@@ -5,6 +5,7 @@ Monday. ``ads`` is a number of distinct advertisements, and ``hit_rate`` is hits
 whose building has no district form a null district, which is reported like any other.
 """
 
+from lintel.plans.advertising.comparison import compare_weeks, refresh_ad_activity, weekly_slicer_comparison
 from lintel.plans.advertising.estimates import approx_ad_counts, approx_ad_hit_quantiles, approx_busiest_buildings
 from lintel.plans.advertising.models import ad_hits_model, district_hits_forecast
 from lintel.plans.advertising.trends import (
@@ -32,7 +33,9 @@ __all__ = [
     "approx_ad_counts",
     "approx_ad_hit_quantiles",
     "approx_busiest_buildings",
+    "compare_weeks",
     "district_hits_forecast",
+    "refresh_ad_activity",
     "rolling_four_week_report",
     "sliced_ad_report",
     "top_ads_per_district_week",
@@ -46,4 +49,5 @@ __all__ = [
     "weekly_report_completeness",
     "weekly_report_late_refresh",
     "weekly_report_reconciliation",
+    "weekly_slicer_comparison",
 ]

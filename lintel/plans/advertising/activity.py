@@ -1,5 +1,10 @@
 """From raw hit reports to the grain that the weekly reports start from."""
 
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +17,24 @@ from lintel.sources.catalog import read_table
 
 DISTRICT_WEEK = ["district", "week_start"]
 
+# The values to keep, by column: ``district`` or any column of the reports.
+Slicers = Mapping[str, Sequence[str | None]]
+
+
+def passes(slicers: Slicers) -> Column:
+    """Whether a row has a chosen value in every slicer. Null passes only where it is chosen."""
+
+    def chosen(name: str, kept: Sequence[str | None]) -> Column:
+        named = F.col(name).isin([value for value in kept if value is not None])
+        return named | F.isnull(name) if None in kept else named
+
+    return reduce(and_, (chosen(*slicer) for slicer in slicers.items()), F.lit(True))
+
+
+def week_column(monday: date) -> str:
+    """The name of a week's column where weeks stand side by side."""
+    return f"w_{monday:%Y_%m_%d}"
+
 
 def deliveries(posts: DataFrame, *carried: Column | str) -> DataFrame:
     """The timed reports with their week, replays included. Those are exact copies, so few columns tell them apart."""
@@ -66,7 +89,16 @@ def read_districts(spark: SparkSession, source: str) -> DataFrame:
     return building_districts(read_mapping(spark, source))
 
 
-def read_ad_weeks(spark: SparkSession, source: str, keep: Column | None = None) -> DataFrame:
-    """``ad_weeks`` of a source folder. ``keep`` filters the raw reports at the scan."""
-    posts = read_table(spark, source, "posts")
-    return ad_weeks(located_reports(posts if keep is None else posts.where(keep), read_districts(spark, source)))
+def read_ad_weeks(
+    spark: SparkSession,
+    source: str,
+    keep: Column | None = None,
+    slicers: Slicers | None = None,
+    dimensions: Sequence[str] = (),
+) -> DataFrame:
+    """``ad_weeks`` of a source folder. ``keep``, and the ``slicers`` on their own columns, filter the scan."""
+    derived = {name: kept for name, kept in (slicers or {}).items() if name in (*DISTRICT_WEEK, "centabldg")}
+    stored = {name: kept for name, kept in (slicers or {}).items() if name not in derived}
+    posts = read_table(spark, source, "posts").where(passes(stored))
+    located = located_reports(posts if keep is None else posts.where(keep), read_districts(spark, source), *dimensions)
+    return ad_weeks(located.where(passes(derived)), *dimensions)

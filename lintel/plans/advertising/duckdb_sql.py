@@ -37,6 +37,23 @@ _WEEK_COLUMNS = ", ".join(
     for monday in (date(2024, 10, 7) + timedelta(weeks=offset) for offset in range(20))
 )
 
+SLICER_COMPARISON = f"""
+WITH {REPORTS},
+kept AS (
+    SELECT 'all' AS selection, * FROM located
+    UNION ALL SELECT 'online_homes', * FROM located WHERE segment IN ('sale', 'rent') AND channel IN ('web', 'app')
+    UNION ALL SELECT 'other_channels', * FROM located WHERE channel IN ('affiliate', 'kiosk') OR channel IS NULL),
+lines AS (
+    SELECT selection, false AS is_total, district, week_start, {MEASURES} FROM kept GROUP BY ALL
+    UNION ALL SELECT selection, true, NULL, week_start, {MEASURES} FROM kept GROUP BY ALL),
+cells AS (
+    SELECT w.selection, w.is_total, w.district, w.week_start,
+           unnest(['ads', 'hits', 'hit_rate', 'ads_change', 'hits_change', 'hit_rate_change']) AS measure,
+           unnest([w.ads, w.hits, w.hit_rate, w.ads - p.ads, w.hits - p.hits, w.hit_rate - p.hit_rate]) AS amount
+    FROM lines w LEFT JOIN lines p ON p.selection = w.selection AND p.is_total = w.is_total
+         AND p.district IS NOT DISTINCT FROM w.district AND p.week_start = w.week_start - 7)
+SELECT selection, is_total, district, measure, {_WEEK_COLUMNS} FROM cells GROUP BY ALL"""
+
 WEEKLY_PIVOT = f"""
 WITH {REPORTS},
 amounts AS (

@@ -1,6 +1,6 @@
 """The weekly district report, its refreshes, and its pivoted, sliced and drilled-down views."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from lintel.operators.rollups import along_path
 from lintel.operators.timeline import as_of
 from lintel.plans.advertising.activity import (
     DISTRICT_WEEK,
+    Slicers,
     ad_weeks,
     deliveries,
     located_reports,
@@ -22,6 +23,7 @@ from lintel.plans.advertising.activity import (
     read_districts,
     reports,
     week_before,
+    week_column,
     weekly_totals,
 )
 from lintel.plans.hierarchy.mapping import read_mapping, repair
@@ -42,9 +44,9 @@ def in_weeks(first_week: date, weeks: int) -> Column:
     return (F.col("ts") >= midnight(first_week)) & (F.col("ts") < midnight(first_week + timedelta(weeks=weeks)))
 
 
-def with_weekly_changes(totals: DataFrame) -> DataFrame:
-    """Add each measure's change since the previous calendar week; null if the district had no report then."""
-    changes = {f"{name}_change": F.col(name) - week_before(name, "district") for name in ("ads", "hits", "hit_rate")}
+def with_weekly_changes(totals: DataFrame, line: Sequence[str] = ("district",)) -> DataFrame:
+    """Add each measure's change since the previous calendar week; null if its ``line`` had no report then."""
+    changes = {f"{name}_change": F.col(name) - week_before(name, *line) for name in ("ads", "hits", "hit_rate")}
     return totals.withColumns(changes)
 
 
@@ -67,12 +69,15 @@ def read_unit_paths(spark: SparkSession, source: str) -> DataFrame:
     return hierarchy.select(unpadded("cuntcode"), *DRILL_PATH)
 
 
-def weekly_ad_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def weekly_ad_report(
+    spark: SparkSession, source: str, target: str | None = None, slicers: Slicers | None = None
+) -> DataFrame:
     """Publish advertisements, hits and hit rate per district and week, each with its change on the week before.
 
     A building counts in the greatest district of its mapping rows, so conflicting rows never count a hit twice.
+    ``slicers`` map ``district`` or a column of the reports to the values to keep.
     """
-    report = with_weekly_changes(weekly_totals(read_ad_weeks(spark, source)))
+    report = with_weekly_changes(weekly_totals(read_ad_weeks(spark, source, slicers=slicers)))
     return Warehouse(spark, target).table(REPORT_TABLE).replace(report)
 
 
@@ -96,38 +101,33 @@ def weekly_report_late_refresh(
     return join_null_safe(table.read(), before, DISTRICT_WEEK, "left").withColumn("action", action)
 
 
-def weekly_ad_pivot(spark: SparkSession, source: str, first_week: date = FIRST_WEEK, weeks: int = 20) -> DataFrame:
+def weekly_ad_pivot(
+    spark: SparkSession, source: str, first_week: date = FIRST_WEEK, weeks: int = 20, slicers: Slicers | None = None
+) -> DataFrame:
     """The report with one column per week, and per district a row of advertisements and one of hit rates.
 
     It covers ``weeks`` weeks from the Monday ``first_week``. A week in which a district had no report is null.
+    ``slicers`` map ``district`` or a column of the reports to the values to keep.
     """
     mondays = [first_week + timedelta(weeks=offset) for offset in range(weeks)]
     return (
-        weekly_totals(read_ad_weeks(spark, source, in_weeks(first_week, weeks)))
+        weekly_totals(read_ad_weeks(spark, source, in_weeks(first_week, weeks), slicers))
         .unpivot(DISTRICT_WEEK, ["ads", "hit_rate"], "measure", "value")
         .groupBy("district", "measure")
         .pivot("week_start", mondays)
         .max("value")
-        .toDF("district", "measure", *(f"w_{monday:%Y_%m_%d}" for monday in mondays))
+        .toDF("district", "measure", *map(week_column, mondays))
     )
 
 
-def sliced_ad_report(
-    spark: SparkSession, source: str, slicers: Mapping[str, Sequence[str]] = ONLINE_HOMES
-) -> DataFrame:
+def sliced_ad_report(spark: SparkSession, source: str, slicers: Slicers = ONLINE_HOMES) -> DataFrame:
     """The measures for the reports that pass the ``slicers``, with all subtotals of district, week and segment.
 
     A slicer maps ``district`` or a column of the reports to the values to keep. ``rolled_up`` has a bit for
     each dimension totalled over: 4 for district, 2 for week and 1 for segment.
     """
-    posts, derived = read_table(spark, source, "posts"), {*DISTRICT_WEEK, "centabldg"}
-    for column in sorted(slicers.keys() - derived):
-        posts = posts.where(F.col(column).isin(*slicers[column]))
-    located = located_reports(posts, read_districts(spark, source), "segment")
-    for column in sorted(slicers.keys() & derived):
-        located = located.where(F.col(column).isin(*slicers[column]))
     dimensions = [*DISTRICT_WEEK, "segment"]
-    cube = ad_weeks(located, "segment").cube(*dimensions)
+    cube = read_ad_weeks(spark, source, slicers=slicers, dimensions=["segment"]).cube(*dimensions)
     totals = cube.agg(F.grouping_id().cast("int").alias("rolled_up"), *measures(F.count_distinct("ad_id")))
     return totals.select("rolled_up", *dimensions, "ads", "hits", "hit_rate")
 
