@@ -4,9 +4,10 @@ Each job watches an *inbox* folder for Parquet files and updates stored tables a
 stream's checkpoint decides which files make up a batch, and every write carries the batch's id as its
 label, so a batch that is replayed after a failure completes its missing writes and repeats none. No job
 has a watermark: a row counts however late it is, and results do not depend on the order of arrival.
+What a job must remember lies in Spark's state store, so the cost of a batch does not grow with the history.
 """
 
-from lintel.streaming.advertising import follow_spells, follow_weekly_report, ingest_reports
+from lintel.streaming.advertising import follow_spells, follow_weekly_report, ingest_reports, read_spells
 from lintel.streaming.agents import follow_credits
 from lintel.streaming.hierarchy import follow_alerts
 from lintel.streaming.surveys import follow_tally
@@ -20,4 +21,5 @@ __all__ = [
     "follow_tally",
     "follow_weekly_report",
     "ingest_reports",
+    "read_spells",
 ]

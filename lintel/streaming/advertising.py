@@ -1,7 +1,7 @@
 """Streams of hit reports: exactly-once ingest, the weekly report and advertising spells.
 
-Each job first drops the reports that an earlier batch delivered. What is left is added to the stored results,
-so no batch reads earlier reports again.
+Each job first drops what an earlier batch delivered. What is left is added to the stored results, so no batch reads
+earlier reports again.
 """
 
 from datetime import timedelta
@@ -9,56 +9,38 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.operators.joins import join_null_safe
+from lintel.functions.text import unpadded
 from lintel.operators.timeline import merge_spans
-from lintel.plans.advertising.activity import (
-    DISTRICT_WEEK,
-    ad_weeks,
-    located_reports,
-    measures,
-    read_districts,
-    reports,
-)
+from lintel.plans.advertising.activity import DISTRICT_WEEK, deliveries, measures, read_districts
 from lintel.session import run_together
 from lintel.sources.scratch import materialize
-from lintel.sources.tables import Warehouse
-from lintel.streaming.replays import SeenIds
+from lintel.sources.tables import Table, Warehouse
 from lintel.streaming.runner import Pace, read_inbox, run_batches
+from lintel.streaming.state import enrich, first_arrivals
 
 LATE_AFTER = timedelta(hours=24)
 SPELL_GAP = timedelta(days=7)
-SPELL_KEY = ["cuntcode", "spell_start"]
-AD_WEEK = [*DISTRICT_WEEK, "ad_id"]
-# Spark does not prune the columns of a micro-batch, so a stream selects these and its others beforehand.
-REPORT_COLUMNS = ["report_id", "ad_id", "ts", "hits"]
-
-
-def weekly_gains(arrived: DataFrame, activity: DataFrame) -> DataFrame:
-    """Rows of the ``ads`` and ``hits`` that one batch's ``ad_weeks`` add to their districts and weeks.
-
-    ``activity`` has the ``ad_weeks`` of every batch so far, so an advertisement that occurs in it once is new.
-    """
-    batches = join_null_safe(activity, arrived, AD_WEEK, "left_semi").groupBy(*AD_WEEK).count()
-    new_ads = batches.select(*DISTRICT_WEEK, (F.col("count") == 1).cast("long").alias("ads"))
-    return new_ads.unionByName(arrived.select(*DISTRICT_WEEK, "hits"), allowMissingColumns=True)
+SPELLS_TABLE = "advertising_spells"
 
 
 def ingest_reports(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Store every report once, in a folder per day, and quarantine those without a time. Returns daily totals."""
-    warehouse = Warehouse(spark, target)
-    seen = SeenIds(warehouse, "ingested_report_ids", "report_id")
+    warehouse = Warehouse(spark, target, long_running=True)
     table, quarantine = warehouse.table("reports", partition_by="report_date"), warehouse.table("untimed_reports")
 
-    def apply(batch: DataFrame, label: str) -> None:
-        fresh = seen.first_arrivals(batch, label).distinct()
+    def add(to: Table, rows: DataFrame, label: str) -> None:
+        to.append(rows, label)
+        to.fold()
+
+    def apply(fresh: DataFrame, label: str) -> None:
         timed = fresh.where(F.col("ts").isNotNull()).withColumn("report_date", F.to_date("ts"))
         run_together(
             spark,
-            lambda: table.append(timed.hint("rebalance", "report_date"), label),
-            lambda: quarantine.append(fresh.where(F.col("ts").isNull()), label),
+            lambda: add(table, timed.repartition("report_date", F.shiftright("report_id", 20)), label),
+            lambda: add(quarantine, fresh.where(F.col("ts").isNull()), label),
         )
 
-    run_batches(read_inbox(spark, inbox, "posts", pace), warehouse, "ingest", pace, apply)
+    run_batches(first_arrivals(read_inbox(spark, inbox, "posts", pace)), warehouse, "ingest", pace, apply)
     return (
         table.read()
         .groupBy("report_date")
@@ -73,49 +55,55 @@ def ingest_reports(spark: SparkSession, inbox: str, target: str | None = None, p
 def follow_weekly_report(
     spark: SparkSession, inbox: str, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the exact weekly district measures current, by adding to them what is new in each batch."""
-    warehouse = Warehouse(spark, target)
-    districts = materialize(read_districts(spark, source))
-    seen = SeenIds(warehouse, "weekly_report_ids", "report_id")
-    activity = warehouse.table("live_ad_weeks", partition_by="week_start")
+    """Keep the exact weekly district measures current, by adding to them what is new in each batch.
+
+    A report states two facts: its own hits, and that its advertisement ran in that district and week. Each counts
+    the first time it arrives.
+    """
+    warehouse = Warehouse(spark, target, long_running=True)
     report = warehouse.table("live_weekly_totals")
 
-    def apply(batch: DataFrame, label: str) -> None:
-        located = located_reports(seen.first_arrivals(batch, label), districts)
-        activity.append(ad_weeks(located).hint("rebalance", "week_start"), label)
-        parts = weekly_gains(activity.read_load(label), activity.read_partitions(activity.partitions_of(label)))
+    def apply(facts: DataFrame, label: str) -> None:
+        parts = facts.drop("id")
         if report.exists():
             parts = parts.unionByName(report.read().drop("hit_rate"))
-        report.replace(parts.groupBy(*DISTRICT_WEEK).agg(*measures(F.sum("ads"))), label)
+        report.replace(parts.groupBy(*DISTRICT_WEEK).agg(*measures(F.sum("ads"))).coalesce(1), label)
 
-    arriving = read_inbox(spark, inbox, "posts", pace).select(*REPORT_COLUMNS, "centabldg")
-    run_batches(arriving, warehouse, "weekly", pace, apply)
+    delivered = deliveries(read_inbox(spark, inbox, "posts", pace), unpadded("centabldg"))
+    located = enrich(delivered, materialize(read_districts(spark, source)), "centabldg")
+    both = F.stack(F.lit(2), "report_id", F.lit(0), "hits", "ad_id", F.lit(1), F.lit(0).cast("long"))
+    facts = located.select(*DISTRICT_WEEK, both.alias("id", "ads", "hits"))
+    run_batches(first_arrivals(facts), warehouse, "weekly", pace, apply, only_write=report)
     return report.read()
 
 
 def follow_spells(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep each unit's spells: runs of reports at most seven days apart. A late report may join two of them.
 
-    A spell is current if it ended within seven days of the newest report of any unit.
+    A batch appends the spells of its own reports. They are joined with the earlier ones as the table is folded and
+    when the stream ends; while it runs, ``read_spells`` does that for a reader.
     """
-    warehouse = Warehouse(spark, target)
-    seen = SeenIds(warehouse, "spell_report_ids", "report_id")
-    spells, arrivals = warehouse.table("advertising_spells", key=SPELL_KEY), warehouse.table("arrived_spells")
-
-    def apply(batch: DataFrame, label: str) -> None:
-        coded = seen.first_arrivals(batch, label).where(F.col("cuntcode").isNotNull())
-        arrived = arrivals.replace(_spells(_daily_spans(reports(coded, "cuntcode", "ts"))), label)
-        if not spells.exists():
-            spells.upsert(arrived, label)
-            return
-        known = spells.read_matching(arrived.select("cuntcode"))
-        merged = _spells(arrived.unionByName(known))
-        spells.upsert(merged, label, deletes=known.join(merged, SPELL_KEY, "left_anti"))
-
-    arriving = read_inbox(spark, inbox, "posts", pace).select(*REPORT_COLUMNS, "cuntcode")
-    run_batches(arriving, warehouse, "spells", pace, apply)
-    newest = spells.read().agg(F.max("spell_end")).scalar()
-    return spells.read().withColumn("is_current", F.col("spell_end") + F.lit(SPELL_GAP) >= newest)
+    warehouse = Warehouse(spark, target, long_running=True)
+    spells = warehouse.table(SPELLS_TABLE)
+
+    def apply(fresh: DataFrame, label: str) -> None:
+        spells.append(_spells(_daily_spans(fresh)), label)
+        spells.fold(_spells)
+
+    coded = read_inbox(spark, inbox, "posts", pace).dropna(subset=["cuntcode", "ts"])
+    fresh = first_arrivals(coded.select("report_id", "cuntcode", "ts", F.zeroifnull("hits").alias("hits")))
+    run_batches(fresh, warehouse, "spells", pace, apply, only_write=spells)
+    return _with_currency(spells.replace(_spells(spells.read())))
+
+
+def read_spells(spark: SparkSession, target: str) -> DataFrame:
+    """The spells so far. One ``is_current`` if it ended within seven days of the newest report of any unit."""
+    return _with_currency(_spells(Warehouse(spark, target).table(SPELLS_TABLE).read()))
+
+
+def _with_currency(spells: DataFrame) -> DataFrame:
+    newest = spells.agg(F.max("spell_end")).scalar()
+    return spells.withColumn("is_current", F.col("spell_end") + F.lit(SPELL_GAP) >= newest)
 
 
 def _daily_spans(fresh: DataFrame) -> DataFrame:
@@ -129,4 +117,4 @@ def _daily_spans(fresh: DataFrame) -> DataFrame:
 
 
 def _spells(spans: DataFrame) -> DataFrame:
-    return merge_spans(spans, *SPELL_KEY, "spell_end", SPELL_GAP, "reports", "hits")
+    return merge_spans(spans, "cuntcode", "spell_start", "spell_end", SPELL_GAP, "reports", "hits")

@@ -33,16 +33,9 @@ def follow_credits(
     spark: SparkSession, records_inbox: str, posts_inbox: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the credits of advertised units current, whichever of a record and an advertisement comes first."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, long_running=True)
     table = warehouse.table("live_credits", key=CREDIT_KEY)
-
-    def apply(batch: DataFrame, label: str) -> None:
-        if table.has(label):
-            # The rows are stored already, but Spark only commits the state of a batch that is computed.
-            batch.write.format("noop").mode("append").save()
-        table.upsert(batch, label)
-
     records = read_inbox(spark, records_inbox, "agent_records", pace)
     changed = credit_rows(unit_standings(records, read_inbox(spark, posts_inbox, "posts", pace)))
-    run_batches(changed, warehouse, "credits", pace, apply)
+    run_batches(changed, warehouse, "credits", pace, table.upsert, only_write=table)
     return table.read()

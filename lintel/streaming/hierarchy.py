@@ -1,42 +1,60 @@
 """Alerts on mapping rows as they are entered."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from lintel.operators.joins import join_null_safe, lookup_join
-from lintel.operators.ranking import top_per_group
 from lintel.operators.rules import CHILD, rule_links
 from lintel.plans.hierarchy.mapping import RULES, normalize
 from lintel.sources.tables import Warehouse
 from lintel.streaming.runner import Pace, read_inbox, run_batches
 
 
-def first_entries(links: DataFrame) -> DataFrame:
-    """When each parent was first entered for each child."""
-    known = links.where(F.col("parent").isNotNull())
-    return known.groupBy(*CHILD, "parent").agg(F.min("entered_at").alias("entered_at"))
-
+def changed_alerts(links: DataFrame) -> DataFrame:
+    """From a stream of ``rule_links``, each child's alert whenever it appears or changes.
 
-def alerts_for(entries: DataFrame) -> DataFrame:
-    """The children with several parents in ``first_entries``, and when the second parent was entered."""
-    second = top_per_group(entries, CHILD, ["entered_at"], 2).where(F.col("place") == 2)
-    counts = entries.groupBy(*CHILD).agg(F.count("entered_at").alias("parents"))
-    return join_null_safe(second, counts, CHILD).select(*CHILD, "parents", F.col("entered_at").alias("offending_since"))
+    A child's state is when each of its parents was first entered. Tasks reduce their own links first, so a district
+    that most rows name sends only its few parents.
+    """
+    entries = links.where(F.col("parent").isNotNull()).select(
+        F.to_json(F.struct(*CHILD)).alias("child"), "parent", F.col("entered_at").cast("string")
+    )
+    children = entries.mapInPandas(_first_entries, entries.schema).groupBy("child")
+    alerts = children.applyInPandasWithState(
+        _revise_alert,
+        "child string, parents bigint, offending_since string",
+        "parents array<string>, times array<string>",
+        "update",
+        "NoTimeout",
+    )
+    named = alerts.withColumn("child", F.from_json("child", ", ".join(f"{name} string" for name in CHILD)))
+    return named.select("child.*", "parents", F.col("offending_since").cast("timestamp_ntz"))
 
 
 def follow_alerts(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep one alert per rule and child with several parents, revising only the children that a batch names."""
-    warehouse = Warehouse(spark, target)
-    links, alerts = warehouse.table("parent_entries"), warehouse.table("live_mapping_alerts", key=CHILD)
-
-    def apply(batch: DataFrame, label: str) -> None:
-        links.append(first_entries(rule_links(normalize(batch), RULES, "entered_at")), label)
-        named = links.read_load(label).select(*CHILD).distinct()
-        history = lookup_join(links.read(), named, CHILD, "left_semi", null_safe=True)
-        alerts.upsert(alerts_for(first_entries(history)), label)
-        if links.is_piled_up():
-            # Most batches name the same districts and areas again. Only the first entry of each link is needed.
-            links.replace(first_entries(links.read()))
-
-    run_batches(read_inbox(spark, inbox, "building_hma", pace), warehouse, "alerts", pace, apply)
+    warehouse = Warehouse(spark, target, long_running=True)
+    alerts = warehouse.table("live_mapping_alerts", key=CHILD)
+    links = rule_links(normalize(read_inbox(spark, inbox, "building_hma", pace)), RULES, "entered_at")
+    run_batches(changed_alerts(links), warehouse, "alerts", pace, alerts.upsert, only_write=alerts)
     return alerts.read()
+
+
+def _first_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for entries in batches:
+        yield entries.sort_values("entered_at").drop_duplicates(["child", "parent"])
+
+
+def _revise_alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = dict(zip(*state.get)) if state.exists else {}
+    first = dict(before)
+    for entries in batches:
+        for parent, time in zip(entries["parent"], entries["entered_at"]):
+            first[parent] = min(time, first.get(parent, time))
+    if first != before:
+        state.update((list(first), list(first.values())))
+        if len(first) > 1:
+            yield pd.DataFrame({"child": key, "parents": len(first), "offending_since": sorted(first.values())[1]})

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lintel.session import by_default, literal_frame
+from lintel.session import by_default, cached, literal_frame
 from lintel.sources.catalog import SCHEMAS
 from lintel.sources.files import Folder
-from lintel.sources.tables import Warehouse
+from lintel.sources.tables import Table, Warehouse
 
 # State that never expires would outgrow the executors' heap.
 STATE_ON_DISK = {
@@ -16,6 +16,8 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for a progress figure would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -33,14 +35,33 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataF
 
 
 def run_batches(
-    stream: DataFrame, warehouse: Warehouse, name: str, pace: Pace, apply: Callable[[DataFrame, str], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    pace: Pace,
+    apply: Callable[[DataFrame, str], None],
+    only_write: Table | None = None,
 ) -> None:
-    """Call ``apply`` with the new or updated rows and the label of each micro-batch, until the stream ends."""
+    """Call ``apply`` with the new or updated rows and the label of each micro-batch, until the stream ends.
+
+    Computing a batch is what commits its state, so that must happen exactly once, even if its rows are stored already.
+    The batch is therefore cached, unless ``apply`` uses it for a single load into the table ``only_write``.
+    """
+
+    def work_off(batch: DataFrame, number: int) -> None:
+        label = f"{name}-{number}"
+        if only_write and not only_write.has(label):
+            apply(batch, label)
+            return
+        with cached(batch):
+            batch.count()
+            apply(batch, label)
+
     checkpoint = f"{warehouse.path}/checkpoints/{name}"
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: apply(batch, f"{name}-{batch_id}"))
+        .foreachBatch(work_off)
         .trigger(**({"processingTime": pace.interval} if pace.interval else {"availableNow": True}))
     )
     with by_default(stream.sparkSession, STATE_ON_DISK):

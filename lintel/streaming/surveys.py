@@ -1,62 +1,90 @@
 """Live choice counts while surveys are open."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from lintel.plans.surveys.responses import (
-    RESPONDENT_KEY,
-    document_fault,
-    latest_ballots,
-    parse_submissions,
-    responses,
-    with_questions,
-)
+from lintel.plans.surveys.responses import RESPONDENT_KEY, ballot_of, document_fault, parse_submissions
 from lintel.plans.surveys.tallies import CHOICE, votes
-from lintel.session import cached, run_together
-from lintel.sources.catalog import read_table
+from lintel.session import run_together
+from lintel.sources.catalog import SCHEMAS, read_table
 from lintel.sources.tables import Warehouse
 from lintel.streaming.runner import Pace, read_inbox, run_batches
+from lintel.streaming.state import enrich
 
+BALLOT = "survey_id string, ballot array<struct<question_num: string, offered: array<string>, picks: array<string>>>"
+# Rows that are not responses pass through under keys that start with this.
+NOBODY = "-"
 
-def superseding(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived ballots that are newer than their respondent's stored one, which they carry as ``replaced``."""
-    age = F.struct("create_date", "answer_id")
-    earlier = stored.select(*RESPONDENT_KEY, age.alias("age"), F.col("ballot").alias("replaced"))
-    compared = arrived.join(earlier, RESPONDENT_KEY, "left")
-    return compared.where(F.col("age").isNull() | (age > F.col("age"))).drop("age")
 
+def ballot_changes(forms: DataFrame, surveys: DataFrame) -> DataFrame:
+    """From a stream of forms, parsed once: ballots to add (``sign`` 1), to take back (-1), and rejects (0), as JSON.
 
-def tally_changes(ballots: DataFrame) -> DataFrame:
-    """What superseding ballots add to the counts, and what the ballots they replace take away."""
-    both = F.stack(F.lit(2), "ballot", F.lit(1), "replaced", F.lit(-1)).alias("ballot", "sign")
-    signed = votes(ballots.select("survey_id", both), "sign")
-    picked = F.col("sign") * F.col("is_picked").cast("int")
-    return signed.select(*CHOICE, F.col("sign").alias("offered"), picked.alias("picked"))
+    A respondent's state is their newest ballot. Tasks drop their own superseded forms before the shuffle.
+    """
+    parsed = enrich(parse_submissions(forms), surveys, "survey_id").withColumn("status", document_fault())
+    is_response = F.col("status").isNull()
+    nobody = F.concat(F.lit(NOBODY), F.spark_partition_id())
+    ballot = F.to_json(F.struct("survey_id", ballot_of().alias("ballot")))
+    entries = parsed.where(~is_response | F.col("questions").isNotNull()).select(
+        F.when(is_response, F.to_json(F.struct(*RESPONDENT_KEY))).otherwise(nobody).alias("voter"),
+        F.coalesce(F.unix_date("create_date"), F.lit(-(2**31))).alias("day"),
+        "answer_id",
+        F.when(is_response, ballot).otherwise(F.to_json(F.struct(*forms.columns, "status"))).alias("content"),
+    )
+    voters = entries.mapInPandas(_newest_entries, entries.schema).groupBy("voter")
+    state = "day int, answer_id bigint, content string"
+    return voters.applyInPandasWithState(_replace_ballot, "content string, sign int", state, "update", "NoTimeout")
 
 
 def follow_tally(
     spark: SparkSession, inbox: str, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the counts per choice over each respondent's newest form, and quarantine what is not a response."""
-    warehouse, surveys = Warehouse(spark, target), read_table(spark, source, "surveys")
-    ballots, tally = warehouse.table("live_ballots", key=RESPONDENT_KEY), warehouse.table("live_tally")
-
-    def count(batch: DataFrame, label: str) -> None:
-        with cached(latest_ballots(with_questions(responses(batch), surveys))) as arrived:
-            stored = ballots.read_matching(arrived.select(*RESPONDENT_KEY)) if ballots.exists() else arrived.limit(0)
-            ballots.upsert(superseding(arrived, stored), label)
-        changes = tally_changes(ballots.read_load(label))
+    warehouse = Warehouse(spark, target, long_running=True)
+    tally, rejects = warehouse.table("live_tally"), warehouse.table("live_tally_rejects")
+
+    def count(changes: DataFrame, label: str) -> None:
+        signed = votes(_unpacked(changes.where(F.col("sign") != 0), BALLOT), "sign")
+        picked = F.col("sign") * F.col("is_picked").cast("int")
+        parts = signed.select(*CHOICE, F.col("sign").alias("offered"), picked.alias("picked"))
         if tally.exists():
-            changes = changes.unionByName(tally.read())
-        counts = changes.groupBy(*CHOICE).agg(F.sum("offered").alias("offered"), F.sum("picked").alias("picked"))
+            parts = parts.unionByName(tally.read())
+        counts = parts.groupBy(*CHOICE).agg(F.sum("offered").alias("offered"), F.sum("picked").alias("picked"))
         tally.replace(counts.where(F.col("offered") > 0), label)
 
-    def quarantine(batch: DataFrame, label: str) -> None:
-        checked = parse_submissions(batch).select(*batch.columns, document_fault().alias("status"))
-        warehouse.table("live_tally_rejects").append(checked.where(F.col("status").isNotNull()), label)
+    def quarantine(changes: DataFrame, label: str) -> None:
+        refused = _unpacked(changes.where(F.col("sign") == 0), f"{SCHEMAS['survey_answers']}, status string")
+        rejects.append(refused.drop("sign"), label)
+        rejects.fold()
 
-    def apply(batch: DataFrame, label: str) -> None:
-        run_together(spark, lambda: count(batch, label), lambda: quarantine(batch, label))
+    def apply(changes: DataFrame, label: str) -> None:
+        run_together(spark, lambda: count(changes, label), lambda: quarantine(changes, label))
 
-    run_batches(read_inbox(spark, inbox, "survey_answers", pace), warehouse, "tally", pace, apply)
+    changed = ballot_changes(read_inbox(spark, inbox, "survey_answers", pace), read_table(spark, source, "surveys"))
+    run_batches(changed, warehouse, "tally", pace, apply)
     return tally.read()
+
+
+def _unpacked(changes: DataFrame, schema: str) -> DataFrame:
+    return changes.select(F.from_json("content", schema).alias("row"), "sign").select("row.*", "sign")
+
+
+def _newest_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for entries in batches:
+        entries = entries.sort_values(["day", "answer_id"])
+        yield entries[entries["voter"].str.startswith(NOBODY) | ~entries.duplicated("voter", keep="last")]
+
+
+def _replace_ballot(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if key[0].startswith(NOBODY):
+        yield from (entries[["content"]].assign(sign=0) for entries in batches)
+        return
+    newest = max(max(zip(entries["day"], entries["answer_id"], entries["content"])) for entries in batches)
+    replaced = [state.get] if state.exists else []
+    if all(newest[:2] > held[:2] for held in replaced):
+        state.update(newest)
+        yield pd.DataFrame([(newest[2], 1), *((held[2], -1) for held in replaced)], columns=["content", "sign"])

@@ -3,12 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.plans.videos.corrections import VIDEO_COLUMNS, read_assessed, stamp_every_listing
-from lintel.plans.videos.sheets import SHEET, Sheets
-from lintel.session import cached, run_together
+from lintel.functions.stamps import title_tag
+from lintel.plans.videos.corrections import VIDEO_COLUMNS, read_assessed, with_stamps
+from lintel.plans.videos.sheets import SHEET, is_complete, with_named_cells
+from lintel.session import run_together
 from lintel.sources.tables import Warehouse
 from lintel.sources.workbooks import decode_sheets, watch_workbook_folder
 from lintel.streaming.runner import Pace, read_inbox, run_batches
+from lintel.streaming.state import enrich
+
+
+def workbook_news(books: DataFrame, eligible: DataFrame, sheet: str) -> DataFrame:
+    """From a stream of workbooks, rows of three kinds: a video, a ``reject``, or the name of an ``arrived`` file.
+
+    A video's state is its ``listings`` so far. That is a set, so a file that is delivered again adds nothing, and
+    no workbook is shuffled to find that out.
+    """
+    rows = with_named_cells(decode_sheets(books, sheet))
+    problem = F.coalesce("problem", F.lit("incomplete")).alias("problem")
+    facts = rows.select(
+        F.when(is_complete(), F.rtrim("video_id")).alias("video_key"),
+        F.when(is_complete(), F.struct("file_name", "row_no", title_tag("ad_no").alias("tag"))).alias("listing"),
+        F.when(~is_complete(), F.struct("file_name", "row_no", "cells", problem)).alias("reject"),
+    )
+    facts = enrich(facts, eligible.select("video_key", "eligible").distinct(), "video_key")
+    facts = facts.where(F.col("eligible") | F.col("video_key").isNull())
+    facts = facts.unionByName(books.select(F.col("file_name").alias("arrived")), allowMissingColumns=True)
+    return facts.groupBy("video_key", "reject", "arrived").agg(F.sort_array(F.collect_set("listing")).alias("listings"))
 
 
 def follow_corrections(
@@ -26,36 +47,29 @@ def follow_corrections(
     follow the order of file names, not of arrival. So a video that a batch lists is stamped afresh, from its
     text at the start of the stream and all its corrections so far.
     """
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, long_running=True)
     originals = warehouse.table("original_videos").replace(read_assessed(spark, source), "start")
-    videos = warehouse.table("live_videos", key=["video_id"])
+    videos, eligible = warehouse.table("live_videos", key=["video_id"]), originals.where("eligible")
     videos.upsert(originals.select(*VIDEO_COLUMNS, F.lit(0).cast("long").alias("corrections_applied")), "start")
-    files, corrections = warehouse.table("applied_workbooks"), warehouse.table("applied_corrections")
-    quarantine = warehouse.table("live_video_rejects")
-
-    def restamp(label: str) -> None:
-        listed = corrections.read_load(label).select("video_key").distinct()
-        touched = originals.where("eligible").join(listed, "video_key", "left_semi")
-        videos.upsert(stamp_every_listing(touched, corrections.read()), label)
-
-    def apply(batch: DataFrame, label: str) -> None:
-        books = batch.dropDuplicates(["file_name"])
-        if files.exists():
-            books = books.join(files.read(), "file_name", "left_anti")
-        with cached(decode_sheets(books, sheet)) as decoded:
-            sheets = Sheets(decoded)
-            corrections.append(sheets.corrections(), label)
-            run_together(spark, lambda: restamp(label), lambda: quarantine.append(sheets.rejects(), label))
-            # Recorded last: until then, a replay of this batch still sees its files as new.
-            files.append(books.select("file_name").join(sheets.bad_files(), "file_name", "left_anti"), label)
-        for history in (files, corrections):
-            if history.is_piled_up():
-                history.compact()
+    files = warehouse.table("applied_workbooks", key=["file_name"])
+    quarantine = warehouse.table("live_video_rejects", key=["file_name", "row_no"])
+
+    def apply(news: DataFrame, label: str) -> None:
+        stamps = {"count": F.size("listings").cast("long"), "tags": F.array_join("listings.tag", "")}
+        listed = eligible.join(news.withColumns(stamps), "video_key")
+        rejects = news.where(F.col("reject").isNotNull()).select("reject.*")
+        arrived = news.select(F.col("arrived").alias("file_name")).dropna()
+        run_together(
+            spark,
+            lambda: videos.upsert(with_stamps(listed), label),
+            lambda: quarantine.upsert(rejects, label),
+            lambda: files.upsert(arrived.join(rejects.where("row_no IS NULL"), "file_name", "left_anti"), label),
+        )
 
     if xlsx_files:
         arriving = watch_workbook_folder(spark, inbox, pace.files_per_batch)
     else:
         arriving = read_inbox(spark, inbox, "correction_books", pace)
-    run_batches(arriving, warehouse, "corrections", pace, apply)
+    run_batches(workbook_news(arriving, eligible, sheet), warehouse, "corrections", pace, apply)
     corrected = videos.read().where(F.col("corrections_applied") > 0)
     return corrected.select("video_id", "video_title", "video_description", "corrections_applied")
