@@ -72,7 +72,8 @@ def test_held_out_layouts(spark, model):
 
 def test_markup_references_and_white_space():
     page = """<title>No</title><style>p {}</style><script>var a = "</p>";</script><p>Fish &amp;\n\t<b>chi</b>ps&#33;
-        <!-- no --><p>caf&eacute;<br>next<span hidden>no</span><div style="display: none">no</div><![x]><li>one<li>two"""
+        <!-- no --><p>caf&eacute;<br>next<span hidden>no</span><div style="display: none">no</div>
+        <![x]><li>one<li>two"""
     assert [text for text in parse_pages([page]).texts if text] == ["Fish & chips!", "café", "next", "one", "two"]
 
 

@@ -11,7 +11,7 @@ from lintel.llm.mixing import mix, plan_mix, source_targets
 from lintel.llm.queries import MIX, source_mix
 from lintel.session import literal_frame
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows, tuples
+from tests.support import assert_matches_sql, tuples
 
 
 def targets(spark, sizes: dict, weights, factor: float) -> dict:
