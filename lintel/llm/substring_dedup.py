@@ -169,7 +169,8 @@ def _wave_spans(texts: DataFrame, route: Route, wave: int, common: Broadcast) ->
         stop = rows["offset"] + rows["windows"] + route.width - 1
         return pa.table({"doc_id": rows["doc_id"], "variant": rows["variant"], "start": rows["offset"], "stop": stop})
 
-    under_way = texts.mapInArrow(deal, PARCELS)
+    # What a block settles depends on which rows share it, so a retried task must see them in the same order.
+    under_way = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(deal, PARCELS)
     for hop in range(1, route.hops):
         under_way = under_way.groupBy("shard").applyInArrow(forward(hop), PARCELS)
     return under_way.repartition(_tasks(texts, route), "shard").groupBy("shard").applyInArrow(finish, SPANS)
