@@ -24,6 +24,9 @@ from lintel.sources.scratch import materialize
 
 # Equal vectors share a node. ``ids`` lists the rows of all nodes, and ``members`` says how many each node has.
 INDEX = "dimensions int, shard int, vectors binary, ids binary, members binary, edges binary, entries binary"
+# Every query visits every shard, so shards grow with the square root of the table, as far as a task's memory allows.
+SHARD_ROWS = range(4096, 65536)
+BLOCK_ROWS = 4096
 MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 # Given a shard and its vectors, a function from query vectors to a row of candidate nodes for each.
@@ -31,12 +34,12 @@ Searcher = Callable[[dict, np.ndarray], Callable[[np.ndarray], np.ndarray]]
 
 
 def build_index(
-    vectors: DataFrame, shard_rows: int = 4096, degree: int = 32, width: int = 48, slack: float = 1.2
+    vectors: DataFrame, shard_rows: int | None = None, degree: int = 32, width: int = 48, slack: float = 1.2
 ) -> DataFrame:
     """Index every usable row. The result has one row per shard and can be stored like any table.
 
     ``degree`` is the most edges of a node, ``width`` the beam of the searches that propose them, and ``slack``
-    relaxes the pruning.
+    relaxes the pruning. Without ``shard_rows``, the size of the shards follows from that of the table.
     """
 
     def build(rows: pa.Table) -> pa.Table:
@@ -51,17 +54,21 @@ def build_index(
     return materialize(rows.repartitionById(shards, "shard").groupBy("shard", "dimensions").applyInArrow(build, INDEX))
 
 
-def search(index: DataFrame, queries: DataFrame, count: int, width: int = 128, block_rows: int = 4096) -> DataFrame:
-    """Each query's ``count`` nearest rows found by a beam of ``width`` in every shard, or all if there are fewer.
+def search(
+    index: DataFrame, queries: DataFrame, count: int, effort: float = 2.0, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Each query's ``count`` nearest rows found by a beam search in every shard, or all if there are fewer.
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the original vectors in double
-    precision. Ties go to the smaller id.
+    precision. Ties go to the smaller id. The beam is ``effort`` times the square root of a shard's size, which holds
+    recall steady as shards grow.
     """
 
     def along_graph(shard: dict, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         edges = np.frombuffer(shard["edges"], np.int32).reshape(len(vectors), -1)
         points, graph = as_points(vectors), Graph(edges, np.frombuffer(shard["entries"], np.int32))
-        return lambda asked: beam_search(points, graph, directions(asked), max(width, count + 1))[0]
+        width = max(round(effort * math.sqrt(max(len(vectors), SHARD_ROWS.start))), count + 1)
+        return lambda asked: beam_search(points, graph, directions(asked), width)[0]
 
     return _search(index, queries, count, block_rows, along_graph)
 
@@ -72,17 +79,18 @@ def measure_recall(index: DataFrame, queries: DataFrame, found: DataFrame, count
     def everywhere(_: dict, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         return lambda asked: np.argsort(-(asked @ vectors.T))[:, : 2 * count + 1]
 
-    exact = _search(index, queries, count, 4096, everywhere)
+    exact = _search(index, queries, count, BLOCK_ROWS, everywhere)
     hits = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
     return hits.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
-def _deal(vectors: DataFrame, part: str, size: int) -> tuple[DataFrame, int]:
+def _deal(vectors: DataFrame, part: str, size: int | None) -> tuple[DataFrame, int]:
     """The usable rows with the number of their ``part``, and how many parts of about ``size`` rows there are."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    parts = rows.count() // size + 1
+    total = rows.count()
+    parts = total // (size or min(max(16 * math.isqrt(total), SHARD_ROWS.start), SHARD_ROWS.stop)) + 1
     number = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
     return rows.withColumns({"dimensions": F.size("embedding"), part: number.cast("int")}), parts
 
