@@ -19,7 +19,7 @@ HTML_BYTES_AT_ONCE = 1 << 20
 
 
 def fit_extractor(
-    labelled: DataFrame, max_pages: int = 2000, nodes_per_page: int = 32, trees: int = 100, depth: int = 6
+    labelled: DataFrame, max_pages: int = 2000, nodes_per_page: int = 32, trees: int = 120, depth: int = 6
 ) -> BoostedTrees:
     """Learn which nodes hold main text from at most ``max_pages`` pages, and at most ``nodes_per_page`` of each.
 

@@ -29,11 +29,12 @@ def node_features(nodes: Nodes) -> np.ndarray:
     root = np.flatnonzero(nodes.depth == 0)[nodes.page]
     share = prose / np.maximum(prose[root], 1)
     headlines = subtree_sums(nodes, is_family["headline"] & (nodes.characters > nodes.linked))
+    mass = _mass(nodes)
     density = _density(nodes, prose, share)
     columns = [nodes.characters > 0, nodes.depth, *is_family.values(), *has_cue.values(), *density]
-    columns += _markup(nodes, is_family, has_cue, share, headlines)
+    columns += _markup(nodes, is_family, has_cue, (headlines > 0) & (share > 0.3), mass)
     columns += _siblings(nodes, prose, density[0])
-    columns += _placement(nodes, root, prose, headlines)
+    columns += _placement(nodes, root, prose, headlines, mass)
     for above in (nodes.parent, nodes.parent[nodes.parent]):
         columns += [nodes.family[above], *(column[above] for column in density[:5])]
     return np.array(columns, np.float32)
@@ -56,21 +57,22 @@ def _density(nodes: Nodes, prose: np.ndarray, share: np.ndarray) -> list[np.ndar
     ]
 
 
-def _markup(nodes: Nodes, is_family: dict, has_cue: dict, share: np.ndarray, headlines: np.ndarray) -> list[np.ndarray]:
+def _markup(nodes: Nodes, is_family: dict, has_cue: dict, is_story: np.ndarray, mass: np.ndarray) -> list[np.ndarray]:
     """Signs of furniture on, above and below a node. A wrapper around the article is no furniture, however named."""
     is_element = nodes.characters == 0
     signs = [is_family[name] & is_element for name in FURNITURE_FAMILIES]
     signs += [flags for name, flags in has_cue.items() if name != "content"]
     holders = [is_family["article"] & is_element, is_family["main"] & is_element, has_cue["content"]]
-    wraps = (headlines > 0) & (share > 0.3) | (subtree_sums(nodes, holders[1]) > 0)
+    wraps = is_story | (subtree_sums(nodes, holders[1]) > 0)
     is_furniture = np.any(signs, axis=0) & ~wraps
     within = path_counts(nodes, is_furniture)
+    beside_core = path_counts(nodes, is_furniture & (subtree_sums(nodes, mass == 1) == 0))
     unclaimed = subtree_sums(nodes, (nodes.characters - nodes.linked) * (within == 0))
     inherited = [path_counts(nodes, flags & ~wraps) for flags in signs]
     inherited += [path_counts(nodes, flags) for flags in holders]
     below = [subtree_sums(nodes, flags & (within == 0)) for flags in holders]
     on_page = [counts[nodes.depth == 0][nodes.page] for counts in below]
-    return [is_furniture, within, unclaimed, *inherited, *below, *on_page]
+    return [is_furniture, is_furniture[nodes.parent], within, beside_core, unclaimed, *inherited, *below, *on_page]
 
 
 def _siblings(nodes: Nodes, prose: np.ndarray, link_share: np.ndarray) -> list[np.ndarray]:
@@ -88,15 +90,22 @@ def _siblings(nodes: Nodes, prose: np.ndarray, link_share: np.ndarray) -> list[n
     return [count, place, count - place, np.bincount(kinds)[kinds] / count, of_parent, *beside]
 
 
-def _placement(nodes: Nodes, root: np.ndarray, prose: np.ndarray, headlines: np.ndarray) -> list[np.ndarray]:
-    """Where a node stands in relation to the headline and to the core, the element with most text right in it."""
-    index, own = np.arange(len(root)), nodes.characters - nodes.linked
+def _mass(nodes: Nodes) -> np.ndarray:
+    """The text right in an element or in its own paragraphs, relative to the page's *core*, which has the most."""
     in_paragraph = nodes.family == list(FAMILIES).index("paragraph")
-    mass = np.bincount(np.where(in_paragraph, nodes.parent[nodes.parent], nodes.parent), own, len(root))
-    most = np.maximum(np.maximum.reduceat(mass, np.flatnonzero(nodes.depth == 0)), 1)[nodes.page]
+    holder = np.where(in_paragraph, nodes.parent[nodes.parent], nodes.parent)
+    mass = np.bincount(holder, nodes.characters - nodes.linked, len(holder))
+    return mass / np.maximum(np.maximum.reduceat(mass, np.flatnonzero(nodes.depth == 0)), 1)[nodes.page]
+
+
+def _placement(
+    nodes: Nodes, root: np.ndarray, prose: np.ndarray, headlines: np.ndarray, mass: np.ndarray
+) -> list[np.ndarray]:
+    """Where a node stands in relation to the headline and to the core."""
+    own = nodes.characters - nodes.linked
     earlier = np.cumsum(own) - own
-    columns = [mass / most, (earlier - earlier[root]) / np.maximum(prose[root], 1), path_counts(nodes, mass == most)]
-    for landmark in (headlines > 0, subtree_sums(nodes, mass == most) > 0):
+    columns = [mass, (earlier - earlier[root]) / np.maximum(prose[root], 1), path_counts(nodes, mass == 1)]
+    for landmark in (headlines > 0, subtree_sums(nodes, mass == 1) > 0):
         passed = np.cumsum(landmark)
         shared = path_counts(nodes, landmark)
         total = subtree_sums(nodes, landmark)[root]

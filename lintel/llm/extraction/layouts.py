@@ -19,7 +19,7 @@ NEUTRAL_NAMES = ("wrap", "row", "col", "box", "inner", "x1", "c-4f", "container"
 MISLEADING_NAMES = ("has-sidebar", "with-ads", "comments-open", "menu-closed", "under-header", "content-sidebar-wrap")
 
 
-def labelled_layouts(spark: SparkSession, pages: int = 1500, seed: int = 0) -> DataFrame:
+def labelled_layouts(spark: SparkSession, pages: int = 2000, seed: int = 0) -> DataFrame:
     """So many composed pages in the column ``html``, labelled as ``fit_extractor`` expects."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,13 +44,16 @@ class Layout(random.Random):
         story = self._some(0.15, self._menu, self._advert, self._notice) + story
         columns = [self._wrapper(story), *(self._sidebar() for _ in range(self.choice([0, 0, 1, 1, 2])))]
         self.shuffle(columns)
-        if not self._semantic and self._chance(0.15):
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
-        else:
-            middle = self._wrapper("".join(columns))
         top = self._some(0.6, self._header, self._menu) + self._some(0.35, self._notice, self._advert)
         bottom = self._some(0.9, self._footer) + self._some(0.2, self._notice)
-        return f"<html><body>{self._wrapper(top + middle + bottom, self._chance(0.05) * 'form')}</body></html>"
+        if not self._semantic and self._chance(0.25):
+            if self._chance(0.5):
+                top, bottom = self._links(1, 2), self._blurb()
+            rows = ("".join(f"<td>{cell}</td>" for cell in cells) for cells in ([top], columns, [bottom]))
+            body = "<table><tr>" + "</tr><tr>".join(rows) + "</tr></table>"
+        else:
+            body = top + self._wrapper("".join(columns)) + bottom
+        return f"<html><body>{self._wrapper(body, self._chance(0.05) * 'form')}</body></html>"
 
     def _story(self) -> str:
         kinds = [self._paragraph, self._subheading, self._list, self._quote, self._table, self._figure, self._inset]
@@ -101,7 +104,7 @@ class Layout(random.Random):
     def _inset(self) -> str:
         """Furniture in the midst of the text. It cannot be told from the text unless its markup gives it away."""
         habit, self._named = self._named, 1
-        inset = self.choice([self._advert, self._advert, self._related, self._form, self._notice, self._sidebar])()
+        inset = self.choice([self._advert, self._remark, self._related, self._form, self._notice, self._sidebar])()
         self._named = habit
         return inset
 
@@ -130,6 +133,10 @@ class Layout(random.Random):
     def _advert(self) -> str:
         return self._furniture("advert", self.choice(["{}", "{}", "<a>{}</a>"]).format(self._blurb()))
 
+    def _remark(self) -> str:
+        kind = self.choice(["advert", "notice", "related", "form", "comment"])
+        return self._box(kind, self._prose(self._wordiness), "p", f' {LABEL}="0"')
+
     def _related(self) -> str:
         return self._furniture("related", self._subheading() * self._chance(0.6) + self._teasers())
 
@@ -179,13 +186,15 @@ class Layout(random.Random):
         return f"<{tag}>{inner}</{tag}>" if tag else inner
 
     def _furniture(self, kind: str, inner: str) -> str:
+        if "<" not in inner and self._chance(0.4):
+            return self._box(kind, inner, "p", f' {LABEL}="0"')
         if self._chance(0.2):
             inner = f'<div class="{self.choice([*NEUTRAL_NAMES, "content" if self._named else "x"])}">{inner}</div>'
         return self._box(kind, inner, label=f' {LABEL}="0"')
 
     def _box(self, kind: str, inner: str, tag: str = "", label: str = "") -> str:
         tag = tag or SEMANTIC_TAGS.get(kind, "") * self._chance(self._semantic)
-        named = self._chance(self._named * (0.4 if tag else 1))
+        named = self._chance(self._named * (1 if tag in ("", "p") else 0.4))
         name = self.choice(CUES[kind].split() if named else NEUTRAL_NAMES)
         return f'<{tag or "div"} class="{name}"{label}>{inner}</{tag or "div"}>'
 
