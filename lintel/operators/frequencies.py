@@ -1,5 +1,6 @@
 """The most frequent values of a large table, from a sample of bounded size."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +8,27 @@ from lintel.sources.sizes import source_bytes
 
 # A value that is just frequent enough stands for this much input in the sample, typically over a thousand rows.
 BYTES_PER_VALUE = 32 << 10
+# Of a table with many more files, about this many are opened.
+SAMPLED_FILES = 1000
 
 
 def frequent_shares(rows: DataFrame, value: Column, one_in: int) -> dict:
     """The estimated share of each non-null ``value`` that at least one in ``one_in`` sampled rows has."""
-    fraction = min(1.0, one_in * BYTES_PER_VALUE / max(source_bytes(rows), 1))
+    rows, step = _some_files(rows)
+    fraction = min(1.0, step * one_in * BYTES_PER_VALUE / max(source_bytes(rows), 1))
     sample = rows.sample(fraction, seed=0).select(value.alias("value")).dropna()
     counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(one_in + 1))
     total = counts.pop(None, 0)
     return {found: count / total for found, count in counts.items() if count * one_in >= total}
+
+
+def _some_files(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of one file in so many, and that number. Unlike sampling rows, this saves reading the others."""
+    step = len(rows._jdf.inputFiles()) // SAMPLED_FILES
+    if step < 2:
+        return rows, 1
+    try:
+        return rows.where(F.xxhash64(rows.metadataColumn("_metadata")["file_path"]) % step == 0), step
+    except AnalysisException:
+        # After a join or an aggregate, a row no longer comes from one file.
+        return rows, 1

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -56,6 +57,15 @@ class Folder:
         return self._files.globStatus(self._path_type(self._path, pattern))
 
 
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of each file behind ``rows``, from the listing that Spark already holds. None passes Python."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    names = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(listed.toDF(), spark).select(path.alias("path"))
+
+
 def outer_file_columns(rows: DataFrame) -> dict[str, list[str]]:
     """The column names in the first and the last Parquet file behind ``rows``. No job is run."""
     jvm, files, found = rows.sparkSession._jvm, rows._jdf.inputFiles(), {}

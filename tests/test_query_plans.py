@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.operators.copies import join_without_copies
+from lintel.operators.frequencies import frequent_shares
 from lintel.plans import advertising, agents, hierarchy, surveys, videos
 from lintel.plans.surveys.matrix import build_matrix, stored_questions
 from lintel.plans.surveys.responses import VIEWING_SURVEY
@@ -102,3 +103,11 @@ def test_a_large_mapping_is_read_three_times_at_most(spark, tmp_path, job):
         rows_scanned = scan_counter(spark)
         job(spark, source).collect()
     assert 10_000 < rows_scanned() < 31_000
+
+
+def test_hot_keys_of_a_table_with_many_files_are_found_in_a_few_of_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lintel.operators.frequencies.SAMPLED_FILES", 20)
+    spark.range(6000, numPartitions=100).selectExpr("if(id % 3 = 0, -1, id) AS k").write.parquet(f"{tmp_path}/t")
+    rows, rows_scanned = spark.read.parquet(f"{tmp_path}/t").select("k"), scan_counter(spark)
+    assert frequent_shares(rows, F.col("k"), 10) == pytest.approx({-1: 1 / 3}) and rows_scanned() < 3000
+    assert frequent_shares(rows.distinct(), F.col("k"), 10) == {}
