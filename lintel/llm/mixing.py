@@ -4,8 +4,8 @@ A source's documents stand in a line, each as long as its expected number of cop
 random offset, and a document is emitted once for every whole number that it covers. Because the line is ordered by
 size, the words taken from a source differ from its target by less than its largest document.
 
-No source passes through one task. A document's place in the line is the sum of three counts: the documents of
-smaller sizes, those of its size in earlier lanes, and those before it in its own lane.
+No source passes through one task. A document's place in the line is a sum of counts: the documents of smaller
+sizes, those of its size on earlier roads, those on its road in earlier lanes, and those before it in its own lane.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.llm.columns import or_empty, word_count
-from lintel.operators.joins import join_null_safe
 from lintel.sources.scratch import materialize
 from lintel.sources.sizes import spread
 
-# Documents of one source and size, such as a great many copies, are split over this many lanes.
-LANES = 4096
+# Documents of one source and size, such as a great many copies, are split over so many roads of so many lanes each.
+LANES = 64
+# A document's address in its source's line. ``line`` stands for the source but is never null, so it can be joined on.
+ADDRESS = ["line", "size", "road", "lane"]
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -31,16 +32,16 @@ def source_targets(sizes: DataFrame, weights: Weights, total_factor: float, max_
     and the excess is shared by weight among the others until none is above. ``weights`` maps sources to weights,
     0 for those not named, or is a sequence that is dealt out in turn to the sources in order, null last.
     """
-    sizes = sizes.withColumns({"weight": _weight(weights), "ceiling": F.col("source_size") * max_copies})
+    weighed = sizes.withColumns({"weight": _weight(weights), "ceiling": F.col("source_size") * max_copies})
     # Sources fill up in this order. While each in turn is full, the others' share per weight rises; then it falls.
     filling = Window.orderBy(F.try_divide("ceiling", "weight").asc_nulls_last(), "source")
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     onwards = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     left = F.sum("source_size").over(everything) * total_factor - (F.sum("ceiling").over(onwards) - F.col("ceiling"))
     sharing = F.sum("weight").over(everything) - (F.sum("weight").over(onwards) - F.col("weight"))
-    levels = sizes.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(left, sharing)).otherwise(0.0))
+    levels = weighed.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(left, sharing)).otherwise(0.0))
     target = F.least("ceiling", F.col("weight") * F.max("level").over(everything))
-    return levels.select("source", "source_size", target.alias("target"))
+    return levels.select(*sizes.columns, target.alias("target"))
 
 
 def plan_mix(
@@ -53,39 +54,44 @@ def plan_mix(
     without words gives no copies. Repeated rows and null ids are documents of their own. The result depends on the
     rows and the ``seed`` only.
     """
-    row = F.col("row")
-    for name in ("size", "source_size", "target", "copies"):
-        row = row.withField(name, F.col(name))
-    return _draw(docs, weights, total_factor, max_copies, seed).select(row.alias("row")).select("row.*")
+    added = ["size", "source_size", "target", "copies"]
+    kept = [F.col(_slot(index)).alias(name) for index, name in enumerate(docs.columns) if name.lower() not in added]
+    return _draw(docs, weights, total_factor, max_copies, seed).select(*kept, *added)
 
 
 def mix(docs: DataFrame, weights: Weights, total_factor: float = 1.0, max_copies: int = 2, seed: int = 0) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as ``plan_mix`` takes it."""
     drawn = _draw(docs, weights, total_factor, max_copies, seed)
-    return drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+    repeated = drawn.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    return repeated.select(*map(_slot, range(len(docs.columns)))).toDF(*docs.columns)
+
+
+def _slot(index: int) -> str:
+    """The working name of an input column, which can clash with no other."""
+    return f"input{index}"
 
 
 def _draw(docs: DataFrame, weights: Weights, total_factor: float, max_copies: int, seed: int) -> DataFrame:
-    cell = ["source", "size", "lane"]
-    rows = spread(docs).select(
-        F.struct("*").alias("row"),
-        "doc_id",
-        "source",
-        word_count("text").alias("size"),
-        F.floor(_uniform(F.col("doc_id"), seed) * LANES).alias("lane"),
-        F.xxhash64("text").alias("text_hash"),
-    )
-    lanes = materialize(rows.groupBy(*cell).count())
-    sizes = lanes.groupBy("source", "size").agg(F.sum("count").alias("count"))
-    sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
-    sizes = sizes.select("source", "size", _count_before(["source"], "size").alias("smaller"))
-    sizes = join_null_safe(sizes, source_targets(sources, weights, total_factor, max_copies), ["source"])
-    lanes = lanes.select(*cell, _count_before(["source", "size"], "lane").alias("earlier"))
-    lanes = join_null_safe(lanes, sizes, ["source", "size"])
-    # One key for the join and the window after it, so that the texts are shuffled once.
-    rows = rows.withColumn("cell", F.struct(*cell)).join(lanes.withColumn("cell", F.struct(*cell)).drop(*cell), "cell")
-    in_lane = Window.partitionBy("cell").orderBy("doc_id", "text_hash")
-    rows = rows.withColumn("place", F.col("smaller") + F.col("earlier") + F.row_number().over(in_lane))
+    track = F.floor(_uniform(F.col("doc_id"), seed) * LANES**2)
+    working = {
+        "source": F.col("source"),
+        "line": or_empty(F.concat(F.lit("="), "source")),
+        "size": word_count("text"),
+        "road": F.floor(track / LANES),
+        "lane": track % LANES,
+        "order": F.struct("doc_id", F.xxhash64("text")),
+    }
+    rows = spread(docs).select("*", *working.values()).toDF(*map(_slot, range(len(docs.columns))), *working)
+    lanes = materialize(rows.groupBy("source", *ADDRESS).count())
+    sources = lanes.groupBy("line", "source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    starts = source_targets(sources, weights, total_factor, max_copies).drop("source").withColumn("ahead", F.lit(0))
+    for depth in range(1, len(ADDRESS)):
+        counts = lanes.groupBy(*ADDRESS[: depth + 1]).agg(F.sum("count").alias("count"))
+        steps = counts.select(*ADDRESS[: depth + 1], _count_before(ADDRESS[:depth], ADDRESS[depth]).alias("step"))
+        starts = steps.join(starts, ADDRESS[:depth]).withColumn("ahead", F.col("ahead") + F.col("step")).drop("step")
+    # The join and the window share their key, so the rows are shuffled once.
+    in_lane = F.row_number().over(Window.partitionBy(*ADDRESS).orderBy("order"))
+    rows = rows.join(starts, ADDRESS).withColumn("place", F.col("ahead") + in_lane)
     expected, offset = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), _uniform(F.col("source"), seed)
     crossed = F.floor(F.col("place") * expected + offset) - F.floor((F.col("place") - 1) * expected + offset)
     return rows.withColumn("copies", F.least(crossed, F.lit(max_copies)))
