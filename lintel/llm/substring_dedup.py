@@ -108,7 +108,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, shard_bytes: int, fan_out: int)
     if min_bytes < ANCHOR_BYTES:
         raise ValueError(f"Passages shorter than {ANCHOR_BYTES} bytes cannot be searched")
     searched = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
-    total, ambiguous = _measure(searched)
+    total, ambiguous = _measure(docs.where(F.col("doc_id").isNotNull()))
     variant = F.xxhash64("text") if ambiguous else F.lit(0).cast("long")
     identity = F.col("doc_id").cast("long").alias("doc_id"), variant.alias("variant")
     texts = spread(searched.select(*identity, F.col("text").cast("binary").alias("body")))

@@ -57,6 +57,12 @@ def test_fifty_bytes_are_a_repeat_and_forty_nine_are_not(spark):
     assert_rows(marked(spark, rows), expected)
 
 
+def test_a_short_text_does_not_lose_the_repeats_of_a_longer_one_with_its_id(spark):
+    passage = prose(random.Random(4), 30)
+    rows = [(1, passage), (2, passage), (2, "short"), (2, None)]
+    assert_rows(marked(spark, rows), [(1, passage.encode(), 0), (2, b"", 1), (2, b"short", 0), (2, b"", 0)])
+
+
 def test_odd_rows(spark):
     assert_rows(marked(spark, odd_rows()), brute_force(odd_rows()))
 
