@@ -171,8 +171,9 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
 
 
 def _excerpt(text: str) -> str:
-    words, draw = text.split(), zlib.crc32(text.encode())
-    length = EXCERPT_WORDS[draw % len(EXCERPT_WORDS)]
+    draw = zlib.crc32(text.encode())
+    start = draw % max(len(text) - CHARACTERS_AT_ONCE, 1)
+    words, length = text[start : start + CHARACTERS_AT_ONCE].split(), EXCERPT_WORDS[draw % len(EXCERPT_WORDS)]
     first = draw % max(len(words) - length + 1, 1)
     return " ".join(words[first : first + length])
 

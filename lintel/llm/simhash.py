@@ -5,6 +5,7 @@ sample, gives every point one home shard, and a point near a boundary also queri
 continues the tree over its own points. Links are reduced to stars before they leave a task.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import chain, groupby, islice, repeat
 from operator import itemgetter
@@ -25,7 +26,9 @@ from lintel.sources.scratch import materialize
 from lintel.sources.sizes import spread
 
 SEED = 42
-SHINGLES_AT_ONCE = (1 << 16) - 1
+WHITE_SPACE = re.compile(rb"\s")
+# So much text has few enough shingles to count them in 16 bits.
+BYTES_AT_ONCE = 1 << 16
 LEAF_POINTS = 128
 QUERIES_AT_ONCE = 1024
 POINTS_AT_ONCE = 1 << 20
@@ -108,15 +111,28 @@ def hamming_links(points: DataFrame, max_distance: int, shard_points: int) -> Da
 
 
 def _fingerprint(body: bytes, shingle_words: int) -> bytes:
-    words = body.lower().split()
-    length = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, first, None) for first in range(length))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[first : first + SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).tobytes()
+    votes, total = np.zeros(64, np.int64), 0
+    for words in _stretches(body, shingle_words):
+        length = min(shingle_words, len(words))
+        shingles = map(b" ".join, zip(*(islice(words, first, None) for first in range(length))))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        total += len(hashes)
+    return np.packbits(2 * votes > total).tobytes()
+
+
+def _stretches(body: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """A text's words in lists of bounded length, which overlap so that every shingle lies in exactly one."""
+    start, words, is_short = 0, [], True
+    while start < len(body):
+        gap = WHITE_SPACE.search(body, start + BYTES_AT_ONCE)
+        stop = gap.end() if gap else len(body)
+        words, start = words + body[start:stop].lower().split(), stop
+        if len(words) >= shingle_words:
+            yield words
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+    if is_short:
+        yield words
 
 
 def _identity() -> Column:

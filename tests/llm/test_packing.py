@@ -82,11 +82,11 @@ def test_open_windows_stay_bounded_when_no_two_documents_fit_together(monkeypatc
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, name, by_word):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     sequences = pack(docs, vocabulary(name), 2, 256, by_word=by_word)
-    found, reference = Counter(), Tokenizer.from_file(vocabulary(name))
+    found, plain = Counter(), Tokenizer.from_file(vocabulary(name))
     for piece in piece_rows(sequences).collect():
         ids = np.frombuffer(piece.tokens, "<u4").tolist()
         found.update((piece.doc_id, piece.doc_tokens, *pair) for pair in enumerate(ids, piece.start))
-    whole = [(row[0], reference.encode(row[1] or "", add_special_tokens=False).ids + [2]) for row in odd_rows()]
+    whole = [(row[0], plain.encode(row[1] or "", add_special_tokens=False).ids + [2]) for row in odd_rows()]
     assert found == Counter((doc_id, len(ids), *pair) for doc_id, ids in whole for pair in enumerate(ids))
 
 
