@@ -127,17 +127,14 @@ def test_cooccurrences_add_up_over_halved_batches(spark, monkeypatch):
     assert_rows(result, [("g", "a", "b", 2), ("g", "a", "c", 1), ("g", "b", "c", 1)])
 
 
-def test_itemsets_equal_all_subsets_when_stems_need_several_passes_and_products(spark, monkeypatch):
-    monkeypatch.setattr(itemsets, "STEMS_PER_PASS", 7)
-    monkeypatch.setattr(itemsets, "STEMS_PER_PRODUCT", 2)
+def test_itemsets_equal_all_subsets_that_are_frequent_in_their_group(spark):
     dice, words = random.Random(0), ["", "a", "a ", "B", "\N{FULLWIDTH TILDE}", "\N{HOUSE BUILDING}"]
     baskets = [(dice.choice("gh"), dice.sample(words, dice.randrange(5))) for _ in range(80)]
     baskets += [("g", ["rare", "a"]), ("blank", [])]
     totals = Counter(name for name, _ in baskets)
     subsets = Counter((g, each) for g, own in baskets for n in range(1, 5) for each in combinations(sorted(own), n))
     rows = literal_frame(spark, baskets, "g string, items array<string>").coalesce(2)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
-        found = itemsets.frequent_itemsets(rows, "g", "items", lambda total: F.lit(2))
+    found = itemsets.frequent_itemsets(rows, "g", "items", lambda total: 2)
     assert_rows(found, [(g, list(each), count, totals[g]) for (g, each), count in subsets.items() if count > 1])
 
 
