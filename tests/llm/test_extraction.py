@@ -7,11 +7,11 @@ from itertools import product
 import numpy as np
 import pytest
 
+from lintel.llm import queries
 from lintel.llm.extraction import extract_articles, fit_extractor, labelled_layouts
 from lintel.llm.extraction.articles import decode
 from lintel.llm.extraction.dom import parse_pages
 from lintel.llm.extraction.features import node_features
-from lintel.llm.queries import read_corpus_table
 from lintel.session import literal_frame
 
 TITLE = "Harbour bridge reopens"
@@ -100,7 +100,10 @@ def test_odd_pages(spark, model):
     assert extracted(spark, model, []) == []
 
 
-def test_the_sample_pages(spark, sample, model):
-    for page in extract_articles(read_corpus_table(spark, sample, "pages"), model).collect():
+def test_the_sample_pages(spark, sample, model, monkeypatch):
+    monkeypatch.setattr(queries, "fit_extractor", lambda _: model)
+    pages = queries.read_corpus_table(spark, sample, "pages")
+    for page in pages.join(queries.page_articles(spark, sample), ["page_id", "url"], "left").collect():
+        assert page.n_chars == len(page.text)
         blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page.html)[1].replace("<b>", ""))
         assert page.text == "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
