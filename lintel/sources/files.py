@@ -53,6 +53,10 @@ class Folder:
             if not self._files.rename(self._path_type(self._path, name), renamed):
                 raise OSError(f"Could not rename {name} in {self.path}")
 
+    def discard_at_exit(self) -> None:
+        """Remove the folder when the application ends. Only for working folders that it has made itself."""
+        self._files.deleteOnExit(self._path)
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path_type(self._path, pattern))
 

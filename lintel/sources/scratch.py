@@ -37,11 +37,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, optionally so that a filter on some columns skips all other rows.
 
-    The result has no lineage, survives the loss of executors, and has a known size for later joins.
+    The result has no lineage, survives the loss of executors, and has a known size for later joins. It lasts until
+    the application ends.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(_write_step(rows, *partition_by).path)
     return stored.select(*rows.columns) if partition_by else stored
 
 
@@ -61,8 +60,15 @@ def materialize_groups(rows: DataFrame, column: str) -> list[Group]:
 def materialize_parts(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
     """Store ``rows`` in one pass as tables whose sizes are known one by one. ``column`` numbers them from 0."""
     spark, schema = rows.sparkSession, rows.drop(column).schema
-    folder = scratch_folder(spark, "parts")
-    rows.write.parquet(folder, partitionBy=column)
-    written, names = Folder(spark, folder).names("*=*"), [f"{column}={part}" for part in range(parts)]
+    folder = _write_step(rows, column)
+    written, names = folder.names("*=*"), [f"{column}={part}" for part in range(parts)]
     reader, nothing = spark.read.schema(schema), literal_frame(spark, [], schema.toDDL())
-    return [reader.parquet(f"{folder}/{name}") if name in written else nothing for name in names]
+    return [reader.parquet(f"{folder.path}/{name}") if name in written else nothing for name in names]
+
+
+def _write_step(rows: DataFrame, *partition_by: str) -> Folder:
+    """The write fails if its folder exists, so only one that was made here is ever marked for removal."""
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "step"))
+    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+    folder.discard_at_exit()
+    return folder
