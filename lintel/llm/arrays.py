@@ -5,15 +5,32 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+# Spark's default of 64 MB is held several times over, outside the heap, on its way to a Python worker.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows`` unchanged, in a session that hands texts to Python a few megabytes at a time unless told otherwise."""
+    if rows.sparkSession.conf.get(BATCH_BYTES[0], None) is None:
+        rows.sparkSession.conf.set(*BATCH_BYTES)
+    return rows
+
+
+def release_memory() -> None:
+    """Give back what Arrow has freed. It would keep that for the worker's life, where NumPy cannot reuse it."""
+    pa.default_memory_pool().release_unused()
 
 
 def portions(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of ``column``, or one longer value."""
+    """Cut batches so that each holds about ``limit`` bytes of ``column``, or more if its last value is long."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
-        starts = np.flatnonzero(changes(ends // limit))
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        starts = np.flatnonzero(changes(run_starts(sizes) // limit))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
+            release_memory()
 
 
 def changes(values: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lintel.llm.arrays import in_small_batches
 from lintel.operators.joins import lookup_join
 from lintel.operators.ranking import top_per_group
 from lintel.sources.scratch import materialize
@@ -119,7 +120,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is ``und`` with score 0, as is every text if the model knows no language. Columns of those names are replaced.
     """
     verdict = _verdict(docs, model)
-    return spread(docs).withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
+    return spread(in_small_batches(docs)).withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
@@ -127,7 +128,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
     A model that knows no language cannot judge, and rejects only the texts without a letter.
     """
-    lettered = docs.where(_has_letter())
+    lettered = in_small_batches(docs).where(_has_letter())
     return lettered.where(_verdict(docs, model)["score"] >= min_score) if model.languages else lettered
 
 

@@ -16,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.llm.arrays import portions
+from lintel.llm.arrays import in_small_batches, portions
 from lintel.llm.columns import or_empty
 from lintel.llm.tokens import Encoder
 from lintel.operators.bundles import bundles
 
-TEXT_BYTES_AT_ONCE = 4 << 20
-TOKENS_PER_BATCH = 1 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
+TOKENS_PER_BATCH = 1 << 18
 # The open windows of a task are closed when they could hold this many tokens.
-OPEN_TOKENS = 8 << 20
+OPEN_TOKENS = 4 << 20
 TOKEN = np.dtype("<u4")
 PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 
@@ -149,7 +149,7 @@ def pack(
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
     piece = ", ".join(f"{name}: long" for name in PIECE_FIELDS)
-    packed = texts.sortWithinPartitions("doc_id", "text")
+    packed = in_small_batches(texts).sortWithinPartitions("doc_id", "text")
     packed = packed.mapInArrow(sequences, f"tokens binary, pieces array<struct<{piece}>>")
     length = (F.length("tokens") / TOKEN.itemsize).cast("long")
     padding = F.when(F.bit_count(length) == 1, 0).otherwise(capacity - length)

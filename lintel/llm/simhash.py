@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lintel.llm.arrays import in_small_batches
 from lintel.llm.columns import or_empty
 from lintel.llm.vantage import Branch, build_tree, descend, distances
 from lintel.operators.bundles import bundles
@@ -142,7 +143,7 @@ def _identity() -> Column:
 
 
 def _fingerprint_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
-    texts = spread(docs.select("doc_id", "text"))
+    texts = spread(in_small_batches(docs).select("doc_id", "text"))
     return materialize(texts.select("doc_id", _identity(), simhash("text", shingle_words).alias("fingerprint")))
 
 

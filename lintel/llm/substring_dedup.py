@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.llm.arrays import changes, true_runs
+from lintel.llm.arrays import changes, in_small_batches, release_memory, true_runs
 from lintel.llm.columns import or_empty
 from lintel.llm.segments import ANCHOR_BYTES, FIELDS, Segments, pack_rows, unpack_rows
 from lintel.llm.suffix_array import SuffixSorter
@@ -34,7 +34,7 @@ from lintel.sources.sizes import spread
 
 SHARD_BYTES = 4 << 20
 FAN_OUT = 512
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 PIECE_BYTES = 1 << 20
 WAVES_PER_HOP = 2
 # The values that a key can still take once it has reached its shard.
@@ -111,7 +111,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, shard_bytes: int, fan_out: int)
     total, ambiguous = _measure(docs.where(F.col("doc_id").isNotNull()))
     variant = F.xxhash64("text") if ambiguous else F.lit(0).cast("long")
     identity = F.col("doc_id").cast("long").alias("doc_id"), variant.alias("variant")
-    texts = spread(searched.select(*identity, F.col("text").cast("binary").alias("body")))
+    texts = spread(in_small_batches(searched).select(*identity, F.col("text").cast("binary").alias("body")))
     route = Route.plan(min_bytes, total // shard_bytes + 1, fan_out)
     common = docs.sparkSession.sparkContext.broadcast(_common_anchors(texts, min_bytes, shard_bytes // 4))
     waves = [materialize_and_release(_wave_spans(texts, route, wave, common)) for wave in range(route.waves)]
@@ -199,6 +199,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Segments]
 
 def _sort_out(segments: Segments) -> tuple[np.ndarray, Segments]:
     """Divide windows into those that a lesser document among these segments has too, and the rest."""
+    release_memory()
     order = np.argsort(segments.rows["key"])
     opens, doc_ids = changes(segments.rows["key"][order]), segments.rows["doc_id"][order]
     group = np.cumsum(opens)

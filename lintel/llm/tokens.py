@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 32 << 20
 WORDS_PER_CALL = 4096
 # Normalising and splitting, which take most of the time, leave such a word as it is.
 PLAIN_WORD = "^[a-z]+$"
