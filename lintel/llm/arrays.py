@@ -30,7 +30,6 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iter
         starts = np.flatnonzero(changes(run_starts(sizes) // limit))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
-            release_memory()
 
 
 def changes(values: np.ndarray) -> np.ndarray:
