@@ -21,7 +21,7 @@ from lintel.llm.columns import or_empty
 from lintel.llm.tokens import Encoder
 from lintel.operators.bundles import bundles
 
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 1 << 20
 TOKENS_PER_BATCH = 1 << 18
 # The open windows of a task are closed when they could hold this many tokens.
 OPEN_TOKENS = 4 << 20

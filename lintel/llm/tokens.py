@@ -1,5 +1,6 @@
 """Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -7,56 +8,101 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 64 << 20
+# The room that the memory sets aside per word. Slots and ids take four bytes each, as do a word's two offsets.
+SLOTS_PER_WORD, TEXT_PER_WORD, IDS_PER_WORD = 4, 12, 5
 WORDS_PER_CALL = 4096
 # Normalising and splitting, which take most of the time, leave such a word as it is.
 PLAIN_WORD = "^[a-z]+$"
-IDS = pa.large_list(pa.uint32())
+IDS = pa.list_(pa.uint32())
+
+
+class Shelf:
+    """Lists of numbers laid end to end in an array of a fixed size. List ``i`` starts at ``offsets[i]``."""
+
+    def __init__(self, lists: int, mean_length: int, dtype: type):
+        self.offsets, self.values = np.zeros(lists + 1, np.int32), np.zeros(lists * mean_length, dtype)
+
+    def put(self, first: int, offsets: np.ndarray, values: np.ndarray) -> int:
+        """Store lists from number ``first`` on, as many as fit, and tell how many that is."""
+        start = int(self.offsets[first])
+        fitting = min(np.searchsorted(offsets, len(self.values) - start, "right"), len(self.offsets) - first) - 1
+        self.offsets[first : first + fitting + 1] = start + offsets[: fitting + 1]
+        self.values[start : start + offsets[fitting]] = values[: offsets[fitting]]
+        return int(fitting)
+
+
+class WordMemory:
+    """The ids of words seen before, in ``size`` bytes. A look-up costs the same however many words are held.
+
+    A word's hash picks a slot, which names one entry. The first word to claim a slot keeps it, as common words come
+    early. Every hit is compared with the word itself, so a collision costs time but never changes an id.
+    """
+
+    def __init__(self, size: int):
+        words = size // (4 * (SLOTS_PER_WORD + IDS_PER_WORD + 2) + TEXT_PER_WORD) + 1
+        self._text, self._ids = Shelf(words, TEXT_PER_WORD, np.uint8), Shelf(words, IDS_PER_WORD, np.uint32)
+        # Free slots name entry 0, the empty word, which has no ids.
+        self._slots, self._count = np.zeros(words * SLOTS_PER_WORD, np.int32), 1
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct ``words``. Those that are not held are passed to ``encode``."""
+        slots = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) % len(self._slots)
+        entries, places = self._slots[slots], np.arange(len(words))
+        buffers = pa.py_buffer(self._text.offsets), pa.py_buffer(self._text.values)
+        held_words = pa.StringArray.from_buffers(self._count, *buffers).take(entries)
+        held_ids = pa.ListArray.from_arrays(self._ids.offsets[: self._count + 1], self._ids.values).take(entries)
+        unknown = np.flatnonzero(pc.not_equal(held_words, words))
+        new_ids, is_free = encode(words.take(unknown)), entries[unknown] == 0
+        self._remember(words.take(unknown[is_free]), new_ids.filter(is_free), slots[unknown[is_free]])
+        places[unknown] = len(words) + np.arange(len(unknown))
+        return pa.concat_arrays([held_ids, new_ids]).take(places)
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        """Add entries. If they do not all fit, the newer half of the memory goes."""
+        _, offsets, text = words.buffers()
+        offsets, text = np.frombuffer(offsets, np.int32, len(words) + 1), np.frombuffer(text, np.uint8)
+        stored = self._text.put(self._count, offsets, text)
+        stored = min(stored, self._ids.put(self._count, ids.offsets.to_numpy(), ids.values.to_numpy()))
+        self._slots[slots[:stored]] = self._count + np.arange(stored)
+        self._count += stored
+        if stored < len(words):
+            self._count = (self._count + 1) // 2
+            self._slots[self._slots >= self._count] = 0
 
 
 class Encoder:
     """Encodes texts without adding special tokens.
 
     ``by_word`` is for vocabularies that drop white space, whose ids for a text are those of its words in a row.
-    Each distinct word is then encoded once and remembered, up to a fixed size, which is several times faster.
+    Words are then remembered with their ids, up to a fixed size, which is several times faster.
     """
 
     def __init__(self, definition: str, by_word: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], IDS)
+        self._memory = WordMemory(REMEMBERED_BYTES) if by_word else None
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. None may be null."""
-        if not self._by_word:
+        if not self._memory:
             encoded = self._encode_each(texts)
             return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
-        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         distinct = words.values.dictionary_encode()
-        encoded = self._look_up(distinct.dictionary).take(distinct.indices)
+        encoded = self._memory.look_up(distinct.dictionary, self._encode_words).take(distinct.indices)
         return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()[1:-1]])
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. When the memory is full the newer half goes, as common words come early."""
-        while self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
-        for kind, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_each)):
-            unknown = np.flatnonzero(kind & (places < 0))
-            places[unknown] = len(self._words) + np.arange(len(unknown))
-            ids = encode(words.take(unknown))
-            self._words = pa.concat_arrays([self._words, words.take(unknown)])
-            self._ids = pa.concat_arrays([self._ids, ids])
-        return self._ids.take(places)
+        plain, others = self._encode_plain(words.filter(is_plain)), self._encode_each(words.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
-        tokenize = self._tokenizer.model.tokenize
-        return pa.array(([token.id for token in tokenize(word)] for word in words.to_pylist()), IDS, size=len(words))
+        tokenize, words = self._tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False)
+        return pa.array(([token.id for token in tokenize(word)] for word in words), IDS, size=len(words))
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         calls = (texts[first : first + WORDS_PER_CALL].to_pylist() for first in range(0, len(texts), WORDS_PER_CALL))

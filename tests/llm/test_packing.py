@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,25 @@ def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, forgetful_encod
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def spelt_out(words: pa.Array) -> pa.Array:
+    return pa.array([list(word.encode()) for word in words.to_pylist()], tokens.IDS)
+
+
+@settings(deadline=None)
+@given(st.sampled_from([0, 60, 300, 5000]), st.lists(st.lists(st.text("abé", max_size=30), unique=True), max_size=12))
+def test_a_full_or_colliding_word_memory_changes_no_id(size, batches):
+    memory = tokens.WordMemory(size)
+    for words in (pa.array(batch, pa.string()) for batch in batches * 2):
+        assert memory.look_up(words, spelt_out) == spelt_out(words)
+
+
+def test_nearly_all_remembered_words_are_encoded_only_once():
+    memory, words, encode = tokens.WordMemory(1 << 20), pa.array(map(str, range(1000))), Mock(side_effect=spelt_out)
+    assert memory.look_up(words, encode) == memory.look_up(words, encode)
+    first, second = (len(call.args[0]) for call in encode.call_args_list)
+    assert first == 1000 and second < 50
+
+
 def test_each_document_goes_where_the_sum_of_squares_is_least():
     windows = OpenWindows(20)
 
