@@ -10,6 +10,7 @@ import gzip
 import hashlib
 import io
 import re
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
@@ -25,6 +26,8 @@ HEADER_LINES = {
     for version, names in HEADER_FIELDS.items()
 }
 END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+# The most bytes that Spark holds in one value.
+LONGEST_RECORD = (1 << 31) - 1
 
 
 class Capture(NamedTuple):
@@ -41,22 +44,11 @@ class Capture(NamedTuple):
 
 def read_captures(name: str, content: bytes) -> Iterator[Capture]:
     """The records of an archive, its version blocks included. Damage raises ``ValueError`` with the place."""
-    stream, header_line = open_archive(content), None
-    while line := stream.readline():
-        if line.isspace():
-            continue
-        offset, text = stream.tell() - len(line), line.decode(errors="backslashreplace").rstrip()
-        declared = text.rpartition(" ")[2]
-        block = stream.read(int(declared)) if declared.isdecimal() else b""
-        if text.startswith("filedesc://"):
-            header_line = HEADER_LINES.get(int(block[:1]) if block[:1].isdigit() else None)
-        fields = header_line and header_line.fullmatch(text)
-        if not fields:
-            raise ValueError(f"{name} has no ARC header line of a known version at byte {offset}")
-        if len(block) < int(declared):
-            raise ValueError(f"{name} ends within the record at byte {offset}")
-        described = fields["url"], fields["address"], _timestamp(fields["date"]), fields["content_type"]
-        yield Capture(offset, *described, *split_http(block))
+    stream = open_archive(content)
+    try:
+        yield from _captures(name, stream)
+    except (EOFError, gzip.BadGzipFile, zlib.error) as flaw:
+        raise ValueError(f"{name} cannot be unpacked beyond byte {stream.tell()}: {flaw}") from flaw
 
 
 def open_archive(content: bytes) -> BinaryIO:
@@ -76,6 +68,25 @@ def sha1_base32(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def _captures(name: str, stream: BinaryIO) -> Iterator[Capture]:
+    header_line = None
+    while line := stream.readline():
+        if line.isspace():
+            continue
+        offset, text = stream.tell() - len(line), line.decode(errors="backslashreplace").rstrip()
+        declared = text.rpartition(" ")[2]
+        block = stream.read(min(int(declared), LONGEST_RECORD)) if declared.isdecimal() else b""
+        if text.startswith("filedesc://"):
+            header_line = HEADER_LINES.get(int(block[:1]) if block[:1].isdigit() else None)
+        fields = header_line and header_line.fullmatch(text)
+        if not fields:
+            raise ValueError(f"{name} has no ARC header line of a known version at byte {offset}")
+        if len(block) < int(declared):
+            raise ValueError(f"{name} ends within the record at byte {offset}")
+        described = fields["url"], fields["address"], _timestamp(fields["date"]), fields["content_type"]
+        yield Capture(offset, *described, *split_http(block))
+
+
 def _timestamp(date: str) -> str:
     """ARC's YYYYMMDDhhmmss, which some crawlers cut short or extended, in ISO 8601."""
     date = date.ljust(14, "0")

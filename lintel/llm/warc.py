@@ -5,6 +5,7 @@ that Spark reads. A first pass keeps only digests and finds the payloads that oc
 writes the records; it moves payloads only if the list of those is too large to broadcast, and salts hot ones.
 """
 
+import math
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -15,13 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lintel.llm.arc import open_archive, read_captures, sha1_base32, split_http
+from lintel.llm.arc import Capture, open_archive, read_captures, sha1_base32, split_http
 from lintel.operators.bundles import bundles
 from lintel.operators.joins import lookup_join
 from lintel.sources.files import Folder
 from lintel.sources.scratch import materialize
 
 BYTES_PER_BATCH = 2 << 20
+# The size of file that the standard recommends.
+FILE_BYTES = 10**9
+# Roughly what the named fields of a record take.
+HEADER_BYTES = 512
+UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_RESPONSE = "application/http; msgtype=response"
 CAPTURES = (
@@ -39,43 +45,68 @@ def archive_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataF
     return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
 
 
-def arc_records(archives: DataFrame) -> DataFrame:
+def arc_records(archives: DataFrame, salvage: bool = False) -> DataFrame:
     """The records of ARC archives, each with the identifier, type, date and digest that it has in WARC.
 
     The identifier is a name-based UUID of the archive's path, the offset and the digest, so a rerun repeats it. A
     version block becomes ``warcinfo``, an HTTP response ``response``, and anything else ``resource``.
+
+    A damaged archive fails the job. With ``salvage`` it gives its records up to the damage instead, and then a
+    ``metadata`` record that names the archive and says where reading stopped and why.
     """
 
+    def row(path: str, kind: str, capture: Capture) -> tuple:
+        offset, *described, head, payload = capture
+        digest = sha1_base32(payload)
+        record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{path}#{offset}-{digest}").urn
+        return f"<{record_id}>", kind, *described, digest, head, payload
+
     def describe(path: str, content: bytes) -> Iterator[tuple]:
-        for offset, url, *described, head, payload in read_captures(path, content):
-            digest = sha1_base32(payload)
-            record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{path}#{offset}-{digest}").urn
-            kind = "warcinfo" if url.startswith("filedesc://") else "response" if head else "resource"
-            yield f"<{record_id}>", kind, url, *described, digest, head, payload
+        date = UNKNOWN_DATE
+        try:
+            for capture in read_captures(path, content):
+                kind, date = "response" if capture.head else "resource", capture.date
+                yield row(path, "warcinfo" if capture.url.startswith("filedesc://") else kind, capture)
+        except ValueError as damage:
+            if not salvage:
+                raise
+            yield row(path, "metadata", Capture(-1, path, "", date, "text/plain", b"", str(damage).encode()))
 
     return _records(archives, describe, CAPTURES)
 
 
-def convert_archives(archives: DataFrame, target: str, priority: Column | None = None, min_bytes: int = 0) -> None:
+def convert_archives(
+    archives: DataFrame,
+    target: str,
+    priority: Column | None = None,
+    min_bytes: int = 0,
+    *,
+    salvage: bool = False,
+    file_bytes: int = FILE_BYTES,
+) -> None:
     """Write all records of ARC ``archives`` to the new folder ``target``, as WARC files with a gzip member per record.
 
     Among responses with equal payloads of at least ``min_bytes``, the one with the greatest ``priority``, by default
     the earliest, keeps its payload, and the others become revisits of it. ``priority`` is an expression over
     ``arc_records``; null is least, and ties go to the greatest identifier. Null or empty content holds no records,
-    damaged content fails the job, and no records give one empty file. An archive given twice under one path is written
-    twice, with the same identifiers. Other columns are ignored.
+    damage and ``salvage`` are as in ``arc_records``, and no records give one empty file. An archive given twice under
+    one path is written twice, with the same identifiers. Other columns are ignored.
+
+    A file ends after as many records as fill ``file_bytes`` at their mean size before compression.
     """
     is_comparable = (F.col("record_type") == "response") & (F.length("payload") >= min_bytes)
-    records = arc_records(archives).withColumn("shared", F.when(is_comparable, F.col("payload_digest")))
+    records = arc_records(archives, salvage).withColumn("shared", F.when(is_comparable, F.col("payload_digest")))
     priority = -F.regexp_replace("date", r"\D", "").cast("long") if priority is None else priority
     claim = F.struct(priority.alias("priority"), "record_id", "url", "date").alias("original")
-    candidates = materialize(records.select("shared", claim))
+    size = F.length("head").cast("long") + F.length("payload") + HEADER_BYTES
+    candidates = materialize(records.select("shared", claim, size.alias("size")))
+    mean_size = candidates.agg(F.avg("size")).first()[0] or HEADER_BYTES
     originals = candidates.groupBy("shared").agg(F.max("original").alias("original"), F.count("shared").alias("copies"))
     originals = materialize(originals.where(F.col("copies") > 1).drop("copies"))
     records = lookup_join(records, originals, ["shared"], key_source=candidates)
     is_revisit = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
     block = F.when(is_revisit, F.col("head")).otherwise(F.concat("head", "payload"))
-    _write_members(records.select(_member(_named_fields(is_revisit), block)), target)
+    _write_members(records.select(_member(_named_fields(is_revisit), block)), target, math.ceil(file_bytes / mean_size))
 
 
 def warc_records(archives: DataFrame) -> DataFrame:
@@ -100,7 +131,7 @@ def _records(archives: DataFrame, describe: Callable[[str, bytes], Iterator[tupl
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (pair for batch in batches for pair in zip(batch["path"], batch["content"]))
         rows = (row for path, content in files for row in describe(path.as_py(), content.as_py() or b""))
-        for bundle in bundles(rows, lambda row: len(row[-1]) + 512, BYTES_PER_BATCH):
+        for bundle in bundles(rows, lambda row: len(row[-1]) + HEADER_BYTES, BYTES_PER_BATCH):
             yield pa.record_batch(list(zip(*bundle)), schema)
 
     return archives.select("path", "content").mapInArrow(read, columns)
@@ -146,13 +177,13 @@ def _member(named_fields: Column, block: Column) -> Column:
     return members(named_fields.cast("binary"), block)
 
 
-def _write_members(members: DataFrame, target: str) -> None:
+def _write_members(members: DataFrame, target: str, per_file: int) -> None:
     """Spark's text writer copies bytes as they are, and adds the missing zero as its line separator.
 
     Going through it, a file appears only when its task commits, whatever the store and however often it is retried.
     """
     lines = members.toDF("member").select(F.col("member").cast("string"))
-    lines.write.text(target, compression="none", lineSep="\0")
+    lines.write.option("maxRecordsPerFile", per_file).text(target, compression="none", lineSep="\0")
     Folder(members.sparkSession, target).change_suffix("part-*.txt", ".warc.gz")
 
 

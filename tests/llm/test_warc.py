@@ -89,8 +89,10 @@ def test_nothing_to_convert(spark, target, contents):
         (arc(1, ("http://a.example/", "20010101000000", HEAD))[1], "no ARC header line"),
         (arc(2)[0] + arc(1, ("http://a.example/", "20010101000000", HEAD))[1], "no ARC header line"),
         (arc(1)[0].replace(b"\n1 0", b"\n3 0"), "no ARC header line"),
+        (gzip.compress(arc(1)[0])[:-12], "test.arc cannot be unpacked"),
+        (arc(1)[0] + b"http://a.example/ 192.0.2.1 20010101000000 text/html " + b"9" * 30, "ends within the record"),
     ],
-    ids=["cut off", "no version block", "fields of another version", "unknown version"],
+    ids=["cut off", "no version block", "fields of another version", "unknown version", "broken gzip", "absurd length"],
 )
 def test_damaged_arc_files_are_refused(content, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -103,3 +105,23 @@ def test_a_changed_byte_in_a_warc_file_is_noticed(spark, target):
     damaged = literal_frame(spark, [("x.warc", whole.replace(b"before", b"bePore"))], "path string, content binary")
     with pytest.raises(Exception, match="is damaged"):
         warc_records(damaged).collect()
+
+
+def test_salvage_keeps_the_records_before_the_damage_and_reports_it(spark, target):
+    records = arc(1, *((f"http://a.example/{n}", "20010101000000", HEAD + b"page %d" % n) for n in range(2)))
+    contents = [b"".join(map(gzip.compress, records))[:-20], b"no archive"]
+    found = converted(spark, target, contents, salvage=True).where("record_type != 'warcinfo'")
+    assert_rows(
+        found.selectExpr("record_type", "url", "left(date, 4)", "substring_index(payload, ' ', 4)"),
+        [
+            ("response", "http://a.example/0", "2001", "page 0"),
+            ("metadata", "0.arc", "2001", "0.arc cannot be unpacked"),
+            ("metadata", "1.arc", "1970", "1.arc has no ARC"),
+        ],
+    )
+
+
+def test_one_task_writes_several_files_of_the_size_asked_for(spark, target):
+    captures = [(f"http://a.example/{n}", "20010101000000", HEAD + b"%04d" % n * 400) for n in range(29)]
+    records = converted(spark, target, [b"".join(arc(1, *captures))], file_bytes=20_000)
+    assert [row["count"] for row in records.groupBy("path").count().collect()] == [10, 10, 10]
