@@ -60,7 +60,13 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         rows = published.read()
         _require_columns(published.path, rows.columns, declared)
         return rows.to(declared)
-    rows = spark.read.schema(declared).parquet(f"{source}/{name}.parquet")
+    return read_files(spark, f"{source}/{name}.parquet", name)
+
+
+def read_files(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Parquet files as rows of the source table ``name``. The first and the last must have all its columns."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    rows = spark.read.schema(declared).parquet(location)
     for path, columns in outer_file_columns(rows).items():
         _require_columns(path, columns, declared)
     return rows

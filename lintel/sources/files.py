@@ -63,20 +63,27 @@ class Folder:
 
 def listed_files(rows: DataFrame) -> DataFrame:
     """The ``path`` of each file behind ``rows``, from the listing that Spark already holds. None passes Python."""
-    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
-    names = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    spark, jvm, names = rows.sparkSession, rows.sparkSession._jvm, _file_names(rows)
     listed = spark._jsparkSession.createDataset(names, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
     path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
     return DataFrame(listed.toDF(), spark).select(path.alias("path"))
 
 
 def outer_file_columns(rows: DataFrame) -> dict[str, list[str]]:
-    """The column names in the first and the last Parquet file behind ``rows``. No job is run."""
-    jvm, files, found = rows.sparkSession._jvm, rows._jdf.inputFiles(), {}
+    """The column names in the first and the last Parquet file behind ``rows``, by name. No job is run."""
+    jvm, found = rows.sparkSession._jvm, {}
+    files = getattr(jvm, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(_file_names(rows))
+    collections = getattr(jvm, "java.util.Collections")
     configuration = rows.sparkSession._jsc.hadoopConfiguration()
-    for name in {files[0], files[len(files) - 1]} if len(files) else ():
+    for name in () if files.isEmpty() else {collections.min(files), collections.max(files)}:
         path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(name))
         footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(configuration, path)
         schema = footer.getFileMetaData().getSchema()
         found[name] = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
     return found
+
+
+def _file_names(rows: DataFrame):
+    """The names stay in the JVM, and are in no particular order."""
+    sequences = getattr(rows.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
+    return sequences.unsafeWrapArray(rows._jdf.inputFiles())

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.session import by_default, cached, literal_frame
-from lintel.sources.catalog import SCHEMAS
+from lintel.sources.catalog import read_files
 from lintel.sources.files import Folder
 from lintel.sources.tables import Table, Warehouse
 
@@ -30,8 +30,12 @@ class Pace:
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, pace: Pace) -> DataFrame:
-    """The files arriving in ``inbox``, under the declared schema of a source table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(inbox)
+    """The files arriving in ``inbox``, under the declared schema of a source table.
+
+    The stream does not start if the first or the last of the files already there lacks a column.
+    """
+    schema = read_files(spark, inbox, table).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(inbox)
 
 
 def run_batches(
