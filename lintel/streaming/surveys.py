@@ -3,14 +3,13 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from lintel.plans.surveys.responses import RESPONDENT_KEY, ballot_of, document_fault, parse_submissions
 from lintel.plans.surveys.tallies import CHOICE, votes
 from lintel.session import run_together
-from lintel.sources.catalog import SCHEMAS, read_table
+from lintel.sources.catalog import SCHEMAS, read_files, read_table
 from lintel.sources.tables import Warehouse
 from lintel.streaming.runner import Pace, read_inbox, run_batches
 from lintel.streaming.state import enrich
@@ -23,11 +22,12 @@ NOBODY = "-"
 def ballot_changes(forms: DataFrame, surveys: DataFrame) -> DataFrame:
     """From a stream of forms, parsed once: ballots to add (``sign`` 1), to take back (-1), and rejects (0), as JSON.
 
-    A respondent's state is their newest ballot. Tasks drop their own superseded forms before the shuffle.
+    Tasks drop their own superseded forms before the shuffle. The rest are a respondent's state, each with the time of
+    its batch, which a replay repeats. An aggregate that kept only the newest could not tell which one to take back.
     """
     parsed = enrich(parse_submissions(forms), surveys, "survey_id").withColumn("status", document_fault())
     is_response = F.col("status").isNull()
-    nobody = F.concat(F.lit(NOBODY), F.spark_partition_id())
+    nobody = F.concat(F.lit(NOBODY), F.xxhash64(*forms.columns))
     ballot = F.to_json(F.struct("survey_id", ballot_of().alias("ballot")))
     entries = parsed.where(~is_response | F.col("questions").isNotNull()).select(
         F.when(is_response, F.to_json(F.struct(*RESPONDENT_KEY))).otherwise(nobody).alias("voter"),
@@ -35,9 +35,16 @@ def ballot_changes(forms: DataFrame, surveys: DataFrame) -> DataFrame:
         "answer_id",
         F.when(is_response, ballot).otherwise(F.to_json(F.struct(*forms.columns, "status"))).alias("content"),
     )
-    voters = entries.mapInPandas(_newest_entries, entries.schema).groupBy("voter")
-    state = "day int, answer_id bigint, content string"
-    return voters.applyInPandasWithState(_replace_ballot, "content string, sign int", state, "update", "NoTimeout")
+    voters = (
+        entries.mapInPandas(_newest_entries, entries.schema)
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("voter")
+        .agg(F.collect_list(F.struct(F.struct("day", "answer_id").alias("rank"), "content", "batch")).alias("entries"))
+        .withColumn("batch", F.current_timestamp())
+    )
+    arrived = F.filter("entries", lambda entry: entry["batch"] == F.col("batch")).alias("arrived")
+    held = F.array_max(F.filter("entries", lambda entry: entry["batch"] != F.col("batch"))).alias("held")
+    return voters.select("voter", arrived, held).select(F.inline(_signed_contents())).dropna(subset="content")
 
 
 def follow_tally(
@@ -64,7 +71,12 @@ def follow_tally(
     def apply(changes: DataFrame, label: str) -> None:
         run_together(spark, lambda: count(changes, label), lambda: quarantine(changes, label))
 
-    changed = ballot_changes(read_inbox(spark, inbox, "survey_answers", pace), read_table(spark, source, "surveys"))
+    pace = pace.fitted_to(read_files(spark, inbox, "survey_answers"))
+    forms = read_inbox(spark, inbox, "survey_answers", pace)
+    if pace.files_per_batch < spark.sparkContext.defaultParallelism:
+        # Parsing is most of the work, and a task per file would leave cores idle.
+        forms = forms.repartition("answer_id")
+    changed = ballot_changes(forms, read_table(spark, source, "surveys"))
     run_batches(changed, warehouse, "tally", pace, apply)
     return tally.read()
 
@@ -79,12 +91,12 @@ def _newest_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield entries[entries["voter"].str.startswith(NOBODY) | ~entries.duplicated("voter", keep="last")]
 
 
-def _replace_ballot(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if key[0].startswith(NOBODY):
-        yield from (entries[["content"]].assign(sign=0) for entries in batches)
-        return
-    newest = max(max(zip(entries["day"], entries["answer_id"], entries["content"])) for entries in batches)
-    replaced = [state.get] if state.exists else []
-    if all(newest[:2] > held[:2] for held in replaced):
-        state.update(newest)
-        yield pd.DataFrame([(newest[2], 1), *((held[2], -1) for held in replaced)], columns=["content", "sign"])
+def _signed_contents() -> Column:
+    """What the entries that ``arrived`` for a ``voter`` change, given the one ``held`` so far. Null if nothing."""
+
+    def signed(entry: Column, sign: int) -> Column:
+        return F.struct(entry["content"].alias("content"), F.lit(sign).alias("sign"))
+
+    newest, held = F.array_max("arrived"), F.col("held")
+    rejects = F.when(F.col("voter").startswith(NOBODY), F.transform("arrived", lambda entry: signed(entry, 0)))
+    return rejects.when(held.isNull() | (newest["rank"] > held["rank"]), F.array(signed(newest, 1), signed(held, -1)))

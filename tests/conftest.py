@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # Tests add up the metrics of past stages, of which Spark otherwise forgets all but a thousand.
+            "spark.ui.retainedStages": "100000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={logs}/derby.log",
         },
