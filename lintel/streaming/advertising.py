@@ -13,6 +13,7 @@ from lintel.functions.text import unpadded
 from lintel.operators.timeline import merge_spans
 from lintel.plans.advertising.activity import DISTRICT_WEEK, deliveries, measures, read_districts
 from lintel.session import run_together
+from lintel.sources.catalog import read_files
 from lintel.sources.scratch import materialize
 from lintel.sources.tables import Table, Warehouse
 from lintel.streaming.runner import Pace, read_inbox, run_batches
@@ -40,6 +41,7 @@ def ingest_reports(spark: SparkSession, inbox: str, target: str | None = None, p
             lambda: add(quarantine, fresh.where(F.col("ts").isNull()), label),
         )
 
+    pace = pace.fitted_to(read_files(spark, inbox, "posts"))
     run_batches(first_arrivals(read_inbox(spark, inbox, "posts", pace)), warehouse, "ingest", pace, apply)
     return (
         table.read()
@@ -67,10 +69,13 @@ def follow_weekly_report(
         parts = facts.drop("id")
         if report.exists():
             parts = parts.unionByName(report.read().drop("hit_rate"))
-        report.replace(parts.groupBy(*DISTRICT_WEEK).agg(*measures(F.sum("ads"))).coalesce(1), label)
+        # Coalescing would make the one task that writes also build the hash table of every partition.
+        report.replace(parts.groupBy(*DISTRICT_WEEK).agg(*measures(F.sum("ads"))).repartition(1), label)
 
+    backlog = read_files(spark, inbox, "posts").select(unpadded("centabldg"))
+    pace = pace.fitted_to(backlog)
     delivered = deliveries(read_inbox(spark, inbox, "posts", pace), unpadded("centabldg"))
-    located = enrich(delivered, materialize(read_districts(spark, source)), "centabldg")
+    located = enrich(delivered, materialize(read_districts(spark, source)), "centabldg", backlog)
     both = F.stack(F.lit(2), "report_id", F.lit(0), "hits", "ad_id", F.lit(1), F.lit(0).cast("long"))
     facts = located.select(*DISTRICT_WEEK, both.alias("id", "ads", "hits"))
     run_batches(first_arrivals(facts), warehouse, "weekly", pace, apply, only_write=report)
@@ -90,6 +95,7 @@ def follow_spells(spark: SparkSession, inbox: str, target: str | None = None, pa
         spells.append(_spells(_daily_spans(fresh)), label)
         spells.fold(_spells)
 
+    pace = pace.fitted_to(read_files(spark, inbox, "posts"))
     coded = read_inbox(spark, inbox, "posts", pace).dropna(subset=["cuntcode", "ts"])
     fresh = first_arrivals(coded.select("report_id", "cuntcode", "ts", F.zeroifnull("hits").alias("hits")))
     run_batches(fresh, warehouse, "spells", pace, apply, only_write=spells)

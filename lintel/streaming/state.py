@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.operators.joins import lookup_join
 from lintel.sources.sizes import within_broadcast_limit
 
 
@@ -16,6 +17,11 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return batches.agg((F.min("_batch") == F.max("_batch")).alias("_new")).where("_new").drop("_new")
 
 
-def enrich(stream: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left-join a stream to a static lookup, which is broadcast only if its files are within the threshold."""
+def enrich(stream: DataFrame, lookup: DataFrame, key: str, backlog: DataFrame | None = None) -> DataFrame:
+    """Left-join a stream to a static lookup, which is broadcast only if its files are within the threshold.
+
+    Beyond that, the keys that are hot in the ``backlog``, the rows waiting when the stream starts, are salted.
+    """
+    if backlog is not None:
+        return lookup_join(stream, lookup, [key], key_source=backlog)
     return stream.join(F.broadcast(lookup) if within_broadcast_limit(lookup) else lookup, key, "left")

@@ -8,8 +8,8 @@ from lintel.sources.catalog import read_table
 from lintel.sources.tables import Warehouse
 from lintel.streaming.runner import STATE_TASKS_PER_CORE, Pace, read_inbox
 from lintel.streaming.surveys import ballot_changes
-from tests.builders import choices, form, question, report
-from tests.support import assert_rows, make_source, write_rows
+from tests.builders import choices, day, form, question, report
+from tests.support import WITHOUT_BROADCASTS, assert_rows, make_source, settings, write_rows
 
 
 @contextmanager
@@ -70,3 +70,26 @@ def test_a_long_backlog_takes_more_batches_instead_of_larger_ones(spark, tmp_pat
     waiting = spark.read.parquet(backlog(tmp_path, "posts", [[report(1, 1, 0)]] * 2 * most_tasks, monkeypatch))
     assert Pace(2 * most_tasks).fitted_to(waiting) == Pace(most_tasks, None, most_tasks)
     assert Pace(2, "1 minute").fitted_to(waiting) == Pace(2, "1 minute", 2)
+
+
+def test_a_backlog_of_reports_is_spread_over_more_partitions_of_state(spark, tmp_path, monkeypatch):
+    files = [[report(1000 * number + n, 1, 0) for n in range(1000)] for number in range(4)]
+    inbox = backlog(tmp_path / "inbox", "posts", files, monkeypatch)
+    source = make_source(tmp_path / "source", building_hma=[("E", "B1", "H", "A", "S", "D", "T", day(0))])
+    with settings(spark, WITHOUT_BROADCASTS | {"spark.sql.shuffle.partitions": "1"}), task_metrics(spark) as tasks:
+        result = streaming.follow_weekly_report(spark, inbox, source)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert_rows(result, [("D", day(0).date(), 1, 4000, 4000.0)])
+    assert most_rows_received(tasks) < 3500
+
+
+def test_the_task_that_writes_the_live_report_does_not_aggregate_every_partition(spark, tmp_path):
+    source = make_source(tmp_path / "source")
+    write_rows(tmp_path / "inbox" / "0.parquet", "posts", [report(n, n, 7 * n) for n in range(100)])
+
+    def peak_memory(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}), task_metrics(spark) as tasks:
+            streaming.follow_weekly_report(spark, str(tmp_path / "inbox"), source)
+        return max(task.peakExecutionMemory() for task in tasks)
+
+    assert peak_memory("16") < 1.5 * peak_memory("1")
