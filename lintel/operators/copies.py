@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.joins import LANE, hot_key_lanes, in_every_lane, in_one_lane, lookup_join
-from lintel.sources.sizes import within_broadcast_limit
+from lintel.sources.sizes import grouping_tasks, shuffle_by, within_broadcast_limit
 
 # Adaptive execution cannot split a task that drops copies, so hot keys are cut this much finer than for a join.
 FINER_LANES = 8
@@ -21,14 +21,17 @@ def join_without_copies(
 ) -> DataFrame:
     """Each row once, joined to a ``lookup`` on the ``keys``. Only copies agree on the column ``identity``.
 
-    A hot key is salted by that column, which spreads its rows and keeps copies together.
+    A hot key is salted by that column, which spreads its rows and keeps copies together. A task holds all its rows
+    in memory, so a larger input gets more tasks rather than larger ones.
     """
-    if within_broadcast_limit(lookup):
+    tasks = grouping_tasks(rows)
+    if not tasks and within_broadcast_limit(lookup):
         return lookup_join(rows.distinct(), lookup, keys, how)
-    hot_keys, much_copied = hot_key_lanes(rows, keys, [identity])
+    hot_keys, much_copied = hot_key_lanes(rows, keys, [identity], tasks=tasks)
     if much_copied:
         # No salt can part the copies of one row, so each task drops its own before they are sent to their lane.
-        rows = rows.distinct()
+        is_much_copied = F.xxhash64(identity).isin(*much_copied)
+        rows = rows.where(is_much_copied).distinct().unionByName(rows.where(~is_much_copied))
     lanes = {key: FINER_LANES * count for key, count in hot_keys.items()}
-    distinct = in_one_lane(rows, keys, lanes, salt=F.xxhash64(identity)).repartition(*keys, LANE).distinct()
+    distinct = shuffle_by(in_one_lane(rows, keys, lanes, salt=F.xxhash64(identity)), [*keys, LANE], tasks).distinct()
     return distinct.join(in_every_lane(lookup, keys, lanes), [*keys, LANE], how).drop(LANE)

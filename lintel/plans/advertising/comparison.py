@@ -19,6 +19,7 @@ from lintel.plans.advertising.activity import (
 from lintel.plans.advertising.weekly import FIRST_WEEK, ONLINE_HOMES, with_weekly_changes
 from lintel.sources.catalog import read_table
 from lintel.sources.scratch import materialize
+from lintel.sources.sizes import grouping_tasks, shuffle_by
 from lintel.sources.tables import Warehouse
 
 EXTRACT_TABLE = "ad_activity"
@@ -32,12 +33,20 @@ STANDING_SELECTIONS = {
 
 
 def selected_totals(activity: DataFrame, selections: Mapping[str, Slicers]) -> DataFrame:
-    """Per selection and week, the measures of each district and of all together. One scan serves all selections."""
+    """Per selection and week, the measures of each district and of all together. One scan serves all selections.
+
+    An advertisement's week is shuffled once, before its rows are repeated for the lines in which it counts.
+    """
     names = F.array_compact(F.array(*(F.when(passes(slicers), name) for name, slicers in selections.items())))
-    kept = activity.withColumn("selection", F.explode(names.cast("array<string>")))
-    grain = ["selection", "week_start", "district"]
-    totals = kept.groupingSets([grain, grain[:2]], *grain)
-    return totals.agg((F.grouping("district") == 1).alias("is_total"), *measures(F.count_distinct("ad_id")))
+    ads = (
+        shuffle_by(activity, ["week_start", "ad_id"], grouping_tasks(activity, repeats=2 * len(selections)))
+        .withColumn("selection", F.explode(names.cast("array<string>")))
+        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .withColumn("district", F.when(~F.col("is_total"), F.col("district")))
+        .groupBy(*LINE, "week_start", "ad_id")
+        .agg(F.sum("hits").alias("hits"))
+    )
+    return ads.groupBy("selection", "week_start", "district", "is_total").agg(*measures(F.count("ad_id")))
 
 
 def side_by_side(totals: DataFrame, weeks: Sequence[date]) -> DataFrame:

@@ -3,13 +3,19 @@
 import os
 from contextlib import contextmanager
 
+import pytest
+
 from lintel import streaming
+from lintel.plans import advertising
+from lintel.plans.advertising import duckdb_sql
+from lintel.plans.advertising.comparison import selected_totals
 from lintel.sources.catalog import read_table
+from lintel.sources.scratch import materialize
 from lintel.sources.tables import Warehouse
 from lintel.streaming.runner import STATE_TASKS_PER_CORE, Pace, read_inbox
 from lintel.streaming.surveys import ballot_changes
 from tests.builders import choices, day, form, question, report
-from tests.support import WITHOUT_BROADCASTS, assert_rows, make_source, settings, write_rows
+from tests.support import WITHOUT_BROADCASTS, assert_matches_sql, assert_rows, make_source, settings, write_rows
 
 
 @contextmanager
@@ -93,3 +99,38 @@ def test_the_task_that_writes_the_live_report_does_not_aggregate_every_partition
         return max(task.peakExecutionMemory() for task in tasks)
 
     assert peak_memory("16") < 1.5 * peak_memory("1")
+
+
+@pytest.fixture
+def many_reports(spark, tmp_path, monkeypatch):
+    """A source with 8,000 reports, some replayed, that make sixteen tasks' shares, in a session of two partitions."""
+    posts = [report(n, n % 5, 7 * (n % 20), unit=f"U{n % 5}", building=f"B{n % 5}") for n in range(8000)]
+    source = make_source(
+        tmp_path / "source",
+        posts=posts + posts[:200],
+        building_hma=[(f"E{n}", f"B{n}", "H", "A", "S", "D", "T", day(0)) for n in range(5)],
+        estates=[(f"E{n}", f"C{n}") for n in range(5)],
+        buildings=[(f"B{n}", f"E{n}") for n in range(5)],
+        units=[(f"U{n}", f"B{n}") for n in range(5)],
+    )
+    share = os.path.getsize(f"{source}/posts.parquet") // 16
+    monkeypatch.setattr("lintel.sources.sizes.GROUPING_TASK_BYTES", share)
+    monkeypatch.setattr("lintel.operators.frequencies.BYTES_PER_VALUE", share // 32)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield source
+
+
+def test_the_comparison_drops_replays_in_tasks_of_bounded_size(spark, many_reports):
+    with task_metrics(spark) as tasks:
+        result = advertising.weekly_slicer_comparison(spark, many_reports)
+    assert_matches_sql(result, many_reports, duckdb_sql.SLICER_COMPARISON)
+    assert most_rows_received(tasks) < 2000
+
+
+def test_the_extract_is_shuffled_before_it_is_repeated_for_each_selection(spark):
+    ads = spark.range(1000).selectExpr("id AS ad_id", "'D' AS district", "DATE '2024-10-07' AS week_start", "2 AS hits")
+    activity = materialize(ads)
+    with task_metrics(spark) as tasks:
+        totals = selected_totals(activity, {"all": {}, "one": {"district": ["D"]}}).collect()
+    assert [(row.ads, row.hits) for row in totals] == [(1000, 2000)] * 4
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 1500
