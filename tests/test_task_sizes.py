@@ -134,3 +134,10 @@ def test_the_extract_is_shuffled_before_it_is_repeated_for_each_selection(spark)
         totals = selected_totals(activity, {"all": {}, "one": {"district": ["D"]}}).collect()
     assert [(row.ads, row.hits) for row in totals] == [(1000, 2000)] * 4
     assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 1500
+
+
+def test_the_hits_model_builds_its_features_in_tasks_of_bounded_size(spark, many_reports):
+    with task_metrics(spark) as tasks:
+        predicted = advertising.ad_hits_model(spark, many_reports).collect()
+    assert sorted(row.report_id for row in predicted) == [n for n in range(8000) if n % 20 >= 16]
+    assert most_rows_received(tasks) < 2000
