@@ -6,9 +6,10 @@ from contextlib import contextmanager
 import pytest
 
 from lintel import streaming
-from lintel.plans import advertising
+from lintel.plans import advertising, surveys
 from lintel.plans.advertising import duckdb_sql
 from lintel.plans.advertising.comparison import selected_totals
+from lintel.session import overriding
 from lintel.sources.catalog import read_table
 from lintel.sources.scratch import materialize
 from lintel.sources.tables import Warehouse
@@ -141,3 +142,20 @@ def test_the_hits_model_builds_its_features_in_tasks_of_bounded_size(spark, many
         predicted = advertising.ad_hits_model(spark, many_reports).collect()
     assert sorted(row.report_id for row in predicted) == [n for n in range(8000) if n % 20 >= 16]
     assert most_rows_received(tasks) < 2000
+
+
+def test_choice_rows_are_written_unsorted_from_small_splits(spark, tmp_path):
+    listed = [(f"S{n}", None, [question("$.q", "q")]) for n in range(20)]
+    write_rows(tmp_path / "surveys.parquet", "surveys", listed)
+    for number in range(4):
+        forms = [(20 * number + n, f"S{n}", None, form("1", q=choices("a*", "b"))) for n in range(20)]
+        write_rows(tmp_path / "survey_answers.parquet" / f"{number}.parquet", "survey_answers", forms)
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    with overriding(spark, {"spark.sql.files.minPartitionNum": "1", writers: "0"}), task_metrics(spark) as tasks:
+        spark.conf.unset(writers)
+        result = surveys.survey_choice_rows(spark, str(tmp_path))
+        assert spark.conf.get(writers, None) is None
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert max(task.outputMetrics().recordsWritten() for task in tasks) == 40
+    assert_rows(result.groupBy("survey_id").count(), [(f"S{n}", 8) for n in range(20)])
