@@ -159,3 +159,10 @@ def test_choice_rows_are_written_unsorted_from_small_splits(spark, tmp_path):
     assert "WriteFiles" in plan and "Sort" not in plan
     assert max(task.outputMetrics().recordsWritten() for task in tasks) == 40
     assert_rows(result.groupBy("survey_id").count(), [(f"S{n}", 8) for n in range(20)])
+
+
+def test_the_reconciliation_drops_replays_in_tasks_of_bounded_size(spark, many_reports):
+    with task_metrics(spark) as tasks:
+        result = advertising.weekly_report_reconciliation(spark, many_reports)
+        assert_matches_sql(result, many_reports, duckdb_sql.REPORT_RECONCILIATION)
+    assert most_rows_received(tasks) < 2000
