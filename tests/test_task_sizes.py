@@ -166,3 +166,10 @@ def test_the_reconciliation_drops_replays_in_tasks_of_bounded_size(spark, many_r
         result = advertising.weekly_report_reconciliation(spark, many_reports)
         assert_matches_sql(result, many_reports, duckdb_sql.REPORT_RECONCILIATION)
     assert most_rows_received(tasks) < 2000
+
+
+def test_the_forecast_drops_replays_in_tasks_of_bounded_size(spark, many_reports):
+    with task_metrics(spark) as tasks:
+        weeks = advertising.district_hits_forecast(spark, many_reports).collect()
+    assert_rows(weeks, [("D", day(7 * week).date(), 400, 400.0) for week in range(16, 20)])
+    assert most_rows_received(tasks) < 2000
