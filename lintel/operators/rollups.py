@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.operators.joins import lookup_join
+from lintel.sources.sizes import grouping_tasks, shuffle_by
 
 
 def along_path(
@@ -18,6 +19,24 @@ def along_path(
     return nodes.select(*per, "depth", *path, *nodes.columns[-len(measures) :])
 
 
+def with_branch_depth(rows: DataFrame, path: Sequence[str], member: Sequence[str]) -> DataFrame:
+    """For rows that are one per ``member`` and ``path``: the ``branch_depth`` at which each leaves its member's others.
+
+    Of a member's rows under a node, exactly one branches at or above it, so distinct members can be added up.
+    """
+    before = F.lag(F.struct(*path)).over(Window.partitionBy(*member).orderBy(*path))
+    ordered = shuffle_by(rows, member, grouping_tasks(rows)).withColumn("_before", before)
+    forks = (F.when(~F.col("_before")[name].eqNullSafe(F.col(name)), depth) for depth, name in enumerate(path, 1))
+    return ordered.withColumn("branch_depth", F.coalesce(F.when(F.isnull("_before"), 0), *forks)).drop("_before")
+
+
+def count_members(column: str, path: Sequence[str]) -> Column:
+    """A measure for ``along_path`` over rows ``with_branch_depth``: the distinct members that have a ``column``."""
+    depths = range(len(path), -1, -1)
+    counts = F.array(*(F.count(F.when(F.col("branch_depth") <= depth, F.col(column))) for depth in depths))
+    return F.zeroifnull(counts[F.bit_count(F.grouping_id())])
+
+
 def with_share_of_parent(nodes: DataFrame, path: Sequence[str], measure: str) -> DataFrame:
     """Add each node's share of the ``measure`` of the node above it. The root has none."""
 

@@ -10,7 +10,7 @@ from lintel.functions.dates import midnight, period_start
 from lintel.functions.text import unpadded
 from lintel.operators.copies import join_without_copies
 from lintel.operators.joins import join_null_safe
-from lintel.operators.rollups import along_path
+from lintel.operators.rollups import along_path, count_members, with_branch_depth
 from lintel.operators.timeline import as_of
 from lintel.plans.advertising.activity import (
     DISTRICT_WEEK,
@@ -141,14 +141,15 @@ def weekly_ad_drilldown(spark: SparkSession, source: str) -> DataFrame:
     delivered = deliveries(read_table(spark, source, "posts"), unpadded("cuntcode"))
     placed = join_without_copies(delivered, "report_id", read_unit_paths(spark, source), ["cuntcode"], "inner")
     # An estate's week gets a row for each advertisement and one for each unit. A unit lies in a single estate,
-    # so its rows add up along the path, and only advertisements need a distinct count at every level.
+    # so its rows add up along the path, whereas an advertisement counts anew only where its estates branch.
     estate_week = ["week_start", *DRILL_PATH]
     members = placed.groupingSets(
         [[*estate_week, "ad_id"], [*estate_week, "cuntcode"]], *estate_week, "ad_id", "cuntcode"
     ).agg(F.when(F.grouping("ad_id") == 0, F.sum("hits")).alias("hits"))
-    ads, *totals = measures(F.count_distinct("ad_id"))
+    ads, *totals = measures(count_members("ad_id", DRILL_PATH))
     counts = [ads, F.count("cuntcode").alias("advertised_units"), *totals]
-    return along_path(members, DRILL_PATH, counts, per=["week_start"], from_depth=1)
+    branches = with_branch_depth(members, DRILL_PATH, ["week_start", "ad_id", "cuntcode"])
+    return along_path(branches, DRILL_PATH, counts, per=["week_start"], from_depth=1)
 
 
 def weekly_report_reconciliation(spark: SparkSession, source: str) -> DataFrame:

@@ -4,8 +4,10 @@ import os
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from lintel import streaming
+from lintel.operators.rollups import along_path, count_members, with_branch_depth
 from lintel.plans import advertising, surveys
 from lintel.plans.advertising import duckdb_sql
 from lintel.plans.advertising.comparison import selected_totals
@@ -173,3 +175,19 @@ def test_the_forecast_drops_replays_in_tasks_of_bounded_size(spark, many_reports
         weeks = advertising.district_hits_forecast(spark, many_reports).collect()
     assert_rows(weeks, [("D", day(7 * week).date(), 400, 400.0) for week in range(16, 20)])
     assert most_rows_received(tasks) < 2000
+
+
+def test_the_drilldown_drops_replays_in_tasks_of_bounded_size(spark, many_reports):
+    with task_metrics(spark) as tasks:
+        result = advertising.weekly_ad_drilldown(spark, many_reports)
+        assert_matches_sql(result, many_reports, duckdb_sql.WEEKLY_DRILLDOWN)
+    assert most_rows_received(tasks) < 2000
+    assert "count(distinct" not in result._jdf.queryExecution().analyzed().toString()
+
+
+def test_adding_up_branches_equals_counting_distinct_members(spark):
+    path = ["a", "b", "c"]
+    steps = [f"nullif(pmod(hash(id, '{name}'), 3), 0) AS {name}" for name in path]
+    rows = spark.range(300).selectExpr("nullif(id % 40, 0) AS member", *steps).distinct()
+    added = along_path(with_branch_depth(rows, path, ["member"]), path, [count_members("member", path).alias("n")])
+    assert_rows(added, along_path(rows, path, [F.count_distinct("member").alias("n")]))
