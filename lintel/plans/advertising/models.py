@@ -16,6 +16,7 @@ from lintel.plans.advertising.activity import deliveries, located_reports, read_
 from lintel.plans.advertising.weekly import FIRST_WEEK, in_weeks
 from lintel.sources.catalog import read_table
 from lintel.sources.scratch import materialize
+from lintel.sources.sizes import bounded_tasks
 from lintel.sources.tables import Warehouse
 
 FEATURES = ["segment", "channel", "district", "weekday", "age_band"]
@@ -112,14 +113,16 @@ def ad_hits_model(
     Unknown and negative hits are not learnt from. Hits from ``train_before`` on influence no prediction, so the
     gap between the two columns shows which advertisements do better or worse than expected.
     """
-    features = materialize(report_features(read_table(spark, source, "posts"), read_districts(spark, source)))
-    earlier = F.col("ts") < midnight(train_before)
-    training, later = features.where(earlier & (F.col("hits") >= 0)), features.where(~earlier)
-    if training.isEmpty():
-        return later.select("report_id", "ad_id", "hits", F.lit(0.0).alias("predicted_hits"))
-    folder = f"{Warehouse(spark, target).path}/hits_models/{train_before}-{uuid.uuid4().hex[:8]}"
-    train_hits_model(training, folder)
-    return predict_hits(later, folder).select("report_id", "ad_id", "hits", "predicted_hits")
+    posts, districts = read_table(spark, source, "posts"), read_districts(spark, source)
+    with bounded_tasks(posts, districts):
+        features = materialize(report_features(posts, districts))
+        earlier = F.col("ts") < midnight(train_before)
+        training, later = features.where(earlier & (F.col("hits") >= 0)), features.where(~earlier)
+        if training.isEmpty():
+            return later.select("report_id", "ad_id", "hits", F.lit(0.0).alias("predicted_hits"))
+        folder = f"{Warehouse(spark, target).path}/hits_models/{train_before}-{uuid.uuid4().hex[:8]}"
+        train_hits_model(training, folder)
+        return materialize(predict_hits(later, folder).select("report_id", "ad_id", "hits", "predicted_hits"))
 
 
 def district_hits_forecast(

@@ -12,6 +12,7 @@ from lintel.plans import advertising, surveys
 from lintel.plans.advertising import duckdb_sql
 from lintel.plans.advertising.comparison import selected_totals
 from lintel.session import overriding
+from lintel.sources import sizes
 from lintel.sources.catalog import read_table
 from lintel.sources.scratch import materialize
 from lintel.sources.tables import Warehouse
@@ -191,3 +192,49 @@ def test_adding_up_branches_equals_counting_distinct_members(spark):
     rows = spark.range(300).selectExpr("nullif(id % 40, 0) AS member", *steps).distinct()
     added = along_path(with_branch_depth(rows, path, ["member"]), path, [count_members("member", path).alias("n")])
     assert_rows(added, along_path(rows, path, [F.count_distinct("member").alias("n")]))
+
+
+@pytest.fixture
+def many_units(spark, tmp_path, monkeypatch):
+    """A source of 8,000 reports, each with its own advertisement, unit and building, in a session of two partitions."""
+    numbers = range(8000)
+    posts = [report(n, n, 7 * (n % 20), unit=f"U{n}", building=f"B{n}") for n in numbers]
+    source = make_source(
+        tmp_path / "source",
+        posts=posts + posts[:200],
+        building_hma=[(f"E{n}", f"B{n}", f"H{n}", "A", "S", "D", "T", day(0)) for n in numbers],
+        estates=[(f"E{n}", f"C{n}") for n in numbers],
+        buildings=[(f"B{n}", f"E{n}") for n in numbers],
+        units=[(f"U{n}", f"B{n}") for n in numbers if n % 7],
+    )
+    share = os.path.getsize(f"{source}/posts.parquet") // 12
+    monkeypatch.setattr("lintel.sources.sizes.GROUPING_TASK_BYTES", share)
+    monkeypatch.setattr("lintel.operators.frequencies.BYTES_PER_VALUE", share // 32)
+    to_scale = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with overriding(spark, WITHOUT_BROADCASTS | to_scale):
+        yield source
+
+
+def test_the_hits_model_learns_and_predicts_in_tasks_of_bounded_size(spark, many_units):
+    with task_metrics(spark) as tasks:
+        predicted = advertising.ad_hits_model(spark, many_units).collect()
+    assert_rows(predicted, [(n, n, 1, 1.0) for n in range(8000) if n % 20 >= 16])
+    assert most_rows_received(tasks) < 2000
+
+
+def test_bounding_tasks_respects_the_session_and_restores_it_after_a_failure(spark):
+    partitions, split = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    large = spark.range(1000 * sizes.GROUPING_TASK_BYTES // 8)
+
+    def current():
+        return [spark.conf.get(name, None) for name in (partitions, merged, split)]
+
+    with overriding(spark, {partitions: "50", merged: "1m", split: "1m"}):
+        spark.conf.unset(split)
+        with sizes.bounded_tasks(spark.range(1)):
+            assert spark.conf.get(partitions) == "50"
+        with pytest.raises(InterruptedError), sizes.bounded_tasks(large, large):
+            assert current() == ["2000", "1m", str(sizes.SCANNING_TASK_BYTES)]
+            raise InterruptedError
+        assert current() == ["50", "1m", None]
