@@ -28,7 +28,9 @@ from lintel.plans.advertising.activity import (
 )
 from lintel.plans.hierarchy.mapping import read_mapping, repair
 from lintel.plans.hierarchy.publish import Masters, flatten
-from lintel.sources.catalog import read_table
+from lintel.sources.catalog import read_table, read_tables
+from lintel.sources.scratch import materialize
+from lintel.sources.sizes import bounded_tasks
 from lintel.sources.tables import Table, Warehouse
 
 REPORT_TABLE = "weekly_ad_report"
@@ -159,15 +161,17 @@ def weekly_report_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     ``report_hits`` go those on ``unpublished`` units and those ``moved_out`` to another district. Adding the ones
     ``moved_in`` gives the ``drilldown_hits``.
     """
-    located = located_reports(read_table(spark, source, "posts"), read_districts(spark, source), unpadded("cuntcode"))
-    units = read_unit_paths(spark, source).select("cuntcode", F.col("district").alias("placed_in"))
-    flows = (
-        located.groupBy(F.col("district").alias("reported_in"), "week_start", "cuntcode")
-        .agg(F.sum("hits").alias("hits"))
-        .join(units, "cuntcode", "left")
-        .groupBy("reported_in", "placed_in", "week_start")
-        .agg(F.sum("hits").alias("hits"))
-    )
+    posts, districts = read_table(spark, source, "posts"), read_districts(spark, source)
+    with bounded_tasks(posts, districts, *read_tables(spark, source, "units", "buildings", "estates")):
+        located = located_reports(posts, districts, unpadded("cuntcode"))
+        units = read_unit_paths(spark, source).select("cuntcode", F.col("district").alias("placed_in"))
+        flows = materialize(
+            located.groupBy(F.col("district").alias("reported_in"), "week_start", "cuntcode")
+            .agg(F.sum("hits").alias("hits"))
+            .join(units, "cuntcode", "left")
+            .groupBy("reported_in", "placed_in", "week_start")
+            .agg(F.sum("hits").alias("hits"))
+        )
     ends = F.array_distinct(F.array("reported_in", F.coalesce("placed_in", "reported_in")))
     reported_here, placed_here = (F.col(end).eqNullSafe(F.col("district")) for end in ("reported_in", "placed_in"))
     published = F.col("placed_in").isNotNull()

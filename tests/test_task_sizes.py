@@ -238,3 +238,10 @@ def test_bounding_tasks_respects_the_session_and_restores_it_after_a_failure(spa
             assert current() == ["2000", "1m", str(sizes.SCANNING_TASK_BYTES)]
             raise InterruptedError
         assert current() == ["50", "1m", None]
+
+
+def test_the_reconciliation_places_units_in_tasks_of_bounded_size(spark, many_units):
+    with task_metrics(spark) as tasks:
+        result = advertising.weekly_report_reconciliation(spark, many_units)
+        assert_matches_sql(result, many_units, duckdb_sql.REPORT_RECONCILIATION)
+    assert most_rows_received(tasks) < 2000
