@@ -133,7 +133,9 @@ def district_hits_forecast(
     The history is counted in weeks from the Monday ``first_week``, and nothing after it influences the forecast.
     """
     posts = read_table(spark, source, "posts").where(in_weeks(first_week, history + horizon))
-    series = weekly_series(located_reports(posts, read_districts(spark, source)), first_week, history, horizon)
+    districts = read_districts(spark, source)
+    with bounded_tasks(posts, districts):
+        series = materialize(weekly_series(located_reports(posts, districts), first_week, history, horizon))
     week_start = F.date_add(F.lit(first_week), 7 * F.col("week")).alias("week_start")
     return forecast(series, history).select("district", week_start, F.col("hits").alias("actual_hits"), "forecast_hits")
 

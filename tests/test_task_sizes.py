@@ -245,3 +245,10 @@ def test_the_reconciliation_places_units_in_tasks_of_bounded_size(spark, many_un
         result = advertising.weekly_report_reconciliation(spark, many_units)
         assert_matches_sql(result, many_units, duckdb_sql.REPORT_RECONCILIATION)
     assert most_rows_received(tasks) < 2000
+
+
+def test_the_forecast_finds_districts_in_tasks_of_bounded_size(spark, many_units):
+    with task_metrics(spark) as tasks:
+        weeks = advertising.district_hits_forecast(spark, many_units).collect()
+    assert_rows(weeks, [("D", day(7 * week).date(), 400, 400.0) for week in range(16, 20)])
+    assert most_rows_received(tasks) < 2000
