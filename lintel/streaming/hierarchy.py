Revise all of a child's mapping alerts in one call

Symptom: stream_hierarchy_alerts took 209.8 CPU seconds for a 3 MB mapping, 195.6 of them in Python.
Evidence: Nearly all task time is in the four state stages. Spark builds pandas objects for each state key and column, and an estate had a key for each of its three rules.
Fix: Rules that check the same child share one state key, and an entry reaches Python as one column. The state's schema changes, so Spark refuses an older checkpoint; replay the inbox into a new target.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2482 -> 1310 s, shuffle 0.15 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 13204 -> 8482 s, shuffle 0.87 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 2200 -> 1533 s, shuffle 0.15 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -1,5 +1,6 @@
 """Alerts on mapping rows as they are entered."""
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,20 +19,24 @@ def changed_alerts(links: DataFrame) -> DataFrame:
 
     A child's state is when each of its parents was first entered. Tasks reduce their own links first, so a district
     that most rows name sends only its few parents.
+
+    Spark builds pandas objects for each key and column that it hands to Python, which costs far more than revising an
+    alert. So the rules that check the same child share one key, and an entry travels as one column.
     """
     entries = links.where(F.col("parent").isNotNull()).select(
-        F.to_json(F.struct(*CHILD)).alias("child"), "parent", F.col("entered_at").cast("string")
+        F.to_json(F.struct("key1", "key2")).alias("child"), "rule", "parent", F.col("entered_at").cast("string")
     )
-    children = entries.mapInPandas(_first_entries, entries.schema).groupBy("child")
+    entry = F.to_json(F.array("rule", "parent", "entered_at")).alias("entry")
+    children = entries.mapInPandas(_first_entries, entries.schema).select("child", entry).groupBy("child")
     alerts = children.applyInPandasWithState(
         _revise_alert,
-        "child string, parents bigint, offending_since string",
-        "parents array<string>, times array<string>",
+        "rule string, child string, parents bigint, offending_since string",
+        "rules array<string>, parents array<string>, times array<string>",
         "update",
         "NoTimeout",
     )
-    named = alerts.withColumn("child", F.from_json("child", ", ".join(f"{name} string" for name in CHILD)))
-    return named.select("child.*", "parents", F.col("offending_since").cast("timestamp_ntz"))
+    named = alerts.withColumn("child", F.from_json("child", "key1 string, key2 string"))
+    return named.select("rule", "child.*", "parents", F.col("offending_since").cast("timestamp_ntz"))
 
 
 def follow_alerts(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -45,16 +50,20 @@ def follow_alerts(spark: SparkSession, inbox: str, target: str | None = None, pa
 
 def _first_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for entries in batches:
-        yield entries.sort_values("entered_at").drop_duplicates(["child", "parent"])
+        yield entries.sort_values("entered_at").drop_duplicates(["child", "rule", "parent"])
 
 
 def _revise_alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = dict(zip(*state.get)) if state.exists else {}
-    first = dict(before)
+    first = {(rule, parent): time for rule, parent, time in zip(*state.get)} if state.exists else {}
+    changed = set()
     for entries in batches:
-        for parent, time in zip(entries["parent"], entries["entered_at"]):
-            first[parent] = min(time, first.get(parent, time))
-    if first != before:
-        state.update((list(first), list(first.values())))
-        if len(first) > 1:
-            yield pd.DataFrame({"child": key, "parents": len(first), "offending_since": sorted(first.values())[1]})
+        for rule, parent, time in map(json.loads, entries["entry"]):
+            if (rule, parent) not in first or time < first[rule, parent]:
+                first[rule, parent] = time
+                changed.add(rule)
+    if changed:
+        state.update(([rule for rule, _ in first], [parent for _, parent in first], list(first.values())))
+    for rule in changed:
+        times = sorted(time for (under, _), time in first.items() if under == rule)
+        if len(times) > 1:
+            yield pd.DataFrame({"rule": rule, "child": key, "parents": len(times), "offending_since": times[1]})
