@@ -4,6 +4,7 @@ Each job first drops what an earlier batch delivered. What is left is added to t
 earlier reports again.
 """
 
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,46 +13,49 @@ from pyspark.sql import functions as F
 from lintel.functions.text import unpadded
 from lintel.operators.timeline import merge_spans
 from lintel.plans.advertising.activity import DISTRICT_WEEK, deliveries, measures, read_districts
-from lintel.session import run_together
+from lintel.session import literal_frame, run_together
 from lintel.sources.catalog import read_files
 from lintel.sources.scratch import materialize
 from lintel.sources.tables import Table, Warehouse
 from lintel.streaming.runner import Pace, read_inbox, run_batches
 from lintel.streaming.state import enrich, first_arrivals
 
+DAILY_MEASURES = ("reports", "hits", "late_reports")
 LATE_AFTER = timedelta(hours=24)
 SPELL_GAP = timedelta(days=7)
 SPELLS_TABLE = "advertising_spells"
 
 
 def ingest_reports(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Store every report once, in a folder per day, and quarantine those without a time. Returns daily totals."""
+    """Store every report once, in a folder per day, and quarantine those without a time. Returns daily totals.
+
+    Each batch is totalled as it is stored, so the table is read back only if an earlier run has loaded it too.
+    """
     warehouse = Warehouse(spark, target, long_running=True)
     table, quarantine = warehouse.table("reports", partition_by="report_date"), warehouse.table("untimed_reports")
+    earlier, added = table.version_count(), defaultdict(Counter)
 
     def add(to: Table, rows: DataFrame, label: str) -> None:
         to.append(rows, label)
         to.fold()
 
+    def total(timed: DataFrame) -> None:
+        # Days come as numbers because Spark's calendar reaches further than Python's.
+        for row in _daily_totals(timed).withColumn("day", F.unix_date("report_date")).collect():
+            added[row.day].update({name: row[name] for name in DAILY_MEASURES})
+
     def apply(fresh: DataFrame, label: str) -> None:
+        add(quarantine, fresh.where(F.col("ts").isNull()), label)
         timed = fresh.where(F.col("ts").isNotNull()).withColumn("report_date", F.to_date("ts"))
-        run_together(
-            spark,
-            lambda: add(table, timed.repartition("report_date", F.shiftright("report_id", 20)), label),
-            lambda: add(quarantine, fresh.where(F.col("ts").isNull()), label),
-        )
+        actions = [lambda: add(table, timed.repartition("report_date", F.shiftright("report_id", 20)), label)]
+        if not table.has(label):
+            actions.append(lambda: total(timed))
+        run_together(spark, *actions)
 
     pace = pace.fitted_to(read_files(spark, inbox, "posts"))
-    run_batches(first_arrivals(read_inbox(spark, inbox, "posts", pace)), warehouse, "ingest", pace, apply)
-    return (
-        table.read()
-        .groupBy("report_date")
-        .agg(
-            F.count("*").alias("reports"),
-            F.sum(F.zeroifnull("hits")).alias("hits"),
-            F.count_if(F.col("received_at") > F.col("ts") + F.lit(LATE_AFTER)).alias("late_reports"),
-        )
-    )
+    fresh = first_arrivals(read_inbox(spark, inbox, "posts", pace))
+    run_batches(fresh, warehouse, "ingest", pace, apply, first_write=quarantine)
+    return _stored_totals(table, earlier, added)
 
 
 def follow_weekly_report(
@@ -107,6 +111,27 @@ def read_spells(spark: SparkSession, target: str) -> DataFrame:
     return _with_currency(_spells(Warehouse(spark, target).table(SPELLS_TABLE).read()))
 
 
+def _daily_totals(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("report_date").agg(
+        F.count("*").alias("reports"),
+        F.sum(F.zeroifnull("hits")).alias("hits"),
+        F.count_if(F.col("received_at") > F.col("ts") + F.lit(LATE_AFTER)).alias("late_reports"),
+    )
+
+
+def _stored_totals(table: Table, earlier: int, added: dict[int, Counter]) -> DataFrame:
+    """The table's daily totals, given what was ``added`` to each day since its version ``earlier``, or 0 for none."""
+    if earlier and not table.builds_on(earlier):
+        return _daily_totals(table.read())
+    rows = [(day, *(counts[name] for name in DAILY_MEASURES)) for day, counts in added.items()]
+    days = literal_frame(table.spark, rows, "day int, reports bigint, hits bigint, late_reports bigint")
+    totals = days.select(F.date_from_unix_date("day").alias("report_date"), *DAILY_MEASURES)
+    if not earlier:
+        return totals
+    both = totals.unionByName(_daily_totals(table.read(earlier)))
+    return both.groupBy("report_date").agg(*(F.sum(name).alias(name) for name in DAILY_MEASURES))
+
+
 def _with_currency(spells: DataFrame) -> DataFrame:
     newest = spells.agg(F.max("spell_end")).scalar()
     return spells.withColumn("is_current", F.col("spell_end") + F.lit(SPELL_GAP) >= newest)
