@@ -25,6 +25,7 @@ from lintel.plans.surveys.responses import (
     VIEWING_SURVEY,
     from_survey_folders,
     parse_submissions,
+    participation,
     responses,
     templates,
     with_questions,
@@ -183,6 +184,7 @@ def survey_matrix_export_all(
     listed = with_questions(responses(answers.where(F.col("survey_id").isin(pending))), surveys)
     sheets = from_survey_folders(materialize(answer_sheets(listed), "survey_id"))
     labels = materialize(template_labels(sheets, staff))
+    most_forms = dict(participation(sheets).groupBy("survey_id").max("submissions").collect())
 
     def export(survey_id: str, entries: list) -> tuple:
         table, own = matrix_table(warehouse, survey_id), F.col("survey_id") == survey_id
@@ -192,7 +194,8 @@ def survey_matrix_export_all(
                 columns = lay_out(questions, choice_columns(labels.where(own)))
             except MatrixRefused as refusal:
                 return survey_id, refusal.status, None, None, None
-            table.replace(fill_matrix(sheets.where(own), questions, columns), f"{run_id}#{table.version_count()}")
+            matrix = fill_matrix(sheets.where(own), questions, columns, most_forms=most_forms.get(survey_id))
+            table.replace(matrix, f"{run_id}#{table.version_count()}")
         return survey_id, "written", *_measure(table.read())
 
     exports = [partial(export, *survey) for survey in listing]

@@ -18,6 +18,9 @@ from lintel.plans.surveys.layout import MatrixColumn, MatrixRefused, Question, d
 from lintel.plans.surveys.responses import RESPONDENT_KEY, open_answers, per_choice_question, templates
 from lintel.sources.scratch import materialize
 
+# A respondent's forms are gathered in one row only in surveys where nobody sent more than this many.
+FEW_FORMS = 16
+
 
 def answer_sheets(listed: DataFrame) -> DataFrame:
     """Per response: its open ``answers``, and per choice question a block of its labels, picks and remarks."""
@@ -57,43 +60,86 @@ def fill_matrix(
     columns: Sequence[MatrixColumn],
     everyone: bool = False,
     escape_xml: bool = False,
+    most_forms: int | None = None,
 ) -> DataFrame:
     """One row per respondent who was asked the first of the sheets' ``questions``, or for ``everyone``.
 
     A choice cell counts picks over all the respondent's forms; it is null, not 0, if the choice was never
     offered. Remarks are distinct, sorted and comma-separated. Of several answers the greatest is kept.
+    Knowing the ``most_forms`` that any one respondent sent allows a cheaper plan, and never changes the result.
     """
     blocks = [question.question_num for question in questions if not question.is_open_question]
-    choices = {column: slot for slot, column in enumerate(each for each in columns if each.kind == "choice")}
-    remarked = [column.question_num for column in columns if column.kind == "remarks"]
+    choices, remarked = _slots(columns, "choice"), _slots(columns, "remarks")
+    unconditional = everyone or questions[0].is_open_question
+    asked = F.lit(True) if unconditional else offers_first_block()
+    names = [{column.label: column.name for column in choices if column.question_num == block} for block in blocks]
+    lists = [F.array_distinct(F.col("blocks")[blocks.index(column.question_num)]["remarks"]) for column in remarked]
+    forms = sheets.withColumns(
+        {"asked": asked, "picks": _pick_counts(names), "remarks": F.array(*lists).cast("array<array<string>>")}
+    )
+    combine = _form_by_form if choices and most_forms and most_forms <= FEW_FORMS else _cell_by_cell
+    headings = distinct_ignoring_case([column.name for column in columns])
+    return combine(forms, columns, escape_xml).toDF("respondent", *headings)
+
+
+def _form_by_form(forms: DataFrame, columns: Sequence[MatrixColumn], escape_xml: bool) -> DataFrame:
+    """The matrix from each respondent's gathered ``forms``. All choices share one aggregate, and so do all remarks."""
+    choices, remarked, answered = (_slots(columns, kind) for kind in ("choice", "remarks", "answer"))
+
+    def added(total: Column, picks: Column) -> Column:
+        return F.zip_with(total, picks, lambda one, other: F.coalesce(one + other, one, other))
+
+    def cell(column: MatrixColumn) -> Column:
+        if column.kind == "choice":
+            return F.expr(f"get(picks, {choices[column]})")
+        if column.kind == "answer":
+            return F.col("answers")[answered[column]]
+        remarks = F.flatten(F.transform("remarks", lambda form: form[remarked[column]]))
+        return _joined(F.array_distinct(remarks), escape_xml)
+
+    picks = F.collect_list("picks")
+    respondents = forms.groupBy("respondent").agg(
+        F.bool_or("asked").alias("asked"),
+        F.aggregate(F.slice(picks, 2, F.size(picks)), F.get(picks, 0), added).alias("picks"),
+        F.collect_list("remarks").alias("remarks"),
+        F.array(*(F.max(F.col("answers")[column.question_num]) for column in answered)).alias("answers"),
+    )
+    return respondents.where("asked").select("respondent", *map(cell, columns))
+
+
+def _cell_by_cell(forms: DataFrame, columns: Sequence[MatrixColumn], escape_xml: bool) -> DataFrame:
+    """The matrix from an aggregate per column. That is slower, but holds none of a respondent's ``forms``."""
+    choices, remarked = _slots(columns, "choice"), _slots(columns, "remarks")
 
     def cell(column: MatrixColumn) -> Column:
         if column.kind == "choice":
             return F.expr(f"int(sum(picks[{choices[column]}]))")
         if column.kind == "answer":
             return F.max(F.col("answers")[column.question_num])
-        remarks = F.collect_set(F.get(F.col("remarks")[remarked.index(column.question_num)], "nth"))
-        joined = F.when(F.size(remarks) > 0, F.array_join(F.sort_array(remarks), ","))
-        return xml_escape(joined) if escape_xml else joined
+        return _joined(F.collect_set(F.get(F.col("remarks")[remarked[column]], "nth")), escape_xml)
 
-    unconditional = everyone or questions[0].is_open_question
-    asked = F.lit(True) if unconditional else offers_first_block()
-    names = [{column.label: column.name for column in choices if column.question_num == block} for block in blocks]
-    lists = [F.array_distinct(F.col("blocks")[blocks.index(number)]["remarks"]) for number in remarked]
     # A sheet is repeated for its second and later remarks, so that a respondent gathers each distinct remark once.
     repeats = F.array_max(F.array_append(F.transform("remarks", lambda remarks: F.size(remarks)), 1))
     return (
-        sheets.withColumns({"asked": asked, "remarks": F.array(*lists).cast("array<array<string>>")})
-        .withColumn("nth", F.explode(F.sequence(F.lit(0), repeats - 1)))
-        .withColumn("picks", F.when(F.col("nth") == 0, _pick_counts(names)))
+        forms.withColumn("nth", F.explode(F.sequence(F.lit(0), repeats - 1)))
+        .withColumn("picks", F.when(F.col("nth") == 0, F.col("picks")))
         .groupBy("respondent")
         .agg(F.bool_or("asked").alias("asked"), *map(cell, columns))
         .where("asked")
         .drop("asked")
-        .toDF("respondent", *distinct_ignoring_case([column.name for column in columns]))
     )
 
 
+def _slots(columns: Sequence[MatrixColumn], kind: str) -> dict[MatrixColumn, int]:
+    """The columns of one ``kind``, numbered from 0."""
+    return {column: slot for slot, column in enumerate(each for each in columns if each.kind == kind)}
+
+
+def _joined(remarks: Column, escape_xml: bool) -> Column:
+    joined = F.when(F.size(remarks) > 0, F.array_join(F.sort_array(remarks), ","))
+    return xml_escape(joined) if escape_xml else joined
+
+
 def _first_positions(sheets: DataFrame) -> DataFrame:
     """Per survey, question and ``label``: its least ``position`` on a form and its column ``name``."""
     return (

@@ -1,6 +1,7 @@
 """The questionnaire jobs on a handful of made-up forms."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from lintel.plans.surveys.duckdb_sql import CURRENT_RESPONSES, EXPORT_SUMMARY
 from lintel.plans.surveys.intake import current_responses, flag_changes, upsert_responses
 from lintel.plans.surveys.layout import MatrixRefused, Question
 from lintel.plans.surveys.matrix import matrix_table
+from lintel.plans.surveys.pivot import FEW_FORMS
 from lintel.sources.catalog import read_table
-from lintel.sources.tables import Warehouse
+from lintel.sources.tables import Table, Warehouse
 from tests.builders import choices, form, question
 from tests.support import assert_matches_sql, assert_rows, crash_before_publishing, make_source, run_sql, settings
 
@@ -100,6 +102,41 @@ def test_a_restarted_export_skips_finished_surveys(spark, source, target):
     assert [matrix_table(Warehouse(spark, target), name).version_count() for name in "STUV"] == [1, 0, 1, 0]
 
 
+@pytest.mark.parametrize("copies", [1, FEW_FORMS, FEW_FORMS + 1])
+def test_the_export_gathers_forms_unless_a_respondent_sent_many(spark, tmp_path, target, copies):
+    # The odd forms are made up for the test: labels that clean alike, elements that are no choices, and no text at all.
+    odd = [
+        form("", q1=[None, 7, {"selected": True, "remarks": "lost"}, *choices("Price*", "Price*", Price="z")]),
+        form("", q1=[], q2=[{"options": choices("[午餐]*", "(午餐)*")}], q3="b"),
+        form("", q1=choices("Extra", Extra="y"), q3="a"),
+        form("006", q1=choices("Extra*")),
+        form(None, q1=choices("Price*")),
+        None,
+        "",
+    ]
+    repeated = [form("005", q1=choices("Price*", "Other", Other="again"))] * copies
+    sent = [*FORMS, *(("S", text) for text in odd + repeated), (None, FORMS[0][1])]
+    answers = [(1, survey, None, text) for survey, text in sent]
+    tables = {"surveys": [("S", None, QUESTIONS)], "survey_staff": [("001", True)], "survey_answers": answers}
+    with patch.object(Table, "replace", autospec=True, side_effect=Table.replace) as replace:
+        summary = surveys.survey_matrix_export_all(spark, make_source(tmp_path / "source", **tables), target)
+    assert_rows(summary, [("S", "written", 6, 7, 9 + copies)])
+    assert_rows(
+        matrix_table(Warehouse(spark, target), "S").read(),
+        [
+            ("", 2, None, "y,z", None, 2, "b"),
+            ("001", 1, 0, "", 1, 0, "nil"),
+            ("002", 0, 2, "a&c,b", None, None, None),
+            ("003", 1, None, None, None, None, "ok"),
+            ("005", copies, 0, "again", None, None, None),
+            ("006", None, None, None, None, None, None),
+        ],
+    )
+    plan = replace.call_args.args[1]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert ("collect_list" in plan, "sum(" in plan) == (copies <= FEW_FORMS, copies > FEW_FORMS)
+
+
 def test_only_one_whole_json_object_is_a_response(spark, tmp_path, target):
     # The damaged documents are made up for the test.
     good = '{"staffNo":"001"}'
